@@ -1,0 +1,80 @@
+"""A dataset is a folder with one Parquet file or folder per table of the feed."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom import schemas
+from tickloom.operators.cleaning import distinct_ticks, finite_ticks, positive_ticks, valid_ticks
+from tickloom.sources.files import read_parquet, stream_parquet
+
+SCHEMAS = {
+    "ticks": schemas.TICK,
+    "tick_arrivals": schemas.ARRIVAL,
+    "topic_records": schemas.RECORD,
+    "quote_responses": schemas.RESPONSE,
+    "viewer_settings": schemas.VIEWER,
+    "symbol_pairs": schemas.PAIR,
+}
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """Reads the tables in `folder` by their declared schemas."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    def read(self, table: str) -> DataFrame:
+        return read_parquet(self.spark, self.path(table), SCHEMAS[table])
+
+    def stream(self, table: str) -> DataFrame:
+        return stream_parquet(self.spark, self.path(table), SCHEMAS[table])
+
+    @property
+    def ticks(self) -> DataFrame:
+        """The stored history: typed, but neither cleaned nor free of repeats."""
+        return self.read("ticks")
+
+    @property
+    def clean_ticks(self) -> DataFrame:
+        """The stored history's distinct valid ticks."""
+        return distinct_ticks(valid_ticks(self.ticks))
+
+    @property
+    def finite_ticks(self) -> DataFrame:
+        """Those of `clean_ticks` whose price is finite."""
+        return distinct_ticks(finite_ticks(self.ticks))
+
+    @property
+    def positive_ticks(self) -> DataFrame:
+        """Those of `clean_ticks` whose price is finite and above zero."""
+        return distinct_ticks(positive_ticks(self.ticks))
+
+    @property
+    def arrivals(self) -> DataFrame:
+        """Ticks that are not in the history yet, with the number of the delivery that brought them."""
+        return self.read("tick_arrivals")
+
+    @property
+    def records(self) -> DataFrame:
+        """Raw log records of all topics."""
+        return self.read("topic_records")
+
+    @property
+    def responses(self) -> DataFrame:
+        """The price service's answer to every poll."""
+        return self.read("quote_responses")
+
+    @property
+    def viewers(self) -> DataFrame:
+        """The history size and symbol selection of every open dashboard."""
+        return self.read("viewer_settings")
+
+    @property
+    def pairs(self) -> DataFrame:
+        """The listing: which asset each symbol prices, and in which."""
+        return self.read("symbol_pairs")
