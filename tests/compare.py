@@ -4,7 +4,6 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from tickloom.sources.dataset import SCHEMAS
 
@@ -18,12 +17,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(actual: DataFrame, expected: duckdb.DuckDBPyRelation, rounded: bool = False) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table, rounded: bool = False) -> None:
     """Columns, types and rows must be equal, in any row order; doubles up to the order of summing.
 
     With `rounded`, a mean that lies half-way between two fifth decimals may have gone either way.
     """
-    ours, theirs = _normalised(actual.toArrow()), _normalised(expected.to_arrow_table())
+    ours, theirs = _normalised(actual), _normalised(expected)
     assert [(field.name, field.type) for field in ours.schema] == [(field.name, field.type) for field in theirs.schema]
     assert ours.num_rows == theirs.num_rows
     for name, left, right in zip(ours.column_names, ours.columns, theirs.columns):
@@ -37,7 +36,7 @@ def assert_same_rows(actual: DataFrame, expected: duckdb.DuckDBPyRelation, round
 
 def _normalised(table: pa.Table) -> pa.Table:
     """Zone-less times, and rows sorted by their exact columns first."""
-    fields = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-    table = table.cast(pa.schema(fields))
+    types = (pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
+    table = table.cast(pa.schema(zip(table.column_names, types)))
     order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in order])

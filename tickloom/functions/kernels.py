@@ -27,7 +27,8 @@ def paired_moments(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
 
     A series is a row of `symbol`, `minutes` and `returns`. If both sides are the same, each pair comes once.
     """
-    grid = np.full((len(right), 1 + max(minutes.max() for side in (left, right) for minutes in side["minutes"])), np.nan)
+    last_minute = max(minutes.max() for side in (left, right) for minutes in side["minutes"])
+    grid = np.full((len(right), last_minute + 1), np.nan)
     for row, minutes, returns in zip(grid, right["minutes"], right["returns"]):
         row[minutes] = returns
     others = right["symbol"].to_numpy()

@@ -3,41 +3,65 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import iso_text
+from tickloom.functions.clock import iso_text, parse_iso
 from tickloom.functions.numbers import parse_decimal
+from tickloom.functions.structs import named
 
 # The price is read as a variant so that one parse tells `1.5` from `"1.5"` and from `true`.
 _MESSAGES = "array<struct<symbol: string, price: variant, event_time: string>>"
 _NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
 
+# How nearly every body looks: the keys in their usual order, a plain symbol and a time without a zone.
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?"
+_PLAIN = rf'^\{{"symbol": ?"\w*+", ?"price": ?(?:{_NUMBER}|"{_NUMBER}")(?:, ?"event_time": ?"{_TIME}")?\}}\z'
+
 
 def encode_message(symbol: Column, price: Column, event_time: Column) -> Column:
     """The UTF-8 bytes of one tick message."""
-    message = F.struct(symbol.alias("symbol"), price.alias("price"), iso_text(event_time).alias("event_time"))
-    return F.to_json(message).cast("binary")
+    return F.to_json(named(symbol=symbol, price=price, event_time=iso_text(event_time))).cast("binary")
 
 
-def parse_values(body: Column) -> Column:
-    """The JSON values in `body`, as an array; null unless it is UTF-8 and every value is an object or null.
+def read_message(body: Column) -> Column:
+    """The fields of a body as a struct, or null unless the body is exactly one JSON object in UTF-8.
 
-    Spark stops reading after the first value, so the text is wrapped in brackets to expose what follows it.
+    `symbol` is exact text, with other JSON values spelled out. `bare_price` is an unquoted number, NaN or
+    Infinity, and `quoted_price` a string that spells a decimal. A field that is missing or does not fit is null.
+    Bodies of the usual shape skip the JSON parser, which would take most of a job's time.
     """
     text = body.cast("string")
-    bracketed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit("]")))
-    return F.from_json(bracketed, _MESSAGES, {"allowSingleQuotes": "false"})
+    return F.when(text.rlike(_PLAIN), _cut_fields(text)).otherwise(_parse_fields(text))
 
 
-def only_object(values: Column) -> Column:
-    """The message in the result of `parse_values`, or null unless the body was exactly one object."""
-    return F.when(F.size(values) == 1, F.get(values, 0))
+def _cut_fields(text: Column) -> Column:
+    price = F.substring_index(F.substring_index(text, ",", 2), ":", -1)
+    number = F.btrim(price, F.lit(' "}')).try_cast("double")
+    quoted = price.contains('"')
+    time = F.concat(F.substring_index(F.substring_index(text, '"', -2), '"', 1), F.lit("Z"))
+    return named(
+        is_object=F.lit(True),
+        symbol=F.substring_index(F.substring_index(text, '"', 4), '"', -1),
+        bare_price=F.when(~quoted, number),
+        quoted_price=F.when(quoted, number),
+        event_time=F.when(text.contains('"event_time":'), time.try_cast("timestamp")),
+    )
 
 
-def bare_number(value: Column) -> Column:
-    """A variant's value if it is an unquoted number, NaN or Infinity."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin(*_NUMBER_TYPES), F.try_variant_get(value, "$", "double"))
+def _parse_fields(text: Column) -> Column:
+    """Spark stops reading after the first value, so the text is wrapped in brackets to expose what follows it."""
 
+    def fields(message: Column) -> Column:
+        price = message["price"]
+        kind = F.substring_index(F.schema_of_variant(price), "(", 1)
+        typed = named(
+            is_object=F.lit(True),
+            symbol=message["symbol"],
+            bare_price=F.when(kind.isin(*_NUMBER_TYPES), F.try_variant_get(price, "$", "double")),
+            quoted_price=F.when(kind == "STRING", parse_decimal(F.try_variant_get(price, "$", "string"))),
+            event_time=parse_iso(message["event_time"]),
+        )
+        return F.when(message.isNotNull(), typed)
 
-def quoted_number(value: Column) -> Column:
-    """A variant's value if it is a string that spells a decimal number."""
-    return F.when(F.schema_of_variant(value) == "STRING", parse_decimal(F.try_variant_get(value, "$", "string")))
+    bracketed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit("]")))
+    messages = F.transform(F.from_json(bracketed, _MESSAGES, {"allowSingleQuotes": "false"}), fields)
+    return F.get(F.transform(F.array(messages), lambda found: F.when(F.size(found) == 1, F.get(found, 0))), 0)

@@ -10,6 +10,7 @@ from tickloom.operators.ordered import accumulate, highest
 from tickloom.operators.series import with_steps
 from tickloom.schemas import SERIES_ORDER, TICK_COLUMNS
 from tickloom.sources.files import read_parquet, write_parquet
+from tickloom.workspace import lookup_side
 
 PROFILE = "symbol string, steps bigint, usual_step double, usual_wait double, wait_spread double"
 MIN_STEPS = 30
@@ -21,20 +22,20 @@ LEAST_WAIT_SPREAD = 0.5
 
 
 def train_profiles(ticks: DataFrame, path: str, min_steps: int = MIN_STEPS) -> None:
-    """Save a profile for each symbol with enough history, and one with a null symbol for all the others.
+    """Save a profile for each symbol with enough history.
 
     Percentiles are used throughout, so the bad prints and outages in the history do not become normal.
     """
     steps = with_steps(ticks).where(F.col("log_return").isNotNull())
-    waits = F.percentile_approx(F.log1p("elapsed_seconds"), [0.5, 0.9], 1000)
-    usual_step = F.percentile_approx(_step_size(F.col("log_return"), F.col("elapsed_seconds")), 0.9, 1000)
-    profiles = steps.rollup("symbol").agg(
+    waits = F.percentile_approx(F.log1p("elapsed_seconds"), [0.5, 0.9], 200)
+    usual_step = F.percentile_approx(_step_size(F.col("log_return"), F.col("elapsed_seconds")), 0.9, 200)
+    profiles = steps.groupBy("symbol").agg(
         F.count("*").alias("steps"),
         F.greatest(usual_step, F.lit(LEAST_STEP)).alias("usual_step"),
         waits[0].alias("usual_wait"),
         F.greatest(waits[1] - waits[0], F.lit(LEAST_WAIT_SPREAD)).alias("wait_spread"),
     )
-    write_parquet(profiles.where(F.col("symbol").isNull() | (F.col("steps") >= min_steps)), path)
+    write_parquet(profiles.where(F.col("steps") >= min_steps), path)
 
 
 def score_ticks(arrivals: DataFrame, history: DataFrame, path: str, alert_score: float = ALERT_SCORE) -> DataFrame:
@@ -43,19 +44,22 @@ def score_ticks(arrivals: DataFrame, history: DataFrame, path: str, alert_score:
     `price_score` is the step from the closer of the two ticks before, in usual steps; so the tick that returns
     from a bad print is not blamed for it. `rhythm_score` says how much longer than usual the symbol was silent.
     `anomaly_score` is the greater of the two, and `reason` names it if it reaches `alert_score`.
+    A symbol without a profile is held against the median of all profiles.
     """
     placed = _with_two_before(arrivals, history).where("is_new")
     profiles = read_parquet(arrivals.sparkSession, path, PROFILE)
-    profile = F.struct("usual_step", "usual_wait", "wait_spread")
-    own = profiles.select("symbol", profile.alias("own"))
-    usual = F.coalesce("own", profiles.where(F.col("symbol").isNull()).select(profile).scalar())
+    figures = ("usual_step", "usual_wait", "wait_spread")
+    own = profiles.select("symbol", F.struct(*figures).alias("own"))
+    typical = profiles.select(F.struct(*(F.percentile_approx(name, 0.5).alias(name) for name in figures)))
+    usual = F.coalesce("own", typical.scalar())
 
     def step_from(other: str) -> Column:
         log_return = F.log("price") - F.log(f"{other}.price")
         return _step_size(log_return, seconds_between(f"{other}.event_time", "event_time"))
 
     step = F.least(step_from("previous"), step_from("before_previous")) / F.col("usual.usual_step")
-    wait = (F.log1p(seconds_between("previous.event_time", "event_time")) - F.col("usual.usual_wait")) / F.col("usual.wait_spread")
+    log_wait = F.log1p(seconds_between("previous.event_time", "event_time"))
+    wait = (log_wait - F.col("usual.usual_wait")) / F.col("usual.wait_spread")
     reason = (
         F.when(~_possible_price(), "impossible_price")
         .when(F.col("price_score") >= F.greatest("rhythm_score", F.lit(alert_score)), "price_step")
@@ -79,7 +83,8 @@ def _with_two_before(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     Of the history that takes the minutes in which a symbol has arrivals, and the ends of its other minutes.
     """
     minute = floor_time("event_time", MINUTE).alias("minute")
-    same_minute = history.select("*", minute).join(arrivals.select("symbol", minute).distinct(), ["symbol", "minute"], "left_semi")
+    arrival_minutes = lookup_side(arrivals.select("symbol", minute).distinct())
+    same_minute = history.select("*", minute).join(arrival_minutes, ["symbol", "minute"], "left_semi")
     point = F.struct(*SERIES_ORDER)
     ends = positive_ticks(history).groupBy("symbol", minute).agg(F.array(F.min(point), F.max(point)).alias("ends"))
     stored = same_minute.select(*TICK_COLUMNS).unionByName(ends.select("symbol", F.inline("ends")))
@@ -90,7 +95,8 @@ def _with_two_before(arrivals: DataFrame, history: DataFrame) -> DataFrame:
         .agg(F.min("is_new").alias("is_new"))
     )
     for name, earlier in (("previous", point), ("before_previous", F.col("previous"))):
-        series = accumulate(series, ["symbol"], SERIES_ORDER, before={name: highest(F.when(_possible_price(), earlier))})
+        latest = highest(F.when(_possible_price(), earlier))
+        series = accumulate(series, ["symbol"], SERIES_ORDER, before={name: latest})
     return series
 
 

@@ -31,9 +31,9 @@ def minute_cases(returns: DataFrame) -> DataFrame:
     def scaled(log_return: Column) -> Column:
         return F.coalesce(F.tanh(F.try_divide(log_return / BASIS_POINT, 2 * F.col("move_10"))), F.lit(0.0))
 
-    neighbours = {"previous": F.lag(this).over(by_minute), "next_return": F.when(followed, F.lead(this).over(by_minute))}
+    next_return = F.when(followed, F.lead(this).over(by_minute))
     return (
-        returns.withColumns({**moves, **neighbours})
+        returns.withColumns({**moves, "previous": F.lag(this).over(by_minute), "next_return": next_return})
         .where(F.col("next_return").isNotNull())
         .select(
             "symbol",
@@ -59,7 +59,8 @@ def train_direction(cases: DataFrame, path: str) -> None:
     One rise and one fall per sign serve as a prior, so that little or no history gives even odds.
     """
     examples = _moving(cases).select(*DIRECTION_FEATURES, (F.col("next_return") > 0).cast("double").alias("label"))
-    prior = [(rose, fell, 0.0, 0.0, label) for rose, fell in ((1.0, 0.0), (0.0, 1.0), (0.0, 0.0)) for label in (0.0, 1.0)]
+    signs = ((1.0, 0.0), (0.0, 1.0), (0.0, 0.0))
+    prior = [(rose, fell, 0.0, 0.0, label) for rose, fell in signs for label in (0.0, 1.0)]
     _fit(LogisticRegression(regParam=0.01, maxIter=25), DIRECTION_FEATURES, examples, prior).save(path)
 
 
@@ -85,7 +86,8 @@ def train_move(cases: DataFrame, path: str) -> None:
     """
     examples = cases.select(*MOVE_FEATURES, (F.abs("next_return") / BASIS_POINT).alias("label"))
     prior = [(size, size, size, size) for size in (1.0, 2.0, 4.0, 8.0)]
-    _fit(LinearRegression(loss="huber", epsilon=1.05, fitIntercept=False, maxIter=25), MOVE_FEATURES, examples, prior).save(path)
+    learner = LinearRegression(loss="huber", epsilon=1.05, fitIntercept=False, maxIter=25)
+    _fit(learner, MOVE_FEATURES, examples, prior).save(path)
 
 
 def score_move(cases: DataFrame, path: str) -> DataFrame:

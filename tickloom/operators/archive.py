@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.clock import DAY, shift, utc_date
-from tickloom.operators.cleaning import distinct_ticks
+from tickloom.operators.cleaning import distinct_ticks, finite_ticks
 from tickloom.operators.windows import WINDOW_KEY, Windows, window_price_stats
 from tickloom.schemas import TICK_COLUMNS
 from tickloom.sources.table import NULL_PARTITION, Table
-from tickloom.workspace import cut_lineage
+from tickloom.workspace import cached, cut_lineage
 
 # Log partitions are pooled into this many ranges, which keeps the scan filter short.
 POSITION_RANGES = 32
+ROWS_PER_FILE = 100_000
 
 
 def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], day: str, **notes: Any) -> None:
@@ -26,22 +27,34 @@ def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], day: str,
 
     A repeat has the day and log position of its original. So only the days of `rows` are read, and in them
     only the row groups within their offsets: a batch of fresh offsets reads next to nothing, however late it is.
+    Cached, `rows` have a known size, and if that is small the stored side is not shuffled either.
     """
-    if table.partitions():
-        days, near = _extent(rows, day)
+    by_position = (day, "log_partition", "log_offset")
+    if not table.partitions():
+        table.append(rows.sortWithinPartitions(*by_position), **notes)
+        return
+    with cached(rows):
+        count, days, near = _extent(rows, day)
         seen = table.read(days).where(near).join(rows, list(keys), "left_semi")
-        rows = rows.join(seen, list(keys), "left_anti").select(*rows.columns)
-    table.append(rows.sortWithinPartitions(day, "log_partition", "log_offset"), **notes)
-
-
-def _extent(rows: DataFrame, day: str) -> tuple[set[str], Column]:
-    """The days of `rows`, and a filter that all their log positions pass."""
-    ranges = rows.groupBy(F.pmod("log_partition", F.lit(POSITION_RANGES))).agg(
-        F.collect_set(F.col(day).cast("string")).alias("days"),
-        *(F.array(F.min(column), F.max(column)).alias(column) for column in ("log_partition", "log_offset")),
-    ).collect()
-    within = (F.col("log_partition").between(*r.log_partition) & F.col("log_offset").between(*r.log_offset) for r in ranges)
-    return {day for r in ranges for day in r.days}, reduce(or_, within, F.lit(False))
+        unseen = rows.join(seen, list(keys), "left_anti").select(*rows.columns)
+        table.append(unseen.coalesce(1 + count // ROWS_PER_FILE).sortWithinPartitions(*by_position), **notes)
+
+
+def _extent(rows: DataFrame, day: str) -> tuple[int, set[str], Column]:
+    """The number of `rows`, their days, and a filter that all their log positions pass."""
+    position = ("log_partition", "log_offset")
+    ranges = (
+        rows.groupBy(F.pmod("log_partition", F.lit(POSITION_RANGES)))
+        .agg(
+            F.count("*").alias("size"),
+            F.collect_set(F.col(day).cast("string")).alias("days"),
+            *(F.array(F.min(column), F.max(column)).alias(column) for column in position),
+        )
+        .collect()
+    )
+    inside = (reduce(and_, (F.col(column).between(*span[column]) for column in position)) for span in ranges)
+    days = {name for span in ranges for name in span.days}
+    return sum(span.size for span in ranges), days, reduce(or_, inside, F.lit(False))
 
 
 class TickArchive:
@@ -109,11 +122,12 @@ class TickArchive:
 
     @staticmethod
     def _stamped(rows: DataFrame, load: int) -> DataFrame:
-        return rows.select(*TICK_COLUMNS, F.lit(load).cast("long").alias("load"), utc_date("event_time").alias("event_date"))
+        stamps = {"load": F.lit(load).cast("long"), "event_date": utc_date("event_time")}
+        return rows.select(*TICK_COLUMNS).withColumns(stamps)
 
 
 class StoredWindowStats:
-    """Window statistics of an archive of finite ticks, brought up to date from its new loads alone."""
+    """Window statistics of an archive's finite ticks, brought up to date from its new loads alone."""
 
     def __init__(self, archive: TickArchive, path: str, windows: Windows = Windows()):
         schema = (
@@ -133,7 +147,7 @@ class StoredWindowStats:
         if counted == latest:
             return
         added = window_price_stats(
-            self._archive.read().where(F.col("load").between(counted + 1, latest)),
+            finite_ticks(self._archive.read().where(F.col("load").between(counted + 1, latest))),
             self._windows,
             F.count("*").alias("tick_count"),
             F.sum("price").alias("price_sum"),
@@ -144,8 +158,8 @@ class StoredWindowStats:
 
     def changes_since(self, load: int) -> DataFrame:
         """All windows, each with whether the loads after `load` `inserted`, `updated` or `kept` it."""
-        kind = F.when(F.col("first_load") > load, "inserted").when(F.col("last_load") > load, "updated").otherwise("kept")
-        figures = self.table.read().withColumn("change_kind", kind)
+        changed = F.when(F.col("first_load") > load, "inserted").when(F.col("last_load") > load, "updated")
+        figures = self.table.read().withColumn("change_kind", changed.otherwise("kept"))
         return figures.drop("price_sum", "first_load", "last_load", "window_date")
 
     def _added_to_stored(self, added: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, MINUTE, SECOND, floor_time, micros, micros_between, utc_date
+from tickloom.functions.structs import named
 from tickloom.operators.ingest import FIRST_ERROR_STATUS, check_records, check_responses, good_responses, usable_records
 from tickloom.operators.ordered import accumulate, highest, runs, steps_where
 from tickloom.schemas import RECORD_POSITION
@@ -86,7 +87,7 @@ def lateness_profile(ticks: DataFrame, delays: Sequence[timedelta] = LATENESS_DE
     )
     lateness = micros_between("event_time", "newest")
     tallies = [
-        F.struct(F.lit(delay // SECOND).alias("delay_seconds"), F.count_if(lateness > micros(delay)).alias("late_count"))
+        named(delay_seconds=F.lit(delay // SECOND), late_count=F.count_if(lateness > micros(delay)))
         for delay in delays
     ]
     return (

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, MINUTE, floor_time, micros, micros_between, shift
+from tickloom.functions.structs import named
 from tickloom.schemas import SERIES_ORDER, TICK_COLUMNS
 
 # A larger one-minute log return is taken for a bad print.
@@ -38,6 +39,22 @@ def candle_columns() -> list[Column]:
     ]
 
 
+def partial_stats(price: Column) -> list[Column]:
+    """A group's `points`, `total`, `high` and `low`, from which the statistics of larger groups follow."""
+    figures = {"points": F.count, "total": F.sum, "high": F.max, "low": F.min}
+    return [aggregate(price).alias(name) for name, aggregate in figures.items()]
+
+
+def pooled_stats(count_name: str) -> list[Column]:
+    """Mean, highest and lowest price and the number of ticks of a group of `partial_stats`."""
+    return [
+        (F.sum("total") / F.sum("points")).alias("avg_price"),
+        F.max("high").alias("max_price"),
+        F.min("low").alias("min_price"),
+        F.sum("points").alias(count_name),
+    ]
+
+
 def ohlc_bars(ticks: DataFrame, length: timedelta = MINUTE) -> DataFrame:
     """One candle per symbol and period that holds a tick."""
     bar_start = floor_time("event_time", length).alias("bar_start")
@@ -70,21 +87,13 @@ def realized_volatility(returns: DataFrame) -> DataFrame:
 def price_rollup(ticks: DataFrame) -> DataFrame:
     """Price statistics per symbol by minute, hour and day. Coarser grains add up the minutes' sums and counts."""
     minutes = ticks.groupBy("symbol", floor_time("event_time", MINUTE).alias("minute")).agg(
-        F.sum("price").alias("total"), F.max("price").alias("high"), F.min("price").alias("low"), F.count("*").alias("n")
+        *partial_stats(F.col("price"))
     )
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), floor_time("minute", length).alias("period_start"))
-        for grain, length in GRAINS.items()
-    ]
+    periods = [named(grain=F.lit(grain), period_start=floor_time("minute", length)) for grain, length in GRAINS.items()]
     return (
         minutes.select("*", F.inline(F.array(*periods)))
         .groupBy("grain", "period_start", "symbol")
-        .agg(
-            (F.sum("total") / F.sum("n")).alias("avg_price"),
-            F.max("high").alias("max_price"),
-            F.min("low").alias("min_price"),
-            F.sum("n").alias("tick_count"),
-        )
+        .agg(*pooled_stats(count_name="tick_count"))
     )
 
 
@@ -118,8 +127,8 @@ def downsample(ticks: DataFrame, bucket: timedelta = 5 * MINUTE) -> DataFrame:
     roles = F.array(
         F.min(tick),
         F.max(tick),
-        F.min(F.struct(F.col("price").alias("key"), tick.alias("tick")))["tick"],
-        F.min(F.struct((-F.col("price")).alias("key"), tick.alias("tick")))["tick"],
+        F.min(named(key=F.col("price"), tick=tick))["tick"],
+        F.min(named(key=-F.col("price"), tick=tick))["tick"],
     )
     kept = ticks.groupBy("symbol", floor_time("event_time", bucket)).agg(F.array_distinct(roles).alias("kept"))
     return kept.select("symbol", F.inline("kept")).select(*TICK_COLUMNS)

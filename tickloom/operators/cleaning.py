@@ -1,7 +1,9 @@
 """Choosing the ticks that a computation can use. The filters work on tables and on streams."""
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,5 +34,19 @@ def distinct_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.select(*TICK_COLUMNS).distinct()
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together in one task, without a shuffle.
+
+    On a stream, `dropDuplicates` combines nothing before it shuffles, so a flood of copies would reach one task.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            once = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from once.cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema)
+
+
 def _complete(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("symbol").isNotNull() & F.col("price").isNotNull() & F.col("event_time").isNotNull())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, MINUTE, periods_since_epoch
 from tickloom.functions.kernels import paired_moments
+from tickloom.functions.structs import named
 from tickloom.operators.components import connected_components
 from tickloom.operators.ordered import accumulate, row_count
 from tickloom.workspace import cached, cut_lineage
@@ -48,7 +49,8 @@ def correlations(returns: DataFrame, min_shared: int = 10, block_size: int = SYM
         .groupBy(*_PAIR)
         .agg(F.sum(count).alias("shared_minutes"), F.when(both_vary, pearson).alias("correlation"))
         .where(F.col("shared_minutes") >= min_shared)
-        .select(F.least(*_PAIR).alias("symbol_a"), F.greatest(*_PAIR).alias("symbol_b"), "shared_minutes", "correlation")
+        .withColumns({"symbol_a": F.least(*_PAIR), "symbol_b": F.greatest(*_PAIR)})
+        .select("symbol_a", "symbol_b", "shared_minutes", "correlation")
     )
 
 
@@ -62,7 +64,7 @@ def _daily_moments(returns: DataFrame, block_size: int) -> DataFrame:
     minute_of_day = F.pmod(periods_since_epoch("minute_start", MINUTE), F.lit(DAY // MINUTE)).cast("int")
     days = cut_lineage(
         returns.groupBy("symbol", periods_since_epoch("minute_start", DAY).alias("day"))
-        .agg(F.collect_list(F.struct(minute_of_day.alias("minutes"), F.col("log_return").alias("returns"))).alias("series"))
+        .agg(F.collect_list(named(minutes=minute_of_day, returns=F.col("log_return"))).alias("series"))
         .select("symbol", "day", "series.minutes", "series.returns")
     )
     busiest_day = days.groupBy("day").count().select(F.max("count")).first()[0] or 1
@@ -107,7 +109,8 @@ def _leading_direction(entries: DataFrame, width: int) -> np.ndarray:
     if width <= 1 or entries.isEmpty():
         return np.ones(width) / math.sqrt(max(width, 1))
     to_vector = F.udf(lambda columns, values: SparseVector(width, columns, values), VectorUDT(), useArrow=False)
-    minutes = entries.groupBy("minute_start").agg(F.sort_array(F.collect_list(F.struct("column", "log_return"))).alias("row"))
+    row = F.sort_array(F.collect_list(F.struct("column", "log_return")))
+    minutes = entries.groupBy("minute_start").agg(row.alias("row"))
     with cached(minutes.select(to_vector("row.column", "row.log_return"))) as rows:
         direction = RowMatrix(rows, numCols=width).computeSVD(1).V.toArray()[:, 0]
     return direction if direction.sum() >= 0 else -direction

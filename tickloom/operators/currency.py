@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, shift
+from tickloom.functions.structs import named
 from tickloom.operators.bars import minute_closes
 from tickloom.operators.ordered import accumulate, highest
 from tickloom.operators.views import latest_ticks
@@ -65,15 +66,16 @@ def asset_values(ticks: DataFrame, pairs: DataFrame, unit: str = COMMON_UNIT) ->
     The search widens by one hop per step until no asset is new. Between equally short chains the least symbol wins.
     """
     directions = F.array(
-        F.struct(F.col("quote_asset").alias("near"), F.col("base_asset").alias("asset"), F.lit(True).alias("is_base")),
-        F.struct(F.col("base_asset").alias("near"), F.col("quote_asset").alias("asset"), F.lit(False).alias("is_base")),
+        named(near=F.col("quote_asset"), asset=F.col("base_asset"), is_base=F.lit(True)),
+        named(near=F.col("base_asset"), asset=F.col("quote_asset"), is_base=F.lit(False)),
     )
     links = cut_lineage(latest_ticks(ticks).join(pairs, "symbol").select("symbol", "price", F.inline(directions)))
     assets = pairs.select(F.explode(F.array("base_asset", "quote_asset")).alias("asset")).distinct()
     origin = assets.where(F.col("asset") == unit).select(
         "asset", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via_symbol"), F.lit(1.0).alias("unit_value")
     )
-    value = F.when(F.col("is_base"), F.col("near_value") * F.col("price")).otherwise(F.col("near_value") / F.col("price"))
+    near_value, price = F.col("near_value"), F.col("price")
+    value = F.when(F.col("is_base"), near_value * price).otherwise(near_value / price)
     levels = [cut_lineage(origin)]
     while not levels[-1].isEmpty():
         frontier = levels[-1].select(F.col("asset").alias("near"), F.col("unit_value").alias("near_value"))
@@ -83,7 +85,7 @@ def asset_values(ticks: DataFrame, pairs: DataFrame, unit: str = COMMON_UNIT) ->
             links.join(frontier, "near")
             .join(behind, "asset", "left_anti")
             .groupBy("asset")
-            .agg(F.min(F.struct(F.col("symbol").alias("via_symbol"), value.alias("unit_value"))).alias("best"))
+            .agg(F.min(named(via_symbol=F.col("symbol"), unit_value=value)).alias("best"))
             .select("asset", F.lit(len(levels)).alias("hops"), "best.*")
         )
         levels.append(cut_lineage(reached))

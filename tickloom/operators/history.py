@@ -10,6 +10,7 @@ from tickloom.functions.clock import MINUTE, SECOND, floor_time
 from tickloom.operators.cleaning import distinct_ticks
 from tickloom.operators.ordered import accumulate, row_count
 from tickloom.schemas import FEED_ORDER, SERIES_ORDER, TICK_COLUMNS
+from tickloom.workspace import lookup_side
 
 HISTORY_LIMIT = 1500
 SYMBOL_HISTORY_LIMIT = 200
@@ -29,10 +30,17 @@ def newest_ticks(ticks: DataFrame, limit: int = HISTORY_LIMIT) -> DataFrame:
     return kept.withColumn("age_rank", F.row_number().over(Window.orderBy(*newest_first)))
 
 
+def tail_holding(ticks: DataFrame, limit: int) -> DataFrame:
+    """A stretch at the end of `ticks` that is sure to hold the `limit` newest distinct ones.
+
+    It costs a second scan, and saves shuffling a large stored table just to remove its repeats.
+    """
+    return ticks.where(F.col("event_time") >= _oldest_needed(ticks, [], limit, SECOND).scalar())
+
+
 def bounded_history(ticks: DataFrame, limit: int = HISTORY_LIMIT) -> DataFrame:
-    """`newest_ticks` of a large stored table: a first scan finds how far back to look, so only the tail is shuffled."""
-    oldest_needed = _oldest_needed(ticks, [], limit, SECOND).scalar()
-    return newest_ticks(ticks.where(F.col("event_time") >= oldest_needed), limit)
+    """`newest_ticks` of a large stored table."""
+    return newest_ticks(tail_holding(ticks, limit), limit)
 
 
 def merge_history(history: DataFrame, incoming: DataFrame, limit: int = HISTORY_LIMIT) -> DataFrame:
@@ -43,7 +51,7 @@ def merge_history(history: DataFrame, incoming: DataFrame, limit: int = HISTORY_
 
 def history_per_symbol(ticks: DataFrame, limit: int = SYMBOL_HISTORY_LIMIT) -> DataFrame:
     """Each symbol's `limit` newest distinct ticks, with `age_rank` 1 for its last."""
-    tails = ticks.join(_oldest_needed(ticks, ["symbol"], limit, MINUTE), "symbol")
+    tails = ticks.join(lookup_side(_oldest_needed(ticks, ["symbol"], limit, MINUTE)), "symbol")
     newest_first = Window.partitionBy("symbol").orderBy(*(F.desc(column) for column in SERIES_ORDER))
     return (
         distinct_ticks(tails.where(F.col("event_time") >= F.col("oldest_needed")))

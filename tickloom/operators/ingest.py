@@ -3,11 +3,12 @@
 All of them work row by row, on tables and on streams.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import wire
-from tickloom.functions.clock import parse_iso
 from tickloom.functions.numbers import is_finite
 from tickloom.schemas import RECORD_POSITION, TICK_COLUMNS
 
@@ -49,10 +50,9 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def message_fields(records: DataFrame) -> DataFrame:
-    """The three fields of each message as they were sent, with the time still as text."""
-    return _with_message(records, "payload").select(
-        "symbol", F.col("bare_price").alias("price"), F.col("time_text").alias("event_time")
-    )
+    """The three fields of each of the library's own messages as they were sent, with the time still as text."""
+    message = F.from_json(F.col("payload").cast("string"), "symbol string, price double, event_time string")
+    return records.select(message.alias("message")).select("message.*")
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def check_records(records: DataFrame) -> DataFrame:
     Only rejected records keep their payload, which makes the result cheap to cache.
     """
     verdict = (
-        F.when(~F.col("is_object"), "not_object")
+        F.when(F.col("is_object").isNull(), "not_object")
         .when(F.col("symbol").isNull(), "no_symbol")
         .when(F.col("price").isNull(), "bad_price")
         .when(F.col("event_time").isNull(), "bad_time")
@@ -110,19 +110,14 @@ def _usable_price() -> Column:
 
 
 def _with_message(rows: DataFrame, body: str) -> DataFrame:
-    parsed = _evaluate_once(rows, json_values=wire.parse_values(F.col(body)))
-    message = F.col("message")
-    return _evaluate_once(
-        parsed.withColumn("message", wire.only_object(F.col("json_values"))),
-        is_object=message.isNotNull(),
-        symbol=message["symbol"],
-        bare_price=wire.bare_number(message["price"]),
-        quoted_price=wire.quoted_number(message["price"]),
-        time_text=message["event_time"],
-        event_time=parse_iso(message["event_time"]),
-    )
+    """Add the fields of the message in `body`.
+
+    They come out of a one-row generator; Catalyst would copy the parsing into every filter on a plain column.
+    """
+    return rows.withColumn("message", _message(body)).select(*rows.columns, F.inline(F.array("message")))
 
 
-def _evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a one-row generator; Catalyst would copy plain ones into every later filter."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+@cache
+def _message(body: str) -> Column:
+    """Built once, as stream jobs decode every batch with the same large expression."""
+    return wire.read_message(F.col(body))

@@ -55,7 +55,7 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 def within_slice(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
     """The window over one key's rows in one slice."""
-    return Window.partitionBy(SLICE, *keys).orderBy(*order)
+    return Window.partitionBy(*keys, SLICE).orderBy(*order)
 
 
 def accumulate(
@@ -70,7 +70,8 @@ def accumulate(
     directed += [(name, fold, F.desc) for name, fold in (after or {}).items()]
     sliced = cut_lineage(_numbered(rows, keys, order))
 
-    summaries = sliced.groupBy(SLICE, *keys).agg(*(fold.aggregate(fold.value).alias(name) for name, fold, _ in directed))
+    per_slice = [fold.aggregate(fold.value).alias(name) for name, fold, _ in directed]
+    summaries = sliced.groupBy(SLICE, *keys).agg(*per_slice)
     of_key = Window.partitionBy(*keys)
     carried = summaries.select(
         SLICE,
@@ -102,7 +103,7 @@ def steps_where(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cond
         .where(at_edge | condition)
         .withColumn("inner_slice", F.when(~at_edge, F.col(SLICE)))
     )
-    edges = Window.partitionBy("inner_slice", *keys).orderBy(*order)
+    edges = Window.partitionBy(*keys, "inner_slice").orderBy(*order)
     return (
         candidates.withColumn("previous", F.coalesce("previous", F.lag(point).over(edges)))
         .where(condition)
@@ -121,7 +122,7 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
     pieces = pieces.where(at_edge | (F.col("length") >= min_length))
     pieces = pieces.withColumn("inner_slice", F.when(~at_edge, F.col(SLICE)))
 
-    edges = Window.partitionBy("inner_slice", *keys).orderBy("first")
+    edges = Window.partitionBy(*keys, "inner_slice").orderBy("first")
     continues = F.col("opens_slice") & F.lag(value).over(edges).eqNullSafe(F.col(value))
     return (
         pieces.withColumns({"continues": continues, "following": F.coalesce("following", F.lead("first").over(edges))})
@@ -141,29 +142,25 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
 
 def _run_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """The runs as each slice sees them."""
-    inside = within_slice(keys, order)
-    point = F.struct(*order)
-    marked = in_slices(rows, keys, order).select(
-        SLICE,
-        *keys,
-        value,
-        point.alias("last"),
-        F.lead(point).over(inside).alias("following"),
-        F.row_number().over(inside).alias("place"),
-        (~F.lag(value).over(inside).eqNullSafe(F.col(value))).alias("starts"),
-        (~F.lead(value).over(inside).eqNullSafe(F.col(value))).alias("ends"),
-        *(column for column in order if column != value),
-    )
-    start = F.last(F.when(F.col("starts"), F.struct("place", "last")), ignorenulls=True)
+    points = in_slices(rows, keys, order).select(SLICE, *keys, value, F.struct(*order).alias("last"))
+    inside = within_slice(keys, ["last"])
+    marks = {
+        "following": F.lead("last").over(inside),
+        "row_no": F.row_number().over(inside),
+        "starts": ~F.lag(value).over(inside).eqNullSafe(F.col(value)),
+        "ends": ~F.lead(value).over(inside).eqNullSafe(F.col(value)),
+    }
+    start = F.last(F.when(F.col("starts"), F.struct("row_no", "last")), ignorenulls=True)
     return (
-        marked.withColumn("start", start.over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        points.withColumns(marks)
+        .withColumn("start", start.over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .where("ends")
         .select(
             SLICE,
             *keys,
             value,
-            (F.col("place") - F.col("start.place") + 1).alias("length"),
-            (F.col("start.place") == 1).alias("opens_slice"),
+            (F.col("row_no") - F.col("start.row_no") + 1).alias("length"),
+            (F.col("start.row_no") == 1).alias("opens_slice"),
             F.col("start.last").alias("first"),
             "last",
             "following",

@@ -14,7 +14,7 @@ from tickloom.operators.cleaning import distinct_ticks
 from tickloom.operators.ordered import accumulate, runs, total
 from tickloom.operators.views import SUMMARY_SPAN
 from tickloom.schemas import SERIES_ORDER, TICK_COLUMNS
-from tickloom.workspace import cut_lineage
+from tickloom.workspace import cut_lineage, lookup_side
 
 PRICE_TOLERANCE = 0.02
 MAX_SILENCE = 2 * MINUTE
@@ -42,7 +42,7 @@ def price_outliers(ticks: DataFrame, tolerance: float = PRICE_TOLERANCE, min_tic
     ).select("symbol", "minute", F.col("price").alias("median_price"))
     return (
         ticks.withColumn("minute", minute)
-        .join(medians, ["symbol", "minute"])
+        .join(lookup_side(medians), ["symbol", "minute"])
         .where(moved_beyond(F.col("price"), F.col("median_price"), tolerance))
         .select(*TICK_COLUMNS, "median_price")
         .distinct()
@@ -64,7 +64,7 @@ def clipped_means(ticks: DataFrame, deviations: float = 3.0, one_task_prices: in
     while True:
         rounds_done = len(results)
         sizes = levels.groupBy(*_HOUR_KEY).agg(F.count("*").alias("size"), F.sum("ticks").alias("kept_count"), _mean())
-        large = cut_lineage(sizes.where(F.col("size") > one_task_prices))
+        large = lookup_side(sizes.where(F.col("size") > one_task_prices))
         finished = _clip_in_tasks(levels.join(large, _HOUR_KEY, "left_anti"), deviations, rounds_done)
         if large.isEmpty():
             results.append(finished)
@@ -83,7 +83,7 @@ def _clip_once(levels: DataFrame, hours: DataFrame, deviations: float) -> tuple[
     distance = F.abs(F.col("price") - F.col("clipped_mean"))
     deviation = F.sqrt(F.sum(distance * distance * F.col("ticks")) / F.col("kept_count"))
     radius = deviations * deviation + CLIP_SLACK * F.abs("clipped_mean")
-    bounds = cut_lineage(
+    bounds = lookup_side(
         levels.join(hours, _HOUR_KEY)
         .groupBy(*_HOUR_KEY, "kept_count", "clipped_mean")
         .agg(radius.alias("radius"), F.max(distance).alias("farthest"))

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, MINUTE, floor_time, micros, micros_between, seconds_between, shift
-from tickloom.operators.bars import last_price
+from tickloom.functions.structs import named
+from tickloom.operators.bars import last_price, partial_stats, pooled_stats
 from tickloom.operators.ordered import SLICE, accumulate, highest, in_slices, lowest, row_count, total, within_slice
 from tickloom.operators.views import SUMMARY_SPAN
 from tickloom.schemas import SERIES_ORDER
+from tickloom.workspace import lookup_side
 
 
 def numbered_trend(ticks: DataFrame) -> DataFrame:
@@ -58,7 +60,8 @@ def time_weighted_price(ticks: DataFrame, max_hold: timedelta = 2 * MINUTE) -> D
     instants = ticks.groupBy("symbol", "event_time").agg(last_price().alias("price"))
     instants = in_slices(instants, ["symbol"], ["event_time"]).withColumn("hour", floor_time("event_time", HOUR))
     next_time = F.lead("event_time").over(within_slice(["symbol", "hour"], ["event_time"]))
-    held = F.when(F.col("next_time").isNotNull(), F.least(micros_between("event_time", "next_time"), F.lit(micros(max_hold))))
+    until_next = micros_between("event_time", "next_time")
+    held = F.when(until_next > micros(max_hold), micros(max_hold)).otherwise(until_next)
     pieces = (
         instants.withColumn("next_time", next_time)
         .groupBy(SLICE, "symbol", "hour")
@@ -103,9 +106,7 @@ def moving_price_stats(ticks: DataFrame, span: timedelta = SUMMARY_SPAN) -> Data
     blocks of one `span`: a frame is then the start of its own block plus the end of the block before. An echo
     of every instant, one `span` later, brings that end into the same block, and two running folds do the rest.
     """
-    instants = ticks.groupBy("symbol", "event_time").agg(
-        F.count("*").alias("points"), F.sum("price").alias("total"), F.max("price").alias("high"), F.min("price").alias("low")
-    )
+    instants = ticks.groupBy("symbol", "event_time").agg(*partial_stats(F.col("price")))
     echo = F.col("echo")
     placed = (
         instants.withColumn("echo", F.explode(F.array(F.lit(False), F.lit(True))))
@@ -139,34 +140,26 @@ def summary_replay(ticks: DataFrame, span_minutes: int = 3) -> DataFrame:
     """
     span = span_minutes * MINUTE
     ticks = ticks.withColumn("minute", floor_time("event_time", MINUTE))
-    anchors = ticks.groupBy("minute").agg(F.max("event_time").alias("anchor_time"))
+    anchors = lookup_side(ticks.groupBy("minute").agg(F.max("event_time").alias("anchor_time")))
     cuts = anchors.select(shift("minute", -span).alias("minute"), shift("anchor_time", -span).alias("cut"))
-
-    def sums(price: Column) -> Column:
-        figures = {"points": F.count, "total": F.sum, "high": F.max, "low": F.min}
-        return F.struct(*(aggregate(price).alias(name) for name, aggregate in figures.items()))
-
-    price_after_cut = F.when(F.col("event_time") >= F.col("cut"), F.col("price"))
+    price = F.col("price")
+    price_after_cut = F.when(F.col("event_time") >= F.col("cut"), price)
     minutes = (
         ticks.join(cuts, "minute", "left")
         .groupBy("symbol", "minute")
-        .agg(sums(F.col("price")).alias("whole"), sums(price_after_cut).alias("end"))
+        .agg(F.struct(*partial_stats(price)).alias("whole"), F.struct(*partial_stats(price_after_cut)).alias("end"))
     )
     shares = [
-        F.struct(shift("minute", age * MINUTE).alias("minute"), F.col("whole" if age < span_minutes else "end").alias("part"))
+        named(minute=shift("minute", age * MINUTE), part=F.col("whole" if age < span_minutes else "end"))
         for age in range(span_minutes + 1)
     ]
     return (
         minutes.select("symbol", F.inline(F.array(*shares)))
-        .where(F.col("part.points") > 0)
+        .select("symbol", "minute", "part.*")
+        .where(F.col("points") > 0)
         .join(anchors, "minute")
         .groupBy("anchor_time", "symbol")
-        .agg(
-            (F.sum("part.total") / F.sum("part.points")).alias("avg_price"),
-            F.max("part.high").alias("max_price"),
-            F.min("part.low").alias("min_price"),
-            F.sum("part.points").alias("points"),
-        )
+        .agg(*pooled_stats(count_name="points"))
     )
 
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, floor_time, seconds_between, utc_date
+from tickloom.functions.structs import named
 from tickloom.schemas import TICK_COLUMNS
 
 # 2**14 registers: a standard error of 0.8% in at most 16 KB.
@@ -29,7 +30,11 @@ def append_delays(records: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     delay = seconds_between("event_time", "appended_at")
     return (
         records.groupBy("topic", floor_time("appended_at", HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("tick_count"), F.max(delay).alias("max_delay"), _percentiles(delay, (50, 95, 99), rank_error))
+        .agg(
+            F.count("*").alias("tick_count"),
+            F.max(delay).alias("max_delay"),
+            _percentiles(delay, (50, 95, 99), rank_error),
+        )
         .select("topic", "hour_start", "tick_count", "max_delay", "percentiles.*")
     )
 
@@ -48,19 +53,17 @@ def hourly_sketches(ticks: DataFrame) -> DataFrame:
 
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """Estimated distinct ticks and symbols per hour, per day and overall, from `hourly_sketches` alone."""
-
-    def at_grain(grain: str, period_start: Column | None) -> DataFrame:
-        groups = sketches.groupBy() if period_start is None else sketches.groupBy(period_start)
-        return groups.agg(
-            F.lit(grain).alias("grain"),
-            (F.lit(None).cast("timestamp") if period_start is None else F.min(period_start)).alias("period_start"),
-            F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("ticks")).alias("approx_ticks"),
-            F.hll_sketch_estimate(F.hll_union_agg("symbols")).alias("approx_symbols"),
-        ).select("grain", "period_start", "row_count", "approx_ticks", "approx_symbols")
-
-    hours, days = at_grain("hour", F.col("hour_start")), at_grain("day", floor_time("hour_start", DAY))
-    return hours.unionByName(days).unionByName(at_grain("all", None))
+    figures = [
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("ticks")).alias("approx_ticks"),
+        F.hll_sketch_estimate(F.hll_union_agg("symbols")).alias("approx_symbols"),
+    ]
+    periods = F.array(
+        named(grain=F.lit("hour"), period_start=F.col("hour_start")),
+        named(grain=F.lit("day"), period_start=floor_time("hour_start", DAY)),
+    )
+    by_period = sketches.select("*", F.inline(periods)).groupBy("grain", "period_start").agg(*figures)
+    return by_period.unionByName(sketches.agg(F.lit("all").alias("grain"), *figures), allowMissingColumns=True)
 
 
 def busiest_symbols(ticks: DataFrame, count: int = 20) -> DataFrame:
@@ -69,16 +72,19 @@ def busiest_symbols(ticks: DataFrame, count: int = 20) -> DataFrame:
     shards = ticks.groupBy(F.pmod(F.hash("symbol"), F.lit(SKETCH_SHARDS))).agg(
         busiest.alias("busiest"), F.count("*").alias("ticks")
     )
-    finalists = shards.agg(F.flatten(F.collect_list("busiest")).alias("busiest"), F.sum("ticks").alias("total_ticks"))
-    busy_rank = F.row_number().over(Window.partitionBy("total_ticks").orderBy(F.desc("count"), "item"))
-    return (
-        finalists.select(F.inline("busiest"), "total_ticks")
-        .select(busy_rank.alias("busy_rank"), F.col("item").alias("symbol"), F.col("count").alias("approx_count"), "total_ticks")
-        .where(F.col("busy_rank") <= count)
+    finalists = F.transform(
+        F.flatten(F.collect_list("busiest")), lambda found: named(order=-found["count"], symbol=found["item"])
+    )
+    best = F.slice(F.sort_array(finalists), 1, count)
+    leaders = shards.agg(best.alias("leaders"), F.sum("ticks").alias("total_ticks"))
+    return leaders.select(F.posexplode("leaders").alias("place", "leader"), "total_ticks").select(
+        (F.col("place") + 1).alias("busy_rank"),
+        "leader.symbol",
+        (-F.col("leader.order")).alias("approx_count"),
+        "total_ticks",
     )
 
 
 def _percentiles(value: Column, percents: Sequence[int], rank_error: float) -> Column:
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], round(1 / rank_error))
-    named = (estimates[place].alias(f"p{percent:02d}") for place, percent in enumerate(percents))
-    return F.struct(*named).alias("percentiles")
+    return named(**{f"p{percent:02d}": estimates[place] for place, percent in enumerate(percents)}).alias("percentiles")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, shift, utc_text
 from tickloom.functions.numbers import round_half_even
-from tickloom.operators.history import bounded_history
+from tickloom.operators.history import newest_ticks
 from tickloom.operators.ordered import accumulate, row_count
 from tickloom.schemas import FEED_ORDER, SERIES_ORDER, TICK_COLUMNS
 
@@ -112,4 +112,4 @@ def tape_columns(rank: str) -> list[Column | str]:
 
 def event_tape(ticks: DataFrame, length: int = TAPE_LENGTH) -> DataFrame:
     """The `length` newest ticks, newest first. The order uses the full time, not the one shown."""
-    return bounded_history(ticks, length).select(*tape_columns("age_rank")).orderBy("tape_rank")
+    return newest_ticks(ticks, length).select(*tape_columns("age_rank")).orderBy("tape_rank")

@@ -15,7 +15,8 @@ _ROOT = Path(__file__).parent
 
 def all_queries() -> dict[str, Query]:
     """The public functions of every area's `queries` module."""
-    modules = [importlib.import_module(f"{__package__}.{file.parent.name}.queries") for file in sorted(_ROOT.glob("*/queries.py"))]
+    areas = sorted(file.parent.name for file in _ROOT.glob("*/queries.py"))
+    modules = [importlib.import_module(f"{__package__}.{area}.queries") for area in areas]
     return {
         name: function
         for module in modules
@@ -25,22 +26,22 @@ def all_queries() -> dict[str, Query]:
 
 
 def duckdb_sql(query: Query) -> str | None:
-    """SQL over the dataset's tables that gives the same rows as `query`, or None if its result is not fixed.
-
-    The `.sql` files build on the named selections in `shared`; those that one uses are put in front of it.
-    """
+    """SQL over the dataset's tables that gives the same rows as `query`, or None if its result is not fixed."""
     file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not file.exists():
-        return None
-    body = file.read_text()
-    shared = {path.stem: path.read_text() for path in sorted((_ROOT / "shared").glob("*.sql"))}
+    return with_shared_sql(file.read_text()) if file.exists() else None
+
+
+def with_shared_sql(sql: str) -> str:
+    """`sql` preceded by those of the named selections in the folder `shared` that it builds on."""
+    shared = {file.stem: file for file in (_ROOT / "shared").glob("*.sql")}
     used: dict[str, str] = {}
 
-    def collect(sql: str) -> None:
-        for name in re.findall(r"(?:FROM|JOIN) (\w+)", sql):
+    def collect(text: str) -> None:
+        for name in re.findall(r"(?:FROM|JOIN) (\w+)", text):
             if name in shared and name not in used:
-                collect(shared[name])
-                used[name] = f"{name} AS (\n{shared[name]})"
+                selection = shared[name].read_text()
+                collect(selection)
+                used[name] = f"{name} AS (\n{selection})"
 
-    collect(body)
-    return f"WITH {', '.join(used.values())}\nSELECT * FROM (\n{body})" if used else body
+    collect(sql)
+    return f"WITH {', '.join(used.values())}\nSELECT * FROM (\n{sql})" if used else sql

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import series, viewers, views
 from tickloom.operators.cleaning import valid_ticks
-from tickloom.operators.history import HISTORY_LIMIT, newest_ticks
+from tickloom.operators.history import HISTORY_LIMIT, newest_ticks, tail_holding
 from tickloom.operators.ingest import record_ticks
 from tickloom.plans.replays import as_backlog, run_per_batch_no
 from tickloom.sources.dataset import Dataset
@@ -56,7 +56,7 @@ def trailing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_tape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 40 newest ticks, newest first."""
-    return views.event_tape(valid_ticks(Dataset(spark, data_dir).ticks))
+    return views.event_tape(tail_holding(valid_ticks(Dataset(spark, data_dir).ticks), views.TAPE_LENGTH))
 
 
 def summary_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,11 @@ def dashboard_price_board(spark: SparkSession, data_dir: str, symbols: Sequence[
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, limit: int = HISTORY_LIMIT, symbols: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    limit: int = HISTORY_LIMIT,
+    symbols: Sequence[str] = (),
 ) -> DataFrame:
     """Run the dashboard job over the topic, refreshing all views after each batch; return the last headline figures."""
     with as_backlog(Dataset(spark, data_dir).records, DEFAULT_TOPIC) as (topic, intake):
@@ -105,7 +109,7 @@ def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     job = SnapshotJob(spark, new_folder(spark, "snapshot"))
     job.snapshot.merge(valid_ticks(data.ticks))
     run_per_batch_no(data.arrivals, job.start)
-    return job.snapshot.read()
+    return job.result()
 
 
 def stream_feed_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

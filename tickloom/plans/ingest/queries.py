@@ -28,7 +28,8 @@ def publish_quote_ticks(spark: SparkSession, data_dir: str, output: str | None =
     """Run the producer over all landed responses, and return the messages that it put on the topic."""
     output = output or new_folder(spark, "producer")
     topic = FolderTopic(f"{output}/log")
-    start_producer(Dataset(spark, data_dir).stream("quote_responses"), topic, f"{output}/producer", DRAIN).awaitTermination()
+    responses = Dataset(spark, data_dir).stream("quote_responses")
+    start_producer(responses, topic, f"{output}/producer", DRAIN).awaitTermination()
     return ingest.message_fields(topic.read(spark))
 
 

@@ -7,15 +7,22 @@ from pyspark.sql import SparkSession
 
 # Spark's default, INT96, has no min/max statistics, so time filters could not skip row groups.
 PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Spark deletes a DataFrame's checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column slows down jobs that build a plan for each batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **PARQUET_DEFAULTS,
+}
 
 
 def build_session(
     name: str = "tickloom", master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session that shows times in UTC. Without `master`, spark-submit chooses it."""
-    builder = SparkSession.builder.appName(name).config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **PARQUET_DEFAULTS, **(options or {})}
-    )
+    builder = SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -85,11 +85,11 @@ class OwnFolder(Location):
         self._system.delete((self / part if part else self)._path, True)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, **options: Any) -> None:
     """Write `rows` to a new folder; an existing one is an error and stays as it is."""
     writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
     with with_defaults(rows.sparkSession, PARQUET_DEFAULTS):
-        writer.parquet(path)
+        writer.options(**options).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Any) -> DataFrame:

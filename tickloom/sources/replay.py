@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tickloom.sources.files import Location, OwnFolder, stream_parquet, write_parquet
 from tickloom.workspace import shared_folder
 
+MIN_ROWS_PER_FILE = 20_000
+
 
 class Replay:
     """Splits `rows` by the integer `delivery` and lands the deliveries in the folder `path` when asked.
@@ -27,7 +29,11 @@ class Replay:
         self.deliveries: list[int] = []
 
     def __enter__(self) -> Self:
-        write_parquet(self._rows.withColumn("delivery", self._delivery), self._waiting.path, "delivery")
+        # A stream gives each small file one task, so even a few deliveries should have a file for every core.
+        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        rows_per_file = max(MIN_ROWS_PER_FILE, self._rows.count() // (4 * cores))
+        numbered = self._rows.withColumn("delivery", self._delivery)
+        write_parquet(numbered, self._waiting.path, "delivery", maxRecordsPerFile=rows_per_file)
         self.deliveries = sorted(int(name.partition("=")[2]) for name in self._waiting.names())
         self._landed.make_folder()
         return self

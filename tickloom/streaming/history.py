@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
-from tickloom.operators.history import HISTORY_LIMIT, merge_history, newest_ticks
+from tickloom.operators.history import HISTORY_LIMIT, ONE_TASK_LIMIT, merge_history, newest_ticks
 from tickloom.operators.ingest import record_ticks
 from tickloom.sources.files import no_rows
 from tickloom.sources.table import Table
@@ -24,7 +24,9 @@ class RollingHistory:
         self._limit = limit
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """The history. A short one comes as a single partition, so that its views need no shuffle."""
+        history = self.table.read()
+        return history.coalesce(1) if self._limit <= ONE_TASK_LIMIT else history
 
     def merge(self, ticks: DataFrame) -> None:
         """Take in valid `ticks`. Without any, the table stays as it is."""
@@ -40,7 +42,9 @@ class HistoryJob:
     takes a new checkpoint in one step, so that neither old ticks nor old positions carry over.
     """
 
-    def __init__(self, spark: SparkSession, topic: Topic, folder: str, limit: int = HISTORY_LIMIT, intake: Intake = Intake()):
+    def __init__(
+        self, spark: SparkSession, topic: Topic, folder: str, limit: int = HISTORY_LIMIT, intake: Intake = Intake()
+    ):
         self.history = RollingHistory(spark, f"{folder}/history", limit)
         self._spark = spark
         self._topic = topic
@@ -61,5 +65,6 @@ class HistoryJob:
         table = self.history.table
         origin = {"source": self._topic.source, "topic": self._topic.name}
         if table.note("origin") != origin:
-            table.replace(no_rows(self._spark, schemas.TICK), origin=origin, progress=f"progress-{uuid.uuid4().hex[:12]}")
+            new_progress = f"progress-{uuid.uuid4().hex[:12]}"
+            table.replace(no_rows(self._spark, schemas.TICK), origin=origin, progress=new_progress)
         return f"{self._folder}/{table.note('progress')}"

@@ -18,6 +18,9 @@ from tickloom.sources.table import Table
 from tickloom.streaming.history import RollingHistory
 from tickloom.streaming.runtime import CONTINUOUS, Delivery, Trigger, start_batches, start_deliveries
 
+SUMMARY_LINE = "symbol string, avg_price double, max_price double, min_price double, points bigint, batch_no int"
+KPI_LINE = "batch_no int, total_events bigint, tracked_symbols bigint, last_event timestamp, events_per_min bigint"
+
 
 class LatestTicks:
     """A table of each symbol's last tick. A late or repeated tick never replaces a newer one."""
@@ -46,14 +49,16 @@ class SnapshotJob:
 
         return start_batches(valid_ticks(ticks), upsert, f"{self._folder}/checkpoint", trigger)
 
+    def result(self) -> DataFrame:
+        return self.snapshot.read()
+
 
 class SummaryJob:
     """Stores the trailing summary of the rolling history under the number of every delivery."""
 
     def __init__(self, spark: SparkSession, folder: str, limit: int = HISTORY_LIMIT):
-        schema = "symbol string, avg_price double, max_price double, min_price double, points bigint, batch_no int"
         self.history = RollingHistory(spark, f"{folder}/history", limit)
-        self.table = Table(spark, f"{folder}/summaries", schema, "batch_no")
+        self.table = Table(spark, f"{folder}/summaries", SUMMARY_LINE, "batch_no")
         self._folder = folder
 
     def start(self, arrivals: DataFrame, trigger: Trigger = CONTINUOUS) -> StreamingQuery:
@@ -77,8 +82,7 @@ class KpiJob:
     """
 
     def __init__(self, spark: SparkSession, folder: str, span: timedelta = RATE_SPAN):
-        schema = "batch_no int, total_events bigint, tracked_symbols bigint, last_event timestamp, events_per_min bigint"
-        self.table = Table(spark, f"{folder}/kpis", schema)
+        self.table = Table(spark, f"{folder}/kpis", KPI_LINE)
         self._seen = TickArchive(spark, f"{folder}/ticks")
         self._totals = Table(spark, f"{folder}/totals", "symbol string, ticks bigint, last_event timestamp")
         self._folder = folder

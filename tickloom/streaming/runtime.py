@@ -20,11 +20,13 @@ DRAIN: Trigger = {"availableNow": True}
 CONTINUOUS: Trigger = {"processingTime": "0 seconds"}
 
 # State lives in RocksDB, off the heap, and each batch saves only its changes to the checkpoint.
+# Its rows are not counted for the progress reports, as that takes a lookup before every write.
 STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     **PARQUET_DEFAULTS,
 }
 

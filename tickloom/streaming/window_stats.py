@@ -41,7 +41,8 @@ class WindowStatsJob:
         console: bool = False,
     ):
         self.folder = run_folder(root, mode)
-        self.table = Table(spark, f"{self.folder}/window_stats", f"{schemas.WINDOW_STATS}, window_date date", "window_date")
+        schema = f"{schemas.WINDOW_STATS}, window_date date"
+        self.table = Table(spark, f"{self.folder}/window_stats", schema, "window_date")
         self._spark = spark
         self._topic = topic
         self._intake = intake

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom import schemas
 from tickloom.functions.clock import MINUTE, SECOND, duration_text, micros, micros_between
 from tickloom.operators.bars import candle_columns
-from tickloom.operators.cleaning import finite_ticks, valid_ticks
+from tickloom.operators.cleaning import finite_ticks, thin_out_copies, valid_ticks
 from tickloom.operators.ingest import check_records, check_responses, good_responses, usable_records
 from tickloom.operators.quality import MAX_SILENCE
 from tickloom.operators.windows import Windows, window_price_stats
@@ -18,14 +18,14 @@ from tickloom.sources.files import Location, no_rows, read_parquet
 from tickloom.sources.table import Table
 from tickloom.streaming.runtime import CONTINUOUS, Trigger, start_batches, start_files
 
-CANDLE = "symbol string, bar_start timestamp, open_price double, high_price double, low_price double, close_price double"
-SESSION = "symbol string, first_event timestamp, last_event timestamp, tick_count bigint, min_price double, max_price double"
-PUBLISH_DELAY = "response_id bigint, log_partition int, log_offset bigint, symbol string, delay_micros bigint"
+_CANDLE_PRICES = "open_price double, high_price double, low_price double, close_price double"
+_SESSION_FIGURES = "first_event timestamp, last_event timestamp, tick_count bigint, min_price double, max_price double"
 # Spark stores a session as its grouping columns and then its aggregates, which it names only by function.
-_SESSION_STATE = (
-    "struct<symbol string, session_window struct<start timestamp, end timestamp>, "
-    "first_event timestamp, last_event timestamp, tick_count bigint, min_price double, max_price double>"
-)
+_SESSION_STATE = f"struct<symbol string, session_window struct<start timestamp, end timestamp>, {_SESSION_FIGURES}>"
+
+CANDLE = f"symbol string, bar_start timestamp, {_CANDLE_PRICES}"
+SESSION = f"symbol string, {_SESSION_FIGURES}"
+PUBLISH_DELAY = "response_id bigint, log_partition int, log_offset bigint, symbol string, delay_micros bigint"
 
 
 class RevisionLogJob:
@@ -80,7 +80,8 @@ class ClosedBarsJob(_FileSinkJob):
             .withWatermark("event_time", duration_text(self._bars.delay))
             .groupBy(self._bars.holding("event_time"), "symbol")
             .agg(*candle_columns())
-            .select("symbol", F.col("window.start").alias("bar_start"), "open_price", "high_price", "low_price", "close_price")
+            .withColumn("bar_start", F.col("window.start"))
+            .select("symbol", "bar_start", "open_price", "high_price", "low_price", "close_price")
         )
         return start_files(candles, self.output, self._checkpoint, trigger)
 
@@ -91,14 +92,16 @@ class SessionJob(_FileSinkJob):
     Ticks may be out of order by less than `delay`, and repeats are recognised for as long.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_silence: timedelta = MAX_SILENCE, delay: timedelta = 2 * MINUTE):
+    def __init__(
+        self, spark: SparkSession, folder: str, max_silence: timedelta = MAX_SILENCE, delay: timedelta = 2 * MINUTE
+    ):
         super().__init__(spark, folder, SESSION)
         self._max_silence = max_silence
         self._delay = delay
 
     def start(self, ticks: DataFrame, trigger: Trigger = CONTINUOUS) -> StreamingQuery:
         sessions = (
-            valid_ticks(ticks)
+            thin_out_copies(valid_ticks(ticks).select(*TICK_COLUMNS))
             .withWatermark("event_time", duration_text(self._delay))
             .dropDuplicates(list(TICK_COLUMNS))
             .groupBy("symbol", F.session_window("event_time", duration_text(self._max_silence)))
@@ -130,7 +133,9 @@ class PublishDelayJob(_FileSinkJob):
     Either stream may be out of order by less than `slack`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = 2 * MINUTE, slack: timedelta = 30 * SECOND):
+    def __init__(
+        self, spark: SparkSession, folder: str, max_delay: timedelta = 2 * MINUTE, slack: timedelta = 30 * SECOND
+    ):
         super().__init__(spark, folder, PUBLISH_DELAY)
         self._max_delay = max_delay
         self._slack = slack
@@ -145,12 +150,20 @@ class PublishDelayJob(_FileSinkJob):
         # In the order of appending, one tick can be `max_delay` ahead and the next as far behind.
         appended = (
             usable_records(check_records(records))
-            .select("log_partition", "log_offset", *message, micros_between("event_time", "appended_at").alias("delay_micros"))
+            .withColumn("delay_micros", micros_between("event_time", "appended_at"))
+            .select("log_partition", "log_offset", *message, "delay_micros")
             .where(F.abs("delay_micros") <= micros(self._max_delay))
+            .transform(thin_out_copies)
             .withWatermark("event_time", duration_text(2 * self._max_delay + self._slack))
             .dropDuplicates(["log_partition", "log_offset", "event_time"])
         )
-        matches = sent.join(appended, message).select("response_id", "log_partition", "log_offset", "symbol", "delay_micros")
-        # A match is emitted with the batch that completes it, so a batch without data would have nothing to emit.
-        no_idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        return start_files(matches, self.output, self._checkpoint, trigger, no_idle_batches)
+        matches = sent.join(appended, message).select(
+            "response_id", "log_partition", "log_offset", "symbol", "delay_micros"
+        )
+        options = {
+            # A match is emitted by the batch that completes it, so a batch without data has nothing to emit.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            # One state store per partition holds both sides of the join, instead of four.
+            "spark.sql.streaming.join.stateFormatVersion": "3",
+        }
+        return start_files(matches, self.output, self._checkpoint, trigger, options)

@@ -8,6 +8,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BROADCAST_BYTES = 64 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +44,18 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def lookup_side(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute `rows` of flat columns, and mark them for broadcast if they measure `max_bytes` or less.
+
+    Spark cannot tell beforehand that an aggregate will be small, and starts shuffling the other side of the join.
+    A larger result is joined by shuffle, where adaptive execution splits hot keys.
+    """
+    rows = cut_lineage(rows)
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    size = rows.select(F.sum(sum(texts, F.lit(8 * (len(rows.columns) + 2))))).first()[0] or 0
+    return F.broadcast(rows) if size <= max_bytes else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in the executors' caches while several actions read them."""
