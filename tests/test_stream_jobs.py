@@ -140,7 +140,7 @@ def test_dashboard_views_show_one_history_and_follow_the_selection(spark, tmp_pa
 
 def test_archive_and_quarantine_hold_each_record_once(spark, tmp_path):
     job = ArchiveJob(spark, FolderTopic(f"{tmp_path}/log"), f"{tmp_path}/job")
-    # The second payload is corrupted on purpose.
+    # The corrupted payload is made up for the test.
     payloads = [message("A", 1, 0), b"\xff{", message("A", 2, 86_400), None]
     for delivered in (payloads[:2], payloads):
         land_payloads(tmp_path / "log", delivered)

@@ -32,7 +32,7 @@ def symbol_traits(returns: DataFrame, min_returns: int = 10) -> DataFrame:
 def cluster_symbols(traits: DataFrame, clusters: int = 4, restarts: int = 8) -> DataFrame:
     """Add `cluster_no` by k-means on the standardised traits, taking the tightest of several seeded runs.
 
-    Seeds, partitions and row order are fixed, so the same input gives the same clusters.
+    Seeds, partitions and row order are fixed, so the same input gives the same clusters. Cluster 0 is the calmest.
     """
     traits = cut_lineage(traits)
     figures = (F.avg, F.stddev_pop, F.min, F.max)
@@ -49,7 +49,9 @@ def cluster_symbols(traits: DataFrame, clusters: int = 4, restarts: int = 8) ->
 
     with ThreadPoolExecutor(restarts) as pool:
         best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
-    return best.transform(ordered).drop("features")
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    calmest_first = F.lit([sorted(centres).index(centre) for centre in centres])
+    return best.transform(ordered).withColumn("cluster_no", calmest_first[F.col("cluster_no")]).drop("features")
 
 
 def _standardised(name: str, mean: float, deviation: float, least: float, greatest: float) -> Column:

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, MINUTE, SECOND, floor_time, micros, micros_between, utc_date
 from tickloom.functions.structs import named
-from tickloom.operators.ingest import FIRST_ERROR_STATUS, check_records, check_responses, good_responses, usable_records
+from tickloom.operators.ingest import (
+    FIRST_ERROR_STATUS,
+    check_records,
+    check_responses,
+    good_responses,
+    read_both_ways,
+    usable_records,
+)
 from tickloom.operators.ordered import accumulate, highest, runs, steps_where
 from tickloom.schemas import RECORD_POSITION
 
@@ -24,6 +31,27 @@ def payload_faults(records: DataFrame) -> DataFrame:
     return verdicts.distinct().groupBy("topic", "append_date", "verdict").agg(F.count("*").alias("record_count"))
 
 
+def consumer_disagreements(records: DataFrame, tolerance: float = 1e-4) -> DataFrame:
+    """The minutes in which the window job's mean price of a symbol is not the dashboard's, and the likely causes.
+
+    The two read the same `records` on their own. The window job counts repeats, takes NaN and Infinity and loses
+    quoted prices; the dashboard does none of that. Means within the share `tolerance` of each other agree.
+    """
+    timed = read_both_ways(records).where(F.col("symbol").isNotNull() & F.col("event_time").isNotNull())
+    strict, tolerant, copies = F.col("strict_price"), F.col("tolerant_price"), F.col("copies")
+    once = timed.groupBy(*timed.columns).agg(F.count("*").alias("copies"))
+    minutes = once.groupBy("topic", "symbol", floor_time("event_time", MINUTE).alias("minute_start")).agg(
+        F.try_divide(F.sum(strict * copies), F.sum(F.when(strict.isNotNull(), copies))).alias("window_job_mean"),
+        F.avg(tolerant).alias("dashboard_mean"),
+        F.sum(copies - 1).alias("repeats"),
+        F.count_if(strict.isNull() & tolerant.isNotNull()).alias("quoted_prices"),
+        F.count_if(strict.isNotNull() & tolerant.isNull()).alias("non_finite_prices"),
+    )
+    first, second = F.col("window_job_mean"), F.col("dashboard_mean")
+    agree = F.coalesce(F.abs(first - second) <= tolerance * F.abs(second), first.eqNullSafe(second))
+    return minutes.where(~agree)
+
+
 def partition_audit(records: DataFrame) -> DataFrame:
     """Per log partition, how many records came, how many came again and how many offsets never came.
 

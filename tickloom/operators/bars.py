@@ -48,7 +48,7 @@ def partial_stats(price: Column) -> list[Column]:
 def pooled_stats(count_name: str) -> list[Column]:
     """Mean, highest and lowest price and the number of ticks of a group of `partial_stats`."""
     return [
-        (F.sum("total") / F.sum("points")).alias("avg_price"),
+        F.try_divide(F.sum("total"), F.sum("points")).alias("avg_price"),
         F.max("high").alias("max_price"),
         F.min("low").alias("min_price"),
         F.sum("points").alias(count_name),

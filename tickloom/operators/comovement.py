@@ -14,7 +14,7 @@ from tickloom.functions.kernels import paired_moments
 from tickloom.functions.structs import named
 from tickloom.operators.components import connected_components
 from tickloom.operators.ordered import accumulate, row_count
-from tickloom.workspace import cached, cut_lineage
+from tickloom.workspace import cut_lineage
 
 SYMBOLS_PER_BLOCK = 128
 
@@ -111,6 +111,6 @@ def _leading_direction(entries: DataFrame, width: int) -> np.ndarray:
     to_vector = F.udf(lambda columns, values: SparseVector(width, columns, values), VectorUDT(), useArrow=False)
     row = F.sort_array(F.collect_list(F.struct("column", "log_return")))
     minutes = entries.groupBy("minute_start").agg(row.alias("row"))
-    with cached(minutes.select(to_vector("row.column", "row.log_return"))) as rows:
-        direction = RowMatrix(rows, numCols=width).computeSVD(1).V.toArray()[:, 0]
+    matrix = RowMatrix(cut_lineage(minutes.select(to_vector("row.column", "row.log_return"))), numCols=width)
+    direction = matrix.computeSVD(1).V.toArray()[:, 0]
     return direction if direction.sum() >= 0 else -direction

@@ -87,6 +87,12 @@ def check_records(records: DataFrame) -> DataFrame:
     )
 
 
+def read_both_ways(records: DataFrame) -> DataFrame:
+    """Every record with the `strict_price` and the `tolerant_price` that the two decoders find in it."""
+    prices = [F.col("bare_price").alias("strict_price"), _usable_price().alias("tolerant_price")]
+    return _with_message(records, "payload").select(*RECORD_POSITION, "symbol", "event_time", *prices)
+
+
 def usable_records(checked: DataFrame) -> DataFrame:
     """The checked records that are ticks."""
     return checked.where(F.col("verdict").isin(*USABLE_VERDICTS))

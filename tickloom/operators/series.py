@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import HOUR, MINUTE, floor_time, micros, micros_between, seconds_between, shift
 from tickloom.functions.structs import named
 from tickloom.operators.bars import last_price, partial_stats, pooled_stats
+from tickloom.operators.history import HISTORY_LIMIT
 from tickloom.operators.ordered import SLICE, accumulate, highest, in_slices, lowest, row_count, total, within_slice
 from tickloom.operators.views import SUMMARY_SPAN
 from tickloom.schemas import SERIES_ORDER
@@ -163,6 +164,20 @@ def summary_replay(ticks: DataFrame, span_minutes: int = 3) -> DataFrame:
     )
 
 
+def history_size_needed(summaries: DataFrame, limit: int = HISTORY_LIMIT) -> DataFrame:
+    """Per hour of a `summary_replay`, the history size that no summary would have outgrown.
+
+    A summary sees only the bounded history, so with more ticks in its span it silently covers less time.
+    `summaries_cut` counts the minutes at which a history of `limit` ticks was too short.
+    """
+    spans = summaries.groupBy("anchor_time").agg(F.sum("points").alias("ticks"))
+    return spans.groupBy(floor_time("anchor_time", HOUR).alias("hour_start")).agg(
+        F.max("ticks").alias("size_needed"),
+        F.count("*").alias("summaries"),
+        F.count_if(F.col("ticks") > limit).alias("summaries_cut"),
+    )
+
+
 def hourly_trend_lines(ticks: DataFrame, min_span: timedelta = MINUTE) -> DataFrame:
     """The least-squares slope of price on time per symbol and hour, where the ticks span `min_span` or more."""
     hour_start = floor_time("event_time", HOUR)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import shift
 from tickloom.operators.history import bounded_history
 from tickloom.operators.views import RATE_SPAN, SUMMARY_DIGITS, SUMMARY_SPAN, TAPE_LENGTH, summary_columns, tape_columns
+from tickloom.schemas import SERIES_ORDER, TICK_COLUMNS
 from tickloom.workspace import cut_lineage
 
 _SETTING = ["symbol", "history_limit", "last_event"]
@@ -54,6 +55,17 @@ def viewer_summaries(
     return seen.join(summaries, _SETTING).select("viewer_id", "symbol", "avg_price", "max_price", "min_price", "points")
 
 
+def viewer_snapshots(ticks: DataFrame, viewers: DataFrame) -> DataFrame:
+    """The last tick of every symbol that a viewer sees."""
+    last_ticks = (
+        _ranked_history(ticks, viewers)
+        .groupBy("symbol")
+        .agg(F.min(F.struct("age_rank", *SERIES_ORDER)).alias("last"))
+        .select("symbol", "last.*")
+    )
+    return _choices(viewers).join(_offer(last_ticks), "choice").where(_in_history()).select("viewer_id", *TICK_COLUMNS)
+
+
 def viewer_tapes(ticks: DataFrame, viewers: DataFrame, length: int = TAPE_LENGTH) -> DataFrame:
     """Every viewer's `length` newest selected ticks."""
     offered = _offer(_ranked_history(ticks, viewers))

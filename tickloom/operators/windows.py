@@ -3,10 +3,12 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, SECOND, duration_text, micros
+from tickloom.functions.clock import MINUTE, SECOND, duration_text, micros, shift
+from tickloom.operators.bars import partial_stats, pooled_stats
+from tickloom.workspace import lookup_side
 
 WINDOW_KEY = ("window_start", "symbol")
 
@@ -61,5 +63,30 @@ def late_ticks(ticks: DataFrame, newest_micros: int | None, windows: Windows = W
     return ticks.where(time < horizon).withColumn("windows_missed", missed).where(F.col("windows_missed") > 0)
 
 
+def late_corrections(arrivals: DataFrame, windows: Windows = Windows()) -> DataFrame:
+    """The windows that a stream closed before all their `arrivals` had come: what it reported, and the full figures.
+
+    Deliveries are taken in the order of `batch_no`. `missed_rows` counts the rows that came too late.
+    """
+    parts = arrivals.groupBy(windows.holding("event_time"), "symbol", "batch_no").agg(
+        F.count("*").alias("rows"), *partial_stats(F.col("price"))
+    )
+    newest = arrivals.groupBy("batch_no").agg(F.max("event_time").alias("newest"))
+    earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
+    horizons = newest.select("batch_no", shift(F.max("newest").over(earlier), -windows.delay).alias("horizon"))
+    missed = F.coalesce(F.col("window.end") <= F.col("horizon"), F.lit(False))
+    reported_mean = F.try_divide(F.sum(F.when(~missed, F.col("total"))), F.sum(F.when(~missed, F.col("points"))))
+    return (
+        parts.join(lookup_side(horizons), "batch_no")
+        .groupBy(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "symbol")
+        .agg(
+            F.sum(F.when(missed, F.col("rows"))).alias("missed_rows"),
+            reported_mean.alias("reported_avg_price"),
+            *pooled_stats(count_name="price_count"),
+        )
+        .where(F.col("missed_rows") > 0)
+    )
+
+
 def _floor_divide(number: Column, step: int) -> Column:
     return F.call_function("div", number - F.pmod(number, F.lit(step)), F.lit(step))

@@ -19,6 +19,11 @@ def payload_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.payload_faults(Dataset(spark, data_dir).records)
 
 
+def consumer_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes in which the window job and the dashboard show different mean prices, and why."""
+    return audit.consumer_disagreements(Dataset(spark, data_dir).records)
+
+
 def partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log partition, what was read, what was read twice and how many offsets never came."""
     return audit.partition_audit(Dataset(spark, data_dir).records)

@@ -64,6 +64,11 @@ def summary_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.summary_replay(Dataset(spark, data_dir).finite_ticks)
 
 
+def history_size_needed(spark: SparkSession, data_dir: str, limit: int = HISTORY_LIMIT) -> DataFrame:
+    """How many ticks the history had to keep in each hour for the summary to cover its full three minutes."""
+    return series.history_size_needed(summary_replay(spark, data_dir), limit)
+
+
 def dashboard_price_board(spark: SparkSession, data_dir: str, symbols: Sequence[str] = BOARD_SYMBOLS) -> DataFrame:
     """Latest price and three-minute summary of the chosen symbols, within the bounded history of the raw topic."""
     records = Dataset(spark, data_dir).records.where(F.col("topic") == DEFAULT_TOPIC)
@@ -97,6 +102,12 @@ def viewer_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return viewers.viewer_summaries(valid_ticks(data.ticks), data.viewers)
 
 
+def viewer_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest prices of every viewer."""
+    data = Dataset(spark, data_dir)
+    return viewers.viewer_snapshots(valid_ticks(data.ticks), data.viewers)
+
+
 def viewer_tapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tape of every viewer."""
     data = Dataset(spark, data_dir)

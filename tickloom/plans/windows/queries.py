@@ -97,6 +97,11 @@ def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
+def late_window_corrections(spark: SparkSession, data_dir: str, windows: Windows = Windows()) -> DataFrame:
+    """The windows that closed without some of their arrivals, with the reported mean and the corrected figures."""
+    return operators.late_corrections(Dataset(spark, data_dir).arrivals, windows)
+
+
 def _split_at(records: DataFrame, restart: datetime) -> Replay:
     part = F.when(F.col("appended_at") < restart, _BEFORE).otherwise(_AFTER)
     return Replay(records.where(F.col("topic") == DEFAULT_TOPIC), part)

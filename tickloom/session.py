@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Spark's default, INT96, has no min/max statistics, so time filters could not skip row groups.
 PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 SESSION_DEFAULTS = {
@@ -40,5 +41,11 @@ def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session's shuffles start with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions to use where Spark cannot merge small ones later: the session's setting.
+
+    A single machine that sets none gets one per core, as Spark's default of 200 would mostly be overhead.
+    """
+    context = spark.sparkContext
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

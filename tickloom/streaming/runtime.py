@@ -1,6 +1,7 @@
 """What all stream jobs share: triggers, state store settings and the handling of deliveries."""
 
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from datetime import timedelta
 from typing import Any, NamedTuple
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import duration_text
-from tickloom.session import PARQUET_DEFAULTS, with_defaults
+from tickloom.session import PARQUET_DEFAULTS, SHUFFLE_PARTITIONS, shuffle_partitions, with_defaults
 from tickloom.sources.table import Table
 
 Trigger = Mapping[str, Any]
@@ -41,7 +42,7 @@ def start_batches(
 ) -> StreamingQuery:
     """Start calling `handle` with every batch of `stream` and its number."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    with with_defaults(stream.sparkSession, STREAM_DEFAULTS):
+    with _stream_settings(stream):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -50,10 +51,16 @@ def start_files(
 ) -> StreamingQuery:
     """Start appending `stream` to a Parquet folder, in which Spark's file sink shows every row exactly once."""
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(**trigger)
-    with with_defaults(stream.sparkSession, {**STREAM_DEFAULTS, **(options or {})}):
+    with _stream_settings(stream, options):
         return writer.start(path)
 
 
+def _stream_settings(stream: DataFrame, options: Mapping[str, str] | None = None) -> AbstractContextManager:
+    """A stream copies the session's settings when it starts, so they need to hold only for that moment."""
+    partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(stream.sparkSession))}
+    return with_defaults(stream.sparkSession, {**STREAM_DEFAULTS, **partitions, **(options or {})})
+
+
 def show_untruncated(rows: DataFrame, batch_id: int, count: int = 20) -> None:
     """Print the first rows of a batch with their cells in full."""
     print(f"Batch {batch_id}", flush=True)
