@@ -146,15 +146,17 @@ def test_messages_are_plain_json_and_decode_to_the_same_ticks(spark, sent):
 
 
 @few_large_examples
-@given(ticks, st.booleans())
-def test_the_shortcut_for_plain_messages_agrees_with_the_parser(spark, sent, quoted):
-    plain = [
-        body(json.dumps(symbol), f'"{price}"' if quoted else str(price), f'"{time.replace(tzinfo=None).isoformat()}"')
-        for symbol, price, time in sent
-    ]
-    padded = [b" " + payload for payload in plain]
-    checked = ingest.check_records(records(spark, plain + padded))
-    assert decoded(checked, "symbol", "price", "event_time") == sent + sent
+@given(ticks, st.sampled_from([(", ", ": "), (",", ":")]))
+def test_the_shortcuts_for_plain_bodies_agree_with_the_parser(spark, sent, separators):
+    bodies, expected = [], []
+    for symbol, price, time in sent:
+        tick = {"symbol": symbol, "price": price, "event_time": time.replace(tzinfo=None).isoformat()}
+        quote = {"symbol": symbol, "price": repr(price)}
+        bodies += [json.dumps(fields, separators=separators).encode() for fields in (tick, quote)]
+        expected += [(symbol, price, time), (symbol, price, None)]
+    not_plain = [b" " + payload for payload in bodies]
+    checked = ingest.check_records(records(spark, bodies + not_plain))
+    assert decoded(checked, "symbol", "price", "event_time") == expected * 2
 
 
 @pytest.mark.parametrize(

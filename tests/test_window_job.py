@@ -121,13 +121,14 @@ def test_a_restarted_producer_skips_and_doubles_nothing(spark, tmp_path, log, ca
 def test_kafka_is_asked_for_the_usual_settings():
     topic = open_topic("kafka://one:9092, two:9092,")
     assert topic == KafkaTopic("one:9092,two:9092", "raw_events", 3)
-    assert topic.read_options(Intake()) == {
+    assert topic.read_options(Intake(), tasks=64) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "raw_events",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
+        "minPartitions": "64",
     }
-    assert topic.read_options(Intake("earliest", 150, True)).items() >= {
+    assert topic.read_options(Intake("earliest", 150, True), tasks=64).items() >= {
         ("startingOffsets", "earliest"),
         ("maxOffsetsPerTrigger", "150"),
         ("failOnDataLoss", "true"),

@@ -11,10 +11,11 @@ from tickloom.functions.structs import named
 _MESSAGES = "array<struct<symbol: string, price: variant, event_time: string>>"
 _NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
 
-# How nearly every body looks: the keys in their usual order, a plain symbol and a time without a zone.
+# How nearly every body looks: a tick with a bare price and a time without a zone, or a quote with a quoted price.
+_OPENING = r'^\{"symbol": ?"\w*+", ?"price": ?'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?"
-_PLAIN = rf'^\{{"symbol": ?"\w*+", ?"price": ?(?:{_NUMBER}|"{_NUMBER}")(?:, ?"event_time": ?"{_TIME}")?\}}\z'
+_PLAIN_TICK = _OPENING + _NUMBER + r', ?"event_time": ?"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?"\}\z'
+_PLAIN_QUOTE = _OPENING + '"' + _NUMBER + r'"\}\z'
 
 
 def encode_message(symbol: Column, price: Column, event_time: Column) -> Column:
@@ -27,23 +28,33 @@ def read_message(body: Column) -> Column:
 
     `symbol` is exact text, with other JSON values spelled out. `bare_price` is an unquoted number, NaN or
     Infinity, and `quoted_price` a string that spells a decimal. A field that is missing or does not fit is null.
-    Bodies of the usual shape skip the JSON parser, which would take most of a job's time.
+    Bodies of the usual shapes are cut at their quotes and commas, as parsing them would take most of a job's time.
     """
     text = body.cast("string")
-    return F.when(text.rlike(_PLAIN), _cut_fields(text)).otherwise(_parse_fields(text))
+    symbol = F.substring_index(F.substring_index(text, '"', 4), '"', -1)
+    second_value = F.substring_index(F.substring_index(text, ",", 2), ":", -1)
+    last_string = F.substring_index(F.substring_index(text, '"', -2), '"', 1)
+    tick = _fields(
+        symbol,
+        bare_price=second_value.try_cast("double"),
+        event_time=F.concat(last_string, F.lit("Z")).try_cast("timestamp"),
+    )
+    quote = _fields(symbol, quoted_price=last_string.try_cast("double"))
+    return F.when(text.rlike(_PLAIN_TICK), tick).when(text.rlike(_PLAIN_QUOTE), quote).otherwise(_parse_fields(text))
 
 
-def _cut_fields(text: Column) -> Column:
-    price = F.substring_index(F.substring_index(text, ",", 2), ":", -1)
-    number = F.btrim(price, F.lit(' "}')).try_cast("double")
-    quoted = price.contains('"')
-    time = F.concat(F.substring_index(F.substring_index(text, '"', -2), '"', 1), F.lit("Z"))
+def _fields(
+    symbol: Column,
+    bare_price: Column | None = None,
+    quoted_price: Column | None = None,
+    event_time: Column | None = None,
+) -> Column:
     return named(
         is_object=F.lit(True),
-        symbol=F.substring_index(F.substring_index(text, '"', 4), '"', -1),
-        bare_price=F.when(~quoted, number),
-        quoted_price=F.when(quoted, number),
-        event_time=F.when(text.contains('"event_time":'), time.try_cast("timestamp")),
+        symbol=symbol,
+        bare_price=F.lit(bare_price).cast("double"),
+        quoted_price=F.lit(quoted_price).cast("double"),
+        event_time=F.lit(event_time).cast("timestamp"),
     )
 
 
@@ -53,9 +64,8 @@ def _parse_fields(text: Column) -> Column:
     def fields(message: Column) -> Column:
         price = message["price"]
         kind = F.substring_index(F.schema_of_variant(price), "(", 1)
-        typed = named(
-            is_object=F.lit(True),
-            symbol=message["symbol"],
+        typed = _fields(
+            message["symbol"],
             bare_price=F.when(kind.isin(*_NUMBER_TYPES), F.try_variant_get(price, "$", "double")),
             quoted_price=F.when(kind == "STRING", parse_decimal(F.try_variant_get(price, "$", "string"))),
             event_time=parse_iso(message["event_time"]),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.session import shuffle_partitions
 from tickloom.sources.files import Location, OwnFolder, stream_parquet, write_parquet
 
 DEFAULT_SERVERS = "localhost:9092"
@@ -20,7 +21,8 @@ class Intake:
 
     `starting` is `latest` or `earliest` (for Kafka also offsets as JSON) and counts only on a new checkpoint.
     `max_per_batch` limits a batch to so many records of Kafka, or files of a folder.
-    `fail_on_data_loss` stops the job when records that it was about to read have expired.
+    `fail_on_data_loss` stops the job when offsets that it has yet to read have expired. A folder has no such
+    offsets; there it stops the job only if a file vanishes while its batch is running.
     """
 
     starting: str = "latest"
@@ -40,13 +42,15 @@ class KafkaTopic:
     def source(self) -> str:
         return KAFKA_SCHEME + self.servers
 
-    def read_options(self, intake: Intake) -> dict[str, str]:
+    def read_options(self, intake: Intake, tasks: int) -> dict[str, str]:
+        """The connector's options. It cuts a batch into `tasks` ranges, so several tasks share a busy partition."""
         limit = {} if intake.max_per_batch is None else {"maxOffsetsPerTrigger": str(intake.max_per_batch)}
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": intake.starting,
             "failOnDataLoss": str(intake.fail_on_data_loss).lower(),
+            "minPartitions": str(tasks),
             **limit,
         }
 
@@ -55,11 +59,13 @@ class KafkaTopic:
 
     def follow(self, spark: SparkSession, intake: Intake, job_folder: str) -> DataFrame:
         """The topic's records as a stream."""
-        return from_kafka_rows(spark.readStream.format("kafka").options(**self.read_options(intake)).load())
+        options = self.read_options(intake, shuffle_partitions(spark))
+        return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""
-        return from_kafka_rows(spark.read.format("kafka").options(**self.read_options(Intake("earliest"))).load())
+        options = self.read_options(Intake("earliest"), shuffle_partitions(spark))
+        return from_kafka_rows(spark.read.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, segment: str) -> bool:
         """Send every `payload` as a keyless message. Kafka keeps both copies of a segment that is sent twice."""
