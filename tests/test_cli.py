@@ -1,8 +1,12 @@
 """The command line, end to end on folders."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
-from tests.rows import at, land, rows_of
+from tests.rows import at, land, land_payloads, message, rows_of
 from tickloom import schemas
 from tickloom.cli import build_parser, main
 from tickloom.sources.table import Table
@@ -43,6 +47,14 @@ def test_an_archive_is_merged_into_trimmed_and_published_again(spark, tmp_path,
     assert Table(spark, f"{tmp_path}/job/history").read().count() == 2
 
 
+def test_watching_prints_cells_in_full(tmp_path):
+    land_payloads(tmp_path / "log", [message("LONG" * 20, 1.5, 0)])
+    line = f"watch --source {tmp_path}/log --starting earliest --once"
+    command = [sys.executable, "-m", "tickloom", *line.split()]
+    program = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
+    assert program.returncode == 0 and "LONG" * 20 in program.stdout
+
+
 def test_a_query_is_run_by_name(spark, odd_dir, tmp_path):
     run(f"query event_tape {odd_dir} --output {tmp_path}/tape")
     assert spark.read.parquet(f"{tmp_path}/tape").count() == 40

@@ -1,5 +1,6 @@
 """Tables that are updated in place, and the archive that is kept in one."""
 
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
@@ -73,11 +74,13 @@ def test_a_table_deletes_only_what_it_wrote_itself(spark, table, tmp_path):
     assert rows_of(later_run.read()) == [("z", 6, 6)]
 
 
-def test_compacting_keeps_rows_and_notes(spark, table):
-    table.append(frame(spark, SCHEMA, [("e", 5, 1)]))
-    before = set(rows_of(table.read()))
-    table.compact(["1"])
-    assert (set(rows_of(table.read())), table.note("batch"), len(files_of(table, "1"))) == (before, 0, 1)
+def test_small_folders_are_gathered_where_they_pile_up(spark, table, monkeypatch):
+    monkeypatch.setattr("tickloom.sources.table.MAX_SMALL_FOLDERS", 3)
+    before, untouched = rows_of(table.read()), files_of(table, "2")
+    for batch in (1, 2):
+        table.append(frame(spark, SCHEMA, [("e", batch, 1)]), batch=batch)
+    assert Counter(rows_of(table.read())) == Counter([*before, ("e", 1, 1), ("e", 2, 1)])
+    assert (table.note("batch"), len(files_of(table, "1")), files_of(table, "2")) == (2, 1, untouched)
 
 
 def test_a_missing_table_is_an_error_unless_its_schema_is_declared(spark, tmp_path):

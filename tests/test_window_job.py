@@ -58,9 +58,16 @@ def test_a_resumed_job_revises_open_windows_and_forgets_closed_ones(spark, run):
 def test_a_replayed_batch_leaves_the_result_as_it_is(run):
     run(100)
     job = run(90)
-    before = windows(job)
+    before = job.table.version()
     forget_last_commit(Path(job.folder, "checkpoint"))
-    assert windows(run()) == before == {60: (95, 100, 90), 90: (95, 100, 90)}
+    assert run().table.version() == before
+    assert windows(run(110)) == {60: (100, 110, 90), 90: (100, 110, 90)}
+
+
+def test_the_batches_of_a_new_checkpoint_are_not_taken_for_replays(run, tmp_path):
+    job = run(100)
+    Path(job.folder, "checkpoint").rename(tmp_path / "set-aside")
+    assert windows(run(110))[90] == (105, 110, 100)
 
 
 def test_a_fresh_job_skips_the_backlog_and_spares_the_earlier_run(spark, run, log):

@@ -13,7 +13,7 @@ from tickloom.functions.clock import DAY, HOUR, SECOND
 from tickloom.operators.archive import StoredWindowStats, TickArchive
 from tickloom.operators.cleaning import distinct_ticks, finite_ticks, valid_ticks
 from tickloom.operators.history import HISTORY_LIMIT
-from tickloom.operators.ingest import encode_ticks
+from tickloom.operators.ingest import decode_records, encode_ticks
 from tickloom.operators.windows import Windows
 from tickloom.plans.catalog import all_queries
 from tickloom.session import build_session
@@ -24,8 +24,9 @@ from tickloom.streaming.archive import ArchiveJob
 from tickloom.streaming.dashboard import DashboardJob
 from tickloom.streaming.history import HistoryJob
 from tickloom.streaming.producer import start_producer
-from tickloom.streaming.runtime import DRAIN, Trigger, every
+from tickloom.streaming.runtime import DRAIN, Trigger, every, start_console
 from tickloom.streaming.window_stats import WindowStatsJob, run_feed
+from tickloom.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +56,13 @@ def feed(spark: SparkSession, args: argparse.Namespace) -> None:
     run_feed(responses, open_topic(args.destination, args.topic, args.retries), args.output, _trigger(args))
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print a topic's records as the window job decodes them."""
+    checkpoint = new_folder(spark, "watch")
+    records = open_topic(args.source, args.topic).follow(spark, _intake(args), checkpoint)
+    start_console(decode_records(records), checkpoint, _trigger(args)).awaitTermination()
+
+
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a topic's newest ticks in a rolling history."""
     job = HistoryJob(spark, open_topic(args.source, args.topic), args.output, args.history_size, _intake(args))
@@ -136,6 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--slide-seconds", type=_seconds, default=Windows.slide, help="time between window starts")
     sub.add_argument("--delay-seconds", type=_seconds, default=Windows.delay, help="how long a past window stays open")
 
+    command(watch, _reading, _running)
     command(history, _reading, _running, _output, _history_size)
     sub = command(dashboard, _reading, _running, _output, _history_size)
     sub.add_argument("--symbols", nargs="*", default=[], help="symbols to show; all if none are named")

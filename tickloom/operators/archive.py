@@ -81,7 +81,7 @@ class TickArchive:
         self.table.append(self._stamped(rows, load), load=load)
 
     def merge(self, ticks: DataFrame) -> None:
-        """Add the valid `ticks` that are not there yet, each to its own day. No stored file is rewritten."""
+        """Add the valid `ticks` that are not there yet, each to its own day. Other days stay untouched."""
         load = self.last_load + 1
         append_unseen(self.table, self._stamped(distinct_ticks(ticks), load), TICK_COLUMNS, "event_date", load=load)
 

@@ -44,7 +44,7 @@ def correlations(returns: DataFrame, min_shared: int = 10, block_size: int = SYM
     both_vary = (F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))
     pearson = F.try_divide(pooled("x", "y"), F.sqrt(pooled("x", "x")) * F.sqrt(pooled("y", "y")))
     return (
-        _daily_moments(returns, block_size)
+        _daily_moments(returns, min_shared, block_size)
         .withColumns({"off_x": off_centre("x"), "off_y": off_centre("y")})
         .groupBy(*_PAIR)
         .agg(F.sum(count).alias("shared_minutes"), F.when(both_vary, pearson).alias("correlation"))
@@ -54,7 +54,7 @@ def correlations(returns: DataFrame, min_shared: int = 10, block_size: int = SYM
     )
 
 
-def _daily_moments(returns: DataFrame, block_size: int) -> DataFrame:
+def _daily_moments(returns: DataFrame, min_returns: int, block_size: int) -> DataFrame:
     def tile_moments(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
         _, low, high = key
         left = tile[tile["block"] == low].sort_values("symbol")
@@ -66,6 +66,8 @@ def _daily_moments(returns: DataFrame, block_size: int) -> DataFrame:
         returns.groupBy("symbol", periods_since_epoch("minute_start", DAY).alias("day"))
         .agg(F.collect_list(named(minutes=minute_of_day, returns=F.col("log_return"))).alias("series"))
         .select("symbol", "day", "series.minutes", "series.returns")
+        .withColumn("symbol_returns", F.sum(F.size("returns")).over(Window.partitionBy("symbol")))
+        .where(F.col("symbol_returns") >= min_returns)
     )
     busiest_day = days.groupBy("day").count().select(F.max("count")).first()[0] or 1
     blocks = math.ceil(busiest_day / block_size)

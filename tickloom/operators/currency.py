@@ -12,7 +12,7 @@ from tickloom.operators.bars import minute_closes
 from tickloom.operators.ordered import accumulate, highest
 from tickloom.operators.views import latest_ticks
 from tickloom.schemas import SERIES_ORDER, TICK_COLUMNS
-from tickloom.workspace import cut_lineage
+from tickloom.workspace import cut_lineage, lookup_side
 
 COMMON_UNIT = "DOLQ"
 
@@ -28,7 +28,7 @@ def in_common_unit(
     needs_rate = F.col("quote_asset") != unit
     gives_rate = F.col("gives_rate")
     rate_pairs = _unit_pairs(pairs, unit).select("symbol", F.lit(True).alias("gives_rate"))
-    listed = ticks.join(pairs.join(rate_pairs, "symbol", "left"), "symbol").select(
+    listed = ticks.join(lookup_side(pairs.join(rate_pairs, "symbol", "left")), "symbol").select(
         *TICK_COLUMNS,
         "quote_asset",
         "gives_rate",

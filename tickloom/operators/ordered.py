@@ -4,7 +4,7 @@ A window per symbol sends a busy symbol's every tick to one core. Here the rows
 key and order together, which gives slices of equal size however the rows are spread over keys or time.
 Each slice is worked through on its own, and only a few rows per slice are needed to join the slices up.
 
-Keys must not be null, and `order` must tell the rows of a key apart.
+Keys must not be null. `runs` and `steps_where` need an `order` without ties; `accumulate` breaks ties at will.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -33,6 +33,10 @@ class Location:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes in all files below this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -81,8 +85,11 @@ class OwnFolder(Location):
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
     def discard(self, part: str | None = None) -> None:
-        """Delete the folder, or the one `part` of it."""
-        self._system.delete((self / part if part else self)._path, True)
+        """Delete the folder, or one `part` of it; the folder goes with its last part."""
+        if part:
+            self._system.delete((self / part)._path, True)
+        if not part or not self.names():
+            self._system.delete(self._path, True)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, **options: Any) -> None:

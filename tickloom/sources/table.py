@@ -1,7 +1,7 @@
 """Parquet tables that jobs can update while others read them."""
 
 import time
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
@@ -15,6 +15,12 @@ from tickloom.sources.files import Location, OwnFolder, no_rows, write_parquet
 
 READER_GRACE = timedelta(minutes=10)
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Once a partition has this many folders below that size, they are rewritten into one.
+MAX_SMALL_FOLDERS = 30
+SMALL_BYTES = 128 * 2**20
+
+# The size in bytes of each Parquet folder, by its path under `data`.
+Folders = dict[str, int]
 
 
 @dataclass(frozen=True)
@@ -22,7 +28,7 @@ class Version:
     """One state of a table: its Parquet folders, and notes that its writer stored along with them."""
 
     number: int = 0
-    folders: list[str] = field(default_factory=list)
+    folders: Folders = field(default_factory=dict)
     schema: dict | None = None
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -70,29 +76,25 @@ class Table:
         return self._scan(_within(version.folders, partitions), schema)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add `rows`."""
+        """Add `rows`, and gather the small files that many appends leave behind."""
         version = self.version()
-        self._publish(version, version.folders + self._write(rows), rows, notes)
+        self._publish(version, version.folders | self._write(rows), rows, notes)
+        self._gather_small_folders()
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes: Any) -> None:
         """Put `rows` in the place of the whole table, or of the given partitions."""
         version = self.version()
-        self._publish(version, _without(version.folders, partitions) + self._write(rows), rows, notes)
+        kept = _without(version.folders, _within(version.folders, partitions))
+        self._publish(version, kept | self._write(rows), rows, notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> None:
         """Add `rows` in the place of stored rows with the same `keys`, rewriting only the partitions they fall in."""
         version = self.version()
         added = self._write(rows)
-        touched = {_partition_of(folder) for folder in added}
-        if overlapping := _within(version.folders, touched):
-            stored, newer = self._scan(overlapping, rows.schema), self._scan(added, rows.schema)
-            added += self._write(stored.join(newer, [stored[key].eqNullSafe(newer[key]) for key in keys], "left_anti"))
-        self._publish(version, _without(version.folders, touched) + added, rows, notes)
-
-    def compact(self, partitions: Collection[str] | None = None) -> None:
-        """Rewrite the small files that many appends leave behind into few large ones."""
-        by = [self._partition_by] if self._partition_by else []
-        self.replace(self.read(partitions).hint("rebalance", *by), partitions)
+        if touched := _within(version.folders, {_partition_of(folder) for folder in added}):
+            stored, newer = self._scan(touched, rows.schema), self._scan(added, rows.schema)
+            added |= self._write(stored.join(newer, [stored[key].eqNullSafe(newer[key]) for key in keys], "left_anti"))
+        self._publish(version, _without(version.folders, touched) | added, rows, notes)
 
     def vacuum(self, grace: timedelta = READER_GRACE) -> None:
         """Delete what this object itself wrote and has been out of use for `grace`."""
@@ -101,17 +103,26 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not list. Those of earlier runs are the owner's to delete."""
-        used = set(self.version().folders)
+        used = self.version().folders
         present = (folder for name in self._data.names() for folder in self._leaves(name))
         return [f"{self._data.path}/{folder}" for folder in present if folder not in used]
 
-    def _scan(self, folders: list[str], schema: Any) -> DataFrame:
+    def _gather_small_folders(self) -> None:
+        version = self.version()
+        small = {folder: size for folder, size in version.folders.items() if size < SMALL_BYTES}
+        crowded = [name for name, count in Counter(map(_partition_of, small)).items() if count >= MAX_SMALL_FOLDERS]
+        if gathered := _within(small, crowded):
+            rows = self._scan(gathered, StructType.fromJson(version.schema))
+            rows = rows.coalesce(1 + sum(gathered.values()) // SMALL_BYTES)
+            self._publish(version, _without(version.folders, gathered) | self._write(rows), rows, {})
+
+    def _scan(self, folders: Folders, schema: Any) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         return reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders)).drop("write_id")
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame) -> Folders:
         target = OwnFolder(self._data, "write_id=w")
         write_parquet(rows, target.path, self._partition_by)
         folders = self._leaves(target.name)
@@ -119,14 +130,14 @@ class Table:
             self._written[folder] = partial(target.discard, folder.partition("/")[2])
         if not folders:
             target.discard()
-        return folders
+        return {folder: (self._data / folder).size() for folder in folders}
 
     def _leaves(self, name: str) -> list[str]:
         entries = (self._data / name).names()
         partitions = [f"{name}/{entry}" for entry in entries if "=" in entry]
         return partitions or ([name] if entries else [])
 
-    def _publish(self, previous: Version, folders: list[str], rows: DataFrame, notes: dict[str, Any]) -> None:
+    def _publish(self, previous: Version, folders: Folders, rows: DataFrame, notes: dict[str, Any]) -> None:
         notes = previous.notes | notes
         if previous.number and folders == previous.folders and notes == previous.notes:
             return
@@ -141,9 +152,9 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2].partition("=")[2]
 
 
-def _within(folders: list[str], partitions: Collection[str] | None) -> list[str]:
-    return [folder for folder in folders if partitions is None or _partition_of(folder) in partitions]
+def _within(folders: Folders, partitions: Collection[str] | None) -> Folders:
+    return {name: size for name, size in folders.items() if partitions is None or _partition_of(name) in partitions}
 
 
-def _without(folders: list[str], partitions: Collection[str] | None) -> list[str]:
-    return [folder for folder in folders if partitions is not None and _partition_of(folder) not in partitions]
+def _without(folders: Folders, dropped: Folders) -> Folders:
+    return {name: size for name, size in folders.items() if name not in dropped}

@@ -57,7 +57,7 @@ class KafkaTopic:
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.retries": str(self.retries)}
 
-    def follow(self, spark: SparkSession, intake: Intake, job_folder: str) -> DataFrame:
+    def follow(self, spark: SparkSession, intake: Intake, checkpoint: str) -> DataFrame:
         """The topic's records as a stream."""
         options = self.read_options(intake, shuffle_partitions(spark))
         return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
@@ -80,12 +80,12 @@ class FolderTopic:
     source: str
     name: str = DEFAULT_TOPIC
 
-    def follow(self, spark: SparkSession, intake: Intake, job_folder: str) -> DataFrame:
-        """The topic's records as a stream. The position it first started from is kept in `job_folder`."""
+    def follow(self, spark: SparkSession, intake: Intake, checkpoint: str) -> DataFrame:
+        """The topic's records as a stream. The position it first started from is kept in the `checkpoint`."""
         if intake.starting not in ("earliest", "latest"):
             raise ValueError(f"A folder is read from 'earliest' or 'latest', not from {intake.starting!r}.")
         self._create_if_new(spark)
-        start = Location(spark, f"{job_folder}/start.json")
+        start = Location(spark, f"{checkpoint}/start.json")
         if not start.exists():
             start.create_json({"after_millis": self._newest_file_time(spark) if intake.starting == "latest" else None})
         records = stream_parquet(spark, self.source, schemas.RECORD, intake.max_per_batch, not intake.fail_on_data_loss)

@@ -13,7 +13,7 @@ from tickloom.operators.windows import Windows, late_ticks
 from tickloom.schemas import SERIES_ORDER, TICK_COLUMNS
 from tickloom.sources.table import Table
 from tickloom.streaming.live_views import LatestTicks
-from tickloom.streaming.runtime import CONTINUOUS, Delivery, Trigger, start_deliveries
+from tickloom.streaming.runtime import CONTINUOUS, Batch, Trigger, start_deliveries
 
 
 class LateTicksJob:
@@ -33,7 +33,7 @@ class LateTicksJob:
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _catch(self, delivery: Delivery) -> None:
+    def _catch(self, delivery: Batch) -> None:
         if delivery.is_in(self.table):
             return
         before = self.table.note("newest_micros")
@@ -61,7 +61,7 @@ class PriceJumpJob:
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _watch(self, delivery: Delivery) -> None:
+    def _watch(self, delivery: Batch) -> None:
         """Alerts are written before the last ticks move on, so that a crash in between loses none."""
         ticks = positive_ticks(delivery.rows)
         if not delivery.is_in(self.table):

@@ -12,7 +12,7 @@ from tickloom.operators.ingest import check_records, rejected_records, usable_re
 from tickloom.schemas import RECORD_POSITION, TICK_COLUMNS
 from tickloom.sources.table import Table
 from tickloom.sources.topic import Intake, Topic
-from tickloom.streaming.runtime import CONTINUOUS, Trigger, start_batches
+from tickloom.streaming.runtime import CONTINUOUS, Batch, Trigger, start_batches
 from tickloom.workspace import cached
 
 
@@ -30,11 +30,11 @@ class ArchiveJob:
         self._intake = intake
 
     def start(self, trigger: Trigger = CONTINUOUS) -> StreamingQuery:
-        records = self._topic.follow(self._spark, self._intake, self._folder)
-        return start_batches(records, self._land, f"{self._folder}/checkpoint", trigger)
+        checkpoint = f"{self._folder}/checkpoint"
+        return start_batches(self._topic.follow(self._spark, self._intake, checkpoint), self._land, checkpoint, trigger)
 
-    def _land(self, records: DataFrame, batch_id: int) -> None:
-        with cached(check_records(records)) as checked:
+    def _land(self, batch: Batch) -> None:
+        with cached(check_records(batch.rows)) as checked:
             self.archive.merge(usable_records(checked))
             rejected = rejected_records(checked).distinct().withColumn("append_date", utc_date("appended_at"))
             append_unseen(self.quarantine, rejected, RECORD_POSITION, "append_date")
@@ -57,6 +57,6 @@ class DedupJob:
     def result(self) -> DataFrame:
         return self.table.read().drop("event_date")
 
-    def _pass_on(self, ticks: DataFrame, batch_id: int) -> None:
-        once = ticks.groupBy(*TICK_COLUMNS).agg(F.min("batch_no").alias("first_batch"))
+    def _pass_on(self, batch: Batch) -> None:
+        once = batch.rows.groupBy(*TICK_COLUMNS).agg(F.min("batch_no").alias("first_batch"))
         append_unseen(self.table, once.withColumn("event_date", utc_date("event_time")), TICK_COLUMNS, "event_date")

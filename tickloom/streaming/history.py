@@ -12,7 +12,7 @@ from tickloom.operators.ingest import record_ticks
 from tickloom.sources.files import no_rows
 from tickloom.sources.table import Table
 from tickloom.sources.topic import Intake, Topic
-from tickloom.streaming.runtime import CONTINUOUS, Trigger, start_batches
+from tickloom.streaming.runtime import CONTINUOUS, Batch, Trigger, start_batches
 from tickloom.workspace import cached
 
 
@@ -52,19 +52,18 @@ class HistoryJob:
         self._intake = intake
 
     def start(self, trigger: Trigger = CONTINUOUS, after_batch: Callable[[], None] = lambda: None) -> StreamingQuery:
-        def merge(records: DataFrame, batch_id: int) -> None:
-            self.history.merge(record_ticks(records))
+        def merge(batch: Batch) -> None:
+            self.history.merge(record_ticks(batch.rows))
             after_batch()
 
-        progress = self.claim_history()
-        records = self._topic.follow(self._spark, self._intake, progress)
-        return start_batches(records, merge, f"{progress}/checkpoint", trigger)
+        checkpoint = self.claim_history()
+        return start_batches(self._topic.follow(self._spark, self._intake, checkpoint), merge, checkpoint, trigger)
 
     def claim_history(self) -> str:
-        """Empty the history unless it belongs to this job's topic, and return the folder of that topic's progress."""
+        """Empty the history unless it belongs to this job's topic, and return the checkpoint that goes with it."""
         table = self.history.table
         origin = {"source": self._topic.source, "topic": self._topic.name}
         if table.note("origin") != origin:
-            new_progress = f"progress-{uuid.uuid4().hex[:12]}"
-            table.replace(no_rows(self._spark, schemas.TICK), origin=origin, progress=new_progress)
-        return f"{self._folder}/{table.note('progress')}"
+            checkpoint = f"checkpoint-{uuid.uuid4().hex[:12]}"
+            table.replace(no_rows(self._spark, schemas.TICK), origin=origin, checkpoint=checkpoint)
+        return f"{self._folder}/{table.note('checkpoint')}"

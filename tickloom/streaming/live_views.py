@@ -16,7 +16,7 @@ from tickloom.operators.views import RATE_SPAN, latest_ticks, trailing_summary
 from tickloom.schemas import TICK_COLUMNS
 from tickloom.sources.table import Table
 from tickloom.streaming.history import RollingHistory
-from tickloom.streaming.runtime import CONTINUOUS, Delivery, Trigger, start_batches, start_deliveries
+from tickloom.streaming.runtime import CONTINUOUS, Batch, Trigger, start_batches, start_deliveries
 
 SUMMARY_LINE = "symbol string, avg_price double, max_price double, min_price double, points bigint, batch_no int"
 KPI_LINE = "batch_no int, total_events bigint, tracked_symbols bigint, last_event timestamp, events_per_min bigint"
@@ -44,14 +44,14 @@ class SnapshotJob:
         self._folder = folder
 
     def start(self, ticks: DataFrame, trigger: Trigger = CONTINUOUS) -> StreamingQuery:
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            self.snapshot.merge(batch)
-
-        return start_batches(valid_ticks(ticks), upsert, f"{self._folder}/checkpoint", trigger)
+        return start_batches(valid_ticks(ticks), self._upsert, f"{self._folder}/checkpoint", trigger)
 
     def result(self) -> DataFrame:
         return self.snapshot.read()
 
+    def _upsert(self, batch: Batch) -> None:
+        self.snapshot.merge(batch.rows)
+
 
 class SummaryJob:
     """Stores the trailing summary of the rolling history under the number of every delivery."""
@@ -67,7 +67,7 @@ class SummaryJob:
     def result(self) -> DataFrame:
         return self.table.read().select("batch_no", "symbol", "avg_price", "max_price", "min_price", "points")
 
-    def _summarise(self, delivery: Delivery) -> None:
+    def _summarise(self, delivery: Batch) -> None:
         if delivery.is_in(self.table):
             return
         self.history.merge(valid_ticks(delivery.rows))
@@ -94,7 +94,7 @@ class KpiJob:
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _log(self, delivery: Delivery) -> None:
+    def _log(self, delivery: Batch) -> None:
         if delivery.is_in(self.table):
             return
         self._seen.merge(valid_ticks(delivery.rows))

@@ -1,16 +1,14 @@
 """The producer: from landed quote responses to tick messages on a topic."""
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.ingest import RESPONSE_OUTCOMES, check_responses, encode_ticks, good_responses
-from tickloom.sources.files import Location
 from tickloom.sources.topic import Topic
-from tickloom.streaming.runtime import CONTINUOUS, Trigger, start_batches
+from tickloom.streaming.runtime import CONTINUOUS, Batch, Trigger, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -20,17 +18,13 @@ def start_producer(responses: DataFrame, topic: Topic, folder: str, trigger: Tri
 
     A restart skips no response. A folder gets none twice; Kafka may get a replayed batch again.
     """
-    identity = Location(responses.sparkSession, f"{folder}/producer.json")
-    if not identity.exists():
-        identity.create_json({"id": uuid.uuid4().hex})
-    producer_id = identity.read_json()["id"]
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def publish(batch: Batch) -> None:
         outcomes = Observation()
         counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in RESPONSE_OUTCOMES)
-        checked = check_responses(batch).observe(outcomes, *counts)
-        if topic.publish(encode_ticks(good_responses(checked)), f"{producer_id}-{batch_id}"):
-            _report(batch_id, outcomes.get)
+        checked = check_responses(batch.rows).observe(outcomes, *counts)
+        if topic.publish(encode_ticks(good_responses(checked)), f"{batch.stream_id}-{batch.batch_id}"):
+            _report(batch.batch_id, outcomes.get)
 
     return start_batches(responses, publish, f"{folder}/checkpoint", trigger)
 

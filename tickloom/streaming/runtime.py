@@ -1,9 +1,11 @@
-"""What all stream jobs share: triggers, state store settings and the handling of deliveries."""
+"""What all stream jobs share: triggers, state store settings and ways to start a sink."""
 
 from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
 from datetime import timedelta
-from typing import Any, NamedTuple
+from functools import cache
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import duration_text
 from tickloom.session import PARQUET_DEFAULTS, SHUFFLE_PARTITIONS, shuffle_partitions, with_defaults
+from tickloom.sources.files import Location
 from tickloom.sources.table import Table
 
 Trigger = Mapping[str, Any]
@@ -37,13 +40,49 @@ def every(interval: timedelta) -> Trigger:
     return {"processingTime": duration_text(interval)}
 
 
+@dataclass(frozen=True)
+class Batch:
+    """One batch of a stream, or the one delivery `batch_no` of it. `stream_id` is that of the checkpoint."""
+
+    rows: DataFrame
+    stream_id: str
+    batch_id: int
+    batch_no: int = 0
+
+    @property
+    def progress(self) -> dict[str, list[int]]:
+        """The note by which a table remembers that it holds this batch."""
+        return {self.stream_id: [self.batch_id, self.batch_no]}
+
+    def is_in(self, table: Table) -> bool:
+        """Whether Spark is replaying a batch that `table` has noted. A new checkpoint numbers its batches anew."""
+        return table.note("progress", {}).get(self.stream_id, []) >= self.progress[self.stream_id]
+
+    def compute_only(self) -> None:
+        """Compute the rows without using them. Spark saves a batch's state only while its rows are computed."""
+        self.rows.write.format("noop").mode("append").save()
+
+
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger, mode: str = "append"
+    stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
-    """Start calling `handle` with every batch of `stream` and its number."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+    """Start calling `handle` with every batch of `stream`."""
+    metadata = cache(Location(stream.sparkSession, f"{checkpoint}/metadata").read_json)
+    writer = stream.writeStream.foreachBatch(lambda rows, batch_id: handle(Batch(rows, metadata()["id"], batch_id)))
     with _stream_settings(stream):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        return writer.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def start_deliveries(
+    arrivals: DataFrame, handle: Callable[[Batch], None], checkpoint: str, trigger: Trigger
+) -> StreamingQuery:
+    """Start calling `handle` with the rows of every `batch_no`, in ascending order if a batch has several."""
+
+    def split(batch: Batch) -> None:
+        for batch_no in sorted(row.batch_no for row in batch.rows.select("batch_no").distinct().collect()):
+            handle(replace(batch, rows=batch.rows.where(F.col("batch_no") == batch_no), batch_no=batch_no))
+
+    return start_batches(arrivals, split, checkpoint, trigger)
 
 
 def start_files(
@@ -55,41 +94,14 @@ def start_files(
         return writer.start(path)
 
 
+def start_console(stream: DataFrame, checkpoint: str, trigger: Trigger, mode: str = "append") -> StreamingQuery:
+    """Start printing the first rows of every batch of `stream`, with their cells in full."""
+    writer = stream.writeStream.format("console").options(truncate=False, checkpointLocation=checkpoint)
+    with _stream_settings(stream):
+        return writer.outputMode(mode).trigger(**trigger).start()
+
+
 def _stream_settings(stream: DataFrame, options: Mapping[str, str] | None = None) -> AbstractContextManager:
     """A stream copies the session's settings when it starts, so they need to hold only for that moment."""
     partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(stream.sparkSession))}
     return with_defaults(stream.sparkSession, {**STREAM_DEFAULTS, **partitions, **(options or {})})
-
-
-def show_untruncated(rows: DataFrame, batch_id: int, count: int = 20) -> None:
-    """Print the first rows of a batch with their cells in full."""
-    print(f"Batch {batch_id}", flush=True)
-    rows.show(count, truncate=False)
-
-
-class Delivery(NamedTuple):
-    """The rows with one `batch_no` in one batch of a stream."""
-
-    rows: DataFrame
-    batch_no: int
-    batch_id: int
-
-    @property
-    def progress(self) -> list[int]:
-        """The note by which a table remembers that it holds this delivery."""
-        return [self.batch_id, self.batch_no]
-
-    def is_in(self, table: Table) -> bool:
-        return table.note("progress", []) >= self.progress
-
-
-def start_deliveries(
-    arrivals: DataFrame, handle: Callable[[Delivery], None], checkpoint: str, trigger: Trigger
-) -> StreamingQuery:
-    """Start calling `handle` with every delivery in ascending order, also when a backlog brings several at once."""
-
-    def split(batch: DataFrame, batch_id: int) -> None:
-        for batch_no in sorted(row.batch_no for row in batch.select("batch_no").distinct().collect()):
-            handle(Delivery(batch.where(F.col("batch_no") == batch_no), batch_no, batch_id))
-
-    return start_batches(arrivals, split, checkpoint, trigger)

@@ -12,7 +12,7 @@ from tickloom.operators.windows import WINDOW_KEY, Windows, window_price_stats
 from tickloom.sources.table import Table
 from tickloom.sources.topic import Intake, Topic
 from tickloom.streaming.producer import start_producer
-from tickloom.streaming.runtime import CONTINUOUS, DRAIN, Trigger, show_untruncated, start_batches
+from tickloom.streaming.runtime import CONTINUOUS, DRAIN, Batch, Trigger, start_batches
 from tickloom.workspace import cached
 
 
@@ -50,22 +50,28 @@ class WindowStatsJob:
         self._console = console
 
     def start(self, trigger: Trigger = CONTINUOUS) -> StreamingQuery:
-        ticks = decode_records(self._topic.follow(self._spark, self._intake, self.folder))
+        checkpoint = f"{self.folder}/checkpoint"
+        ticks = decode_records(self._topic.follow(self._spark, self._intake, checkpoint))
         revisions = window_price_stats(ticks.select("symbol", "price", "event_time"), self._windows)
         handle = self._show_and_store if self._console else self._store
-        return start_batches(revisions, handle, f"{self.folder}/checkpoint", trigger, "update")
+        return start_batches(revisions, handle, checkpoint, trigger, "update")
 
     def result(self) -> DataFrame:
         """The last revision of every window so far, open ones included."""
         return self.table.read().drop("window_date")
 
-    def _store(self, revisions: DataFrame, batch_id: int) -> None:
-        self.table.upsert(revisions.withColumn("window_date", utc_date("window_start")), WINDOW_KEY)
-
-    def _show_and_store(self, revisions: DataFrame, batch_id: int) -> None:
-        with cached(revisions):
-            self._store(revisions, batch_id)
-            show_untruncated(revisions, batch_id)
+    def _store(self, batch: Batch) -> None:
+        if batch.is_in(self.table):
+            batch.compute_only()
+        else:
+            revisions = batch.rows.withColumn("window_date", utc_date("window_start"))
+            self.table.upsert(revisions, WINDOW_KEY, progress=batch.progress)
+
+    def _show_and_store(self, batch: Batch) -> None:
+        with cached(batch.rows):
+            self._store(batch)
+            print(f"Batch: {batch.batch_id}")
+            batch.rows.show(truncate=False)
 
 
 def run_feed(responses: DataFrame, topic: Topic, folder: str, trigger: Trigger = CONTINUOUS) -> WindowStatsJob:

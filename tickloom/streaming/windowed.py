@@ -16,7 +16,7 @@ from tickloom.operators.windows import Windows, window_price_stats
 from tickloom.schemas import TICK_COLUMNS
 from tickloom.sources.files import Location, no_rows, read_parquet
 from tickloom.sources.table import Table
-from tickloom.streaming.runtime import CONTINUOUS, Trigger, start_batches, start_files
+from tickloom.streaming.runtime import CONTINUOUS, Batch, Trigger, start_batches, start_files
 
 _CANDLE_PRICES = "open_price double, high_price double, low_price double, close_price double"
 _SESSION_FIGURES = "first_event timestamp, last_event timestamp, tick_count bigint, min_price double, max_price double"
@@ -43,12 +43,11 @@ class RevisionLogJob:
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _log(self, revisions: DataFrame, batch_id: int) -> None:
-        if self.table.note("batch_id", -1) < batch_id:
-            self.table.append(revisions, batch_id=batch_id)
+    def _log(self, batch: Batch) -> None:
+        if batch.is_in(self.table):
+            batch.compute_only()
         else:
-            # The rows are logged already, but Spark saves the window state only while they are computed.
-            revisions.write.format("noop").mode("append").save()
+            self.table.append(batch.rows, progress=batch.progress)
 
 
 class _FileSinkJob:
