@@ -83,7 +83,7 @@ def test_runs_are_joined_across_slices(rows, series, min_length):
 
 
 def test_components_follow_chains_of_any_length(spark):
-    chain = random.Random(3).sample(range(100, 160), 60)
+    chain = random.Random(3).sample(range(100, 3100), 3000)
     paths = [chain, list(range(20)), [50, 51]]
     edges = [tuple(sorted(link)) for path in paths for link in pairwise(path)]
     nodes = frame(spark, "node int", [(node,) for path in [*paths, [99]] for node in path])

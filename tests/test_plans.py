@@ -1,11 +1,16 @@
 """Properties of the physical plans on which speed at scale depends."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
+from tickloom.functions import kernels
+from tickloom.operators.cleaning import thin_out_copies
 from tickloom.plans.catalog import all_queries
-from tickloom.workspace import shared_folder
+from tickloom.workspace import lookup_side, shared_folder
 
 QUERIES = all_queries()
 
@@ -65,6 +70,28 @@ def test_every_join_has_a_key(plan, name):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan(name))
 
 
+def test_a_lookup_side_is_broadcast_only_if_it_is_small(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    side = session.range(100).selectExpr("id", "repeat('x', 1000) AS text")
+    for max_bytes, join in ((200_000, "BroadcastHashJoin"), (50_000, "SortMergeJoin")):
+        session.range(1000).join(lookup_side(side, max_bytes), "id").explain()
+        assert join in capsys.readouterr().out
+
+
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    rows = spark.range(0, 30_000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS value")
+    thinned = thin_out_copies(rows)
+    assert thinned.where("value = -1").count() < 10
+    assert thinned.distinct().count() == 20_001
+
+
+def test_executors_do_not_need_the_package_for_the_kernels(tmp_path):
+    shipped = cloudpickle.dumps((kernels.clip_to_the_end, kernels.paired_moments))
+    load = "import pickle, sys; sys.modules['tickloom'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True, timeout=120)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

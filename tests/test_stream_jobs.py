@@ -3,15 +3,18 @@
 from pathlib import Path
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
+from pyspark.errors import StreamingQueryException
 
-from tests.rows import at, forget_last_commit, land, land_payloads, message, rows_of
+from tests.rows import at, forget_last_commit, frame, land, land_payloads, message, rows_of
 from tickloom import schemas
-from tickloom.sources.files import stream_parquet
+from tickloom.sources.files import Location, stream_parquet
 from tickloom.sources.topic import FolderTopic, Intake
 from tickloom.streaming.alerts import LateTicksJob, PriceJumpJob
 from tickloom.streaming.archive import ArchiveJob, DedupJob
 from tickloom.streaming.dashboard import VIEWS, DashboardJob
-from tickloom.streaming.history import HistoryJob
+from tickloom.streaming.history import HistoryJob, RollingHistory
 from tickloom.streaming.live_views import KpiJob, SnapshotJob, SummaryJob
 from tickloom.streaming.runtime import DRAIN
 from tickloom.streaming.windowed import ClosedBarsJob, PublishDelayJob, RevisionLogJob, SessionJob
@@ -53,6 +56,55 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path, job_class, rows):
     assert sorted(rows_of(job.result())) == before and len(before) == rows
 
 
+@pytest.mark.parametrize(
+    ("job_class", "tables_written", "expected"),
+    [
+        (KpiJob, 1, [(1, 3, 2, at(400), 2), (2, 5, 2, at(400), 3)]),
+        (KpiJob, 2, [(1, 3, 2, at(400), 2), (2, 5, 2, at(400), 3)]),
+        (PriceJumpJob, 1, [("A", 2.0, at(395), 0, 4, 2, 1.01)]),
+        (
+            SummaryJob,
+            1,
+            [
+                (1, "A", 1.01, 1.01, 1.01, 1),
+                (1, "B", 5.0, 5.0, 5.0, 1),
+                (2, "A", 1.505, 2.0, 1.01, 2),
+                (2, "B", 5.0, 5.0, 5.0, 1),
+            ],
+        ),
+    ],
+)
+def test_a_crash_between_two_tables_loses_nothing(spark, tmp_path, monkeypatch, job_class, tables_written, expected):
+    source, folder = tmp_path / "source", str(tmp_path / "job")
+    land(source, schemas.ARRIVAL, DELIVERIES[0])
+    drain(spark, job_class(spark, folder), source)
+
+    land(source, schemas.ARRIVAL, DELIVERIES[1])
+    allowed = iter([Location.create_json] * tables_written)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Location, "create_json", lambda *args: next(allowed)(*args))
+        drain(spark, job_class(spark, folder), source)
+
+    job = job_class(spark, folder)
+    drain(spark, job, source)
+    assert sorted(rows_of(job.result())) == expected
+
+
+small_ticks = st.tuples(
+    st.sampled_from("AB"), st.sampled_from([1.0, 2.0]), st.integers(0, 3).map(at), st.integers(0, 1), st.integers(0, 2)
+)
+
+
+@settings(max_examples=4, deadline=None, database=None, phases=[Phase.generate])
+@given(st.lists(st.lists(small_ticks, min_size=3), min_size=2, max_size=3))
+def test_history_does_not_depend_on_how_ticks_are_batched(spark, tmp_path_factory, batches):
+    history = RollingHistory(spark, str(tmp_path_factory.mktemp("history")), limit=5)
+    for batch in [*batches, batches[0]]:
+        history.merge(frame(spark, schemas.TICK, batch))
+    ranked = sorted({tick for batch in batches for tick in batch}, key=lambda tick: tick[2:] + tick[:2])
+    assert sorted(rows_of(history.read())) == sorted(ranked[-5:])
+
+
 def test_a_backlog_of_deliveries_is_worked_through_in_order(spark, tmp_path):
     for delivery in reversed(DELIVERIES):
         land(tmp_path / "source", schemas.ARRIVAL, delivery)

@@ -26,7 +26,7 @@ _MESSAGE = ["symbol", "price", "event_time"]
 
 
 def payload_faults(records: DataFrame) -> DataFrame:
-    """Distinct records per topic, day of appending and verdict. Payloads are judged before the shuffle."""
+    """Distinct records per topic, day of appending and verdict. Payloads stay out of the shuffle."""
     verdicts = check_records(records).select(*RECORD_POSITION, utc_date("appended_at").alias("append_date"), "verdict")
     return verdicts.distinct().groupBy("topic", "append_date", "verdict").agg(F.count("*").alias("record_count"))
 

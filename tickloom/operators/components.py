@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.workspace import cut_lineage
+from tickloom.workspace import save_step
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -13,20 +13,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     between different trees are kept. The number of steps grows with the logarithm of the number of nodes.
     """
     labels = nodes.select("node", F.col("node").alias("component"))
-    edges = cut_lineage(edges.select("low", "high"))
+    edges = save_step(edges.select("low", "high"))
     while not edges.isEmpty():
         roots = _flatten(edges.groupBy(F.col("high").alias("child")).agg(F.min("low").alias("parent")))
-        labels = cut_lineage(_lift(labels, "component", roots))
+        labels = save_step(_lift(labels, "component", roots))
         lifted = _lift(_lift(edges, "low", roots), "high", roots).where(F.col("low") != F.col("high"))
         ends = [F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")]
-        edges = cut_lineage(lifted.select(*ends).distinct())
+        edges = save_step(lifted.select(*ends).distinct())
     return labels
 
 
 def _flatten(forest: DataFrame) -> DataFrame:
     """Point every child at the root of its tree, halving the depth in each pass."""
     while True:
-        lifted = cut_lineage(_lift(forest.withColumn("was", F.col("parent")), "parent", forest))
+        lifted = save_step(_lift(forest.withColumn("was", F.col("parent")), "parent", forest))
         forest = lifted.drop("was")
         if lifted.where(F.col("parent") != F.col("was")).isEmpty():
             return forest

@@ -14,7 +14,7 @@ from tickloom.operators.cleaning import distinct_ticks
 from tickloom.operators.ordered import accumulate, runs, total
 from tickloom.operators.views import SUMMARY_SPAN
 from tickloom.schemas import SERIES_ORDER, TICK_COLUMNS
-from tickloom.workspace import cut_lineage, lookup_side
+from tickloom.workspace import cut_lineage, lookup_side, save_step
 
 PRICE_TOLERANCE = 0.02
 MAX_SILENCE = 2 * MINUTE
@@ -53,7 +53,7 @@ def clipped_means(ticks: DataFrame, deviations: float = 3.0, one_task_prices: in
     """The mean price per symbol and hour after dropping, again and again, what lies over `deviations` from it.
 
     An hour with few enough distinct prices is finished in one task. Larger ones are clipped by joins and
-    aggregates, one round at a time, until they are settled or small enough.
+    aggregates, one pass at a time, until they are settled or small enough.
     """
     if deviations < 1:
         raise ValueError("Clipping at less than one deviation could drop every price.")
@@ -79,7 +79,7 @@ def _mean() -> Column:
 
 
 def _clip_once(levels: DataFrame, hours: DataFrame, deviations: float) -> tuple[DataFrame, DataFrame]:
-    """The hours in which a round drops nothing, and the prices that are left of the others."""
+    """The hours in which clipping drops nothing, and the prices that are left of the others."""
     distance = F.abs(F.col("price") - F.col("clipped_mean"))
     deviation = F.sqrt(F.sum(distance * distance * F.col("ticks")) / F.col("kept_count"))
     radius = deviations * deviation + CLIP_SLACK * F.abs("clipped_mean")
@@ -90,7 +90,7 @@ def _clip_once(levels: DataFrame, hours: DataFrame, deviations: float) -> tuple[
     )
     drops = F.col("farthest") > F.col("radius")
     left = levels.join(bounds.where(drops), _HOUR_KEY).where(distance <= F.col("radius")).select(*levels.columns)
-    return bounds.where(~drops).drop("radius", "farthest"), cut_lineage(left)
+    return bounds.where(~drops).drop("radius", "farthest"), save_step(left)
 
 
 def _clip_in_tasks(levels: DataFrame, deviations: float, rounds_done: int) -> DataFrame:

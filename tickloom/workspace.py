@@ -11,6 +11,8 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.sources.files import save
+
 BROADCAST_BYTES = 64 * 2**20
 
 
@@ -45,6 +47,15 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def save_step(rows: DataFrame) -> DataFrame:
+    """`cut_lineage` for loops that join a result with itself, through a Parquet table whose real size Spark can see.
+
+    A checkpoint inherits its plan's size estimate. Each such join would square it, until
+    planning takes far longer than running.
+    """
+    return save(rows, new_folder(rows.sparkSession, "step"))
+
+
 def lookup_side(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Compute `rows` of flat columns, and mark them for broadcast if they measure `max_bytes` or less.
 
