@@ -2,6 +2,8 @@
 
 import logging
 import re
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,10 +12,11 @@ from tests.rows import START, at, forget_last_commit, frame, land, land_payloads
 from tickloom import schemas
 from tickloom.operators.ingest import record_ticks
 from tickloom.sources.files import stream_parquet
+from tickloom.sources.table import Table
 from tickloom.sources.topic import FolderTopic, Intake, KafkaTopic, from_kafka_rows, open_topic
 from tickloom.streaming.producer import start_producer
 from tickloom.streaming.runtime import DRAIN
-from tickloom.streaming.window_stats import WindowStatsJob, run_folder
+from tickloom.streaming.window_stats import WindowStatsJob, run_feed, run_folder
 
 
 @pytest.fixture
@@ -125,6 +128,21 @@ def test_a_restarted_producer_skips_and_doubles_nothing(spark, tmp_path, log, ca
     assert "published 2, skipped 2" in caplog.text and "published 0, skipped 1" in caplog.text
 
 
+def test_producer_and_window_job_run_side_by_side_until_one_stops(spark, tmp_path, log):
+    source, session = tmp_path / "responses", spark.newSession()
+    land(source, schemas.RESPONSE, [(0, 1, "a", 200, '{"symbol":"A","price":"1.5"}', at(0))])
+    responses = stream_parquet(session, str(source), schemas.RESPONSE)
+    table = Table(spark, f"{tmp_path}/window_job/window_stats")
+    with ThreadPoolExecutor(1) as pool:
+        feed = pool.submit(run_feed, responses, FolderTopic(str(log)), str(tmp_path))
+        deadline = time.monotonic() + 120
+        while not (table.partitions() or feed.done()) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        session.streams.active[0].stop()
+    assert windows(feed.result()) == {-30: (1.5, 1.5, 1.5), 0: (1.5, 1.5, 1.5)}
+    assert session.streams.active == []
+
+
 def test_kafka_is_asked_for_the_usual_settings():
     topic = open_topic("kafka://one:9092, two:9092,")
     assert topic == KafkaTopic("one:9092,two:9092", "raw_events", 3)

@@ -14,14 +14,14 @@ from tickloom.session import PARQUET_DEFAULTS, with_defaults
 class Location:
     """A file or folder, reached through Hadoop so that `hdfs://` and `s3a://` paths work like local ones."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, system: Any = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
-        self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._system = system or self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self._system)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -33,6 +33,15 @@ class Location:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches the glob `pattern`; quick also among very many."""
+        matches = self._system.globStatus((self / pattern)._path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def count(self) -> int:
+        """The number of entries in this folder; quick also for very many."""
+        return len(self._system.listStatus(self._path)) if self.exists() else 0
+
     def size(self) -> int:
         """The bytes in all files below this path."""
         return self._system.getContentSummary(self._path).getLength()
@@ -52,7 +61,7 @@ class Location:
 
         The file must not exist yet.
         """
-        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}", self._system)
         stream = self._system.create(draft._path, False)
         try:
             stream.write(bytearray(json.dumps(value).encode()))
@@ -73,16 +82,13 @@ class Location:
             self._system.setTimes((self / name)._path, now, -1)
         self.rename(target)
 
-    def _java(self, class_name: str) -> Any:
-        return getattr(self.spark._jvm, class_name)
-
 
 class OwnFolder(Location):
     """A new folder with a name that nobody else has. The library deletes no folder but these."""
 
     def __init__(self, parent: Location, prefix: str):
         self.name = f"{prefix}{uuid.uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        super().__init__(parent.spark, f"{parent.path}/{self.name}", parent._system)
 
     def discard(self, part: str | None = None) -> None:
         """Delete the folder, or one `part` of it; the folder goes with its last part."""

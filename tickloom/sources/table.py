@@ -57,8 +57,8 @@ class Table:
 
     def version(self) -> Version:
         """The current version; its number is 0 before the first write."""
-        names = self._versions.names()
-        return Version(**(self._versions / names[-1]).read_json()) if names else Version()
+        newest = self._versions.last_name("[0-9]*.json")
+        return Version(**(self._versions / newest).read_json()) if newest else Version()
 
     def note(self, name: str, default: Any = None) -> Any:
         return self.version().notes.get(name, default)

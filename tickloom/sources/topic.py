@@ -102,22 +102,21 @@ class FolderTopic:
     def publish(self, messages: DataFrame, segment: str) -> bool:
         """Add every `payload` as a record, all at once. Return False instead if this segment is there already."""
         folder = Location(messages.sparkSession, self.source)
-        published = folder.names()
-        name = f"{self.name}-{segment}"
-        if name in published:
+        target = folder / f"{self.name}-{segment}"
+        if target.exists():
             return False
         # Each task writes a partition of the log, in which every segment has 2**33 offsets to itself.
         row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
         records = messages.select(
             F.lit(self.name).alias("topic"),
             F.spark_partition_id().alias("log_partition"),
-            (row_in_task + len(published) * 2**33).alias("log_offset"),
+            (row_in_task + folder.count() * 2**33).alias("log_offset"),
             F.current_timestamp().alias("appended_at"),
             "payload",
         )
         draft = OwnFolder(folder, "_draft-")
         write_parquet(records, draft.path)
-        draft.land(folder / name)
+        draft.land(target)
         return True
 
     def _create_if_new(self, spark: SparkSession) -> None:

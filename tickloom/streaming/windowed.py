@@ -119,7 +119,7 @@ class SessionJob(_FileSinkJob):
 
     def open_sessions(self) -> DataFrame:
         """The sessions that are not finished yet, read from the state in the checkpoint."""
-        if not Location(self._spark, f"{self._checkpoint}/commits").names():
+        if not Location(self._spark, f"{self._checkpoint}/commits").last_name("[0-9]*"):
             return no_rows(self._spark, SESSION)
         state = self._spark.read.format("statestore").option("operatorId", 0).load(self._checkpoint)
         return state.select(F.inline(F.array(F.col("value").cast(_SESSION_STATE)))).drop("session_window")

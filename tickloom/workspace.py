@@ -50,8 +50,8 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 def save_step(rows: DataFrame) -> DataFrame:
     """`cut_lineage` for loops that join a result with itself, through a Parquet table whose real size Spark can see.
 
-    A checkpoint inherits its plan's size estimate. Each such join would square it, until
-    planning takes far longer than running.
+    A checkpoint inherits its plan's size estimate. Each such join would square it, until planning took far
+    longer than running.
     """
     return save(rows, new_folder(rows.sparkSession, "step"))
 
