@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tickloom.sources.dataset import SCHEMAS
+from tickloom.plans.dataset import SCHEMAS
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -14,7 +14,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.rows import arrow_table
-from tickloom.sources.dataset import SCHEMAS
+from tickloom.plans.dataset import SCHEMAS
 
 PAIRS = [
     ("ORVKDOLQ", "ORVK", "DOLQ"),

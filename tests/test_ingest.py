@@ -71,6 +71,7 @@ PAYLOADS = [
             body(price="01"),
             body().replace(b'"', b"'"),
             body().replace(b"BTC", b"\xff"),
+            body().replace(b'BTC"', b"BTC\n"),
         )
     ),
 ]

@@ -1,13 +1,16 @@
 """Every ready-made query against its DuckDB SQL: on the sample feed, on hostile rows and on no rows at all."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows, connect
 from tickloom.plans.catalog import all_queries, duckdb_sql
+from tickloom.plans.dataset import SCHEMAS
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if duckdb_sql(query)]
@@ -30,6 +33,12 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     pool.shutdown(cancel_futures=True)
 
 
+def test_every_query_is_described_in_the_docs():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    listed = re.findall(r"^\| `(\w+)` \|", page, re.MULTILINE)
+    assert set(listed) == set(QUERIES) | set(SCHEMAS)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("dataset", ["sample_dir", "odd_dir", "empty_dir"])
 def test_query_matches_its_sql(request, results, dataset, name):

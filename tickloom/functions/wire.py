@@ -8,7 +8,8 @@ from tickloom.functions.numbers import parse_decimal
 from tickloom.functions.structs import named
 
 # The price is read as a variant so that one parse tells `1.5` from `"1.5"` and from `true`.
-_MESSAGES = "array<struct<symbol: string, price: variant, event_time: string>>"
+_WRAPPER = "messages array<struct<symbol: string, price: variant, event_time: string>>, broken string"
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 _NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
 
 # How nearly every body looks: a tick with a bare price and a time without a zone, or a quote with a quoted price.
@@ -59,9 +60,10 @@ def _fields(
 
 
 def _parse_fields(text: Column) -> Column:
-    """Spark stops reading after the first value, so the text is wrapped in brackets to expose what follows it."""
+    """Spark stops reading after the first value, so the text is wrapped in an array to expose what follows it."""
 
-    def fields(message: Column) -> Column:
+    def fields(wrapper: Column) -> Column:
+        message = F.get(wrapper["messages"], 0)
         price = message["price"]
         kind = F.substring_index(F.schema_of_variant(price), "(", 1)
         typed = _fields(
@@ -70,8 +72,8 @@ def _parse_fields(text: Column) -> Column:
             quoted_price=F.when(kind == "STRING", parse_decimal(F.try_variant_get(price, "$", "string"))),
             event_time=parse_iso(message["event_time"]),
         )
-        return F.when(message.isNotNull(), typed)
+        return F.when(wrapper["broken"].isNull() & (F.size(wrapper["messages"]) == 1) & message.isNotNull(), typed)
 
-    bracketed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit("]")))
-    messages = F.transform(F.from_json(bracketed, _MESSAGES, {"allowSingleQuotes": "false"}), fields)
-    return F.get(F.transform(F.array(messages), lambda found: F.when(F.size(found) == 1, F.get(found, 0))), 0)
+    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"messages":['), text, F.lit("]}")))
+    # Mapping over an array of one parses the text once, however often `fields` refers to the result.
+    return F.get(F.transform(F.array(F.from_json(wrapped, _WRAPPER, _JSON_OPTIONS)), fields), 0)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, MINUTE, SECOND, floor_time, micros, micros_between, utc_date
@@ -77,10 +77,29 @@ def partition_audit(records: DataFrame) -> DataFrame:
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
-    """The ranges of offsets that are missing between two records of a partition, and when the log went on."""
-    offsets = records.groupBy(*RECORD_POSITION).agg(F.min("appended_at").alias("resumed_at"))
+    """The ranges of offsets that are missing between two records of a partition, and when the log went on.
+
+    Records are gathered into blocks of 256 offsets, of which only the ends of unbroken stretches go further.
+    """
+    block = F.col("block")
+
+    def marked(record: Column, place: Column) -> Column:
+        offset = record["log_offset"]
+        return named(
+            log_offset=offset,
+            resumed_at=record["appended_at"],
+            starts=~F.get(block, place - 1)["log_offset"].eqNullSafe(offset - 1),
+            ends=~F.get(block, place + 1)["log_offset"].eqNullSafe(offset + 1),
+        )
+
+    edges = (
+        records.groupBy(*_PARTITION, F.shiftright("log_offset", 8))
+        .agg(F.sort_array(F.collect_set(F.struct("log_offset", "appended_at"))).alias("block"))
+        .select(*_PARTITION, F.inline(F.transform(block, marked)))
+        .where(F.col("starts") | F.col("ends"))
+    )
     step = F.col("log_offset") - F.col("previous.log_offset")
-    return steps_where(offsets, _PARTITION, ["log_offset"], step > 1).select(
+    return steps_where(edges, _PARTITION, ["log_offset"], F.col("starts") & (step > 1)).select(
         *_PARTITION,
         (F.col("previous.log_offset") + 1).alias("first_missing"),
         (F.col("log_offset") - 1).alias("last_missing"),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import HOUR, MINUTE, floor_time, micros, micros_between, seconds_between, shift
 from tickloom.functions.kernels import clip_to_the_end
 from tickloom.functions.numbers import moved_beyond
-from tickloom.operators.cleaning import distinct_ticks
 from tickloom.operators.ordered import accumulate, runs, total
 from tickloom.operators.views import SUMMARY_SPAN
 from tickloom.schemas import SERIES_ORDER, TICK_COLUMNS
@@ -29,21 +28,24 @@ _HOUR_KEY = ["symbol", "hour_start"]
 def price_outliers(ticks: DataFrame, tolerance: float = PRICE_TOLERANCE, min_ticks: int = 3) -> DataFrame:
     """The distinct ticks that lie more than `tolerance` from the median of their symbol and minute.
 
-    The median is exact, the lower middle price. It is read off running counts of the distinct prices.
-    Takes finite ticks, repeats included.
+    The median is exact, the lower middle price. It is read off running counts of the distinct prices, and only in
+    minutes whose extremes are far enough apart to flag anything. Takes finite ticks, repeats included.
     """
-    minute = floor_time("event_time", MINUTE)
-    levels = distinct_ticks(ticks).groupBy("symbol", minute.alias("minute"), "price").agg(F.count("*").alias("ticks"))
+    key, price, low, high = ["symbol", "minute"], F.col("price"), F.col("low"), F.col("high")
+    ticks = ticks.select(*TICK_COLUMNS, floor_time("event_time", MINUTE).alias("minute"))
+    extremes = ticks.groupBy(*key).agg(F.min(price).alias("low"), F.max(price).alias("high"))
+    wide = extremes.where((low <= 0) | moved_beyond(high, low, tolerance) | moved_beyond(low, high, tolerance))
+    suspects = ticks.join(lookup_side(wide.select(*key)), key, "left_semi")
+
+    levels = suspects.distinct().groupBy(*key, "price").agg(F.count("*").alias("ticks"))
     tally = total(F.col("ticks"))
-    ranked = accumulate(levels, ["symbol", "minute"], ["price"], before={"below": tally}, after={"above": tally})
+    ranked = accumulate(levels, key, ["price"], before={"below": tally}, after={"above": tally})
     size = F.col("below") + F.col("ticks") + F.col("above")
-    medians = ranked.where(
-        (2 * F.col("below") < size) & (2 * F.col("above") <= size) & (size >= min_ticks) & (F.col("price") > 0)
-    ).select("symbol", "minute", F.col("price").alias("median_price"))
+    is_median = (2 * F.col("below") < size) & (2 * F.col("above") <= size)
+    medians = ranked.where(is_median & (size >= min_ticks) & (price > 0)).select(*key, price.alias("median_price"))
     return (
-        ticks.withColumn("minute", minute)
-        .join(lookup_side(medians), ["symbol", "minute"])
-        .where(moved_beyond(F.col("price"), F.col("median_price"), tolerance))
+        ticks.join(lookup_side(medians), key)
+        .where(moved_beyond(price, F.col("median_price"), tolerance))
         .select(*TICK_COLUMNS, "median_price")
         .distinct()
     )

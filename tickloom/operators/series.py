@@ -38,9 +38,14 @@ def tick_returns(ticks: DataFrame) -> DataFrame:
 
 
 def max_drawdown(ticks: DataFrame) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, at the first tick that reached it."""
-    peaks = accumulate(ticks, ["symbol"], SERIES_ORDER, before={"peak": highest(F.col("price"))})
-    peak = F.greatest("peak", "price")
+    """Each symbol's deepest fall from an earlier peak, at the first tick that reached it.
+
+    Only the ticks of the few minutes that could hold that fall are shuffled. Takes positive ticks, repeats included.
+    """
+    ticks = ticks.withColumn("minute", floor_time("event_time", MINUTE))
+    suspects = ticks.join(lookup_side(_minutes_of_deepest_falls(ticks)), ["symbol", "minute"]).distinct()
+    peaks = accumulate(suspects, ["symbol", "minute"], SERIES_ORDER, before={"peak": highest(F.col("price"))})
+    peak = F.greatest("earlier_peak", "peak", "price")
     drawdown = 1 - F.col("price") / peak
     deepest_first = F.struct((-drawdown).alias("rank"), *SERIES_ORDER, drawdown.alias("drawdown"), peak.alias("peak"))
     return (
@@ -56,6 +61,25 @@ def max_drawdown(ticks: DataFrame) -> DataFrame:
     )
 
 
+def _minutes_of_deepest_falls(ticks: DataFrame) -> DataFrame:
+    """The minutes that might beat the deepest fall that is certain, each with the symbol's `earlier_peak`.
+
+    A minute's low falls at least from the peak of the minutes before, and at most from that or its own high.
+    """
+    of_symbol = Window.partitionBy("symbol")
+    earlier = of_symbol.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    at_least = 1 - F.col("low") / F.greatest("earlier_peak", "low")
+    at_most = 1 - F.col("low") / F.greatest("earlier_peak", "high")
+    return (
+        ticks.groupBy("symbol", "minute")
+        .agg(F.min("price").alias("low"), F.max("price").alias("high"))
+        .withColumn("earlier_peak", F.max("high").over(earlier))
+        .withColumn("certain", F.max(at_least).over(of_symbol))
+        .where(at_most >= F.col("certain"))
+        .select("symbol", "minute", "earlier_peak")
+    )
+
+
 def time_weighted_price(ticks: DataFrame, max_hold: timedelta = 2 * MINUTE) -> DataFrame:
     """The hourly mean price, each price weighted by how long it stood: until the next tick, or for `max_hold`."""
     instants = ticks.groupBy("symbol", "event_time").agg(last_price().alias("price"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import audit
 from tickloom.operators.cleaning import distinct_ticks
+from tickloom.plans.dataset import Dataset
 from tickloom.plans.replays import BATCHES, in_time_order
-from tickloom.sources.dataset import Dataset
 from tickloom.sources.replay import time_range
 from tickloom.sources.topic import DEFAULT_TOPIC
 from tickloom.streaming.runtime import DRAIN

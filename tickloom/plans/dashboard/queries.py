@@ -9,8 +9,8 @@ from tickloom.operators import series, viewers, views
 from tickloom.operators.cleaning import valid_ticks
 from tickloom.operators.history import HISTORY_LIMIT, newest_ticks, tail_holding
 from tickloom.operators.ingest import record_ticks
+from tickloom.plans.dataset import Dataset
 from tickloom.plans.replays import as_backlog, run_per_batch_no
-from tickloom.sources.dataset import Dataset
 from tickloom.sources.files import save
 from tickloom.sources.topic import DEFAULT_TOPIC
 from tickloom.streaming.dashboard import DashboardJob

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.operators import sketches
 from tickloom.operators.cleaning import finite_ticks, valid_ticks
 from tickloom.operators.ingest import check_records, record_ticks, usable_records
-from tickloom.sources.dataset import Dataset
+from tickloom.plans.dataset import Dataset
 from tickloom.sources.files import save
 from tickloom.sources.topic import DEFAULT_TOPIC
 from tickloom.workspace import new_folder

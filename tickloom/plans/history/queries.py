@@ -9,9 +9,9 @@ from tickloom.functions.clock import DAY
 from tickloom.operators import history
 from tickloom.operators.archive import TickArchive
 from tickloom.operators.cleaning import valid_ticks
+from tickloom.plans.dataset import Dataset
 from tickloom.plans.replays import as_backlog, in_time_order, limited_intake, run_per_batch_no
 from tickloom.schemas import TICK_COLUMNS
-from tickloom.sources.dataset import Dataset
 from tickloom.sources.topic import DEFAULT_TOPIC, FolderTopic, Intake
 from tickloom.streaming.archive import ArchiveJob, DedupJob
 from tickloom.streaming.history import HistoryJob

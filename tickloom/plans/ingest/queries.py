@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import ingest
+from tickloom.plans.dataset import Dataset
 from tickloom.schemas import TICK_COLUMNS
-from tickloom.sources.dataset import Dataset
 from tickloom.sources.files import save
 from tickloom.sources.topic import FolderTopic
 from tickloom.streaming.producer import start_producer

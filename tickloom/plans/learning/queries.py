@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.models import anomalies, clusters, forecasts
 from tickloom.operators.bars import minute_returns
 from tickloom.operators.cleaning import valid_ticks
-from tickloom.sources.dataset import Dataset
+from tickloom.plans.dataset import Dataset
 from tickloom.workspace import cut_lineage, new_folder
 
 SCORE_FROM = datetime(2025, 3, 5, tzinfo=UTC)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.operators import comovement, currency
 from tickloom.operators.bars import minute_returns
 from tickloom.operators.currency import COMMON_UNIT
-from tickloom.sources.dataset import Dataset
+from tickloom.plans.dataset import Dataset
 
 
 def prices_in_common_unit(spark: SparkSession, data_dir: str, unit: str = COMMON_UNIT) -> DataFrame:

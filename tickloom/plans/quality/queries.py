@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import quality
 from tickloom.operators.cleaning import finite_ticks
+from tickloom.plans.dataset import Dataset
 from tickloom.plans.replays import in_time_order, run_per_batch_no, run_per_delivery
-from tickloom.sources.dataset import Dataset
 from tickloom.streaming.alerts import PriceJumpJob
 from tickloom.streaming.windowed import SessionJob
 from tickloom.workspace import new_folder

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import bars, series
+from tickloom.operators.cleaning import positive_ticks
+from tickloom.plans.dataset import Dataset
 from tickloom.plans.replays import run_per_batch_no
-from tickloom.sources.dataset import Dataset
 from tickloom.sources.files import save
 from tickloom.streaming.windowed import ClosedBarsJob
 from tickloom.workspace import new_folder
@@ -75,4 +76,4 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's worst fall from an earlier peak."""
-    return series.max_drawdown(Dataset(spark, data_dir).positive_ticks)
+    return series.max_drawdown(positive_ticks(Dataset(spark, data_dir).ticks))

@@ -9,8 +9,8 @@ from tickloom.operators import windows as operators
 from tickloom.operators.archive import StoredWindowStats, TickArchive
 from tickloom.operators.cleaning import valid_ticks
 from tickloom.operators.windows import Windows
+from tickloom.plans.dataset import Dataset
 from tickloom.plans.replays import run_per_batch_no
-from tickloom.sources.dataset import Dataset
 from tickloom.sources.replay import Replay
 from tickloom.sources.topic import DEFAULT_TOPIC, FolderTopic, Intake
 from tickloom.streaming.alerts import LateTicksJob

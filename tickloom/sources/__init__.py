@@ -1 +1 @@
-"""Where data comes from and goes to: datasets, topics and tables."""
+"""Where data comes from and goes to: topics, tables and files."""

@@ -99,17 +99,18 @@ class KpiJob:
             return
         self._seen.merge(valid_ticks(delivery.rows))
         self._count_new_ticks()
-        totals = self._totals.read()
         since = shift(F.max("last_event"), -self._span)
-        first_day, since_micros = totals.select(utc_date(since), F.unix_micros(since)).first()
+        ticks, symbols, since_micros, first_day = (
+            self._totals.read().select(F.sum("ticks"), F.count("*"), F.unix_micros(since), utc_date(since)).first()
+        )
         recent = self._seen.read_from(first_day).where(F.col("event_time") >= F.timestamp_micros(F.lit(since_micros)))
-        figures = totals.agg(
-            F.coalesce(F.sum("ticks"), F.lit(0)).alias("total_events"),
-            F.count("*").alias("tracked_symbols"),
-            F.max("last_event").alias("last_event"),
+        line = recent.select(
+            F.lit(delivery.batch_no).alias("batch_no"),
+            F.lit(ticks or 0).cast("long").alias("total_events"),
+            F.lit(symbols).cast("long").alias("tracked_symbols"),
+            F.max("event_time").alias("last_event"),
+            F.count("*").alias("events_per_min"),
         )
-        events_per_min = recent.select(F.count("*")).scalar().alias("events_per_min")
-        line = figures.select(F.lit(delivery.batch_no).alias("batch_no"), "*", events_per_min)
         self.table.append(line, progress=delivery.progress)
 
     def _count_new_ticks(self) -> None:
