@@ -12,6 +12,7 @@ from tickloom.operators.ordered import accumulate, row_count
 from tickloom.schemas import FEED_ORDER, SERIES_ORDER, TICK_COLUMNS
 from tickloom.workspace import lookup_side
 
+# How many ticks are kept unless a caller says otherwise: by the dashboard, per symbol, and in a sample.
 HISTORY_LIMIT = 1500
 SYMBOL_HISTORY_LIMIT = 200
 SAMPLE_SIZE = 200

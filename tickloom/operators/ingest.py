@@ -12,6 +12,7 @@ from tickloom.functions import wire
 from tickloom.functions.numbers import is_finite
 from tickloom.schemas import RECORD_POSITION, TICK_COLUMNS
 
+# A poll has failed from this HTTP status on.
 FIRST_ERROR_STATUS = 400
 RESPONSE_OUTCOMES = ("ok", "no_response", "http_error", "bad_body", "bad_price")
 USABLE_VERDICTS = ("ok", "quoted_price")

@@ -22,9 +22,13 @@ _SETTING = ["symbol", "history_limit", "last_event"]
 
 
 def viewer_kpis(ticks: DataFrame, viewers: DataFrame, span: timedelta = RATE_SPAN) -> DataFrame:
-    """Every viewer's headline figures; zeros for a viewer who sees no tick."""
+    """Every viewer's headline figures; zeros for a viewer who sees no tick.
+
+    The viewers who select nothing, and so see every symbol, are worked out once per history size.
+    """
     history = _ranked_history(ticks, viewers)
-    seen = _symbols_seen(history, viewers)
+    viewers = viewers.withColumn("view", F.struct("history_limit", F.when(_has_selection(), F.col("viewer_id"))))
+    seen = _symbols_seen(history, viewers.dropDuplicates(["view"]), key="view")
     counts = (
         _ticks_per_setting(history, seen)
         .groupBy(*_SETTING)
@@ -32,7 +36,7 @@ def viewer_kpis(ticks: DataFrame, viewers: DataFrame, span: timedelta = RATE_SPA
     )
     figures = (
         seen.join(counts, _SETTING)
-        .groupBy("viewer_id")
+        .groupBy("view")
         .agg(
             F.sum("ticks").alias("total_events"),
             F.count("*").alias("tracked_symbols"),
@@ -40,7 +44,7 @@ def viewer_kpis(ticks: DataFrame, viewers: DataFrame, span: timedelta = RATE_SPA
             F.sum("recent").alias("events_per_min"),
         )
     )
-    everyone = viewers.select("viewer_id").join(figures, "viewer_id", "left")
+    everyone = viewers.select("viewer_id", "view").join(figures, "view", "left").drop("view")
     return everyone.fillna(0, ["total_events", "tracked_symbols", "events_per_min"])
 
 
@@ -87,15 +91,19 @@ def _ranked_history(ticks: DataFrame, viewers: DataFrame) -> DataFrame:
     return cut_lineage(bounded_history(ticks, longest))
 
 
+def _has_selection() -> Column:
+    return F.size("symbols") > 0
+
+
 def _choice(symbol: Column) -> Column:
     """The join key of a chosen symbol. Null stands for the choice of everything."""
     return F.struct(symbol.cast("string").alias("symbol"))
 
 
-def _choices(viewers: DataFrame) -> DataFrame:
-    named = F.transform(F.array_distinct(F.array_compact("symbols")), _choice)
-    choices = F.when(F.size("symbols") > 0, named).otherwise(F.array(_choice(F.lit(None))))
-    return viewers.select("viewer_id", "history_limit", F.explode(choices).alias("choice"))
+def _choices(viewers: DataFrame, key: str = "viewer_id") -> DataFrame:
+    listed = F.transform(F.array_distinct(F.array_compact("symbols")), _choice)
+    choices = F.when(_has_selection(), listed).otherwise(F.array(_choice(F.lit(None))))
+    return viewers.select(key, "history_limit", F.explode(choices).alias("choice"))
 
 
 def _offer(rows: DataFrame) -> DataFrame:
@@ -103,12 +111,12 @@ def _offer(rows: DataFrame) -> DataFrame:
     return rows.withColumn("choice", F.explode(F.array(_choice(F.col("symbol")), _choice(F.lit(None)))))
 
 
-def _symbols_seen(history: DataFrame, viewers: DataFrame) -> DataFrame:
+def _symbols_seen(history: DataFrame, viewers: DataFrame, key: str = "viewer_id") -> DataFrame:
     """One row per viewer and symbol in their view, with the view's `last_event`."""
     heads = history.groupBy("symbol").agg(F.min("age_rank").alias("age_rank"), F.max("event_time").alias("event_time"))
-    seen = _choices(viewers).join(_offer(heads), "choice").where(_in_history())
-    last_event = F.max("event_time").over(Window.partitionBy("viewer_id"))
-    return seen.select("viewer_id", "symbol", "history_limit", last_event.alias("last_event"))
+    seen = _choices(viewers, key).join(_offer(heads), "choice").where(_in_history())
+    last_event = F.max("event_time").over(Window.partitionBy(key))
+    return seen.select(key, "symbol", "history_limit", last_event.alias("last_event"))
 
 
 def _ticks_per_setting(history: DataFrame, seen: DataFrame) -> DataFrame:

@@ -9,9 +9,11 @@ from tickloom import schemas
 from tickloom.session import shuffle_partitions
 from tickloom.sources.files import Location, OwnFolder, stream_parquet, write_parquet
 
+# Where the feed's messages go unless a job is told otherwise, and how often a failed send is tried again.
 DEFAULT_SERVERS = "localhost:9092"
 DEFAULT_TOPIC = "raw_events"
 DEFAULT_RETRIES = 3
+
 KAFKA_SCHEME = "kafka://"
 
 

@@ -23,15 +23,16 @@ DRAIN: Trigger = {"availableNow": True}
 # Start the next batch as soon as there is data, until stopped.
 CONTINUOUS: Trigger = {"processingTime": "0 seconds"}
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # State lives in RocksDB, off the heap, and each batch saves only its changes to the checkpoint.
 # Its rows are not counted for the progress reports, as that takes a lookup before every write.
-STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+# A join keeps both its sides in one store per partition instead of four, which only RocksDB can do.
+ROCKSDB_DEFAULTS = {
+    STATE_PROVIDER: ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    **PARQUET_DEFAULTS,
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -103,5 +104,7 @@ def start_console(stream: DataFrame, checkpoint: str, trigger: Trigger, mode: st
 
 def _stream_settings(stream: DataFrame, options: Mapping[str, str] | None = None) -> AbstractContextManager:
     """A stream copies the session's settings when it starts, so they need to hold only for that moment."""
-    partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(stream.sparkSession))}
-    return with_defaults(stream.sparkSession, {**STREAM_DEFAULTS, **partitions, **(options or {})})
+    spark = stream.sparkSession
+    state = ROCKSDB_DEFAULTS if spark.conf.get(STATE_PROVIDER, ROCKSDB) == ROCKSDB else {}
+    partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+    return with_defaults(spark, {**PARQUET_DEFAULTS, **state, **partitions, **(options or {})})

@@ -159,10 +159,6 @@ class PublishDelayJob(_FileSinkJob):
         matches = sent.join(appended, message).select(
             "response_id", "log_partition", "log_offset", "symbol", "delay_micros"
         )
-        options = {
-            # A match is emitted by the batch that completes it, so a batch without data has nothing to emit.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-            # One state store per partition holds both sides of the join, instead of four.
-            "spark.sql.streaming.join.stateFormatVersion": "3",
-        }
-        return start_files(matches, self.output, self._checkpoint, trigger, options)
+        # A match is emitted by the batch that completes it, so a batch without data would have nothing to emit.
+        no_idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        return start_files(matches, self.output, self._checkpoint, trigger, no_idle_batches)
