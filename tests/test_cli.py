@@ -1,5 +1,6 @@
 """The command line, end to end on folders."""
 
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -11,6 +12,8 @@ from tickloom import schemas
 from tickloom.cli import build_parser, main
 from tickloom.sources.table import Table
 
+ROOT = Path(__file__).parents[1]
+
 pytestmark = pytest.mark.usefixtures("spark")
 
 
@@ -51,7 +54,7 @@ def test_watching_prints_cells_in_full(tmp_path):
     land_payloads(tmp_path / "log", [message("LONG" * 20, 1.5, 0)])
     line = f"watch --source {tmp_path}/log --starting earliest --once"
     command = [sys.executable, "-m", "tickloom", *line.split()]
-    program = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
+    program = subprocess.run(command, cwd=ROOT, capture_output=True, text=True, timeout=300)
     assert program.returncode == 0 and "LONG" * 20 in program.stdout
 
 
@@ -60,6 +63,13 @@ def test_a_query_is_run_by_name(spark, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/tape").count() == 40
 
 
+def test_the_example_in_the_readme_runs(spark, odd_dir, monkeypatch, capsys):
+    monkeypatch.setattr("tickloom.session.build_session", lambda: spark)
+    example = re.search(r"```python\n(.*?)```", (ROOT / "README.md").read_text(), re.DOTALL).group(1)
+    exec(example.replace("/feed", odd_dir), {})
+    assert "ORVKDOLQ" in capsys.readouterr().out
+
+
 def test_the_environment_supplies_defaults(monkeypatch):
     for name in ("KAFKA_TOPIC", "KAFKA_STARTING_OFFSETS", "KAFKA_FAIL_ON_DATA_LOSS", "CHECKPOINT_MODE"):
         monkeypatch.delenv(name, raising=False)

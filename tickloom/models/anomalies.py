@@ -22,7 +22,7 @@ LEAST_WAIT_SPREAD = 0.5
 
 
 def train_profiles(ticks: DataFrame, path: str, min_steps: int = MIN_STEPS) -> None:
-    """Save a profile for each symbol with enough history.
+    """Save a profile for each symbol with enough positive ticks.
 
     Percentiles are used throughout, so the bad prints and outages in the history do not become normal.
     """

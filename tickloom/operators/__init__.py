@@ -1,4 +1,5 @@
 """Transformations from DataFrames to DataFrames.
 
-Unless an operator says otherwise, `ticks` are cleaned and free of repeats: see `tickloom.operators.cleaning`.
+Unless an operator says otherwise, `ticks` are valid and free of repeats. Means need finite prices, and returns,
+ratios and conversions need positive ones. `tickloom.operators.cleaning` has a filter for each.
 """

@@ -68,7 +68,10 @@ def minute_closes(ticks: DataFrame) -> DataFrame:
 
 
 def minute_returns(ticks: DataFrame, max_return: float = MAX_MINUTE_RETURN) -> DataFrame:
-    """The `log_return` from close to close of adjacent minutes, without those beyond `max_return`."""
+    """The `log_return` from close to close of adjacent minutes, without those beyond `max_return`.
+
+    Takes positive ticks.
+    """
     by_minute = Window.partitionBy("symbol").orderBy("minute_start")
     adjacent = F.lag("minute_start").over(by_minute) == shift("minute_start", -MINUTE)
     log_return = F.when(adjacent, F.log(F.col("close_price") / F.lag("close_price").over(by_minute)))
@@ -135,7 +138,7 @@ def downsample(ticks: DataFrame, bucket: timedelta = 5 * MINUTE) -> DataFrame:
 
 
 def top_movers(ticks: DataFrame, count: int = 10) -> DataFrame:
-    """Per hour, the `count` symbols whose price changed by the greatest share, up or down."""
+    """Per hour, the `count` symbols whose price changed by the greatest share. Takes positive ticks."""
     moves = (
         ticks.groupBy(floor_time("event_time", HOUR).alias("hour_start"), "symbol")
         .agg(F.min(F.struct(*SERIES_ORDER)).alias("first"), F.max(F.struct(*SERIES_ORDER)).alias("last"))

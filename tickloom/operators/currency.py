@@ -1,4 +1,4 @@
-"""Prices across quote assets. `pairs` is the listing: `symbol`, `base_asset` and `quote_asset`."""
+"""Prices across quote assets, from positive ticks and the listing `pairs`: `symbol`, `base_asset`, `quote_asset`."""
 
 from datetime import timedelta
 from functools import reduce

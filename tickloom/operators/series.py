@@ -33,7 +33,7 @@ def with_steps(ticks: DataFrame) -> DataFrame:
 
 
 def tick_returns(ticks: DataFrame) -> DataFrame:
-    """The price change and waiting time from each tick to the next of its symbol."""
+    """The price change and waiting time from each tick to the next of its symbol. Takes positive ticks."""
     return with_steps(ticks).select("symbol", "point_no", "event_time", "price", "log_return", "elapsed_seconds")
 
 

@@ -1,10 +1,11 @@
 """What all stream jobs share: triggers, state store settings and ways to start a sink."""
 
-from collections.abc import Callable, Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -35,6 +36,8 @@ ROCKSDB_DEFAULTS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+_STARTING = Lock()
+
 
 def every(interval: timedelta) -> Trigger:
     """Start a batch once per `interval`, until stopped."""
@@ -102,9 +105,12 @@ def start_console(stream: DataFrame, checkpoint: str, trigger: Trigger, mode: st
         return writer.outputMode(mode).trigger(**trigger).start()
 
 
-def _stream_settings(stream: DataFrame, options: Mapping[str, str] | None = None) -> AbstractContextManager:
-    """A stream copies the session's settings when it starts, so they need to hold only for that moment."""
+@contextmanager
+def _stream_settings(stream: DataFrame, options: Mapping[str, str] | None = None) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they hold only for that moment and that stream."""
     spark = stream.sparkSession
-    state = ROCKSDB_DEFAULTS if spark.conf.get(STATE_PROVIDER, ROCKSDB) == ROCKSDB else {}
-    partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
-    return with_defaults(spark, {**PARQUET_DEFAULTS, **state, **partitions, **(options or {})})
+    with _STARTING:
+        state = ROCKSDB_DEFAULTS if spark.conf.get(STATE_PROVIDER, ROCKSDB) == ROCKSDB else {}
+        partitions = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+        with with_defaults(spark, {**PARQUET_DEFAULTS, **state, **partitions, **(options or {})}):
+            yield
