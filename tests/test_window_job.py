@@ -1,6 +1,7 @@
 """The producer, the window job and the topic between them."""
 
 import logging
+import os
 import re
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -58,6 +59,14 @@ def test_a_resumed_job_revises_open_windows_and_forgets_closed_ones(spark, run):
     assert sorted(rows_of(state, "key.window.start")) == [(at(start),) for start in (30, 60, 150, 180)]
 
 
+def test_a_busy_job_refuses_late_ticks_from_one_batch_after_their_window_closed(run, log):
+    for place, seconds in enumerate([(10, 40), (200,), (15,), (20, 45), (70,)]):
+        file = land_payloads(log, [message("A", float(second), second) for second in seconds])
+        os.utime(file, (time.time(), time.time() - 60 + place))
+    found = windows(run(intake=Intake("earliest", max_per_batch=1)))
+    assert [found[start] for start in (-30, 0, 30)] == [(12.5, 15, 10), (65 / 3, 40, 10), (155 / 3, 70, 40)]
+
+
 def test_a_replayed_batch_leaves_the_result_as_it_is(run):
     run(100)
     job = run(90)
