@@ -79,6 +79,18 @@ def test_exponential_average_carries_over_between_blocks(spark, weight):
     np.testing.assert_allclose(found.orderBy("minute_start").toPandas()["ema"], expected, rtol=1e-11)
 
 
+def test_frozen_runs_cross_silences_but_not_other_prices(spark):
+    before, after = [("A", 1.0, second) for second in range(0, 61, 5)], [("A", 1.0, 600 + 7 * n) for n in range(12)]
+    across_silence = [("B", 2.0, second) for second in (*range(6), *range(9000, 9006))]
+    too_short = [("C", 3.0, second) for second in range(30, 90)]
+    ticks = tick_frame(spark, [*before, ("A", 5.0, 300), *after, *across_silence, *too_short])
+    assert sorted(rows_of(quality.frozen_runs(ticks.union(ticks)))) == [
+        ("A", at(0), at(60), 1.0, 13),
+        ("A", at(600), at(677), 1.0, 12),
+        ("B", at(0), at(9005), 2.0, 12),
+    ]
+
+
 def test_thinning_a_thinned_series_changes_nothing(spark):
     rng = np.random.default_rng(2)
     ticks = tick_frame(spark, [("A", float(rng.integers(5)), int(rng.integers(1800))) for _ in range(300)])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import HOUR, MINUTE, floor_time, micros, micros_between, seconds_between, shift
 from tickloom.functions.kernels import clip_to_the_end
 from tickloom.functions.numbers import moved_beyond
+from tickloom.operators.bars import first_price, last_price
 from tickloom.operators.ordered import accumulate, runs, total
 from tickloom.operators.views import SUMMARY_SPAN
 from tickloom.schemas import SERIES_ORDER, TICK_COLUMNS
@@ -122,9 +123,30 @@ def feed_gaps(ticks: DataFrame, max_silence: timedelta = MAX_SILENCE) -> DataFra
 
 
 def frozen_runs(ticks: DataFrame, min_ticks: int = 12, min_span: timedelta = MINUTE) -> DataFrame:
-    """The stretches in which a symbol kept ticking at one price, for at least `min_ticks` ticks and `min_span`."""
+    """The stretches in which a symbol kept ticking at one price, for at least `min_ticks` ticks and `min_span`.
+
+    No such stretch fits inside a period of that length, so it makes a period close where the next one opens.
+    Only chains of such periods are searched. Takes finite ticks, repeats included.
+    """
+    if min_span <= timedelta(0):
+        raise ValueError("The least span must be positive.")
+    ticks = ticks.select(*TICK_COLUMNS, floor_time("event_time", min_span).alias("period"))
+    by_period = Window.partitionBy("symbol").orderBy("period")
+    links = {
+        "continues": F.lag("close").over(by_period).eqNullSafe(F.col("open")),
+        "is_continued": F.lead("open").over(by_period).eqNullSafe(F.col("close")),
+    }
+    chains = (
+        ticks.groupBy("symbol", "period")
+        .agg(first_price().alias("open"), last_price().alias("close"))
+        .withColumns(links)
+        .withColumn("chain", F.count_if(~F.col("continues")).over(by_period))
+        .where(F.col("continues") | F.col("is_continued"))
+        .select("symbol", "period", "chain")
+    )
+    suspects = ticks.join(lookup_side(chains), ["symbol", "period"]).distinct()
     return (
-        runs(ticks, ["symbol"], SERIES_ORDER, "price", min_ticks)
+        runs(suspects, ["symbol", "chain"], SERIES_ORDER, "price", min_ticks)
         .select(
             "symbol",
             F.col("first.event_time").alias("run_start"),

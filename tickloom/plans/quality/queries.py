@@ -28,7 +28,7 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of a minute or more in which a symbol ticked a dozen times without changing its price."""
-    return quality.frozen_runs(Dataset(spark, data_dir).finite_ticks)
+    return quality.frozen_runs(finite_ticks(Dataset(spark, data_dir).ticks))
 
 
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

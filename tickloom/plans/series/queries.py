@@ -26,7 +26,8 @@ def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_stats_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write price statistics per symbol by minute, hour and day, for charts at every zoom level, and return them."""
     rollup = bars.price_rollup(Dataset(spark, data_dir).finite_ticks)
-    return save(rollup.sortWithinPartitions("grain", "symbol", "period_start"), output or new_folder(spark, "rollup"))
+    in_order = rollup.sortWithinPartitions("grain", "symbol", "period_start")
+    return save(in_order, output or new_folder(spark, "rollup"), partition_by="grain")
 
 
 def minute_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:

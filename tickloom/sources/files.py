@@ -110,10 +110,10 @@ def read_parquet(spark: SparkSession, path: str, schema: Any) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write `rows` to a new folder and return them as read from there."""
-    write_parquet(rows, path)
-    return read_parquet(rows.sparkSession, path, rows.schema)
+    write_parquet(rows, path, partition_by)
+    return read_parquet(rows.sparkSession, path, rows.schema).select(*rows.columns)
 
 
 def stream_parquet(
