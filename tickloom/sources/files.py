@@ -23,6 +23,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}", self._system)
 
+    def uri(self) -> str:
+        """This path with its file system spelled out, for programs other than Hadoop."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -56,17 +60,21 @@ class Location:
         finally:
             stream.close()
 
+    def create(self, content: bytes) -> None:
+        """Write this file, which must not exist yet."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
     def create_json(self, value: Any) -> Callable[[], None]:
         """Create this file in one step, so that nobody sees half of it, and return a function that deletes it again.
 
         The file must not exist yet.
         """
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}", self._system)
-        stream = self._system.create(draft._path, False)
-        try:
-            stream.write(bytearray(json.dumps(value).encode()))
-        finally:
-            stream.close()
+        draft.create(json.dumps(value).encode())
         draft.rename(self)
         return lambda: self._system.delete(self._path, False)
 
