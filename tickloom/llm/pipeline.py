@@ -29,11 +29,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the least id of every group that shares 80% of its five-word shingles.
 
     An id stays with all its texts if one of them leads its group. Rows without words or id are in no group.
-    Rows that are equal in every column stay once.
+    Of rows with the same id and text, the one whose other columns sort first stays.
     """
     groups = near_duplicate_groups(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
     dropped = groups.where(~F.col("kept")).select("doc_id")
-    return docs.select(*DOCUMENT_COLUMNS).join(dropped, "doc_id", "anti").distinct()
+    kept = docs.select(*DOCUMENT_COLUMNS).join(dropped, "doc_id", "anti")
+    return kept.groupBy("doc_id", "text").agg(F.min(F.struct(*DOCUMENT_COLUMNS[2:])).alias("rest")).select("doc_id", "text", "rest.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
