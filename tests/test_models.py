@@ -124,3 +124,11 @@ def test_anomaly_scores_single_out_planted_faults(spark, tmp_path):
         470: "long_silence",
         1002: "price_step",
     }
+
+
+def test_the_tick_after_a_bad_print_at_the_end_of_a_minute_is_normal(spark, tmp_path):
+    prices = [100.0 + n % 2 for n in range(60)] + [50.0, 100.0, 101.0, 500.0, 500.0]
+    rows = [("A", price, at(5 * min(n, 63)), 0, min(n, 63)) for n, price in enumerate(prices)]
+    history, arrivals = frame(spark, schemas.TICK, rows), frame(spark, schemas.TICK, [("A", 101.0, at(360), 0, 99)])
+    anomalies.train_profiles(history, f"{tmp_path}/profiles")
+    assert rows_of(anomalies.score_ticks(arrivals, history, f"{tmp_path}/profiles"), "price_score") == [(0.0,)]

@@ -1,6 +1,6 @@
 """Scores for how unusual a new tick is, against its symbol's usual price steps and rhythm. No labels are needed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, floor_time, seconds_between
@@ -80,14 +80,15 @@ def score_ticks(arrivals: DataFrame, history: DataFrame, path: str, alert_score:
 def _with_two_before(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     """New ticks amid the stored ones that can precede them, each with the two positive ticks before it.
 
-    Of the history that takes the minutes in which a symbol has arrivals, and the ends of its other minutes.
+    Of the history that takes the minutes in which a symbol has arrivals, and the last two ticks of the others.
     """
     minute = floor_time("event_time", MINUTE).alias("minute")
     arrival_minutes = lookup_side(arrivals.select("symbol", minute).distinct())
     same_minute = history.select("*", minute).join(arrival_minutes, ["symbol", "minute"], "left_semi")
     point = F.struct(*SERIES_ORDER)
-    ends = positive_ticks(history).groupBy("symbol", minute).agg(F.array(F.min(point), F.max(point)).alias("ends"))
-    stored = same_minute.select(*TICK_COLUMNS).unionByName(ends.select("symbol", F.inline("ends")))
+    last_first = Window.partitionBy("symbol", "minute").orderBy(*(F.desc(column) for column in SERIES_ORDER))
+    placed = positive_ticks(history).select(*TICK_COLUMNS, minute).withColumn("age", F.dense_rank().over(last_first))
+    stored = same_minute.select(*TICK_COLUMNS).union(placed.where(F.col("age") <= 2).select(*TICK_COLUMNS))
     series = (
         stored.withColumn("is_new", F.lit(False))
         .unionByName(distinct_ticks(arrivals).withColumn("is_new", F.lit(True)))
