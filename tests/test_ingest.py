@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -36,6 +37,7 @@ PAYLOADS = [
     (body(price='"1d"'), ("BTC", None, NOON), "bad_price"),
     (body(price="true"), ("BTC", None, NOON), "bad_price"),
     (body(price="[1]"), ("BTC", None, NOON), "bad_price"),
+    (body(price='{"a":1,"a":2}'), ("BTC", None, NOON), "bad_price"),
     (body(price="-Infinity"), ("BTC", -math.inf, NOON), "bad_price"),
     (body(price="1e999"), ("BTC", math.inf, NOON), "bad_price"),
     (body(symbol='""'), ("", 1.5, NOON), "ok"),
@@ -49,6 +51,7 @@ PAYLOADS = [
     (body(time='"2024-01-01 12:00:00Z"'), ("BTC", 1.5, NOON), "ok"),
     (body(time='"2024-01-01T14:00:00.000+02:00"'), ("BTC", 1.5, NOON), "ok"),
     (body(time='"2024-01-01T08:30-0330"'), ("BTC", 1.5, NOON), "ok"),
+    (body(time='"2024-01-01T12:00:00,0"'), ("BTC", 1.5, NOON), "ok"),
     (body(time='"2024-01-01T12:00"'), ("BTC", 1.5, NOON), "ok"),
     (body(time='"2024-01-01"'), ("BTC", 1.5, START), "ok"),
     (body(time='"2024-02-30T12:00:00"'), ("BTC", 1.5, None), "bad_time"),
@@ -67,6 +70,10 @@ PAYLOADS = [
             body()[:-1],
             body()[:30],
             body() + b" junk",
+            body() + b"]}junk",
+            body() + b'],"x":[1',
+            body() + b'],"messages":[' + body(),
+            body() + b'],"messages":[{},' + body(),
             body() + b"," + body(),
             body(price="01"),
             body().replace(b'"', b"'"),
@@ -103,6 +110,35 @@ def test_records_are_either_ticks_or_set_aside_untouched(spark):
     assert ingest.usable_records(checked).count() == len(PAYLOADS) - len(rejected)
 
 
+@few_large_examples
+@given(st.integers())
+def test_a_mutated_payload_is_an_object_exactly_if_python_finds_one(spark, seed):
+    chance, payloads = random.Random(seed), []
+    insertions = [b"", b"]", b"}", b"[", b"{", b",", b'"', b":", b"\\", b" ", b"1", b"]}", b'],"x":[', b'"k":{},', b"{},"]
+    for _ in range(1500):
+        payload = chance.choice([body(), body(price='{"a":[1,{"b":"c"}]}'), body(symbol='["x",{"y":null}]')])
+        for _ in range(chance.randint(1, 3)):
+            place = chance.choice([0, len(payload), chance.randrange(len(payload))])
+            payload = payload[:place] + chance.choice(insertions) + payload[place + chance.randrange(2) :]
+        payloads.append(payload)
+
+    def is_object(payload):
+        try:
+            return isinstance(json.loads(payload), dict)
+        except ValueError:
+            return False
+
+    verdicts = decoded(ingest.check_records(records(spark, payloads)), "verdict")
+    assert [payload for payload, (verdict,) in zip(payloads, verdicts) if is_object(payload) == (verdict == "not_object")] == []
+
+
+def test_a_body_that_only_starts_as_a_quote_is_a_bad_body(spark):
+    bodies = ['{"symbol":"A","price":"1"}]}junk', '{"symbol":"A","price":"1"}],"x":[1', '{"symbol":"A","price":{"a":1,"a":2}}']
+    responses = frame(spark, schemas.RESPONSE, [(n, 1, "A", 200, text, START) for n, text in enumerate(bodies)])
+    outcomes = rows_of(ingest.check_responses(responses).orderBy("response_id"), "outcome")
+    assert outcomes == [("bad_body",), ("bad_body",), ("bad_price",)]
+
+
 def test_a_bare_nan_is_a_price_only_for_the_strict_decoder(spark):
     source = records(spark, [body(price="NaN")])
     assert math.isnan(ingest.decode_records(source).first().price)

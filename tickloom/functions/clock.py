@@ -13,7 +13,7 @@ DAY = timedelta(days=1)
 # The parts of an ISO-8601 time.
 _DATE = r"^\d{4}-\d\d-\d\d"
 _TO_MINUTE = _DATE + r"[T ]\d\d:\d\d"
-_TO_SECOND = _TO_MINUTE + r":\d\d(\.\d+)?"
+_TO_SECOND = _TO_MINUTE + r":\d\d([.,]\d+)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 
@@ -82,4 +82,4 @@ def parse_iso(text: Column) -> Column:
         .when(text.rlike(_TO_MINUTE + _ZONE + r"?\z"), F.concat(text.substr(1, 16), F.lit(":00"), zone_after_minute))
         .when(text.rlike(_DATE + r"\z"), F.concat(text, F.lit("T00:00:00Z")))
     )
-    return complete.try_cast("timestamp")
+    return F.replace(complete, F.lit(","), F.lit(".")).try_cast("timestamp")

@@ -7,8 +7,9 @@ from tickloom.functions.clock import iso_text, parse_iso
 from tickloom.functions.numbers import parse_decimal
 from tickloom.functions.structs import named
 
-# The price is read as a variant so that one parse tells `1.5` from `"1.5"` and from `true`.
-_WRAPPER = "messages array<struct<symbol: string, price: variant, event_time: string>>, broken string"
+_WRAPPER = "messages array<struct<symbol: string, event_time: string>>, broken string"
+# The price is read as a variant, which tells `1.5` from `"1.5"` and from `true`.
+_PRICE = "price variant, broken string"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 _NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
 
@@ -60,11 +61,15 @@ def _fields(
 
 
 def _parse_fields(text: Column) -> Column:
-    """Spark stops reading after the first value, so the text is wrapped in an array to expose what follows it."""
+    """Spark stops reading after the first value, so the text is put into an array, between two seals.
 
-    def fields(wrapper: Column) -> Column:
-        message = F.get(wrapper["messages"], 0)
-        price = message["price"]
+    A seal holds the text's hash, which the text cannot contain. Both are found only if the text is one value that
+    leaves the array open. The price is parsed apart, so that an unfit one spoils nothing else.
+    """
+
+    def fields(parsed: Column) -> Column:
+        messages, price = parsed["wrapper"]["messages"], parsed["price"]
+        opening, message, closing = (F.get(messages, place) for place in range(3))
         kind = F.substring_index(F.schema_of_variant(price), "(", 1)
         typed = _fields(
             message["symbol"],
@@ -72,8 +77,14 @@ def _parse_fields(text: Column) -> Column:
             quoted_price=F.when(kind == "STRING", parse_decimal(F.try_variant_get(price, "$", "string"))),
             event_time=parse_iso(message["event_time"]),
         )
-        return F.when(wrapper["broken"].isNull() & (F.size(wrapper["messages"]) == 1) & message.isNotNull(), typed)
+        sealed = (F.size(messages) == 3) & (opening["symbol"] == parsed["hash"]) & (closing["symbol"] == parsed["hash"])
+        return F.when(parsed["wrapper"]["broken"].isNull() & sealed & message.isNotNull(), typed)
 
-    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"messages":['), text, F.lit("]}")))
+    text = F.when(F.is_valid_utf8(text), text)
+    digest = F.sha2(text, 256)
+    seal = F.concat(F.lit('{"symbol":"'), digest, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"messages":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    price = F.from_json(text, _PRICE, _JSON_OPTIONS)["price"]
+    parsed = named(wrapper=F.from_json(wrapped, _WRAPPER, _JSON_OPTIONS), price=price, hash=digest)
     # Mapping over an array of one parses the text once, however often `fields` refers to the result.
-    return F.get(F.transform(F.array(F.from_json(wrapped, _WRAPPER, _JSON_OPTIONS)), fields), 0)
+    return F.get(F.transform(F.array(parsed), fields), 0)
