@@ -142,3 +142,15 @@ def test_window_statistics_count_a_load_once_whatever_is_repeated(spark, tmp_pat
         (at(30), 4.0, 1, "inserted"),
     ]
     assert files_of(stats.table, "2024-01-02") == other_day
+
+
+def test_new_loads_are_read_without_the_files_of_earlier_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickloom.sources.table.MAX_SMALL_FOLDERS", 3)
+    archive = TickArchive(spark, str(tmp_path))
+    for load in range(1, 6):
+        earlier = set(archive.read().inputFiles())
+        archive.merge(tick_frame(spark, [("A", float(load), load)]))
+        new = archive.read_after(load - 1)
+        assert rows_of(new, "price") == [(load,)] and not earlier & set(new.inputFiles())
+        assert spark.read.parquet(*new.inputFiles()).count() == 1
+    assert sorted(rows_of(archive.read_after(1), "load")) == [(2,), (3,), (4,), (5,)]

@@ -71,6 +71,10 @@ class TickArchive:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def read_after(self, load: int) -> DataFrame:
+        """The ticks of the loads after `load`, without opening the files of earlier ones."""
+        return self.table.read(after_load=load).where(F.col("load") > load)
+
     def read_from(self, first_day: date | None) -> DataFrame:
         """The ticks of `first_day` and later, without listing the files of earlier days."""
         return self.table.read({day for day in self._days() if first_day is None or day >= first_day.isoformat()})
@@ -147,7 +151,7 @@ class StoredWindowStats:
         if counted == latest:
             return
         added = window_price_stats(
-            finite_ticks(self._archive.read().where(F.col("load").between(counted + 1, latest))),
+            finite_ticks(self._archive.read_after(counted).where(F.col("load") <= latest)),
             self._windows,
             F.count("*").alias("tick_count"),
             F.sum("price").alias("price_sum"),

@@ -25,12 +25,16 @@ Folders = dict[str, int]
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its Parquet folders, and notes that its writer stored along with them."""
+    """One state of a table: its Parquet folders, and notes that its writer stored along with them.
+
+    If the writer numbers its changes with the note `load`, then `loads` has the last of these for each folder.
+    """
 
     number: int = 0
     folders: Folders = field(default_factory=dict)
     schema: dict | None = None
     notes: dict[str, Any] = field(default_factory=dict)
+    loads: dict[str, int] = field(default_factory=dict)
 
     @property
     def file_name(self) -> str:
@@ -67,25 +71,31 @@ class Table:
         """The values of the partition column that have rows, as text."""
         return {_partition_of(folder) for folder in self.version().folders}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones. Later changes do not affect the result."""
+    def read(self, partitions: Collection[str] | None = None, after_load: int = -1) -> DataFrame:
+        """The current rows, of all partitions or of the given ones. Later changes do not affect the result.
+
+        Folders with nothing newer than `after_load` are left unopened.
+        """
         version = self.version()
         if version.schema is None and self._schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}.")
         schema = self._schema or StructType.fromJson(version.schema)
-        return self._scan(_within(version.folders, partitions), schema)
+        older = {folder for folder, load in version.loads.items() if load <= after_load}
+        return self._scan(_without(_within(version.folders, partitions), older), schema)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add `rows`, and gather the small files that many appends leave behind."""
-        version = self.version()
-        self._publish(version, version.folders | self._write(rows), rows, notes)
-        self._gather_small_folders()
+        """Add `rows`."""
+        self.replace(rows, [], **notes)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes: Any) -> None:
-        """Put `rows` in the place of the whole table, or of the given partitions."""
+        """Put `rows` in the place of the whole table, or of the given partitions; rows of others are added.
+
+        The small files that many changes leave behind are gathered.
+        """
         version = self.version()
         kept = _without(version.folders, _within(version.folders, partitions))
         self._publish(version, kept | self._write(rows), rows, notes)
+        self._gather_small_folders()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> None:
         """Add `rows` in the place of stored rows with the same `keys`, rewriting only the partitions they fall in."""
@@ -108,13 +118,18 @@ class Table:
         return [f"{self._data.path}/{folder}" for folder in present if folder not in used]
 
     def _gather_small_folders(self) -> None:
+        """The last load stays apart, as its readers are still to come."""
         version = self.version()
-        small = {folder: size for folder, size in version.folders.items() if size < SMALL_BYTES}
+        last_load = {folder for folder, load in version.loads.items() if load == version.notes["load"]}
+        small = {folder: size for folder, size in _without(version.folders, last_load).items() if size < SMALL_BYTES}
         crowded = [name for name, count in Counter(map(_partition_of, small)).items() if count >= MAX_SMALL_FOLDERS]
         if gathered := _within(small, crowded):
             rows = self._scan(gathered, StructType.fromJson(version.schema))
             rows = rows.coalesce(1 + sum(gathered.values()) // SMALL_BYTES)
-            self._publish(version, _without(version.folders, gathered) | self._write(rows), rows, {})
+            written = self._write(rows)
+            if version.loads:
+                version.loads.update(dict.fromkeys(written, max(version.loads[folder] for folder in gathered)))
+            self._publish(version, _without(version.folders, gathered) | written, rows, {})
 
     def _scan(self, folders: Folders, schema: Any) -> DataFrame:
         if not folders:
@@ -141,7 +156,8 @@ class Table:
         notes = previous.notes | notes
         if previous.number and folders == previous.folders and notes == previous.notes:
             return
-        version = Version(previous.number + 1, folders, rows.schema.jsonValue(), notes)
+        loads = {folder: previous.loads.get(folder, notes["load"]) for folder in folders} if "load" in notes else {}
+        version = Version(previous.number + 1, folders, rows.schema.jsonValue(), notes, loads)
         self._written[version.file_name] = (self._versions / version.file_name).create_json(asdict(version))
         for name in ({previous.file_name, *previous.folders} - set(folders)) & self._written.keys():
             self._superseded.append((time.monotonic(), self._written.pop(name)))
@@ -156,5 +172,5 @@ def _within(folders: Folders, partitions: Collection[str] | None) -> Folders:
     return {name: size for name, size in folders.items() if partitions is None or _partition_of(name) in partitions}
 
 
-def _without(folders: Folders, dropped: Folders) -> Folders:
+def _without(folders: Folders, dropped: Collection[str]) -> Folders:
     return {name: size for name, size in folders.items() if name not in dropped}

@@ -114,7 +114,7 @@ class KpiJob:
         self.table.append(line, progress=delivery.progress)
 
     def _count_new_ticks(self) -> None:
-        new = self._seen.read().where(F.col("load") > self._totals.note("load", 0))
+        new = self._seen.read_after(self._totals.note("load", 0))
         both = self._totals.read().unionByName(
             new.select("symbol", F.lit(1).alias("ticks"), F.col("event_time").alias("last_event"))
         )
