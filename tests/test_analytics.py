@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.rows import at, frame, rows_of, tick_frame
@@ -96,3 +97,11 @@ def test_thinning_a_thinned_series_changes_nothing(spark):
     ticks = tick_frame(spark, [("A", float(rng.integers(5)), int(rng.integers(1800))) for _ in range(300)])
     thinned = bars.downsample(ticks)
     assert sorted(rows_of(bars.downsample(thinned))) == sorted(rows_of(thinned))
+
+
+def test_exponential_average_of_a_year_of_minutes(spark):
+    prices = pd.Series(100 + np.random.default_rng(1).normal(size=525_600).cumsum() / 100)
+    minutes = pd.date_range(at(0), periods=len(prices), freq="min")
+    closes = spark.createDataFrame(pa.table({"symbol": ["A"] * len(prices), "minute_start": minutes, "close_price": prices}))
+    averages = bars.exponential_average(closes).orderBy("minute_start").toArrow()["ema"].to_numpy()
+    np.testing.assert_allclose(averages, prices.ewm(alpha=0.1, adjust=False).mean(), rtol=1e-9)

@@ -6,7 +6,9 @@ the symbol is, so a window per symbol is safe from there on.
 
 import math
 from datetime import timedelta
+from itertools import accumulate
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,6 +161,7 @@ def exponential_average(closes: DataFrame, weight: float = 0.1) -> DataFrame:
 
     Unrolled, the recurrence is a running sum of closes scaled by powers of the decay. The series is cut into
     blocks short enough for those powers to fit a double, and each block starts from where the last one ended.
+    Those ends, one row per block, are the only part that is worked through one by one.
     """
     if not 0 < weight < 1:
         raise ValueError("The weight must lie between 0 and 1.")
@@ -173,9 +176,12 @@ def exponential_average(closes: DataFrame, weight: float = 0.1) -> DataFrame:
     to_block_end = F.pow(F.lit(decay), block_length - F.col("step"))
     summed = placed.withColumn("own", F.sum(share * F.col("close_price") * to_block_end).over(in_block) / to_block_end)
 
-    finished_blocks = F.collect_list(F.when(F.col("step") == block_length, F.col("own"))).over(
-        by_minute.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    start = F.aggregate("finished_blocks", F.lit(0.0), lambda ema, own: own + ema * decay**block_length)
-    ema = F.col("own") + start * F.pow(F.lit(decay), F.col("step"))
-    return summed.withColumn("finished_blocks", finished_blocks).select(*closes.columns, ema.alias("ema"))
+    def carry(ends: pd.DataFrame) -> pd.DataFrame:
+        ends = ends.sort_values("block")
+        starts = accumulate(ends["own"], lambda ema, own: own + ema * decay**block_length)
+        return pd.DataFrame({"symbol": ends["symbol"], "block": ends["block"] + 1, "start": list(starts)})
+
+    ends = summed.where(F.col("step") == block_length).select("symbol", "block", "own")
+    starts = ends.groupBy("symbol").applyInPandas(carry, "symbol string, block bigint, start double")
+    ema = F.col("own") + F.coalesce("start", F.lit(0.0)) * F.pow(F.lit(decay), F.col("step"))
+    return summed.join(starts, ["symbol", "block"], "left").select(*closes.columns, ema.alias("ema"))

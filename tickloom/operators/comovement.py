@@ -4,8 +4,8 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.mllib.linalg import SparseVector, VectorUDT
-from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg.distributed import CoordinateMatrix
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,9 +110,8 @@ def market_factor(returns: DataFrame) -> DataFrame:
 def _leading_direction(entries: DataFrame, width: int) -> np.ndarray:
     if width <= 1 or entries.isEmpty():
         return np.ones(width) / math.sqrt(max(width, 1))
-    to_vector = F.udf(lambda columns, values: SparseVector(width, columns, values), VectorUDT(), useArrow=False)
-    row = F.sort_array(F.collect_list(F.struct("column", "log_return")))
-    minutes = entries.groupBy("minute_start").agg(row.alias("row"))
-    matrix = RowMatrix(cut_lineage(minutes.select(to_vector("row.column", "row.log_return"))), numCols=width)
+    cells = entries.select(periods_since_epoch("minute_start", MINUTE), F.col("column").cast("long"), "log_return")
+    # The Python constructor takes only an RDD, and would send every cell through Python. The height is not used.
+    matrix = CoordinateMatrix(callMLlibFunc("createCoordinateMatrix", cells, 1, width)).toRowMatrix()
     direction = matrix.computeSVD(1).V.toArray()[:, 0]
     return direction if direction.sum() >= 0 else -direction
