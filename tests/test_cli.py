@@ -11,6 +11,7 @@ from tests.rows import at, land, land_payloads, message, rows_of
 from tickloom import schemas
 from tickloom.cli import build_parser, main
 from tickloom.sources.table import Table
+from tickloom.sources.topic import FolderTopic
 
 ROOT = Path(__file__).parents[1]
 
@@ -50,6 +51,16 @@ def test_an_archive_is_merged_into_trimmed_and_published_again(spark, tmp_path,
     assert Table(spark, f"{tmp_path}/job/history").read().count() == 2
 
 
+def test_every_backfill_arrives_unless_its_name_is_taken(spark, tmp_path):
+    for price in (1.0, 2.0):
+        land(tmp_path / f"ticks{price}", schemas.TICK, [("A", price, at(0), 0, 0)])
+        run(f"backfill {tmp_path}/ticks{price} --destination {tmp_path}/log")
+    run(named := f"backfill {tmp_path}/ticks1.0 --destination {tmp_path}/log --name once")
+    with pytest.raises(FileExistsError, match="nothing was published"):
+        run(named)
+    assert FolderTopic(f"{tmp_path}/log").read(spark).count() == 3
+
+
 def test_watching_prints_cells_in_full(tmp_path):
     land_payloads(tmp_path / "log", [message("LONG" * 20, 1.5, 0)])
     line = f"watch --source {tmp_path}/log --starting earliest --once"

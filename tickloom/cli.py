@@ -6,7 +6,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tickloom import schemas
 from tickloom.functions.clock import DAY, HOUR, SECOND
@@ -17,9 +17,18 @@ from tickloom.operators.ingest import decode_records, encode_ticks
 from tickloom.operators.windows import Windows
 from tickloom.plans.catalog import all_queries
 from tickloom.session import build_session
+from tickloom.sources.console import print_rows
 from tickloom.sources.files import read_parquet, stream_parquet, write_parquet
 from tickloom.sources.table import Table
-from tickloom.sources.topic import DEFAULT_RETRIES, DEFAULT_SERVERS, DEFAULT_TOPIC, KAFKA_SCHEME, Intake, open_topic
+from tickloom.sources.topic import (
+    DEFAULT_RETRIES,
+    DEFAULT_SERVERS,
+    DEFAULT_TOPIC,
+    KAFKA_SCHEME,
+    Intake,
+    open_topic,
+    publish_backfill,
+)
 from tickloom.streaming.archive import ArchiveJob
 from tickloom.streaming.dashboard import DashboardJob
 from tickloom.streaming.history import HistoryJob
@@ -60,7 +69,7 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a topic's records as the window job decodes them."""
     checkpoint = new_folder(spark, "watch")
     records = open_topic(args.source, args.topic).follow(spark, _intake(args), checkpoint)
-    start_console(decode_records(records), checkpoint, _trigger(args)).awaitTermination()
+    start_console(decode_records(records), checkpoint, _trigger(args), args.rows).awaitTermination()
 
 
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,7 +102,7 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 def trim(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply retention to an archive, and list the folders that it no longer needs."""
     stored = TickArchive(spark, args.archive)
-    _show(stored.trim(args.keep_hours * HOUR).orderBy("event_date"), rows=10_000)
+    print_rows(stored.trim(args.keep_hours * HOUR).orderBy("event_date"))
     for folder in stored.table.unused_folders():
         print(f"unused: {folder}")
 
@@ -101,7 +110,7 @@ def trim(spark: SparkSession, args: argparse.Namespace) -> None:
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish Parquet ticks as messages again."""
     ticks = distinct_ticks(finite_ticks(read_parquet(spark, args.ticks, schemas.TICK)))
-    open_topic(args.destination, args.topic, args.retries).publish(encode_ticks(ticks), args.name)
+    publish_backfill(open_topic(args.destination, args.topic, args.retries), encode_ticks(ticks), args.name)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,12 +119,12 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.output:
         write_parquet(result, args.output)
     else:
-        _show(result, args.rows)
+        print_rows(result, args.rows)
 
 
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the first rows of a table that a job keeps."""
-    _show(Table(spark, args.table).read(), args.rows)
+    print_rows(Table(spark, args.table).read(), args.rows)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -144,7 +153,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--slide-seconds", type=_seconds, default=Windows.slide, help="time between window starts")
     sub.add_argument("--delay-seconds", type=_seconds, default=Windows.delay, help="how long a past window stays open")
 
-    command(watch, _reading, _running)
+    command(watch, _reading, _running).add_argument("--rows", type=int, help="rows to print per batch; all by default")
     command(history, _reading, _running, _output, _history_size)
     sub = command(dashboard, _reading, _running, _output, _history_size)
     sub.add_argument("--symbols", nargs="*", default=[], help="symbols to show; all if none are named")
@@ -161,7 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command(backfill, _sending)
     sub.add_argument("ticks", help="Parquet file or folder of ticks")
-    sub.add_argument("--name", default="backfill", help="a folder takes a backfill of each name only once")
+    sub.add_argument("--name", help="makes a folder refuse a second backfill of this name")
 
     sub = command(query, _rows)
     sub.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
@@ -234,7 +243,3 @@ def _trigger(args: argparse.Namespace) -> Trigger:
 
 def _intake(args: argparse.Namespace) -> Intake:
     return Intake(args.starting, args.max_per_batch, args.fail_on_data_loss)
-
-
-def _show(result: DataFrame, rows: int) -> None:
-    result.show(rows, truncate=False)

@@ -7,7 +7,7 @@ from tickloom.operators import ingest
 from tickloom.plans.dataset import Dataset
 from tickloom.schemas import TICK_COLUMNS
 from tickloom.sources.files import save
-from tickloom.sources.topic import FolderTopic
+from tickloom.sources.topic import FolderTopic, publish_backfill
 from tickloom.streaming.producer import start_producer
 from tickloom.streaming.runtime import DRAIN
 from tickloom.workspace import cached, new_folder
@@ -36,7 +36,7 @@ def publish_quote_ticks(spark: SparkSession, data_dir: str, output: str | None =
 def replay_ticks_to_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the stored history again so that consumers can be backfilled, and return the messages."""
     topic = FolderTopic(output or new_folder(spark, "backfill"))
-    topic.publish(ingest.encode_ticks(Dataset(spark, data_dir).finite_ticks), "backfill")
+    publish_backfill(topic, ingest.encode_ticks(Dataset(spark, data_dir).finite_ticks))
     return ingest.message_fields(topic.read(spark))
 
 

@@ -1,7 +1,11 @@
 """The log that carries tick messages: a Kafka topic, or a folder of records that stands in for one."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,16 +66,19 @@ class KafkaTopic:
     def follow(self, spark: SparkSession, intake: Intake, checkpoint: str) -> DataFrame:
         """The topic's records as a stream."""
         options = self.read_options(intake, shuffle_partitions(spark))
-        return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
+        with _connector(spark):
+            return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that the topic holds now."""
         options = self.read_options(Intake("earliest"), shuffle_partitions(spark))
-        return from_kafka_rows(spark.read.format("kafka").options(**options).load())
+        with _connector(spark):
+            return from_kafka_rows(spark.read.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, segment: str) -> bool:
         """Send every `payload` as a keyless message. Kafka keeps both copies of a segment that is sent twice."""
-        messages.select(F.col("payload").alias("value")).write.format("kafka").options(**self.write_options()).save()
+        with _connector(messages.sparkSession):
+            messages.select(F.col("payload").alias("value")).write.save(format="kafka", **self.write_options())
         return True
 
 
@@ -142,6 +149,24 @@ def open_topic(source: str, name: str = DEFAULT_TOPIC, retries: int = DEFAULT_RE
     return KafkaTopic(",".join(servers), name, retries)
 
 
+def publish_backfill(topic: Topic, messages: DataFrame, name: str | None = None) -> None:
+    """Publish `messages` as a new segment. Given a `name`, a folder refuses a second backfill of that name."""
+    if not topic.publish(messages, name or f"backfill-{uuid.uuid4().hex[:12]}"):
+        raise FileExistsError(f"The topic has a backfill named {name!r} already; nothing was published.")
+
+
+@contextmanager
+def _connector(spark: SparkSession) -> Iterator[None]:
+    """Say what to do if Spark has no Kafka connector."""
+    try:
+        yield
+    except AnalysisException as error:
+        if "Failed to find data source: kafka" not in str(error):
+            raise
+        package = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{spark.version}"
+        raise RuntimeError(f"Kafka needs `spark-submit --packages {package}`; or name a folder instead.") from None
+
+
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """The Kafka connector's rows as records."""
     return rows.select(

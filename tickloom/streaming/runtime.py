@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import duration_text
 from tickloom.session import PARQUET_DEFAULTS, SHUFFLE_PARTITIONS, shuffle_partitions, with_defaults
+from tickloom.sources.console import print_rows
 from tickloom.sources.files import Location
 from tickloom.sources.table import Table
 
@@ -66,6 +67,11 @@ class Batch:
         """Compute the rows without using them. Spark saves a batch's state only while its rows are computed."""
         self.rows.write.format("noop").mode("append").save()
 
+    def print(self, limit: int | None = None) -> None:
+        """Print the batch's number and all its rows, or the first `limit`."""
+        print(f"Batch: {self.batch_id}")
+        print_rows(self.rows, limit)
+
 
 def start_batches(
     stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, trigger: Trigger, mode: str = "append"
@@ -98,11 +104,9 @@ def start_files(
         return writer.start(path)
 
 
-def start_console(stream: DataFrame, checkpoint: str, trigger: Trigger, mode: str = "append") -> StreamingQuery:
-    """Start printing the first rows of every batch of `stream`, with their cells in full."""
-    writer = stream.writeStream.format("console").options(truncate=False, checkpointLocation=checkpoint)
-    with _stream_settings(stream):
-        return writer.outputMode(mode).trigger(**trigger).start()
+def start_console(stream: DataFrame, checkpoint: str, trigger: Trigger, limit: int | None = None) -> StreamingQuery:
+    """Start printing every batch of `stream`, which has no state: all its rows, or the first `limit`."""
+    return start_batches(stream, lambda batch: batch.print(limit), checkpoint, trigger)
 
 
 @contextmanager
