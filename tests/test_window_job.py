@@ -1,5 +1,6 @@
 """The producer, the window job and the topic between them."""
 
+import json
 import logging
 import os
 import re
@@ -7,11 +8,13 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
 
 from tests.rows import START, at, forget_last_commit, frame, land, land_payloads, message, parquet_files, rows_of
 from tickloom import schemas
 from tickloom.operators.ingest import record_ticks
+from tickloom.operators.windows import Windows, window_price_stats
 from tickloom.sources.files import stream_parquet
 from tickloom.sources.table import Table
 from tickloom.sources.topic import FolderTopic, Intake, KafkaTopic, from_kafka_rows, open_topic
@@ -56,7 +59,7 @@ def test_a_resumed_job_revises_open_windows_and_forgets_closed_ones(spark, run):
         180: (200, 200, 200),
     }
     state = spark.read.format("statestore").load(f"{job.folder}/checkpoint")
-    assert sorted(rows_of(state, "key.window.start")) == [(at(start),) for start in (30, 60, 150, 180)]
+    assert sorted(rows_of(state, "key.window.start")) == [(at(start) + Windows().lead,) for start in (30, 60, 150, 180)]
 
 
 def test_a_busy_job_refuses_late_ticks_from_one_batch_after_their_window_closed(run, log):
@@ -109,6 +112,40 @@ def test_the_console_shows_changed_rows_in_full(run, log, capsys):
     assert capsys.readouterr().out.count("LONG" * 20) == 2
 
 
+def test_the_console_shows_every_row_of_a_large_batch(run, log, capsys):
+    land_payloads(log, [message(f"SYMBOL{n}", 1.5, 0) for n in range(25)])
+    run(console=True)
+    assert capsys.readouterr().out.count("SYMBOL") == 50
+
+
+def test_a_batch_writes_no_more_rows_late_in_the_day_than_early(spark, run, log, monkeypatch):
+    monkeypatch.setattr("tickloom.sources.table.MAX_SMALL_FOLDERS", 100)
+    for batch in range(50):
+        file = land_payloads(log, [message("A", float(batch), 60 * batch + late) for late in (0, -100)], 2 * batch)
+        os.utime(file, (time.time(), time.time() - 100 + batch))
+    job = run(intake=Intake("earliest", max_per_batch=1))
+    versions = [json.loads(file.read_text()) for file in sorted(Path(job.table.path, "versions").glob("*.json"))]
+    written = [
+        sum(ds.dataset(f"{job.table.path}/data/{name}").count_rows() for name in new["folders"].keys() - old["folders"])
+        for old, new in zip(versions, versions[1:])
+    ]
+    assert len(written) >= 49 and max(written) == written[10] <= 12
+    in_one_go = window_price_stats(record_ticks(FolderTopic(str(log)).read(spark)))
+    assert sorted(rows_of(job.result())) == sorted(rows_of(in_one_go))
+
+
+def test_times_before_1970_have_their_windows(spark, run, log):
+    times = ["0001-01-01T00:01:00", "1969-12-31T23:00:00", "1970-01-01T00:00:00", "9999-12-31T23:00:00"]
+    land_payloads(log, [json.dumps({"symbol": "A", "price": 1, "event_time": each}).encode() for each in times])
+    in_one_go = window_price_stats(record_ticks(FolderTopic(str(log)).read(spark)))
+    assert sorted(rows_of(run().result())) == sorted(rows_of(in_one_go)) and in_one_go.count() == 8
+
+
+def test_a_missing_kafka_connector_is_explained(spark):
+    with pytest.raises(RuntimeError, match="--packages org.apache.spark:spark-sql-kafka"):
+        KafkaTopic().read(spark)
+
+
 def test_only_reuse_in_any_case_reuses_the_root():
     assert run_folder("/jobs", "ReUse") == "/jobs"
     assert all(re.fullmatch(r"/jobs/run_\d{8}_\d{6}_\d+", run_folder("/jobs", mode)) for mode in ("FRESH", "other"))

@@ -6,11 +6,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, SECOND, duration_text, micros, shift
+from tickloom.functions.clock import DAY, MINUTE, SECOND, duration_text, micros, shift
 from tickloom.operators.bars import partial_stats, pooled_stats
 from tickloom.workspace import lookup_side
 
 WINDOW_KEY = ("window_start", "symbol")
+# Spark's watermark starts at 1970 and drops what is older. Streams therefore work with times that are this far
+# ahead, which lifts the year 0 above it.
+STREAM_LEAD = 2000 * 365 * DAY
 
 
 @dataclass(frozen=True)
@@ -28,11 +31,21 @@ class Windows:
         if not timedelta(0) < self.slide <= self.length or self.delay < timedelta(0):
             raise ValueError("Windows need 0 < slide <= length and a delay that is not negative.")
 
+    @property
+    def lead(self) -> timedelta:
+        """How far ahead a stream's times are: a whole number of slides, so that windows keep their bounds."""
+        return STREAM_LEAD // self.slide * self.slide
+
     def holding(self, time: str) -> Column:
         """The windows that hold `time`, for use as a grouping column."""
         return F.window(time, duration_text(self.length), duration_text(self.slide))
 
 
+def watermarked(rows: DataFrame, delay: timedelta, lead: timedelta = STREAM_LEAD) -> DataFrame:
+    """A stream with its `event_time` moved ahead by `lead`, and a watermark that follows it by `delay`."""
+    return rows.withColumn("event_time", shift("event_time", lead)).withWatermark("event_time", duration_text(delay))
+
+
 def price_statistics() -> list[Column]:
     """Unweighted mean, highest and lowest price."""
     return [F.avg("price").alias("avg_price"), F.max("price").alias("max_price"), F.min("price").alias("min_price")]
@@ -44,11 +57,12 @@ def window_price_stats(ticks: DataFrame, windows: Windows = Windows(), *also: Co
     Nothing is cleaned: repeats count, null is a symbol, null prices are ignored and a NaN ranks highest.
     A row without a time is in no window.
     """
+    start, end = F.col("window.start"), F.col("window.end")
     if ticks.isStreaming:
-        ticks = ticks.withWatermark("event_time", duration_text(windows.delay))
+        ticks = watermarked(ticks, windows.delay, windows.lead)
+        start, end = shift(start, -windows.lead), shift(end, -windows.lead)
     stats = ticks.groupBy(windows.holding("event_time"), "symbol").agg(*price_statistics(), *also)
-    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
-    return stats.select(*bounds, *stats.columns[1:])
+    return stats.select(start.alias("window_start"), end.alias("window_end"), *stats.columns[1:])
 
 
 def late_ticks(ticks: DataFrame, newest_micros: int | None, windows: Windows = Windows()) -> DataFrame:

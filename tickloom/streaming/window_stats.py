@@ -1,12 +1,13 @@
 """The window job: from a topic to sliding price statistics per symbol."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
-from tickloom.functions.clock import utc_date
+from tickloom.functions.clock import shift, utc_date
 from tickloom.operators.ingest import decode_records
 from tickloom.operators.windows import WINDOW_KEY, Windows, window_price_stats
 from tickloom.sources.table import Table
@@ -15,6 +16,10 @@ from tickloom.streaming.producer import start_producer
 from tickloom.streaming.runtime import CONTINUOUS, DRAIN, Batch, Trigger, start_batches
 from tickloom.workspace import cached
 
+OPEN = "open"
+# Spark keeps its watermark in whole milliseconds.
+_WATERMARK_STEP = timedelta(milliseconds=1)
+
 
 def run_folder(root: str, mode: str) -> str:
     """`root` itself in mode `reuse`, in any letter case; otherwise a new folder in it, named by the current time."""
@@ -27,6 +32,8 @@ class WindowStatsJob:
     """Decodes a topic strictly and keeps the last revision of every window and symbol in a table.
 
     Each batch emits the windows that it changed. Closed windows leave the state and take no more ticks.
+    The table has the windows that can still change in the partition `open`, which every batch rewrites, and the
+    others in that of their day, to which they are appended once. So a batch costs the same all day long.
     A `fresh` job has a folder of its own and so an empty state; one in mode `reuse` carries on in `root`.
     """
 
@@ -41,8 +48,7 @@ class WindowStatsJob:
         console: bool = False,
     ):
         self.folder = run_folder(root, mode)
-        schema = f"{schemas.WINDOW_STATS}, window_date date"
-        self.table = Table(spark, f"{self.folder}/window_stats", schema, "window_date")
+        self.table = Table(spark, f"{self.folder}/window_stats", f"{schemas.WINDOW_STATS}, period string", "period")
         self._spark = spark
         self._topic = topic
         self._intake = intake
@@ -58,20 +64,25 @@ class WindowStatsJob:
 
     def result(self) -> DataFrame:
         """The last revision of every window so far, open ones included."""
-        return self.table.read().drop("window_date")
+        return self.table.read().drop("period")
 
     def _store(self, batch: Batch) -> None:
         if batch.is_in(self.table):
             batch.compute_only()
-        else:
-            revisions = batch.rows.withColumn("window_date", utc_date("window_start"))
-            self.table.upsert(revisions, WINDOW_KEY, progress=batch.progress)
+            return
+        stored = self.table.read([OPEN]).drop("period")
+        both = stored.withColumn("revised", F.lit(False)).unionByName(batch.rows.withColumn("revised", F.lit(True)))
+        figures = [name for name in stored.columns if name not in WINDOW_KEY]
+        latest = both.groupBy(*WINDOW_KEY).agg(*(F.max_by(name, "revised").alias(name) for name in figures))
+        # Earlier batches had a tick from their last window's start or later, so the watermark has passed this time.
+        passed = stored.select(shift(F.max("window_start"), -self._windows.delay - _WATERMARK_STEP)).scalar()
+        period = F.when(F.col("window_end") <= passed, utc_date("window_start").cast("string")).otherwise(OPEN)
+        self.table.replace(latest.select(*stored.columns, period.alias("period")), [OPEN], progress=batch.progress)
 
     def _show_and_store(self, batch: Batch) -> None:
         with cached(batch.rows):
             self._store(batch)
-            print(f"Batch: {batch.batch_id}")
-            batch.rows.show(truncate=False)
+            batch.print()
 
 
 def run_feed(responses: DataFrame, topic: Topic, folder: str, trigger: Trigger = CONTINUOUS) -> WindowStatsJob:

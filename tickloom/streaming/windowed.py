@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
-from tickloom.functions.clock import MINUTE, SECOND, duration_text, micros, micros_between
+from tickloom.functions.clock import MINUTE, SECOND, duration_text, micros, micros_between, shift
 from tickloom.operators.bars import candle_columns
 from tickloom.operators.cleaning import finite_ticks, thin_out_copies, valid_ticks
 from tickloom.operators.ingest import check_records, check_responses, good_responses, usable_records
 from tickloom.operators.quality import MAX_SILENCE
-from tickloom.operators.windows import Windows, window_price_stats
+from tickloom.operators.windows import STREAM_LEAD, Windows, watermarked, window_price_stats
 from tickloom.schemas import TICK_COLUMNS
 from tickloom.sources.files import Location, no_rows, read_parquet
 from tickloom.sources.table import Table
@@ -75,11 +75,10 @@ class ClosedBarsJob(_FileSinkJob):
 
     def start(self, ticks: DataFrame, trigger: Trigger = CONTINUOUS) -> StreamingQuery:
         candles = (
-            finite_ticks(ticks)
-            .withWatermark("event_time", duration_text(self._bars.delay))
+            watermarked(finite_ticks(ticks), self._bars.delay, self._bars.lead)
             .groupBy(self._bars.holding("event_time"), "symbol")
             .agg(*candle_columns())
-            .withColumn("bar_start", F.col("window.start"))
+            .withColumn("bar_start", shift("window.start", -self._bars.lead))
             .select("symbol", "bar_start", "open_price", "high_price", "low_price", "close_price")
         )
         return start_files(candles, self.output, self._checkpoint, trigger)
@@ -101,7 +100,7 @@ class SessionJob(_FileSinkJob):
     def start(self, ticks: DataFrame, trigger: Trigger = CONTINUOUS) -> StreamingQuery:
         sessions = (
             thin_out_copies(valid_ticks(ticks).select(*TICK_COLUMNS))
-            .withWatermark("event_time", duration_text(self._delay))
+            .transform(watermarked, self._delay)
             .dropDuplicates(list(TICK_COLUMNS))
             .groupBy("symbol", F.session_window("event_time", duration_text(self._max_silence)))
             .agg(
@@ -111,7 +110,7 @@ class SessionJob(_FileSinkJob):
                 F.min("price").alias("min_price"),
                 F.max("price").alias("max_price"),
             )
-            .drop("session_window")
+            .transform(_in_real_time)
         )
         # Merging sessions before the shuffle keeps a busy symbol's ticks from all going to one task.
         merge_early = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -122,7 +121,12 @@ class SessionJob(_FileSinkJob):
         if not Location(self._spark, f"{self._checkpoint}/commits").last_name("[0-9]*"):
             return no_rows(self._spark, SESSION)
         state = self._spark.read.format("statestore").option("operatorId", 0).load(self._checkpoint)
-        return state.select(F.inline(F.array(F.col("value").cast(_SESSION_STATE)))).drop("session_window")
+        return state.select(F.inline(F.array(F.col("value").cast(_SESSION_STATE)))).transform(_in_real_time)
+
+
+def _in_real_time(sessions: DataFrame) -> DataFrame:
+    times = {name: shift(name, -STREAM_LEAD) for name in ("first_event", "last_event")}
+    return sessions.drop("session_window").withColumns(times)
 
 
 class PublishDelayJob(_FileSinkJob):
@@ -144,7 +148,7 @@ class PublishDelayJob(_FileSinkJob):
         sent = (
             good_responses(check_responses(responses))
             .select("response_id", *message)
-            .withWatermark("event_time", duration_text(self._slack))
+            .transform(watermarked, self._slack)
         )
         # In the order of appending, one tick can be `max_delay` ahead and the next as far behind.
         appended = (
@@ -153,7 +157,7 @@ class PublishDelayJob(_FileSinkJob):
             .select("log_partition", "log_offset", *message, "delay_micros")
             .where(F.abs("delay_micros") <= micros(self._max_delay))
             .transform(thin_out_copies)
-            .withWatermark("event_time", duration_text(2 * self._max_delay + self._slack))
+            .transform(watermarked, 2 * self._max_delay + self._slack)
             .dropDuplicates(["log_partition", "log_offset", "event_time"])
         )
         matches = sent.join(appended, message).select(
