@@ -1,5 +1,6 @@
 """What the stream jobs promise beyond their results: restarts, replays, limits and forgetting."""
 
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -202,3 +203,30 @@ def test_archive_and_quarantine_hold_each_record_once(spark, tmp_path):
     assert sorted(rows_of(job.archive.read(), "log_offset")) == [(0,), (2,)]
     assert job.archive.table.partitions() == {"2024-01-01", "2024-01-02"}
     assert sorted(rows_of(job.quarantine.read(), "log_offset", "payload")) == [(1, b"\xff{"), (3, None)]
+
+
+def test_candles_and_sessions_before_1970_are_kept(spark, tmp_path):
+    times = [datetime(1, 1, 1, 0, 1, tzinfo=UTC), datetime(1969, 12, 31, 23, tzinfo=UTC), at(0)]
+    land(tmp_path / "ticks", schemas.ARRIVAL, [("A", 1.0, time, 0, offset, 1) for offset, time in enumerate(times)])
+    candles, sessions = ClosedBarsJob(spark, f"{tmp_path}/candles"), SessionJob(spark, f"{tmp_path}/sessions")
+    for job in (candles, sessions):
+        drain(spark, job, tmp_path / "ticks")
+    assert sorted(rows_of(candles.result(), "bar_start")) == [(time,) for time in times[:2]]
+    assert sorted(rows_of(sessions.result(), "first_event", "last_event")) == [(time, time) for time in times[:2]]
+    assert rows_of(sessions.open_sessions(), "last_event") == [(at(0),)]
+
+
+def test_selection_and_history_size_change_while_the_dashboard_runs(spark, tmp_path):
+    land_payloads(tmp_path / "log", [message(symbol, 1.0, second) for second, symbol in enumerate("ABAB")])
+    job = DashboardJob(spark, FolderTopic(f"{tmp_path}/log"), f"{tmp_path}/job", intake=EARLIEST)
+    query = job.start()
+    try:
+        query.processAllAvailable()
+        job.change(symbols=["A"], limit=3)
+        assert rows_of(job.view("tape"), "log_offset") == [(2,)]
+        job.change(limit=4)
+        land_payloads(tmp_path / "log", [message("A", 1.0, 9)], first_offset=4)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert (job.history.read().count(), sorted(rows_of(job.view("tape"), "log_offset"))) == (4, [(2,), (4,)])

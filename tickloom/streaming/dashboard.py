@@ -52,6 +52,15 @@ class DashboardJob:
             self.refresh()
         return self._intake_job.start(trigger, after_batch=self.refresh)
 
+    def change(self, symbols: Iterable[str] | None = None, limit: int | None = None) -> None:
+        """Choose other `symbols` or another history size, also while the job runs, and bring the views up to date."""
+        with self._intake_job.writing:
+            if symbols is not None:
+                self._symbols = sorted(set(symbols))
+            if limit is not None:
+                self.history.resize(limit)
+            self.refresh()
+
     def view(self, name: str) -> DataFrame:
         """A view as last written; before the first batch, that of the empty history."""
         table = self.tables[name]

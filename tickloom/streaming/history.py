@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +35,12 @@ class RollingHistory:
             if not incoming.isEmpty():
                 self.table.replace(merge_history(self.read(), incoming, self._limit))
 
+    def resize(self, limit: int) -> None:
+        """Keep `limit` ticks from now on. A shorter history loses its oldest at once; a longer one fills up."""
+        if limit < self._limit:
+            self.table.replace(newest_ticks(self.read(), limit).drop("age_rank"))
+        self._limit = limit
+
 
 class HistoryJob:
     """Follows a topic, keeps what decodes to a tick and merges every batch into a rolling history.
@@ -46,6 +53,8 @@ class HistoryJob:
         self, spark: SparkSession, topic: Topic, folder: str, limit: int = HISTORY_LIMIT, intake: Intake = Intake()
     ):
         self.history = RollingHistory(spark, f"{folder}/history", limit)
+        # Held during a batch. Whoever else writes to the job's tables takes it first.
+        self.writing = Lock()
         self._spark = spark
         self._topic = topic
         self._folder = folder
@@ -53,8 +62,9 @@ class HistoryJob:
 
     def start(self, trigger: Trigger = CONTINUOUS, after_batch: Callable[[], None] = lambda: None) -> StreamingQuery:
         def merge(batch: Batch) -> None:
-            self.history.merge(record_ticks(batch.rows))
-            after_batch()
+            with self.writing:
+                self.history.merge(record_ticks(batch.rows))
+                after_batch()
 
         checkpoint = self.claim_history()
         return start_batches(self._topic.follow(self._spark, self._intake, checkpoint), merge, checkpoint, trigger)
