@@ -104,3 +104,13 @@ def test_missed_windows_are_counted_for_any_length_and_slide(spark):
     }
     late = late_ticks(ticks, int(at(newest).timestamp()) * 1_000_000, windows)
     assert dict(rows_of(late, "event_time", "windows_missed")) == {time: n for time, n in missed.items() if n}
+
+
+def test_a_long_history_of_a_busy_symbol_is_ranked_by_several_tasks(spark):
+    ticks = tick_frame(spark, [("A", 1.0, second) for second in range(6000)] + [("B", 1.0, 0)])
+    kept = history.history_per_symbol(ticks, 5000).selectExpr("*", "spark_partition_id() AS task")
+    rows = rows_of(kept, "symbol", "age_rank", "log_offset", "task")
+    assert sorted(row[:3] for row in rows) == [*(("A", rank, 6000 - rank) for rank in range(1, 5001)), ("B", 1, 6000)]
+    assert len({task for symbol, *_, task in rows if symbol == "A"}) > 1
+    small, large = (sorted(rows_of(history.sample_per_symbol(ticks, size).where("draw_no <= 9"))) for size in (9, 5000))
+    assert small == large

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, SECOND, floor_time
 from tickloom.operators.cleaning import distinct_ticks
-from tickloom.operators.ordered import accumulate, row_count
+from tickloom.operators.ordered import accumulate, row_count, total
 from tickloom.schemas import FEED_ORDER, SERIES_ORDER, TICK_COLUMNS
 from tickloom.workspace import lookup_side
 
@@ -18,6 +18,8 @@ SYMBOL_HISTORY_LIMIT = 200
 SAMPLE_SIZE = 200
 # The longest history that one task is asked to rank.
 ONE_TASK_LIMIT = 20_000
+# Up to this rank, each task drops its surplus rows per key before a window shuffles them.
+_GROUP_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def newest_ticks(ticks: DataFrame, limit: int = HISTORY_LIMIT) -> DataFrame:
@@ -53,26 +55,32 @@ def merge_history(history: DataFrame, incoming: DataFrame, limit: int = HISTORY_
 def history_per_symbol(ticks: DataFrame, limit: int = SYMBOL_HISTORY_LIMIT) -> DataFrame:
     """Each symbol's `limit` newest distinct ticks, with `age_rank` 1 for its last."""
     tails = ticks.join(lookup_side(_oldest_needed(ticks, ["symbol"], limit, MINUTE)), "symbol")
-    newest_first = Window.partitionBy("symbol").orderBy(*(F.desc(column) for column in SERIES_ORDER))
-    return (
-        distinct_ticks(tails.where(F.col("event_time") >= F.col("oldest_needed")))
-        .withColumn("age_rank", F.row_number().over(newest_first))
-        .where(F.col("age_rank") <= limit)
-    )
+    needed = distinct_ticks(tails.where(F.col("event_time") >= F.col("oldest_needed")))
+    return _last_per_symbol(needed, SERIES_ORDER, limit, "age_rank")
 
 
 def sample_per_symbol(ticks: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     """`size` distinct ticks of each symbol, all equally likely, with `draw_no` and the symbol's `symbol_ticks`.
 
-    The ticks with the least hashes are drawn, so the same ticks and seed always give the same sample.
-    Every task keeps only its own `size` best per symbol before the shuffle.
+    The ticks with the greatest hashes are drawn, so the same ticks and seed always give the same sample.
     """
     ticks = distinct_ticks(ticks)
-    by_lot = Window.partitionBy("symbol").orderBy(F.xxhash64(F.lit(seed), *TICK_COLUMNS), *SERIES_ORDER)
-    drawn = ticks.withColumn("draw_no", F.row_number().over(by_lot)).where(F.col("draw_no") <= size)
+    lots = ticks.withColumn("lot", F.xxhash64(F.lit(seed), *TICK_COLUMNS))
+    drawn = _last_per_symbol(lots, ["lot", *SERIES_ORDER], size, "draw_no").drop("lot")
     return drawn.join(ticks.groupBy("symbol").agg(F.count("*").alias("symbol_ticks")), "symbol")
 
 
+def _last_per_symbol(ticks: DataFrame, order: Sequence[str], limit: int, rank: str) -> DataFrame:
+    """Each symbol's last `limit` rows, with `rank` 1 for the very last. No task sorts all of a busy symbol's rows."""
+    if limit <= int(ticks.sparkSession.conf.get(_GROUP_LIMIT)):
+        last_first = Window.partitionBy("symbol").orderBy(*(F.desc(column) for column in order))
+        ranked = ticks.withColumn(rank, F.row_number().over(last_first))
+    else:
+        ranked = accumulate(ticks, ["symbol"], order, after={rank: row_count()})
+        ranked = ranked.withColumn(rank, (F.col(rank) + 1).cast("int"))
+    return ranked.where(F.col(rank) <= limit)
+
+
 def _oldest_needed(ticks: DataFrame, keys: Sequence[str], limit: int, step: timedelta) -> DataFrame:
     """Per key, a time before which no tick can be among the `limit` newest distinct ones.
 
@@ -83,9 +91,10 @@ def _oldest_needed(ticks: DataFrame, keys: Sequence[str], limit: int, step: time
     periods = ticks.groupBy(*keys, floor_time("event_time", step).alias("period")).agg(
         F.bit_count(F.bit_or(bit)).alias("at_least")
     )
-    if not keys and limit <= ONE_TASK_LIMIT:
-        periods = periods.orderBy(F.desc("period")).limit(max(limit, 0))
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc("period"))
-    newer = F.sum("at_least").over(newest_first) - F.col("at_least")
-    needed = periods.withColumn("newer", newer).where(F.col("newer") < limit)
-    return needed.groupBy(*keys).agg(F.min("period").alias("oldest_needed"))
+    if not keys and limit > ONE_TASK_LIMIT:
+        periods = accumulate(periods, [], ["period"], after={"newer": total(F.col("at_least"))})
+    else:
+        periods = periods if keys else periods.orderBy(F.desc("period")).limit(max(limit, 0))
+        newest_first = Window.partitionBy(*keys).orderBy(F.desc("period"))
+        periods = periods.withColumn("newer", F.sum("at_least").over(newest_first) - F.col("at_least"))
+    return periods.where(F.col("newer") < limit).groupBy(*keys).agg(F.min("period").alias("oldest_needed"))

@@ -16,19 +16,16 @@ from tickloom.functions.clock import shift
 from tickloom.operators.history import bounded_history
 from tickloom.operators.views import RATE_SPAN, SUMMARY_DIGITS, SUMMARY_SPAN, TAPE_LENGTH, summary_columns, tape_columns
 from tickloom.schemas import SERIES_ORDER, TICK_COLUMNS
-from tickloom.workspace import cut_lineage
+from tickloom.workspace import cut_lineage, lookup_side
 
 _SETTING = ["symbol", "history_limit", "last_event"]
+_EVERYTHING = "*"
 
 
 def viewer_kpis(ticks: DataFrame, viewers: DataFrame, span: timedelta = RATE_SPAN) -> DataFrame:
-    """Every viewer's headline figures; zeros for a viewer who sees no tick.
-
-    The viewers who select nothing, and so see every symbol, are worked out once per history size.
-    """
-    history = _ranked_history(ticks, viewers)
-    viewers = viewers.withColumn("view", F.struct("history_limit", F.when(_has_selection(), F.col("viewer_id"))))
-    seen = _symbols_seen(history, viewers.dropDuplicates(["view"]), key="view")
+    """Every viewer's headline figures; zeros for a viewer who sees no tick."""
+    history, viewers = _ranked_history(ticks, viewers), _with_view(viewers)
+    seen = _symbols_seen(history, viewers)
     counts = (
         _ticks_per_setting(history, seen)
         .groupBy(*_SETTING)
@@ -52,11 +49,12 @@ def viewer_summaries(
     ticks: DataFrame, viewers: DataFrame, span: timedelta = SUMMARY_SPAN, digits: int = SUMMARY_DIGITS
 ) -> DataFrame:
     """Every viewer's trailing summary, which ends at the newest tick of their own selection."""
-    history = _ranked_history(ticks, viewers)
+    history, viewers = _ranked_history(ticks, viewers), _with_view(viewers)
     seen = _symbols_seen(history, viewers)
     recent = _ticks_per_setting(history, seen).where(_is_recent(span))
     summaries = recent.groupBy(*_SETTING).agg(*summary_columns(F.col("price"), digits))
-    return seen.join(summaries, _SETTING).select("viewer_id", "symbol", "avg_price", "max_price", "min_price", "points")
+    lines = seen.join(summaries, _SETTING).select("view", "symbol", "avg_price", "max_price", "min_price", "points")
+    return viewers.select("viewer_id", "view").join(lines, "view").drop("view")
 
 
 def viewer_snapshots(ticks: DataFrame, viewers: DataFrame) -> DataFrame:
@@ -67,7 +65,7 @@ def viewer_snapshots(ticks: DataFrame, viewers: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("age_rank", *SERIES_ORDER)).alias("last"))
         .select("symbol", "last.*")
     )
-    return _choices(viewers).join(_offer(last_ticks), "choice").where(_in_history()).select("viewer_id", *TICK_COLUMNS)
+    return _matches(viewers, "viewer_id", _offer(last_ticks)).select("viewer_id", *TICK_COLUMNS)
 
 
 def viewer_tapes(ticks: DataFrame, viewers: DataFrame, length: int = TAPE_LENGTH) -> DataFrame:
@@ -75,13 +73,12 @@ def viewer_tapes(ticks: DataFrame, viewers: DataFrame, length: int = TAPE_LENGTH
     offered = _offer(_ranked_history(ticks, viewers))
     newest_offered = Window.partitionBy("choice").orderBy("age_rank")
     candidates = offered.withColumn("place", F.row_number().over(newest_offered)).where(F.col("place") <= length)
-    newest_seen = Window.partitionBy("viewer_id").orderBy("age_rank")
+    viewers, newest_seen = _with_view(viewers), Window.partitionBy("view").orderBy("age_rank")
     return (
-        _choices(viewers)
-        .join(candidates, "choice")
-        .where(_in_history())
+        _matches(viewers.dropDuplicates(["view"]), "view", candidates)
         .withColumn("line", F.row_number().over(newest_seen))
         .where(F.col("line") <= length)
+        .join(viewers.select("viewer_id", "view"), "view")
         .select("viewer_id", *tape_columns("line"))
     )
 
@@ -95,28 +92,35 @@ def _has_selection() -> Column:
     return F.size("symbols") > 0
 
 
-def _choice(symbol: Column) -> Column:
-    """The join key of a chosen symbol. Null stands for the choice of everything."""
-    return F.struct(symbol.cast("string").alias("symbol"))
+def _with_view(viewers: DataFrame) -> DataFrame:
+    """Viewers who select nothing, and so see every symbol, share one `view` per history size."""
+    return viewers.withColumn("view", F.struct("history_limit", F.when(_has_selection(), F.col("viewer_id"))))
 
 
-def _choices(viewers: DataFrame, key: str = "viewer_id") -> DataFrame:
-    listed = F.transform(F.array_distinct(F.array_compact("symbols")), _choice)
-    choices = F.when(_has_selection(), listed).otherwise(F.array(_choice(F.lit(None))))
-    return viewers.select(key, "history_limit", F.explode(choices).alias("choice"))
+def _choice(symbol: Column) -> Column:
+    """The join key of a chosen symbol, which cannot equal that of choosing everything."""
+    return F.concat(F.lit("="), symbol)
 
 
 def _offer(rows: DataFrame) -> DataFrame:
     """Each row under both choices that show it: its symbol, and everything."""
-    return rows.withColumn("choice", F.explode(F.array(_choice(F.col("symbol")), _choice(F.lit(None)))))
+    return rows.withColumn("choice", F.explode(F.array(_choice(F.col("symbol")), F.lit(_EVERYTHING))))
+
+
+def _matches(viewers: DataFrame, key: str, offered: DataFrame) -> DataFrame:
+    """For each `key`, the offered rows that it chooses and has in its history. Many may make the same choice."""
+    listed = F.transform(F.array_distinct(F.array_compact("symbols")), _choice)
+    choices = F.when(_has_selection(), listed).otherwise(F.array(F.lit(_EVERYTHING)))
+    chosen = viewers.select(key, "history_limit", F.explode(choices).alias("choice"))
+    return chosen.join(lookup_side(offered), "choice").where(_in_history())
 
 
-def _symbols_seen(history: DataFrame, viewers: DataFrame, key: str = "viewer_id") -> DataFrame:
-    """One row per viewer and symbol in their view, with the view's `last_event`."""
+def _symbols_seen(history: DataFrame, viewers: DataFrame) -> DataFrame:
+    """One row per view and symbol in it, with the view's `last_event`."""
     heads = history.groupBy("symbol").agg(F.min("age_rank").alias("age_rank"), F.max("event_time").alias("event_time"))
-    seen = _choices(viewers, key).join(_offer(heads), "choice").where(_in_history())
-    last_event = F.max("event_time").over(Window.partitionBy(key))
-    return seen.select(key, "symbol", "history_limit", last_event.alias("last_event"))
+    seen = _matches(viewers.dropDuplicates(["view"]), "view", _offer(heads))
+    last_event = F.max("event_time").over(Window.partitionBy("view"))
+    return seen.select("view", "symbol", "history_limit", last_event.alias("last_event"))
 
 
 def _ticks_per_setting(history: DataFrame, seen: DataFrame) -> DataFrame:
