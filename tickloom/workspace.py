@@ -57,14 +57,17 @@ def save_step(rows: DataFrame) -> DataFrame:
 
 
 def lookup_side(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute `rows` of flat columns, and mark them for broadcast if they measure `max_bytes` or less.
+    """Compute `rows`, and mark them for broadcast if they measure `max_bytes` or less.
 
     Spark cannot tell beforehand that an aggregate will be small, and starts shuffling the other side of the join.
     A larger result is joined by shuffle, where adaptive execution splits hot keys.
     """
     rows = cut_lineage(rows)
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary"))
-    size = rows.select(F.sum(sum(texts, F.lit(8 * (len(rows.columns) + 2))))).first()[0] or 0
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    # A nested value takes eight bytes at most, and at least two characters of JSON.
+    nested = [4 * F.octet_length(F.to_json(name)) for name, kind in rows.dtypes if "<" in kind]
+    fixed = F.lit(8 * (len(rows.columns) + 2)).cast("long")
+    size = rows.select(F.sum(sum((F.coalesce(each, F.lit(0)) for each in texts + nested), fixed))).first()[0] or 0
     return F.broadcast(rows) if size <= max_bytes else rows
 
 
