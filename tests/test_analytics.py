@@ -102,6 +102,7 @@ def test_thinning_a_thinned_series_changes_nothing(spark):
 def test_exponential_average_of_a_year_of_minutes(spark):
     prices = pd.Series(100 + np.random.default_rng(1).normal(size=525_600).cumsum() / 100)
     minutes = pd.date_range(at(0), periods=len(prices), freq="min")
-    closes = spark.createDataFrame(pa.table({"symbol": ["A"] * len(prices), "minute_start": minutes, "close_price": prices}))
+    table = pa.table({"symbol": ["A"] * len(prices), "minute_start": minutes, "close_price": prices})
+    closes = spark.createDataFrame(table)
     averages = bars.exponential_average(closes).orderBy("minute_start").toArrow()["ema"].to_numpy()
     np.testing.assert_allclose(averages, prices.ewm(alpha=0.1, adjust=False).mean(), rtol=1e-9)

@@ -114,7 +114,7 @@ def test_records_are_either_ticks_or_set_aside_untouched(spark):
 @given(st.integers())
 def test_a_mutated_payload_is_an_object_exactly_if_python_finds_one(spark, seed):
     chance, payloads = random.Random(seed), []
-    insertions = [b"", b"]", b"}", b"[", b"{", b",", b'"', b":", b"\\", b" ", b"1", b"]}", b'],"x":[', b'"k":{},', b"{},"]
+    insertions = [b"", *(bytes([byte]) for byte in b']}[{,":\\ 1'), b"]}", b'],"x":[', b'"k":{},', b"{},"]
     for _ in range(1500):
         payload = chance.choice([body(), body(price='{"a":[1,{"b":"c"}]}'), body(symbol='["x",{"y":null}]')])
         for _ in range(chance.randint(1, 3)):
@@ -129,11 +129,12 @@ def test_a_mutated_payload_is_an_object_exactly_if_python_finds_one(spark, seed)
             return False
 
     verdicts = decoded(ingest.check_records(records(spark, payloads)), "verdict")
-    assert [payload for payload, (verdict,) in zip(payloads, verdicts) if is_object(payload) == (verdict == "not_object")] == []
+    accepted = {payload for payload, (verdict,) in zip(payloads, verdicts) if verdict != "not_object"}
+    assert accepted == set(filter(is_object, payloads))
 
 
 def test_a_body_that_only_starts_as_a_quote_is_a_bad_body(spark):
-    bodies = ['{"symbol":"A","price":"1"}]}junk', '{"symbol":"A","price":"1"}],"x":[1', '{"symbol":"A","price":{"a":1,"a":2}}']
+    bodies = ['{"symbol":"A","price":' + end for end in ('"1"}]}junk', '"1"}],"x":[1', '{"a":1,"a":2}}')]
     responses = frame(spark, schemas.RESPONSE, [(n, 1, "A", 200, text, START) for n, text in enumerate(bodies)])
     outcomes = rows_of(ingest.check_responses(responses).orderBy("response_id"), "outcome")
     assert outcomes == [("bad_body",), ("bad_body",), ("bad_price",)]
