@@ -39,7 +39,8 @@ def edited(text: str, seed: int, changes: int) -> str:
 def odd_rows() -> list[Row]:
     """Odd texts, a very long one, a repeated row, an id with two texts, a null id and extreme ids."""
     rows: list[Row] = list(enumerate(ODD_TEXTS, 9000))
-    rows += [(9100, prose(1, 30_000)), (9101, prose(2, 60)), (9101, prose(2, 60)), (9102, "same id"), (9102, "other text")]
+    rows += [(9100, prose(1, 30_000)), (9101, prose(2, 60)), (9101, prose(2, 60))]
+    rows += [(9102, "same id"), (9102, "other text")]
     return [*rows, (None, prose(3, 50)), (-(2**62), prose(4, 40)), (2**62 + 1, prose(4, 40))]
 
 

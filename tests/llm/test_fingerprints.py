@@ -6,7 +6,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, in_order, odd_rows
-from tickloom.llm.fingerprints import BASES, PRIMES, PrefixHashes, common_extensions, compare_texts, fingerprint_documents
+from tickloom.llm.fingerprints import (
+    BASES,
+    PRIMES,
+    PrefixHashes,
+    common_extensions,
+    compare_texts,
+    fingerprint_documents,
+)
 
 
 def polynomial(text):
@@ -38,7 +45,8 @@ def test_extensions_are_those_of_comparing_bytes(cases):
     ones, others, at, other_at = zip(*cases)
     search = PrefixHashes(pa.array(others)), np.array(at), np.array(other_at)
     hashes = PrefixHashes(pa.array(ones))
-    assert hashes.common_extension(*search, False).tolist() == [len(commonprefix([a[i:], b[j:]])) for a, b, i, j in cases]
+    forwards = [len(commonprefix([a[i:], b[j:]])) for a, b, i, j in cases]
+    assert hashes.common_extension(*search, False).tolist() == forwards
     backwards = [len(commonprefix([a[:i][::-1], b[:j][::-1]])) for a, b, i, j in cases]
     assert hashes.common_extension(*search, True).tolist() == backwards
 

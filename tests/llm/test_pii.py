@@ -43,8 +43,8 @@ def test_long_runs_take_no_quadratic_time():
 
 
 def test_spans_count_code_points_and_other_texts_stay(spark):
-    rows = odd_rows() + [(1, "😀é x.y@mail.example, 10.0.0.1"), (2, "é +4111 1111 1111 119"), (3, "1.2.3.999 @ home")]
-    rows += [(4, "0.0.0.0"), (4, "0.0.0.0"), (None, "4111-1111-1111-1111 ok")]
+    rows = odd_rows() + [(1, "😀é x.y@mail.example, 10.0.0.1"), (2, "é +4111 1111 1111 119")]
+    rows += [(3, "1.2.3.999 @ home"), (4, "0.0.0.0"), (4, "0.0.0.0"), (None, "4111-1111-1111-1111 ok")]
     result = sanitise(documents(spark, rows)).collect()
     found = [(row.doc_id, [(start, ENTITY_KINDS.index(kind), end) for kind, start, end in row.spans]) for row in result]
     assert in_order(found) == in_order([(doc_id, plain_entities(text or "")) for doc_id, text in rows])

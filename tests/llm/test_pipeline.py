@@ -18,7 +18,12 @@ from tickloom.llm.pipeline import DOCUMENT_COLUMNS
 ITEM = prose(5000, 30)
 CLEAN = [(at, prose(100 + at, 60, 300)) for at in range(150)]
 TOXIC = [(200 + at, f"grobnak {prose(400 + at, 50, 300)} snarfle") for at in range(40)]
-PLANTED = [(300, CLEAN[0][1]), (301, edited(prose(1, 30_000), 1, 5)), (302, f"{prose(9, 20)} {ITEM}"), (303, "mail a@b.example")]
+PLANTED = [
+    (300, CLEAN[0][1]),
+    (301, edited(prose(1, 30_000), 1, 5)),
+    (302, f"{prose(9, 20)} {ITEM}"),
+    (303, "mail a@b.example"),
+]
 
 
 @pytest.fixture(scope="module")

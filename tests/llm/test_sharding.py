@@ -10,7 +10,8 @@ def split_until_it_fits(rows, limit, prefix=""):
     if sum(size for _, _, size in rows) <= limit or len(rows) == 1:
         return {doc_id: prefix for doc_id, _, _ in rows}
     halves = (([row for row in rows if row[1][len(prefix)] == bit], prefix + bit) for bit in "01")
-    return {doc_id: bits for half, longer in halves for doc_id, bits in split_until_it_fits(half, limit, longer).items()}
+    left, right = (split_until_it_fits(half, limit, longer) for half, longer in halves)
+    return left | right
 
 
 def test_shards_are_those_of_splitting_one_bucket_at_a_time(spark):
@@ -31,7 +32,8 @@ def test_a_hot_key_spreads_and_only_single_texts_exceed_the_limit(spark):
     assert set(CLASHING) <= set(assigned.columns) and assigned.columns.count("shard_id") == 1
     for prefix, own in shards.items():
         size = sum(len((row.text or "").encode()) for row in own)
-        assert {(row.shard_bytes, row.shard_id, row.shard_depth) for row in own} == {(size, int(f"1{prefix}", 2), len(prefix))}
+        entries = {(row.shard_bytes, row.shard_id, row.shard_depth) for row in own}
+        assert entries == {(size, int(f"1{prefix}", 2), len(prefix))}
         assert size <= 1000 or len(own) == 1
         assert not any(other.startswith(prefix) for other in shards if other != prefix)
 

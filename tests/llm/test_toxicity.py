@@ -51,7 +51,8 @@ def test_odd_texts_and_the_harmless_words_of_copies_are_not_toxic(spark, model):
 @pytest.mark.parametrize("rows, labels", [([], []), ([(1, "a b"), (2, None)], []), ([(1, "a b"), (2, "c")], [(1, 0)])])
 def test_nothing_to_learn_from(spark, rows, labels):
     docs = documents(spark, rows)
-    scores = [row.score for row in score_toxicity(docs, fit_toxicity(docs, spark.createDataFrame(labels, LABELS))).collect()]
+    model = fit_toxicity(docs, spark.createDataFrame(labels, LABELS))
+    scores = [row.score for row in score_toxicity(docs, model).collect()]
     assert len(scores) == len(rows) and all(0 < score <= 0.5 for score in scores)
 
 
@@ -59,7 +60,9 @@ def best_first(scores, low, high):
     """Take the shortest best segment, and go on to its left and to its right."""
     spans = [(sum(scores[a:b]), a - b, a, b) for a in range(low, high) for b in range(a + 1, high + 1)]
     score, _, start, end = max(spans, default=(0, 0, 0, 0))
-    return [*best_first(scores, low, start), (start, end - 1, score), *best_first(scores, end, high)] if score > 0 else []
+    if score <= 0:
+        return []
+    return [*best_first(scores, low, start), (start, end - 1, score), *best_first(scores, end, high)]
 
 
 @settings(deadline=None, max_examples=400)

@@ -110,7 +110,8 @@ def _extend(chunk: pa.RecordBatch, window: int) -> Columns:
                     hit[start + 1 : end + 1] = True
                     found.add(seed["item_id"])
         edges = np.flatnonzero(np.diff(hit)).tolist()
-        n_hit[text], items[text], spans[text] = int(hit.sum()), sorted(found - {None}), list(zip(edges[::2], edges[1::2]))
+        n_hit[text], items[text] = int(hit.sum()), sorted(found - {None})
+        spans[text] = list(zip(edges[::2], edges[1::2]))
     return {"n_words": np.diff(words.bounds), "n_hit": n_hit, "items": items, "spans": spans}
 
 

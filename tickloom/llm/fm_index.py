@@ -62,7 +62,8 @@ class FMIndex:
         self.transform = WaveletTree(text[suffixes - 1], alphabet)
         self.smaller = bounds_of(np.bincount(text, minlength=alphabet))
         self.common = _common_prefixes(text, suffixes)
-        self.enclosing = np.array([_previous_smaller(self.common), self.size - _previous_smaller(self.common[::-1])[::-1]])
+        next_smaller = self.size - _previous_smaller(self.common[::-1])[::-1]
+        self.enclosing = np.array([_previous_smaller(self.common), next_smaller])
 
     def matching_statistics(self, symbols: np.ndarray, bounds: np.ndarray, min_count: int = 1) -> np.ndarray:
         """For each symbol of some texts, the longest run from there on that the index has `min_count` times.

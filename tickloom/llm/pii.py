@@ -77,7 +77,7 @@ def find_entities(text: bytes) -> list[Span]:
             spans.append((start, KINDS.index("email"), domain.end()))
             free = domain.end()
     for kind, pattern, valid in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
-        spans += [(match.start(), KINDS.index(kind), match.end()) for match in pattern.finditer(text) if valid(match[0])]
+        spans += [(each.start(), KINDS.index(kind), each.end()) for each in pattern.finditer(text) if valid(each[0])]
     return sorted(spans)
 
 

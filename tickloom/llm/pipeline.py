@@ -34,7 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = near_duplicate_groups(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
     dropped = groups.where(~F.col("kept")).select("doc_id")
     kept = docs.select(*DOCUMENT_COLUMNS).join(dropped, "doc_id", "anti")
-    return kept.groupBy("doc_id", "text").agg(F.min(F.struct(*DOCUMENT_COLUMNS[2:])).alias("rest")).select("doc_id", "text", "rest.*")
+    rest = F.min(F.struct("lang", "source", "n_chars")).alias("rest")
+    return kept.groupBy("doc_id", "text").agg(rest).select("doc_id", "text", "rest.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

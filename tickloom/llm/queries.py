@@ -56,8 +56,9 @@ def token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document consists of 13-word windows of benchmark items, and of which items."""
     hits = find_contamination(read_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
-    items = [F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256")]
-    return hits.select("doc_id", "n_words", "n_hit", *items, "contaminated")
+    n_items = F.size("items").cast("long").alias("n_items")
+    digest = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return hits.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = 16 * 2**20, key: str = "doc_
     overflows = (F.col("shard_bytes") > max_bytes) & (F.col("shard_rows") > 1)
     if not directory.where(overflows).isEmpty():
         free_bits = _BITS - F.col("shard_depth")
-        noise = F.pmod(F.xxhash64(F.monotonically_increasing_id()), _shift("shiftleft", F.lit(1).cast("long"), free_bits))
+        choices = _shift("shiftleft", F.lit(1).cast("long"), free_bits)
+        noise = F.pmod(F.xxhash64(F.monotonically_increasing_id()), choices)
         address = (_shift("shiftleft", F.col("shard_id"), free_bits) + noise).alias("address")
         # The new addresses are stored, as a second computation might draw others.
         spread, _ = _place(save_stage(placed.where(overflows).select("row", "n_bytes", address)), max_bytes)
@@ -70,13 +71,14 @@ def _directory(sizes: DataFrame, max_bytes: int) -> DataFrame:
     splits = (F.col("shard_bytes") > max_bytes) & (F.col("low") < F.col("high"))
     totals = [F.sum(name).alias(name) for name in ("shard_bytes", "shard_rows")]
     totals += [F.min("low").alias("low"), F.max("high").alias("high")]
-    sizes = sizes.selectExpr("address", "n_bytes AS shard_bytes", "1L AS shard_rows", "address AS low", "address AS high")
+    sizes = sizes.selectExpr("*", "n_bytes AS shard_bytes", "1L AS shard_rows", "address AS low", "address AS high")
     passes = []
     for top in range(0, _BITS + 1, _BITS_PER_PASS):
         bottom = min(top + _BITS_PER_PASS - 1, _BITS)
         finest = sizes.groupBy(_bucket(F.lit(bottom))).agg(*totals).withColumn("address", F.col("low"))
         nested = finest.withColumn("shard_depth", F.explode(F.sequence(F.lit(top), F.lit(bottom))))
-        passes.append(save_stage(nested.groupBy(_bucket(F.col("shard_depth")).alias("shard_id"), "shard_depth").agg(*totals)))
+        nested = nested.withColumn("shard_id", _bucket(F.col("shard_depth")))
+        passes.append(save_stage(nested.groupBy("shard_id", "shard_depth").agg(*totals)))
         oversized = passes[-1].where(splits & (F.col("shard_depth") == bottom)).select("shard_id")
         if oversized.isEmpty():
             break

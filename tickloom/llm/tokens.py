@@ -71,7 +71,8 @@ class _Encoder:
         if len(self.words) > _KNOWN_WORDS:
             # The words that were met first are the frequent ones.
             kept = _KNOWN_WORDS * 2 // 3
-            self.words, self.ids, self.bounds = self.words[:kept], self.ids[: self.bounds[kept]], self.bounds[: kept + 1]
+            self.words, self.bounds = self.words[:kept], self.bounds[: kept + 1]
+            self.ids = self.ids[: self.bounds[-1]]
         found = pc.index_in(self.words, value_set=words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)

@@ -194,7 +194,8 @@ def _scan(chunk: pa.RecordBatch, lexicon: Lexicon) -> Columns:
     for text in np.unique(words.owners[scores > 0]):
         own = slice(words.bounds[text], words.bounds[text + 1])
         places, totals = np.flatnonzero(scores[own] > 0), np.concatenate([[0], np.cumsum(scores[own])])
-        first, last, score = zip(*maximal_segments(places.tolist(), totals[places].tolist(), totals[places + 1].tolist()))
+        segments = maximal_segments(places.tolist(), totals[places].tolist(), totals[places + 1].tolist())
+        first, last, score = zip(*segments)
         starts, ends = words.starts[own][list(first)], words.ends[own][list(last)]
         spans = (char_offsets(words.texts[text], edge - words.texts.bounds[text]) for edge in (starts, ends))
         passages[text] = list(zip(*spans, score))
