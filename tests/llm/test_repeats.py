@@ -22,7 +22,8 @@ def repetitive_rows():
     rows += [(at, edited(original, at, at % 4)) for at in range(20, 32)]
     rows += [(40, original.replace(" ", " \t")), (41, f"{prose(12, 50)} gap {prose(12, 50)}")]
     rows += [(42, prose(13, 34)), (43, prose(13, 34)), (44, prose(14, 35)), (45, prose(14, 35))]
-    rows += [(46, "0123456789" * 4 + "abcdefghi"), (47, "0123456789" * 4 + "abcdefghi"), (48, "\x00" * 60), (49, "\x00" * 50)]
+    rows += [(46, "0123456789" * 4 + "abcdefghi"), (47, "0123456789" * 4 + "abcdefghi")]
+    rows += [(48, "\x00" * 60), (49, "\x00" * 50)]
     return rows + odd_rows()
 
 
@@ -53,13 +54,15 @@ def without_repeated_bytes(rows, length):
 @pytest.mark.parametrize("options", SETTINGS)
 def test_repeated_words_go_as_in_a_brute_force_search(spark, options):
     rows = repetitive_rows()
-    assert in_order(remove_repeated_words(documents(spark, rows), **options)) == in_order(without_repeated_words(rows, 35))
+    kept = remove_repeated_words(documents(spark, rows), **options)
+    assert in_order(kept) == in_order(without_repeated_words(rows, 35))
 
 
 @pytest.mark.parametrize("options", SETTINGS)
 def test_repeated_bytes_go_as_in_a_brute_force_search(spark, options):
     rows = repetitive_rows()
-    assert in_order(remove_repeated_bytes(documents(spark, rows), **options)) == in_order(without_repeated_bytes(rows, 50))
+    kept = remove_repeated_bytes(documents(spark, rows), **options)
+    assert in_order(kept) == in_order(without_repeated_bytes(rows, 50))
 
 
 def test_short_windows_over_a_tiny_alphabet(spark):
@@ -102,3 +105,10 @@ def test_levels_merge_like_a_binary_counter_and_find_first_owners():
         assert levels.add(suffixes, suffixes // 30).tolist() == expected
     assert [level.batches for level in levels.levels] == [8, 2, 1]
     assert sum(len(level.suffixes) for level in levels.levels) == len(first)
+
+
+def test_the_blocks_are_shuffled_once(spark):
+    result = remove_repeated_words(documents(spark, repetitive_rows()), **SETTINGS[1])
+    result.collect()
+    final = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "doc_ids" in line for line in final.splitlines()) == 1

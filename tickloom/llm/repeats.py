@@ -142,14 +142,16 @@ class RepeatSearch:
         blocks = save_stage(map_batches(id_and_text(docs), self._pack, _BLOCKS))
         anchors = map_batches(blocks, partial(self._send_anchors, shards=blocks.count() // 2 + 1), _ANCHORS)
         answers = save_stage(map_groups(anchors, "shard", partial(self._count, step=_BY_ANCHOR), _ANSWERS))
-        if hot := _total(answers, "hot"):
-            send = partial(self._send_hot_windows, shards=hot * self.window // 2 // _ANCHORS_PER_SHARD + 1)
+        repeated, hot = (total or 0 for total in answers.agg(F.sum("repeated"), F.sum("hot")).first())
+        # The remaining steps make one plan, in which all their groupings share one shuffle of the blocks.
+        hot_windows = hot * self.window // 2
+        if hot:
+            send = partial(self._send_hot_windows, shards=hot_windows // _ANCHORS_PER_SHARD + 1)
             anchors = map_cogroups(blocks, answers, "block", send, _ANCHORS)
-            again = map_groups(anchors, "shard", partial(self._count, step=_BY_WINDOW), _ANSWERS)
-            answers = answers.union(save_stage(again))
-        shards = _total(answers, "repeated") // self.shard_segments + 1
+            answers = answers.union(map_groups(anchors, "shard", partial(self._count, step=_BY_WINDOW), _ANSWERS))
+        shards = (repeated + hot_windows // 2) // self.shard_segments + 1
         segments = map_cogroups(blocks, answers, "block", partial(self._send_segments, shards=shards), _SEGMENTS)
-        answers = answers.union(save_stage(map_groups(segments, "shard", self._mark, _ANSWERS)))
+        answers = answers.union(map_groups(segments, "shard", self._mark, _ANSWERS))
         return map_cogroups(blocks, answers, "block", partial(self._finish, shards=shards), f"doc_id long, {schema}")
 
     def _pack(self, batches: Batches) -> Iterator[Columns]:
@@ -184,7 +186,8 @@ class RepeatSearch:
         hot = (totals > 2 * self.shard_segments) & (step == _BY_ANCHOR)
         status = np.select([hot, totals > 1], [_HOT, _REPEATED], _SINGLE).astype(np.uint8)
         repeated = np.add.reduceat(np.minimum(counts, 2) * (status == _REPEATED), bounds[:-1])
-        return _answer_rows(rows, step, binary_column(status, bounds), repeated, np.add.reduceat(counts * hot, bounds[:-1]))
+        hot = np.add.reduceat(counts * hot, bounds[:-1])
+        return _answer_rows(rows, step, binary_column(status, bounds), repeated, hot)
 
     def _outbox(self, stored: pa.Table, answers: pa.Table, block: Block, shards: int) -> "_Outbox":
         segments = block.segments()
@@ -201,7 +204,7 @@ class RepeatSearch:
         return _Outbox(segments, texts, ranks, homes, *self._stand_ins(texts, ranks, homes))
 
     def _stand_ins(self, texts: pa.Array, ranks: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of equal segments the first, and one for all later ones, sorted by `homes`; and each segment's among these."""
+        """Of equal segments the first, and one for all later ones, sorted by `homes`; and which stands for each."""
         ranks = ranks if self.kind.earlier_only else np.arange(len(texts))
         codes = texts.dictionary_encode().indices.to_numpy().astype(np.int64)
         least = np.full(len(codes), 2**63 - 1)
@@ -248,10 +251,6 @@ class _Outbox(NamedTuple):
     stand_ins: np.ndarray
 
 
-def _total(answers: DataFrame, column: str) -> int:
-    return answers.agg(F.sum(column)).first()[0] or 0
-
-
 def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Shards are ranges of hashes, so that sorted hashes are sorted by shard."""
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
