@@ -67,3 +67,9 @@ def test_extensions_from_offsets_in_a_table(spark):
     rows = [(1, "xxabcd", "abce", 2, None), (2, None, "a", 0, 0), (3, "ab", "ab", -5, 0), (4, "ab", "ab", 9, 9)]
     table = spark.createDataFrame(rows, "doc_id long, text string, other string, start int, other_start int")
     assert in_order(common_extensions(table)) == [(1, 3), (2, 0), (3, 2), (4, 0)]
+
+
+def test_spans_far_into_a_very_long_text():
+    noise = np.random.default_rng(0).bytes(900_000)
+    hashes = PrefixHashes(pa.array([noise + noise[:800_000] + bytes([noise[800_000] ^ 1])]))
+    assert hashes.common_extension(hashes, np.array([7]), np.array([900_007]), back=False).tolist() == [799_993]

@@ -6,7 +6,7 @@ and one multiplication, and the longest common extension of two places takes a b
 """
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,8 @@ BASES = (1_103_515_249, 1_664_525_017, 742_938_285)
 
 _MODULI = np.array(PRIMES, np.uint64)[:, None]
 _CHUNK_BYTES = 2**17
-# So many terms, each below 2 ** 39, can be added in 64 bits before they have to be reduced.
-_SAFE_TERMS = 2**25
+# Powers are tabulated for one slab of this many bytes, whose terms add up in 64 bits without being reduced.
+_SLAB = 2**19
 
 
 class PrefixHashes:
@@ -33,17 +33,20 @@ class PrefixHashes:
     def __init__(self, texts: pa.Array):
         data, bounds = unpack_binary(texts)
         self.starts, self.lengths = bounds[:-1], np.diff(bounds)
-        powers, self.inverses = _power_tables(max(len(data).bit_length(), 19))
         self.sums = np.zeros((len(PRIMES), len(data) + 1), np.uint64)
-        terms = np.multiply(powers[:, : len(data)], data, out=self.sums[:, 1:], dtype=np.uint64)
-        if len(data) > _SAFE_TERMS:
-            terms %= _MODULI
-        np.cumsum(terms, axis=1, out=terms)
+        self.slab_inverses = np.hstack([_powers(-start) for start in range(0, len(data) + 1, _SLAB)])
+        for start in range(0, len(data), _SLAB):
+            slab, sums = data[start : start + _SLAB], self.sums[:, start + 1 : start + 1 + _SLAB]
+            np.cumsum(np.multiply(_power_table(1)[:, : len(slab)], slab, out=sums, dtype=np.uint64), axis=1, out=sums)
+            if start:
+                sums[:] = sums % _MODULI * _powers(start) % _MODULI + self.sums[:, [start]]
 
     def span_hashes(self, starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
         """One hash per modulus and text. Equal spans have equal hashes, wherever they lie."""
         first = self.starts + starts
-        return (self.sums[:, first + lengths] - self.sums[:, first]) % _MODULI * self.inverses[:, first] % _MODULI
+        inverses = self.slab_inverses[:, first // _SLAB] * _power_table(-1)[:, first % _SLAB] % _MODULI
+        before = self.sums[:, first] % _MODULI
+        return (self.sums[:, first + lengths] + _MODULI - before) % _MODULI * inverses % _MODULI
 
     def fingerprints(self) -> list[str]:
         """The length and the hashes of each whole text, as 32 hexadecimal digits."""
@@ -63,7 +66,11 @@ class PrefixHashes:
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `fingerprint` of every row. Equal texts have equal fingerprints, and null is the empty text."""
+    """`doc_id` and `fingerprint` of every row, from its whole text. Other columns are ignored.
+
+    Equal texts have equal fingerprints, and null is the empty text. Repeated rows and null ids stay as they are,
+    and no rows give no rows.
+    """
     return compare_texts(id_and_text(docs), "text", [], keep=["doc_id"])
 
 
@@ -93,15 +100,18 @@ def common_extensions(rows: DataFrame) -> DataFrame:
     return map_batches(id_and_text(rows, "other", *offsets), _extend, "doc_id long, extension long")
 
 
-@lru_cache(maxsize=1)
-def _power_tables(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first `2 ** bits` powers of the bases, and those of their inverses."""
-    tables = np.ones((2, len(PRIMES), 2**bits), np.uint32)
-    for table, sign in zip(tables, (1, -1)):
-        for known in (2**bit for bit in range(bits)):
-            factors = np.array([pow(base, sign * known, prime) for base, prime in zip(BASES, PRIMES)], np.uint64)
-            table[:, known : 2 * known] = table[:, :known] * factors[:, None] % _MODULI
-    return tables[0], tables[1]
+def _powers(exponent: int) -> np.ndarray:
+    """A column with this power of each base."""
+    return np.array([[pow(base, exponent, prime)] for base, prime in zip(BASES, PRIMES)], np.uint64)
+
+
+@cache
+def _power_table(sign: int) -> np.ndarray:
+    """The powers of the bases, or of their inverses, for the positions in a slab."""
+    table = np.ones((len(PRIMES), 1), np.uint32)
+    while (known := table.shape[1]) < _SLAB:
+        table = np.hstack([table, (table * _powers(sign * known) % _MODULI).astype(np.uint32)])
+    return table
 
 
 def _compare(batches: Batches, others: int) -> Iterator[Columns]:
