@@ -42,7 +42,7 @@ def test_ids_are_those_of_the_whole_text_also_when_known_words_are_forgotten(mon
 def test_records_make_a_round_trip_in_order_and_shuffled(spark, tmp_path, vocabulary):
     rows = [(at * 7 % 50, prose(at, at)) for at in range(50)] + odd_rows()
     write_records(documents(spark, rows), str(tmp_path), vocabulary, shards=3)
-    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
+    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, zlib.crc32((row[1] or "").encode())))
     ids = plain_ids(text for _, text in rows)
     expected = [(row[0], sum(map(len, ids[:at])), len(ids[at]), ids[at]) for at, row in enumerate(rows)]
 
@@ -56,6 +56,12 @@ def test_records_make_a_round_trip_in_order_and_shuffled(spark, tmp_path, vocabu
         write_records(documents(spark, rows), str(tmp_path), vocabulary)
 
 
+def test_the_copies_of_one_row_fill_several_shards(spark, tmp_path, vocabulary):
+    write_records(documents(spark, [(7, "a b")] * 300), str(tmp_path), vocabulary, shards=3)
+    assert len(list(Path(tmp_path, "records").glob("*.records"))) > 1
+    assert [row.start for row in read_records(spark, str(tmp_path)).collect()] == list(range(0, 900, 3))
+
+
 def test_a_record_has_its_layout_and_every_damaged_byte_shows():
     record = frame(b"abc")
     masked = ((zlib.crc32(b"abc") >> 15 | zlib.crc32(b"abc") << 17) + 0xA282EAD8) % 2**32

@@ -11,16 +11,18 @@ Every task attempt writes a file of a new name, and Spark commits only the index
 succeeded. What a lost executor leaves behind is therefore never read.
 """
 
+import io
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import accumulate, chain, groupby
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
 
 import numpy as np
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,6 +43,13 @@ _MASK_OFFSET = 0xA282EAD8
 _READ_BYTES = 4 * 2**20
 
 
+class _Entry(NamedTuple):
+    file: str
+    offset: int
+    size: int
+    start: int
+
+
 def frame(payload: bytes) -> bytes:
     """`payload` as a record."""
     length = _LENGTH.pack(len(payload))
@@ -60,19 +69,21 @@ def unframe(record: bytes) -> bytes:
 def write_records(docs: DataFrame, path: str, vocabulary: Vocabulary, shards: int | None = None) -> None:
     """Write one record per row to the new dataset `path`, ascending by `doc_id` within and across shards.
 
-    A null or empty text is the end id alone. Null ids come first, and rows of the same id go by their text;
-    they are all kept and may fill several shards. No rows make an empty dataset.
+    A text of any length is one record, and a null or empty text is the end id alone. Null ids come first, and rows
+    of the same id go by the CRC-32 of their text; they are all kept and may fill several shards. Other columns are
+    ignored. No rows make an empty dataset.
     """
     spark = docs.sparkSession
     if Location(spark, f"{path}/index").exists():
         raise FileExistsError(f"{path} holds a dataset already.")
     folder = Location(spark, f"{path}/records")
     folder.make_folder()
-    # A few characters spread the rows of one id without making the sampled range bounds large.
-    keys = ["doc_id", F.substring("text", 1, 32)]
-    ordered = id_and_text(docs).repartitionByRange(shards or shuffle_partitions(spark), *keys)
+    # The partition that a row comes from lets a range end amid the copies of one row.
+    rows = id_and_text(docs).withColumns({"tie": F.crc32("text"), "origin": F.spark_partition_id()})
+    ranged = rows.repartitionByRange(shards or shuffle_partitions(spark), "doc_id", "tie", "origin")
+    ordered = ranged.sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
     write = partial(_write_shard, folder=folder.uri(), vocabulary=vocabulary)
-    write_parquet(map_batches(ordered.sortWithinPartitions("doc_id", "text"), write, INDEX), f"{path}/index")
+    write_parquet(map_batches(ordered, write, INDEX), f"{path}/index")
 
 
 def read_records(spark: SparkSession, path: str, seed: int | None = None) -> DataFrame:
@@ -131,19 +142,28 @@ def _write_shard(batches: Batches, folder: str, vocabulary: Vocabulary) -> Itera
 def _fetch(batches: Batches, folder: str) -> Iterator[Columns]:
     system, root = _open_folder(folder)
     for batch in batches:
-        entries = zip(*(batch[name].to_pylist() for name in ("file", "offset", "size", "start")))
+        entries = map(_Entry, *(batch[name].to_pylist() for name in _Entry._fields))
         portions = np.cumsum(batch["size"].to_numpy()) // _READ_BYTES
         for _, portion in groupby(zip(portions, entries), itemgetter(0)):
             wanted = [entry for _, entry in portion]
             records = {}
-            for name, own in groupby(sorted(wanted), itemgetter(0)):
+            for name, own in groupby(sorted(wanted), attrgetter("file")):
                 with system.open_input_file(f"{root}/{name}") as file:
-                    records |= {start: unframe(file.read_at(size, offset)) for _, offset, size, start in own}
-            starts = [start for *_, start in wanted]
-            doc_ids, ids = zip(*(_parse(records[start]) for start in starts))
+                    records.update(_read(file, list(own)))
+            doc_ids, ids = zip(*(_parse(unframe(records[entry])) for entry in wanted))
+            starts = [entry.start for entry in wanted]
             yield {"doc_id": doc_ids, "start": starts, "n_tokens": [len(own) // 4 for own in ids], "ids": ids}
 
 
+def _read(file: NativeFile, entries: list[_Entry]) -> Iterator[tuple[_Entry, bytes]]:
+    """The records of sorted `entries`. Those that lie end to end take one read."""
+    before = accumulate((entry.size for entry in entries), initial=0)
+    for _, run in groupby(zip(entries, before), lambda pair: pair[0].offset - pair[1]):
+        adjacent = [entry for entry, _ in run]
+        data = io.BytesIO(file.read_at(sum(entry.size for entry in adjacent), adjacent[0].offset))
+        yield from ((entry, data.read(entry.size)) for entry in adjacent)
+
+
 def _parse(payload: bytes) -> tuple[int | None, bytes]:
     has_id, width, doc_id = _HEADER.unpack_from(payload)
     ids = np.frombuffer(payload, f"<u{width}", offset=_HEADER.size)
