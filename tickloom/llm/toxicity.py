@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import GOLDEN, mix, tally
 from tickloom.llm.near_duplicates import shingle_sets
 from tickloom.llm.tasks import Batches, Columns, id_and_text, map_batches, map_rows, save_stage
-from tickloom.llm.texts import ALPHANUMERIC, Texts, Words, char_offsets, in_chunks, term_presence
+from tickloom.llm.texts import ALPHANUMERIC, Texts, Words, char_offsets, in_chunks
 
 _STEM_BYTES = (4, 6)
 _MIN_LOG_ODDS = 1.0
@@ -153,9 +153,14 @@ def _sketch(chunk: pa.RecordBatch) -> Columns:
 
 
 def _count_terms(batches: Batches) -> Iterator[Columns]:
+    """A word counts once per text, and a stem once for each different word of a text that starts with it."""
+
     def labelled_terms(chunk: pa.RecordBatch) -> np.ndarray:
-        terms, texts = term_presence(*_forms(Texts.of(chunk["text"]).lower().words(ALPHANUMERIC)))
-        return terms * 2 + chunk["toxic"].to_numpy(zero_copy_only=False)[texts]
+        words = Texts.of(chunk["text"]).lower().words(ALPHANUMERIC)
+        first = np.unique(words.hashes + words.owners.view(np.uint64), return_index=True)[1]
+        labels, lengths = chunk["toxic"].to_numpy(zero_copy_only=False)[words.owners], words.ends - words.starts
+        counted = [first, *(first[lengths[first] > size] for size in _STEM_BYTES)]
+        return np.concatenate([form.terms[own] * 2 + labels[own] for form, own in zip(_forms(words), counted)])
 
     for keys, counts in tally(map(labelled_terms, in_chunks(batches))):
         yield {"term": keys >> 1, "toxic": counts * (keys & 1), "total": counts}
