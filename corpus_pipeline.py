@@ -1,10 +1,18 @@
-"""From raw documents to packed training sequences. Every stage's result is stored before the next one reads it."""
+"""From raw documents to packed training sequences. Every stage's result is stored before the next one reads it.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
+"""
+
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm import pipeline
+from tickloom.llm.packing import assemble_sequences
 from tickloom.llm.queries import read_documents
 from tickloom.llm.tasks import save_stage
+from tickloom.session import build_session
+from tickloom.sources.files import write_parquet
 
 STAGES = [
     ("toxicity", pipeline.drop_toxic),
@@ -21,3 +29,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = save_stage(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus into padded sequences.")
+    parser.add_argument("data_dir", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args()
+    write_parquet(assemble_sequences(run(build_session("corpus-pipeline"), args.data_dir)), args.output)
+
+
+if __name__ == "__main__":
+    main()
