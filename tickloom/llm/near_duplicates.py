@@ -19,6 +19,7 @@ from tickloom.llm.arrays import GOLDEN, bounds_of, gram_hashes, list_column, mix
 from tickloom.llm.tasks import Columns, id_and_text, map_groups, map_rows, save_stage
 from tickloom.llm.texts import NON_SPACE, Texts
 from tickloom.operators.components import connected_components
+from tickloom.workspace import lookup_side
 
 SIGNATURE_SIZE = 256
 
@@ -49,9 +50,10 @@ def near_duplicate_groups(
 
     slots = sets.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     pivots = slots.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    neighbours = slots.join(pivots.hint("shuffle_hash"), "bucket").select("pivot", "node", "n_shingles").distinct()
-    neighbours = save_stage(neighbours)
-    texts = save_stage(docs.withColumnRenamed("doc_id", "node").join(neighbours, "node", "semi").distinct())
+    # Spark splits a hot key of a join only if neither side is aggregated in the same stage.
+    neighbours = save_stage(slots.join(save_stage(pivots), "bucket").select("pivot", "node", "n_shingles").distinct())
+    candidates = lookup_side(neighbours.select("node").distinct())
+    texts = save_stage(docs.withColumnRenamed("doc_id", "node").join(candidates, "node", "semi").distinct())
     labels = _Tiles(texts, shingle_words, percent, tile_documents).components(neighbours)
 
     groups = sets.join(labels, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
@@ -142,14 +144,15 @@ class _Tiles:
 
     def components(self, neighbours: DataFrame) -> DataFrame:
         """The `component` of every `node` that has a link."""
-        parted = neighbours.join(neighbours.groupBy("pivot").agg(self._parts(F.lit(True)).alias("parts")), "pivot")
+        large = neighbours.groupBy("pivot").agg(self._parts(F.lit(True)).alias("parts")).where("parts > 1")
+        large = lookup_side(large)
+        parted = neighbours.join(large, "pivot", "left").fillna(1, ["parts"])
         own = F.array(F.pmod(F.xxhash64("node"), "parts"))
         parts = F.when(F.col("node") == F.col("pivot"), F.expr("sequence(0L, parts - 1)")).otherwise(own)
         tiles = parted.withColumn("part", F.explode(parts)).select("node", F.xxhash64("pivot", "part").alias("tile"))
         links = self._links(tiles)
         labels = _components(links)
-        tiles = save_stage(self._remaining(parted.where("parts > 1"), labels))
-        if tiles.isEmpty():
+        if large.isEmpty() or (tiles := save_stage(self._remaining(parted.where("parts > 1"), labels))).isEmpty():
             return labels
         known = labels.where("component < node").select(F.col("component").alias("low"), F.col("node").alias("high"))
         return _components(known.union(self._links(tiles)))
@@ -165,14 +168,15 @@ class _Tiles:
         sizes = labelled.groupBy("pivot", "component").count()
         largest = sizes.groupBy("pivot").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
         outside = (F.col("component") != F.col("main")).alias("outside")
-        members = save_stage(labelled.join(largest, "pivot").select("main", "node", "n_shingles", outside).distinct())
+        members = labelled.join(lookup_side(largest), "pivot").select("main", "node", "n_shingles", outside)
+        members = save_stage(members.distinct())
         parts = [self._parts(F.col("outside")).alias("outer"), self._parts(~F.col("outside")).alias("inner")]
-        members = members.join(members.groupBy("main").agg(*parts).where(F.col("outer") > 0), "main")
+        members = members.join(lookup_side(members.groupBy("main").agg(*parts).where(F.col("outer") > 0)), "main")
         spot, outer, inner = F.xxhash64("node"), F.col("outer"), F.col("inner")
         part = F.when(F.col("outside"), F.pmod(spot, outer)).otherwise(outer + F.pmod(spot, inner))
         partners = F.sequence(F.lit(0), F.when(F.col("outside"), outer + inner).otherwise(outer) - 1)
-        met = members.withColumn("partner", F.explode(partners))
-        return met.select("node", F.xxhash64("main", F.least(part, "partner"), F.greatest(part, "partner")).alias("tile"))
+        tile = F.xxhash64("main", F.least(part, "partner"), F.greatest(part, "partner"))
+        return members.withColumn("partner", F.explode(partners)).select("node", tile.alias("tile"))
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         verify = partial(_verify, shingle_words=self.shingle_words, percent=self.percent)
