@@ -43,6 +43,8 @@ PAYLOADS = [
     (body(symbol='""'), ("", 1.5, NOON), "ok"),
     (body(symbol="7"), ("7", 1.5, NOON), "ok"),
     (body(symbol='{"a": [1]}'), ('{"a":[1]}', 1.5, NOON), "ok"),
+    (body(symbol='{"price": [1]}'), ('{"price":[1]}', 1.5, NOON), "ok"),
+    (body(price='[{"a":1,"a":2}]').replace(b"price", rb"pr\u0069ce"), ("BTC", None, NOON), "bad_price"),
     (body(symbol=r'"a\"b,é:"'), ('a"b,é:', 1.5, NOON), "ok"),
     (body(symbol='"event_time"'), ("event_time", 1.5, NOON), "ok"),
     (body(symbol="null"), (None, 1.5, NOON), "no_symbol"),

@@ -7,9 +7,10 @@ from tickloom.functions.clock import iso_text, parse_iso
 from tickloom.functions.numbers import parse_decimal
 from tickloom.functions.structs import named
 
-_WRAPPER = "messages array<struct<symbol: string, event_time: string>>, broken string"
-# The price is read as a variant, which tells `1.5` from `"1.5"` and from `true`.
-_PRICE = "price variant, broken string"
+# The price is read as a variant so that one parse tells `1.5` from `"1.5"` and from `true`.
+_WRAPPER = "messages array<struct<symbol: string, price: variant, event_time: string>>, broken string"
+# The key `price`, with or without escapes, where an object or an array follows it.
+_NESTED_PRICE = '"' + "".join(rf"(?:{letter}|\\u{ord(letter):04x})" for letter in "price") + r'(?="\s*:\s*[\[{])'
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 _NUMBER_TYPES = ("BIGINT", "DECIMAL", "DOUBLE")
 
@@ -64,15 +65,17 @@ def _parse_fields(text: Column) -> Column:
     """Spark stops reading after the first value, so the text is put into an array, between two seals.
 
     A seal holds the text's hash, which the text cannot contain. Both are found only if the text is one value that
-    leaves the array open. The price is parsed apart, so that an unfit one spoils nothing else.
+    leaves the array open. A nested price could be more than a variant can hold, and would spoil the other fields;
+    it is unfit anyway, so its key gets the hash as a suffix and is passed over.
     """
 
     def fields(parsed: Column) -> Column:
-        messages, price = parsed["wrapper"]["messages"], parsed["price"]
+        messages = parsed["wrapper"]["messages"]
         opening, message, closing = (F.get(messages, place) for place in range(3))
+        price = message["price"]
         kind = F.substring_index(F.schema_of_variant(price), "(", 1)
         typed = _fields(
-            message["symbol"],
+            F.replace(message["symbol"], parsed["hash"]),
             bare_price=F.when(kind.isin(*_NUMBER_TYPES), F.try_variant_get(price, "$", "double")),
             quoted_price=F.when(kind == "STRING", parse_decimal(F.try_variant_get(price, "$", "string"))),
             event_time=parse_iso(message["event_time"]),
@@ -81,10 +84,10 @@ def _parse_fields(text: Column) -> Column:
         return F.when(parsed["wrapper"]["broken"].isNull() & sealed & message.isNotNull(), typed)
 
     text = F.when(F.is_valid_utf8(text), text)
-    digest = F.sha2(text, 256)
+    digest = F.concat(F.lit("#"), F.sha2(text, 256))
     seal = F.concat(F.lit('{"symbol":"'), digest, F.lit('"}'))
+    text = F.regexp_replace(text, F.lit(_NESTED_PRICE), F.concat(F.lit("$0"), digest))
     wrapped = F.concat(F.lit('{"messages":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    price = F.from_json(text, _PRICE, _JSON_OPTIONS)["price"]
-    parsed = named(wrapper=F.from_json(wrapped, _WRAPPER, _JSON_OPTIONS), price=price, hash=digest)
+    parsed = named(wrapper=F.from_json(wrapped, _WRAPPER, _JSON_OPTIONS), hash=digest)
     # Mapping over an array of one parses the text once, however often `fields` refers to the result.
     return F.get(F.transform(F.array(parsed), fields), 0)
