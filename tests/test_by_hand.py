@@ -100,14 +100,16 @@ def test_rejected_records_are_on_disk_untouched(spark, run, tmp_path):
     payloads = [message("A", 1.0, 0), b"\xff junk", message("A", "n/a", 0)]
     records = [("raw_events", 0, offset, START, payload) for offset, payload in enumerate(payloads)]
     assert run("clean_ticks", (), f"{tmp_path}/out", topic_records=records).count() == 1
-    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").orderBy("log_offset")
+    quarantine = spark.read.parquet(f"{tmp_path}/out/part=quarantine").orderBy("log_offset")
     assert rows_of(quarantine, "payload", "reason") == [(payloads[1], "not_object"), (payloads[2], "bad_price")]
 
 
 def test_failed_responses_are_on_disk_untouched(spark, run, tmp_path):
     polls = [(1, 1, "A", 200, '{"symbol":"A","price":"1"}', START), (2, 1, "A", 503, "busy", START)]
     assert run("validate_quote_responses", (), f"{tmp_path}/out", quote_responses=polls).count() == 2
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine")) == [(*polls[1], "http_error")]
+    quarantine = spark.read.parquet(f"{tmp_path}/out/part=quarantine")
+    assert rows_of(quarantine) == [(*polls[1], "http_error", None, None, None)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/part=ticks"), "symbol", "price") == [("A", 1.0)]
 
 
 def test_the_files_of_the_trend_are_in_time_order(run, tmp_path):

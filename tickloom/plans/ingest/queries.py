@@ -1,6 +1,6 @@
 """From quote responses to the topic, and from the topic to ticks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import ingest
@@ -10,18 +10,15 @@ from tickloom.sources.files import save
 from tickloom.sources.topic import FolderTopic, publish_backfill
 from tickloom.streaming.producer import start_producer
 from tickloom.streaming.runtime import DRAIN
-from tickloom.workspace import cached, new_folder
+from tickloom.workspace import new_folder
 
 
 def validate_quote_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the ticks of good responses to `ticks` and the other responses to `quarantine`; return every outcome."""
-    output = output or new_folder(spark, "responses")
-    with cached(ingest.check_responses(Dataset(spark, data_dir).responses)) as checked:
-        good = ingest.good_responses(checked).select("response_id", "outcome", "symbol", "price", "event_time")
-        ticks = save(good, f"{output}/ticks")
-        others = checked.where(F.col("outcome") != "ok").drop("symbol", "price", "event_time")
-        quarantine = save(others, f"{output}/quarantine")
-    return ticks.unionByName(quarantine.select("response_id", "outcome"), allowMissingColumns=True)
+    """Write the ticks of good responses to one table and the other responses to a quarantine; return every outcome."""
+    checked, good = ingest.check_responses(Dataset(spark, data_dir).responses), F.col("outcome") == "ok"
+    checked = checked.withColumn("response_body", F.when(~good, F.col("response_body")))
+    stored = _save_apart(checked, good, output or new_folder(spark, "responses"))
+    return stored.select("response_id", "outcome", "symbol", "price", "event_time")
 
 
 def publish_quote_ticks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -46,8 +43,12 @@ def decode_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_ticks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the records that the dashboard can use to `ticks` and the rest to `quarantine`; return the ticks."""
-    output = output or new_folder(spark, "clean")
-    with cached(ingest.check_records(Dataset(spark, data_dir).records)) as checked:
-        save(ingest.rejected_records(checked), f"{output}/quarantine")
-        return save(ingest.usable_records(checked).select("topic", *TICK_COLUMNS), f"{output}/ticks")
+    """Write the records that the dashboard can use to one table and the rest to a quarantine; return the ticks."""
+    checked = ingest.check_records(Dataset(spark, data_dir).records).withColumnRenamed("verdict", "reason")
+    stored = _save_apart(checked, F.col("reason").isin(*ingest.USABLE_VERDICTS), output or new_folder(spark, "clean"))
+    return stored.where(F.col("part") == "ticks").select("topic", *TICK_COLUMNS)
+
+
+def _save_apart(rows: DataFrame, usable: Column, path: str) -> DataFrame:
+    """Write the tables `part=ticks` and `part=quarantine` in one pass, so that nothing is parsed twice or cached."""
+    return save(rows.withColumn("part", F.when(usable, "ticks").otherwise("quarantine")), path, partition_by="part")
