@@ -1,7 +1,9 @@
 """The stages one by one, and the ready-made queries on the sample. The planted texts are made up."""
 
 import hashlib
+import re
 import zlib
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -74,7 +76,7 @@ def sample(sample_dir):
 def test_repeats_in_the_sample(spark, sample_dir, sample):
     words = [(*row[:3], sha256(row[3].encode())) for row in without_repeated_words(sample, 35)]
     assert in_order(queries.repeated_words(spark, sample_dir)) == in_order(words)
-    data = [(*row[:4], sha256(row[4])) for row in without_repeated_bytes(sample, 50)]
+    data = [(*row[:3], len(row[4]), sha256(row[3])) for row in without_repeated_bytes(sample, 50)]
     assert in_order(queries.repeated_bytes(spark, sample_dir)) == in_order(data)
 
 
@@ -99,3 +101,10 @@ def test_toxicity_of_the_held_out_sample(spark, sample_dir):
     flagged = [row.toxic for row in judged if row.predicted]
     assert sum(flagged) >= 0.9 * len(flagged) > 0
     assert sum(row.predicted == row.toxic for row in judged) >= 0.9 * len(judged)
+
+
+def test_the_example_in_the_readme_runs(spark, sample_dir, monkeypatch, capsys):
+    monkeypatch.setattr("tickloom.session.build_session", lambda: spark)
+    page = Path(queries.__file__).with_name("README.md").read_text()
+    exec(re.search(r"```python\n(.*?)```", page, re.DOTALL)[1].replace("/corpus", sample_dir), {})
+    assert "4096" in capsys.readouterr().out

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 
 from tests.llm.corpus import documents, edited, in_order, odd_rows, prose
 from tickloom.llm.arrays import bounds_of
@@ -27,13 +28,19 @@ def repetitive_rows():
     return rows + odd_rows()
 
 
+def runs_of(places):
+    runs = (list(run) for _, run in groupby(enumerate(sorted(places)), lambda pair: pair[1] - pair[0]))
+    return [Row(start=run[0][1], end=run[-1][1] + 1) for run in runs]
+
+
 def without_repeated_words(rows, window):
     texts = [(text or "").encode().split() for _, text in rows]
     windows = [[tuple(words[at : at + window]) for at in range(len(words) - window + 1)] for words in texts]
     counts = Counter(each for own in windows for each in own)
     for (doc_id, _), words, own in zip(rows, texts, windows):
         gone = {at + step for at, each in enumerate(own) if counts[each] > 1 for step in range(window)}
-        yield doc_id, len(words), len(gone), b" ".join(word for at, word in enumerate(words) if at not in gone).decode()
+        kept = b" ".join(word for at, word in enumerate(words) if at not in gone).decode()
+        yield doc_id, len(words), len(gone), kept, runs_of(gone)
 
 
 def without_repeated_bytes(rows, length):
@@ -48,7 +55,7 @@ def without_repeated_bytes(rows, length):
             if first[data[at : at + length]] < rank:
                 gone[at : at + length] = [True] * length
         kept = bytes(byte for byte, removed in zip(data, gone) if not removed)
-        yield doc_id, len(data), sum(gone), sum(removed for removed, _ in groupby(gone)), kept
+        yield doc_id, len(data), sum(gone), kept, runs_of(at for at, removed in enumerate(gone) if removed)
 
 
 @pytest.mark.parametrize("options", SETTINGS)

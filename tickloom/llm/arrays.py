@@ -106,6 +106,17 @@ def list_column(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def span_column(marked: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For every piece between `bounds`, the `start` and `end` of its longest runs of `marked` places."""
+    joined = np.zeros(len(marked) + 1, bool)
+    np.logical_and(marked[:-1], marked[1:], out=joined[1:-1])
+    joined[bounds] = False
+    starts, ends = np.flatnonzero(marked > joined[:-1]), np.flatnonzero(marked > joined[1:]) + 1
+    cuts = np.searchsorted(starts, bounds)
+    origins = bounds[owners_of(cuts)]
+    return list_column(pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"]), cuts)
+
+
 def unpack_binary(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike = "u1") -> tuple[np.ndarray, np.ndarray]:
     """The values in all rows of a binary or string column, and the rows' bounds among them. A null holds none."""
     column = column.cast(pa.large_binary()).fill_null(b"")

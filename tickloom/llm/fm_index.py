@@ -20,8 +20,11 @@ def remove_repeated_words(
     """Remove every word in a run of `window` words that also starts anywhere else, in the same text or another.
 
     Words are separated by ASCII white space and compared unchanged. All occurrences go, judged on the input. Returns
-    for every row `n_words`, `n_removed` and the kept words as `text`, joined by single spaces. A null text has no
-    words. Ids play no part, so repeated rows are repeats of each other.
+    for every row `n_words`, `n_removed`, the kept words as `text`, joined by single spaces, and the removed runs as
+    `spans` (word numbers, end exclusive).
+
+    Texts of any length are searched whole, and a null text has no words. Ids play no part, so repeated rows are
+    repeats of each other. Other columns are ignored, and no rows give no rows.
     """
     search = RepeatSearch(WordBlock, window, block_bytes, shard_segments)
     return search.run(docs, "n_words long, n_removed long, text string")

@@ -72,8 +72,8 @@ def pack_documents(
     runs dry, the others fill its place. The named and the `max_queues` most frequent sources have their own queues;
     the rest and the null source share one.
 
-    A null or empty text is the end id alone. Every row is a document, whatever its id. A queue keeps the order in
-    which its documents are read. No rows give no pieces.
+    A null or empty text is the end id alone, and a long one spans many sequences. Every row is a document, whatever
+    its id. A queue keeps the order in which its documents are read. Other columns are ignored. No rows give no pieces.
     """
     shares = dict(shares or {})
     if any(share <= 0 for share in shares.values()) or sum(shares.values()) > 1 + 1e-9:

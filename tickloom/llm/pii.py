@@ -52,7 +52,9 @@ def sanitise(
     Entities become tags such as `[EMAIL]`. A term within `context` words of an entity, here and in `min_support`
     different texts in all, is replaced throughout this text: by its class (`[NUMBER]`, `[NAME]` or `[WORD]`) if it
     discloses `generalise_at` of the entity, and by nothing from `remove_at` on. Texts without entities stay as they
-    are, and a null text becomes empty. Every row counts in the statistics, and repeated rows get the same result.
+    are, and a null text becomes empty. Texts of any length are searched whole. Every row counts in the statistics,
+    whatever its id, and repeated rows get the same result. Other columns are ignored unless named in `carry`, and
+    no rows give no rows.
     """
     docs = id_and_text(docs, carry=carry)
     suspect = F.col("text").rlike(_SUSPECT)

@@ -109,4 +109,5 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the strings of 50 bytes that an earlier one has."""
     kept = remove_repeated_bytes(read_documents(spark, sf_dir))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return kept.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))

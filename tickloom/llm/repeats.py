@@ -36,6 +36,7 @@ from tickloom.llm.arrays import (
     ranges,
     run_bounds,
     sliding_argmin,
+    span_column,
     unpack_binary,
 )
 from tickloom.llm.tasks import Batches, Columns, id_and_text, map_batches, map_cogroups, map_groups, save_stage
@@ -138,7 +139,7 @@ class RepeatSearch:
     shard_segments: int
 
     def run(self, docs: DataFrame, schema: str) -> DataFrame:
-        """One row for each of `docs`, with `doc_id` and the columns of `schema`, which `kind.remove` gives."""
+        """One row for each of `docs`, with `doc_id`, the removed `spans`, and `schema` as `kind.remove` gives it."""
         blocks = save_stage(map_batches(id_and_text(docs), self._pack, _BLOCKS))
         anchors = map_batches(blocks, partial(self._send_anchors, shards=blocks.count() // 2 + 1), _ANCHORS)
         answers = save_stage(map_groups(anchors, "shard", partial(self._count, step=_BY_ANCHOR), _ANSWERS))
@@ -152,7 +153,8 @@ class RepeatSearch:
         shards = (repeated + hot_windows // 2) // self.shard_segments + 1
         segments = map_cogroups(blocks, answers, "block", partial(self._send_segments, shards=shards), _SEGMENTS)
         answers = answers.union(map_groups(segments, "shard", self._mark, _ANSWERS))
-        return map_cogroups(blocks, answers, "block", partial(self._finish, shards=shards), f"doc_id long, {schema}")
+        schema = f"doc_id long, {schema}, spans array<struct<start: long, end: long>>"
+        return map_cogroups(blocks, answers, "block", partial(self._finish, shards=shards), schema)
 
     def _pack(self, batches: Batches) -> Iterator[Columns]:
         for number, chunk in enumerate(in_chunks(batches, self.block_bytes)):
@@ -237,7 +239,8 @@ class RepeatSearch:
         marks = _answer(answers, _MARKS).view(bool)[ranges(bounds_of(windows[outbox.sent])[outbox.stand_ins], windows)]
         repeats = ranges(starts, windows)[marks]
         removed = covered(block.bounds[-1], repeats, repeats + self.window)
-        return {"doc_id": stored["doc_ids"][0].values, **block.remove(removed)}
+        spans = span_column(removed, block.bounds)
+        return {"doc_id": stored["doc_ids"][0].values, **block.remove(removed), "spans": spans}
 
 
 class _Outbox(NamedTuple):

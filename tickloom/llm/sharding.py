@@ -25,7 +25,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = 16 * 2**20, key: str = "doc_
 
     Rows of one `key`, null included, stay together unless they alone are too large; then they spread over further
     bits at random. A text larger than `max_bytes` gets a shard to itself, the only kind that exceeds the limit.
-    A null text has no bytes, empty buckets are no shards, and columns named like the added ones are replaced.
+    A null text has no bytes. Empty buckets are no shards, so no rows give no rows. All other columns stay, but for
+    those named like the added ones, which are replaced.
     """
     rows = docs.drop(*SHARD_COLUMNS).select(
         F.struct("*").alias("row"),

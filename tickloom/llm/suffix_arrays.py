@@ -23,14 +23,16 @@ def remove_repeated_bytes(
 ) -> DataFrame:
     """Remove every byte in a string of `length` bytes, 8 or more, that also starts in a text with a smaller id.
 
-    Strings are judged on the input and never cross texts. Returns for every row `n_bytes`, `n_removed`, the number
-    of removed runs `n_spans`, and the `kept` bytes, which may end inside a character. A null text is empty. Rows of
-    the same id take nothing from each other, and a null id counts as the greatest.
+    Strings are judged on the input and never cross texts. Returns for every row `n_bytes`, `n_removed`, the `kept`
+    bytes, which may be cut inside a character, and the removed runs as `spans` (end exclusive).
+
+    Texts of any length are searched whole, and a null text is empty. Rows of the same id take nothing from each
+    other, and a null id counts as the greatest. Other columns are ignored, and no rows give no rows.
     """
     if length < 8:
         raise ValueError("Repeats must be at least 8 bytes long.")
     search = RepeatSearch(ByteBlock, length, block_bytes, shard_segments)
-    return search.run(docs, "n_bytes long, n_removed long, n_spans long, kept binary")
+    return search.run(docs, "n_bytes long, n_removed long, kept binary")
 
 
 class Level(NamedTuple):
@@ -112,14 +114,10 @@ class ByteBlock(Block):
         return marks
 
     def remove(self, removed: np.ndarray) -> Columns:
-        continued = np.zeros(len(removed) + 1, bool)
-        continued[1:] = removed
-        continued[self.bounds] = False
         gone = np.searchsorted(np.flatnonzero(removed), self.bounds)
         return {
             "n_bytes": np.diff(self.bounds),
             "n_removed": np.diff(gone),
-            "n_spans": np.diff(np.searchsorted(np.flatnonzero(removed > continued[:-1]), self.bounds)),
             "kept": binary_column(np.frombuffer(self.texts.data, np.uint8)[~removed], self.bounds - gone),
         }
 

@@ -105,7 +105,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, carry: Sequence[str] =
     """For every row `n_words`, the significant `passages` (code points, end exclusive), `evidence` and `score`.
 
     Only the text is an input, so repeated rows score alike. A null or empty text has no passages, and gets the
-    score of any other text without one: about the share of toxic labels among those.
+    score of any other text without one: about the share of toxic labels among those. Texts of any length are
+    scanned whole. Other columns are ignored unless named in `carry`, and no rows give no rows.
     """
     scanned = map_rows(id_and_text(docs, carry=carry), partial(_scan, lexicon=model.lexicon), _SCANNED)
     logit = model.intercept + model.slope * F.log1p("evidence")
