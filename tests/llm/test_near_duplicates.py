@@ -3,7 +3,7 @@ import pytest
 
 from tests.llm.corpus import documents, edited, in_order, odd_rows, prose
 from tickloom.llm.arrays import bounds_of, mix
-from tickloom.llm.near_duplicates import SIGNATURE_SIZE, band_size, near_duplicate_groups, super_minhash
+from tickloom.llm.near_duplicates import SIGNATURE_SIZE, _Tiles, band_size, near_duplicate_groups, super_minhash
 
 
 def all_pairs_groups(rows, size, percent):
@@ -39,6 +39,16 @@ def test_groups_are_those_of_comparing_all_pairs(spark, size, percent, tile):
     assert in_order(groups) == in_order(all_pairs_groups(rows, size, percent))
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    rows = [(at, f"{prose(5, 100)} {prose(100 + at, 25)}") for at in range(150)]
+    rows += [(200 + at, edited(text, at, 1)) for at, text in rows[:40]]
+    remaining, original = [], _Tiles._remaining
+    monkeypatch.setattr(_Tiles, "_remaining", lambda tiles, rest: remaining.append(rest) or original(tiles, rest))
+    groups = near_duplicate_groups(documents(spark, rows), 3, 85, tile_documents=16)
+    assert in_order(groups) == in_order(all_pairs_groups(rows, 3, 85))
+    assert remaining[0].select("node").distinct().count() < 10
+
+
 def test_a_link_just_at_the_threshold_counts(spark):
     words = [f"w{at}" for at in range(22)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:19])), (3, " ".join(words[4:]))]

@@ -32,6 +32,11 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(grams)
 
 
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Shards are ranges of hashes, so that sorted hashes are sorted by shard."""
+    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
+
+
 def sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every run of `width` hashes, where its least one is. Equal runs choose the same place in them."""
     if len(hashes) < width:

@@ -2,10 +2,12 @@
 
 No pairs are listed. The documents that share a bucket with its least id, the *pivot*, are the pivot's neighbours.
 They are verified in tiles of bounded size, which report only a spanning forest of their links. A large group of
-copies is connected through its pivot after that. Where neighbours needed several tiles, those outside their largest
-component are then compared with all the others, again in tiles, so that no link in any bucket is lost.
+copies is connected through its pivot after that. Where neighbours needed several tiles, most of the rest only share
+a common passage; a count of the shingles that no other component has proves that these have no further link. Those
+that remain outside the largest component are compared with all the others, so that no link in any bucket is lost.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,9 +17,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import GOLDEN, bounds_of, gram_hashes, list_column, mix, owners_of, ranges, run_bounds
-from tickloom.llm.tasks import Columns, id_and_text, map_groups, map_rows, save_stage
-from tickloom.llm.texts import NON_SPACE, Texts
+from tickloom.llm.arrays import (
+    GOLDEN,
+    binary_column,
+    bounds_of,
+    gram_hashes,
+    list_column,
+    mix,
+    owners_of,
+    ranges,
+    run_bounds,
+    shard_of,
+    unpack_binary,
+)
+from tickloom.llm.tasks import Batches, Columns, id_and_text, map_batches, map_groups, map_rows, save_stage
+from tickloom.llm.texts import NON_SPACE, Texts, in_chunks
 from tickloom.operators.components import connected_components
 from tickloom.workspace import lookup_side
 
@@ -27,6 +41,9 @@ _UNSET = np.uint64(2**64 - 1)
 _SLOTS = np.argsort(mix(np.arange(1, SIGNATURE_SIZE + 1, dtype=np.uint64)))
 _SHINGLES_PER_DOCUMENT = 1_000
 _MATRIX_COLUMNS = 4_096
+_SHINGLES_PER_SHARD = 250_000
+_FEW_HOLDERS = 8
+_ENTRY = np.dtype([("shingle", "<u8"), ("component", "<i8"), ("holder", "<i8")])
 
 
 def near_duplicate_groups(
@@ -38,8 +55,9 @@ def near_duplicate_groups(
     `shingle_words` words, or all its words as one shingle if it has fewer. Texts are linked if their intersection is
     at least `percent` of their union. Banding misses a link just at that threshold with probability `max_miss`.
 
-    Rows without words or with a null id are linked with nothing, and kept. Repeated rows get the same result.
-    Rows that share an id but differ in text may join each other's groups.
+    Texts of any length count whole. Rows without words or with a null id are linked with nothing, and kept. Repeated
+    rows get the same result. Rows that share an id but differ in text may join each other's groups. Other columns
+    are ignored, and no rows give no rows.
     """
     docs = id_and_text(docs)
     sign = partial(_sign, shingle_words=shingle_words, band_size=band_size(percent / 100, max_miss))
@@ -152,7 +170,11 @@ class _Tiles:
         tiles = parted.withColumn("part", F.explode(parts)).select("node", F.xxhash64("pivot", "part").alias("tile"))
         links = self._links(tiles)
         labels = _components(links)
-        if large.isEmpty() or (tiles := save_stage(self._remaining(parted.where("parts > 1"), labels))).isEmpty():
+        if large.isEmpty():
+            return labels
+        crowded = parted.where("parts > 1").join(labels, "node", "left")
+        tiles = self._remaining(self._unsettled(crowded.withColumn("component", F.coalesce("component", "node"))))
+        if tiles.isEmpty():
             return labels
         known = labels.where("component < node").select(F.col("component").alias("low"), F.col("node").alias("high"))
         return _components(known.union(self._links(tiles)))
@@ -162,13 +184,24 @@ class _Tiles:
         weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT, F.lit(1.0))
         return F.ceil(F.sum(F.when(chosen, weight).otherwise(0.0)) / self.documents)
 
-    def _remaining(self, neighbours: DataFrame, labels: DataFrame) -> DataFrame:
+    def _unsettled(self, neighbours: DataFrame) -> DataFrame:
+        """The neighbours that share enough of their shingles with other components to have a link to one."""
+        nodes = save_stage(neighbours.groupBy("node", "component").agg(F.max("n_shingles").alias("size")))
+        shards = nodes.agg(F.sum("size")).first()[0] // _SHINGLES_PER_SHARD + 1
+        holders = nodes.join(self.texts, "node").withColumn("holder", F.xxhash64("node", "text"))
+        send = partial(_send_shingles, shingle_words=self.shingle_words, shards=shards)
+        entries = map_batches(holders, send, "shard long, entries binary")
+        private = map_groups(entries, "shard", _count_private, "holder long, private long")
+        counted = holders.join(private.groupBy("holder").agg(F.sum("private").alias("private")), "holder", "left")
+        shared = F.col("size") - F.coalesce("private", F.lit(0))
+        return save_stage(neighbours.join(counted.where(100 * shared >= self.percent * F.col("size")), "node", "semi"))
+
+    def _remaining(self, neighbours: DataFrame) -> DataFrame:
         """Tiles in which the neighbours outside the `main` component meet each other and those inside it."""
-        labelled = neighbours.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        sizes = labelled.groupBy("pivot", "component").count()
+        sizes = neighbours.groupBy("pivot", "component").count()
         largest = sizes.groupBy("pivot").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
         outside = (F.col("component") != F.col("main")).alias("outside")
-        members = labelled.join(lookup_side(largest), "pivot").select("main", "node", "n_shingles", outside)
+        members = neighbours.join(lookup_side(largest), "pivot").select("main", "node", "n_shingles", outside)
         members = save_stage(members.distinct())
         parts = [self._parts(F.col("outside")).alias("outer"), self._parts(~F.col("outside")).alias("inner")]
         members = members.join(lookup_side(members.groupBy("main").agg(*parts).where(F.col("outer") > 0)), "main")
@@ -187,6 +220,30 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.select(F.explode(F.array("low", "high")).alias("node")).distinct(), links)
 
 
+def _send_shingles(batches: Batches, shingle_words: int, shards: int) -> Iterator[Columns]:
+    """A shingle that many texts of a chunk hold is sent only for its least and its greatest component."""
+    for chunk in in_chunks(batches):
+        shingles, bounds = shingle_sets(Texts.of(chunk["text"]), shingle_words)
+        components, holders = (np.repeat(chunk[name].to_numpy(), np.diff(bounds)) for name in ("component", "holder"))
+        entries = np.rec.fromarrays([shingles, components, holders], dtype=_ENTRY)[np.lexsort((components, shingles))]
+        runs = run_bounds(entries.shingle)
+        sent = np.repeat(np.diff(runs) <= _FEW_HOLDERS, np.diff(runs))
+        sent[runs[:-1]] = sent[runs[1:] - 1] = True
+        homes = shard_of(entries.shingle[sent], shards)
+        cuts = run_bounds(homes)
+        yield {"shard": homes[cuts[:-1]], "entries": binary_column(entries[sent], cuts)}
+
+
+def _count_private(rows: pa.Table) -> Columns:
+    """At least how many of a shard's shingles each text has that occur in its own component only."""
+    entries = unpack_binary(rows["entries"], _ENTRY)[0]
+    entries = entries[np.lexsort((entries["component"], entries["shingle"]))]
+    runs = run_bounds(entries["shingle"])
+    private = entries["component"][runs[:-1]] == entries["component"][runs[1:] - 1]
+    holders, counts = np.unique(entries["holder"][np.repeat(private, np.diff(runs))], return_counts=True)
+    return {"holder": holders, "private": counts}
+
+
 def _verify(tile: pa.Table, shingle_words: int, percent: int) -> Columns:
     """Link each document of a tile to the least one that it is connected with there."""
     tile = tile.sort_by("node")

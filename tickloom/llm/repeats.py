@@ -35,6 +35,7 @@ from tickloom.llm.arrays import (
     owners_of,
     ranges,
     run_bounds,
+    shard_of,
     sliding_argmin,
     span_column,
     unpack_binary,
@@ -202,7 +203,7 @@ class RepeatSearch:
         texts = pa.array(texts, pa.large_binary())
         doc_ids = stored["doc_ids"][0].values.fill_null(2**63 - 1).to_numpy()
         ranks = doc_ids[np.searchsorted(block.bounds, segments.starts, "right") - 1]
-        homes = _shard_of(segments.anchors, shards)
+        homes = shard_of(segments.anchors, shards)
         return _Outbox(segments, texts, ranks, homes, *self._stand_ins(texts, ranks, homes))
 
     def _stand_ins(self, texts: pa.Array, ranks: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -254,11 +255,6 @@ class _Outbox(NamedTuple):
     stand_ins: np.ndarray
 
 
-def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Shards are ranges of hashes, so that sorted hashes are sorted by shard."""
-    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
-
-
 def _address(stored: pa.Table | pa.RecordBatch, homes: np.ndarray) -> tuple[np.ndarray, Columns]:
     """Where to cut values with these sorted `homes` into rows, and those rows' shard and block."""
     cuts = run_bounds(homes)
@@ -270,7 +266,7 @@ def _anchor_rows(stored: pa.Table | pa.RecordBatch, segments: Segments, shards:
     anchors = np.sort(segments.anchors >> _COUNT_BITS)
     runs = run_bounds(anchors)
     packed = anchors[runs[:-1]] << _COUNT_BITS | np.minimum(np.diff(runs), _MAX_COUNT).view(np.uint64)
-    cuts, address = _address(stored, _shard_of(packed, shards))
+    cuts, address = _address(stored, shard_of(packed, shards))
     return {**address, "anchors": binary_column(packed, cuts)}
 
 
