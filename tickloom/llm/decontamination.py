@@ -46,7 +46,7 @@ def find_contamination(
     shifts = F.collect_set(F.col("position") - F.col("in_item")).alias("shifts")
     seeds = prints.join(item_prints, "fingerprint").groupBy("key", "item").agg(shifts)
     seeds = seeds.join(items.withColumnRenamed("key", "item"), "item")
-    seeds = save_stage(seeds.groupBy("key").agg(F.collect_list(F.struct("item_id", "text", "shifts")).alias("seeds")))
+    seeds = lookup_side(seeds.groupBy("key").agg(F.collect_list(F.struct("item_id", "text", "shifts")).alias("seeds")))
 
     hits = map_rows(docs.join(seeds, "key", "left"), partial(_extend, window=window), _HITS)
     enough = 100 * F.col("n_hit") >= min_percent * F.col("n_words")
