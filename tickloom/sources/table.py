@@ -88,23 +88,30 @@ class Table:
         self.replace(rows, [], **notes)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes: Any) -> None:
-        """Put `rows` in the place of the whole table, or of the given partitions; rows of others are added.
-
-        The small files that many changes leave behind are gathered.
-        """
+        """Put `rows` in the place of the whole table, or of the given partitions; rows of others are added."""
         version = self.version()
         kept = _without(version.folders, _within(version.folders, partitions))
         self._publish(version, kept | self._write(rows), rows, notes)
         self._gather_small_folders()
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> None:
-        """Add `rows` in the place of stored rows with the same `keys`, rewriting only the partitions they fall in."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        refile: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+        **notes: Any,
+    ) -> None:
+        """Add `rows` in the place of stored rows with the same `keys`, rewriting only the partitions they fall in.
+
+        `refile` may give the stored rows of those partitions other partitions, to which they are then appended.
+        """
         version = self.version()
         added = self._write(rows)
         if touched := _within(version.folders, {_partition_of(folder) for folder in added}):
-            stored, newer = self._scan(touched, rows.schema), self._scan(added, rows.schema)
+            stored, newer = refile(self._scan(touched, rows.schema)), self._scan(added, rows.schema)
             added |= self._write(stored.join(newer, [stored[key].eqNullSafe(newer[key]) for key in keys], "left_anti"))
         self._publish(version, _without(version.folders, touched) | added, rows, notes)
+        self._gather_small_folders()
 
     def vacuum(self, grace: timedelta = READER_GRACE) -> None:
         """Delete what this object itself wrote and has been out of use for `grace`."""
@@ -118,7 +125,7 @@ class Table:
         return [f"{self._data.path}/{folder}" for folder in present if folder not in used]
 
     def _gather_small_folders(self) -> None:
-        """The last load stays apart, as its readers are still to come."""
+        """Gather the small files that many changes leave behind. The last load stays apart for its readers."""
         version = self.version()
         last_load = {folder for folder, load in version.loads.items() if load == version.notes["load"]}
         small = {folder: size for folder, size in _without(version.folders, last_load).items() if size < SMALL_BYTES}

@@ -69,15 +69,15 @@ class WindowStatsJob:
     def _store(self, batch: Batch) -> None:
         if batch.is_in(self.table):
             batch.compute_only()
-            return
-        stored = self.table.read([OPEN]).drop("period")
-        both = stored.withColumn("revised", F.lit(False)).unionByName(batch.rows.withColumn("revised", F.lit(True)))
-        figures = [name for name in stored.columns if name not in WINDOW_KEY]
-        latest = both.groupBy(*WINDOW_KEY).agg(*(F.max_by(name, "revised").alias(name) for name in figures))
-        # Earlier batches had a tick from their last window's start or later, so the watermark has passed this time.
+        else:
+            revisions = batch.rows.withColumn("period", F.lit(OPEN))
+            self.table.upsert(revisions, WINDOW_KEY, self._close, progress=batch.progress)
+
+    def _close(self, stored: DataFrame) -> DataFrame:
+        """Earlier batches had a tick from their last window's start or later, which bounds the watermark from below."""
         passed = stored.select(shift(F.max("window_start"), -self._windows.delay - _WATERMARK_STEP)).scalar()
-        period = F.when(F.col("window_end") <= passed, utc_date("window_start").cast("string")).otherwise(OPEN)
-        self.table.replace(latest.select(*stored.columns, period.alias("period")), [OPEN], progress=batch.progress)
+        day = utc_date("window_start").cast("string")
+        return stored.withColumn("period", F.when(F.col("window_end") <= passed, day).otherwise(OPEN))
 
     def _show_and_store(self, batch: Batch) -> None:
         with cached(batch.rows):
