@@ -64,7 +64,7 @@ def stream_publish_delay(spark: SparkSession, data_dir: str, topic: str = DEFAUL
     """How long each quote took into the log, from matching responses and records while both arrive."""
     data = Dataset(spark, data_dir)
     job = PublishDelayJob(spark, new_folder(spark, "publish-delay"))
-    span = time_range(data.responses, "fetched_at")
+    span, _ = time_range(data.responses, "fetched_at")
     with (
         in_time_order(data.responses, "fetched_at", span) as responses,
         in_time_order(data.records.where(F.col("topic") == topic), "appended_at", span) as records,

@@ -17,7 +17,8 @@ BATCHES = 3
 
 def in_time_order(rows: DataFrame, column: str, span: tuple[int, int] | None = None) -> Replay:
     """A replay of `rows` in deliveries that follow each other in `column`."""
-    return Replay(rows, delivery_by_time(column, span or time_range(rows, column), BATCHES))
+    span, count = (span, None) if span else time_range(rows, column)
+    return Replay(rows, delivery_by_time(column, span, BATCHES), count)
 
 
 def run_per_delivery(replay: Replay, start: Callable[[DataFrame, Trigger], StreamingQuery]) -> None:

@@ -16,12 +16,13 @@ class Replay:
     """Splits `rows` by the integer `delivery` and lands the deliveries in the folder `path` when asked.
 
     A delivery may have any number of files and lands at once, so a stream sees it in a single batch.
-    The copies are deleted when the `with` block ends.
+    The copies are deleted when the `with` block ends. A caller that knows the `count` of rows saves a scan.
     """
 
-    def __init__(self, rows: DataFrame, delivery: Column):
+    def __init__(self, rows: DataFrame, delivery: Column, count: int | None = None):
         self._rows = rows
         self._delivery = delivery
+        self._count = count
         self._folder = OwnFolder(Location(rows.sparkSession, shared_folder(rows.sparkSession)), "replay-")
         self._waiting = self._folder / "waiting"
         self._landed = self._folder / "landed"
@@ -31,7 +32,8 @@ class Replay:
     def __enter__(self) -> Self:
         # A stream gives each small file one task, so even a few deliveries should have a file for every core.
         cores = self._rows.sparkSession.sparkContext.defaultParallelism
-        rows_per_file = max(MIN_ROWS_PER_FILE, self._rows.count() // (4 * cores))
+        count = self._rows.count() if self._count is None else self._count
+        rows_per_file = max(MIN_ROWS_PER_FILE, count // (4 * cores))
         numbered = self._rows.withColumn("delivery", self._delivery)
         write_parquet(numbered, self._waiting.path, "delivery", maxRecordsPerFile=rows_per_file)
         self.deliveries = sorted(int(name.partition("=")[2]) for name in self._waiting.names())
@@ -61,10 +63,10 @@ class Replay:
         return stream_parquet(self._rows.sparkSession, self.path, self._rows.schema)
 
 
-def time_range(rows: DataFrame, column: str) -> tuple[int, int]:
-    """The least and greatest value of a time column, in microseconds since the epoch; zeros without any."""
-    first, last = rows.select(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    return first or 0, last or 0
+def time_range(rows: DataFrame, column: str) -> tuple[tuple[int, int], int]:
+    """The least and greatest value of a time column in microseconds, zeros without any; and the number of rows."""
+    first, last, count = rows.select(F.unix_micros(F.min(column)), F.unix_micros(F.max(column)), F.count("*")).first()
+    return (first or 0, last or 0), count
 
 
 def delivery_by_time(column: str, span: tuple[int, int], deliveries: int) -> Column:
