@@ -1,5 +1,7 @@
 """NumPy steps that the operators' tasks share."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -12,6 +14,13 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. The allocators would keep a worker at its peak for all later tasks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""
     mixed = values ^ (values >> np.uint64(30))

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import tickloom
+from tickloom.llm.arrays import release_memory
 from tickloom.llm.texts import in_chunks
 from tickloom.session import with_defaults
 from tickloom.sources.files import Location
@@ -22,7 +23,11 @@ from tickloom.workspace import new_folder, save_step
 Columns = Mapping[str, Any]
 Batches = Iterator[pa.RecordBatch]
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STAGE_DEFAULTS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held twice outside the heap, by the executor and by its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 _SHIPPED: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -38,7 +43,7 @@ def id_and_text(docs: DataFrame, *more: Column | str, carry: Sequence[str] = ())
 
 def save_stage(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, give up the shuffle files that led to them, and read them from there."""
-    with with_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+    with with_defaults(rows.sparkSession, _STAGE_DEFAULTS):
         return save_step(rows)
 
 
@@ -55,7 +60,12 @@ def map_rows(docs: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema:
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Apply `work` to the Arrow batches of every partition. It yields the columns of `schema` by name."""
     arrow = _prepare(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: (_batch(columns, arrow) for columns in work(batches)), schema)
+
+    def run(batches: Batches) -> Batches:
+        release_memory()
+        yield from (_batch(columns, arrow) for columns in work(batches))
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:

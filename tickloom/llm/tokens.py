@@ -3,7 +3,6 @@
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tickloom.llm.arrays import bounds_of, ranges
+from tickloom.llm.arrays import bounds_of, release_memory
 
 CHUNK_BYTES = 6 * 2**20
 _KNOWN_WORDS = 1_500_000
@@ -38,7 +37,9 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, each text followed by the end id, and the texts' bounds among them."""
         ids, bounds = _encoder(self.definition).encode(texts)
-        return np.insert(ids.astype(self.dtype), bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+        ids = np.insert(ids.astype(self.dtype), bounds[1:], self.end_id)
+        release_memory()
+        return ids, bounds + np.arange(len(bounds))
 
 
 class _Encoder:
@@ -50,47 +51,41 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.largest_id = max(self.tokenizer.get_vocab().values())
-        whole, parts = self._encode_each([" a  b,\n\tc "])[0], self._encode_each(["a", "b,", "c"])[0]
+        whole, parts = self._encode_each([" a  b,\n\tc "]), self._encode_each(["a", "b,", "c"])
         spaced = any(len(token.content.split()) != 1 for token in self.tokenizer.get_added_tokens_decoder().values())
-        self.by_word = np.array_equal(whole, parts) and not spaced
-        self.words, self.ids, self.bounds = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.by_word = whole.values.equals(parts.values) and not spaced
+        self.words, self.ids = pa.array([], pa.string()), self._encode_each([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self.by_word:
-            ids, lengths = self._encode_each(texts.to_pylist())
-            return ids, bounds_of(lengths)
+            ids = self._encode_each(texts.to_pylist())
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        local = split.flatten().dictionary_encode()
-        words = self._learn(local.dictionary)[local.indices.to_numpy()]
-        starts = self.bounds[words]
-        lengths = self.bounds[words + 1] - starts
-        return self.ids[ranges(starts, lengths)], bounds_of(lengths)[bounds_of(split.value_lengths().to_numpy())]
-
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """The places of the distinct `words` among the known ones, which they join where they are new."""
+        words = split.flatten().dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds_of(split.value_lengths().to_numpy())]
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of the distinct `words`, which join the known ones where they are new."""
         if len(self.words) > _KNOWN_WORDS:
             # The words that were met first are the frequent ones.
-            kept = _KNOWN_WORDS * 2 // 3
-            self.words, self.bounds = self.words[:kept], self.bounds[: kept + 1]
-            self.ids = self.ids[: self.bounds[-1]]
+            self.words, self.ids = (known[: _KNOWN_WORDS * 2 // 3] for known in (self.words, self.ids))
         found = pc.index_in(self.words, value_set=words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self.words) + np.arange(len(new))
         fresh = words.take(new)
-        calls = range(0, len(fresh), _WORDS_PER_CALL)
-        encoded = [self._encode_each(fresh[start : start + _WORDS_PER_CALL].to_pylist()) for start in calls]
-        self.words, self.ids, self.bounds = (
+        calls = (fresh[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(fresh), _WORDS_PER_CALL))
+        self.words, self.ids = (
             pa.concat_arrays([self.words, fresh]),
-            np.concatenate([self.ids, *(ids for ids, _ in encoded)]),
-            bounds_of(np.concatenate([np.diff(self.bounds), *(lengths for _, lengths in encoded)])),
+            pa.concat_arrays([self.ids, *map(self._encode_each, calls)]),
         )
-        return places
+        return self.ids.take(places)
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
         ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+        return pa.array(ids, pa.list_(pa.uint32()))
 
 
 @lru_cache(maxsize=1)
