@@ -108,6 +108,15 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(steps[:-1], dtype=np.int32) > 0
 
 
+def marked_runs(marked: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the longest runs of `marked` places that cross no `bounds`, and those bounds among them."""
+    joined = np.zeros(len(marked) + 1, bool)
+    np.logical_and(marked[:-1], marked[1:], out=joined[1:-1])
+    joined[bounds] = False
+    starts = np.flatnonzero(marked > joined[:-1])
+    return starts, np.flatnonzero(marked > joined[1:]) + 1, np.searchsorted(starts, bounds)
+
+
 def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes of `values`, cut at the elements that `bounds` names."""
     offsets = (bounds * values.itemsize).astype(np.int64)
@@ -122,11 +131,7 @@ def list_column(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
 
 def span_column(marked: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """For every piece between `bounds`, the `start` and `end` of its longest runs of `marked` places."""
-    joined = np.zeros(len(marked) + 1, bool)
-    np.logical_and(marked[:-1], marked[1:], out=joined[1:-1])
-    joined[bounds] = False
-    starts, ends = np.flatnonzero(marked > joined[:-1]), np.flatnonzero(marked > joined[1:]) + 1
-    cuts = np.searchsorted(starts, bounds)
+    starts, ends, cuts = marked_runs(marked, bounds)
     origins = bounds[owners_of(cuts)]
     return list_column(pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"]), cuts)
 

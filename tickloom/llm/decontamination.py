@@ -33,7 +33,8 @@ def find_contamination(
     A row is `contaminated` if words are hit and make up `min_percent` of it.
 
     Null texts have no words, on both sides. An item with a null id hits words but is not listed. Each row is judged
-    by its own text, whatever its id.
+    by its own whole text, whatever its id, and repeated items count once. Other columns are ignored unless named in
+    `carry`. No rows give no rows, and no items no hits.
     """
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
     items = save_stage(items.withColumn("key", F.xxhash64("item_id", "text")))

@@ -3,7 +3,7 @@
 Every source is a queue of tokens. In each round a queue earns its quantum, its share of a sequence, hands over
 the whole tokens that it can pay for, and carries the rest of its credit into the next round. After `r` rounds it
 has therefore handed over `floor(r * quantum)` tokens. That closed form gives every task the deficits with which
-its part of a queue starts, so that one schedule runs across all partitions, and no token is shuffled.
+its part of a queue starts, so that one schedule runs across all partitions.
 """
 
 from collections.abc import Iterator, Mapping

@@ -42,7 +42,7 @@ _SUSPECT = "@|[0-9][ ().0-9-]{6}"
 def sanitise(
     docs: DataFrame,
     context: int = 16,
-    min_support: int = 3,
+    min_support: int = 2,
     generalise_at: float = 0.9,
     remove_at: float = 0.99,
     carry: Sequence[str] = (),
@@ -133,7 +133,7 @@ def _mentions(batches: Batches, context: int) -> Iterator[Columns]:
 
 
 def _count_terms(batches: Batches) -> Iterator[Columns]:
-    present = (term_presence(Texts.of(chunk["text"]).lower().words(ALPHANUMERIC))[0] for chunk in in_chunks(batches))
+    present = (term_presence(Texts.of(chunk["text"]).lower().words(ALPHANUMERIC)) for chunk in in_chunks(batches))
     return ({"term": terms, "count": counts} for terms, counts in tally(present))
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tickloom.llm.arrays import GOLDEN, bounds_of, distinct, mix, owners_of, run_bounds, unpack_binary
+from tickloom.llm.arrays import GOLDEN, bounds_of, distinct, marked_runs, mix, owners_of, run_bounds, unpack_binary
 
 # Which bytes words are made of: all but ASCII white space, or ASCII letters, digits and all beyond ASCII.
 NON_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
@@ -17,6 +17,7 @@ ALPHANUMERIC = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 64
+# A row counts as so many bytes at least, which keeps the text numbers of a chunk of 1 MiB within 16 bits.
 _ROW_BYTES = 256
 _TEXT_BITS = np.uint64(16)
 
@@ -50,12 +51,7 @@ class Texts:
 
     def words(self, alphabet: bytes) -> "Words":
         """The longest runs of the bytes that `alphabet` marks."""
-        inside = np.frombuffer(self.data.translate(alphabet), bool)
-        joined = np.zeros(len(inside) + 1, bool)
-        np.logical_and(inside[:-1], inside[1:], out=joined[1:-1])
-        joined[self.bounds] = False
-        starts = np.flatnonzero(inside > joined[:-1])
-        return Words(self, starts, np.flatnonzero(inside > joined[1:]) + 1, np.searchsorted(starts, self.bounds))
+        return Words(self, *marked_runs(np.frombuffer(self.data.translate(alphabet), bool), self.bounds))
 
 
 @dataclass(frozen=True)
@@ -102,11 +98,10 @@ class Words:
         return [self.texts.data[start:end] for start, end in zip(self.starts[own].tolist(), self.ends[own].tolist())]
 
 
-def term_presence(*words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Every term of a chunk once for each text that has it, and the number of that text."""
-    pairs = [each.terms.view(np.uint64) << _TEXT_BITS | each.owners.view(np.uint64) for each in words]
-    pairs = distinct(np.concatenate(pairs))
-    return (pairs >> _TEXT_BITS).view(np.int64), pairs.astype(np.uint16)
+def term_presence(words: Words) -> np.ndarray:
+    """Every term of a chunk, once for each text that has it."""
+    pairs = distinct(words.terms.view(np.uint64) << _TEXT_BITS | words.owners.view(np.uint64))
+    return (pairs >> _TEXT_BITS).view(np.int64)
 
 
 def char_offsets(text: bytes, offsets: list[int]) -> list[int]:
