@@ -30,8 +30,10 @@ def test_every_byte_of_a_word_counts_for_its_hash():
 
 def test_chunks_keep_every_row_and_stay_near_their_size():
     batch = pa.record_batch({"text": ["x" * size for size in (300, 0, 5000, 700, 700, 1, 1)] + [None]})
-    chunks = [chunk["text"].to_pylist() for chunk in in_chunks([batch, batch[:0]], 1000)]
+    parts = [batch[:1], batch[:0], batch[1:4], batch[4:]]
+    chunks = [chunk["text"].to_pylist() for chunk in in_chunks(parts, 1000)]
     assert sum(chunks, []) == batch["text"].to_pylist()
+    assert list(map(len, chunks)) == [3, 1, 2, 2]
     assert all(sum(len(text) for text in chunk[:-1]) < 1000 for chunk in chunks)
 
 

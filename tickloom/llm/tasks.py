@@ -23,11 +23,8 @@ from tickloom.workspace import new_folder, save_step
 Columns = Mapping[str, Any]
 Batches = Iterator[pa.RecordBatch]
 
-_STAGE_DEFAULTS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch is held twice outside the heap, by the executor and by its Python worker.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
-}
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHIPPED: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -43,7 +40,7 @@ def id_and_text(docs: DataFrame, *more: Column | str, carry: Sequence[str] = ())
 
 def save_stage(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, give up the shuffle files that led to them, and read them from there."""
-    with with_defaults(rows.sparkSession, _STAGE_DEFAULTS):
+    with with_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
         return save_step(rows)
 
 
@@ -90,6 +87,9 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     _ship_package(spark)
+    # A batch is held twice outside the heap. Results are computed after the operator returns, so this has to stay set.
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "5m")
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes").lower() == "true"
     return to_arrow_schema(StructType.fromDDL(schema), prefers_large_types=large)
 

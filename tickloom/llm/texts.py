@@ -111,9 +111,17 @@ def char_offsets(text: bytes, offsets: list[int]) -> list[int]:
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch], size: int = 2**20, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut `batches` between rows into chunks with about `size` bytes in `column`, to bound a task's memory."""
+    """Regroup the rows of `batches` into chunks with about `size` bytes in `column`, to bound a task's memory."""
+    held, filled = [], 0
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        cuts = run_bounds(bounds_of(np.maximum(lengths, _ROW_BYTES))[:-1] // size)
+        offsets = filled + bounds_of(np.maximum(lengths, _ROW_BYTES))
+        cuts = run_bounds(offsets[:-1] // size)
         for start, end in zip(cuts[:-1], cuts[1:]):
-            yield batch.slice(start, end - start)
+            held.append(batch.slice(start, end - start))
+            if offsets[end] // size > offsets[start] // size:
+                yield pa.concat_batches(held)
+                held = []
+        filled = offsets[-1]
+    if held:
+        yield pa.concat_batches(held)
