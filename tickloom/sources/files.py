@@ -121,7 +121,8 @@ def read_parquet(spark: SparkSession, path: str, schema: Any) -> DataFrame:
 def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write `rows` to a new folder and return them as read from there."""
     write_parquet(rows, path, partition_by)
-    return read_parquet(rows.sparkSession, path, rows.schema).select(*rows.columns)
+    stored = read_parquet(rows.sparkSession, path, rows.schema)
+    return stored.select(*(f"`{name.replace('`', '``')}`" for name in rows.columns))
 
 
 def stream_parquet(
