@@ -6,15 +6,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.sources.files import save
+from tickloom.sources.files import Location, OwnFolder, save
 
 BROADCAST_BYTES = 64 * 2**20
 
+_STEPS_FOLDER: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -53,7 +56,19 @@ def save_step(rows: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate. Each such join would square it, until planning took far
     longer than running.
     """
-    return save(rows, new_folder(rows.sparkSession, "step"))
+    return save(rows, f"{_STEPS_FOLDER.get() or shared_folder(rows.sparkSession)}/step-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end of the block what `save_step` wrote in it. Results that outlive it must be stored elsewhere."""
+    folder = OwnFolder(Location(spark, shared_folder(spark)), "steps-")
+    token = _STEPS_FOLDER.set(folder.path)
+    try:
+        yield
+    finally:
+        _STEPS_FOLDER.reset(token)
+        folder.discard()
 
 
 def lookup_side(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -63,12 +78,16 @@ def lookup_side(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     A larger result is joined by shuffle, where adaptive execution splits hot keys.
     """
     rows = cut_lineage(rows)
+    return F.broadcast(rows) if measured_bytes(rows) <= max_bytes else rows
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """About how much memory `rows` would take as a broadcast. They are read once."""
     texts = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
     # A nested value takes eight bytes at most, and at least two characters of JSON.
     nested = [4 * F.octet_length(F.to_json(name)) for name, kind in rows.dtypes if "<" in kind]
     fixed = F.lit(8 * (len(rows.columns) + 2)).cast("long")
-    size = rows.select(F.sum(sum((F.coalesce(each, F.lit(0)) for each in texts + nested), fixed))).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return rows.select(F.sum(sum((F.coalesce(each, F.lit(0)) for each in texts + nested), fixed))).first()[0] or 0
 
 
 @contextmanager
