@@ -1,9 +1,13 @@
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, documents, in_order, odd_rows, prose
 from tickloom.llm.sharding import assign_shards, write_shards
+from tickloom.workspace import BROADCAST_BYTES
+
+both_plans = pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
 
 
 def split_until_it_fits(rows, limit, prefix=""):
@@ -14,17 +18,21 @@ def split_until_it_fits(rows, limit, prefix=""):
     return left | right
 
 
-def test_shards_are_those_of_splitting_one_bucket_at_a_time(spark):
+@both_plans
+def test_shards_are_those_of_splitting_one_bucket_at_a_time(spark, broadcast_bytes):
     docs = documents(spark, [(at, prose(at, at % 30 if at % 200 else 400)) for at in range(1500)])
     hashed = docs.select("doc_id", F.lpad(F.bin(F.xxhash64("doc_id")), 64, "0"), F.octet_length("text")).collect()
-    assigned = assign_shards(docs, 1000)
+    assigned = assign_shards(docs, 1000, broadcast_bytes=broadcast_bytes)
     assert dict(assigned.select("doc_id", "shard_prefix").collect()) == split_until_it_fits(hashed, 1000)
     assert "Python" not in (plan := assigned._jdf.queryExecution().executedPlan().toString()) and "Arrow" not in plan
+    assert broadcast_bytes or "Generate" not in plan, "texts must not be multiplied before a shuffle"
 
 
-def test_a_hot_key_spreads_and_only_single_texts_exceed_the_limit(spark):
+@both_plans
+def test_a_hot_key_spreads_and_only_single_texts_exceed_the_limit(spark, broadcast_bytes):
     rows = odd_rows() + [(7, "the same row")] * 900 + [(None, f"no id {at}") for at in range(300)]
-    assigned = assign_shards(documents(spark, rows).withColumn("shard_id", F.lit("old")), 1000)
+    docs = documents(spark, rows).withColumn("shard_id", F.lit("old"))
+    assigned = assign_shards(docs, 1000, broadcast_bytes=broadcast_bytes)
     shards = defaultdict(list)
     for row in (result := assigned.collect()):
         shards[row.shard_prefix].append(row)

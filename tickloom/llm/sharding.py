@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.tasks import save_stage
 from tickloom.sources.files import write_parquet
-from tickloom.workspace import lookup_side
+from tickloom.workspace import BROADCAST_BYTES, lookup_side, measured_bytes
 
 SHARD_COLUMNS = ("n_bytes", "shard_id", "shard_prefix", "shard_depth", "shard_bytes")
 
@@ -20,20 +20,24 @@ _BITS = 62
 _BITS_PER_PASS = 8
 
 
-def assign_shards(docs: DataFrame, max_bytes: int = 16 * 2**20, key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    docs: DataFrame, max_bytes: int = 16 * 2**20, key: str = "doc_id", broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Every row with its `n_bytes` of text and its shard: id, hash prefix, depth and the bytes in it.
 
     Rows of one `key`, null included, stay together unless they alone are too large; then they spread over further
     bits at random. A text larger than `max_bytes` gets a shard to itself, the only kind that exceeds the limit.
     A null text has no bytes. Empty buckets are no shards, so no rows give no rows. All other columns stay, but for
     those named like the added ones, which are replaced.
+
+    A directory of `broadcast_bytes` or less is sent to the texts. With a larger one they are shuffled once.
     """
     rows = docs.drop(*SHARD_COLUMNS).select(
         F.struct("*").alias("row"),
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.shiftrightunsigned(F.xxhash64(key), 64 - _BITS).bitwiseOR(2**_BITS).alias("address"),
     )
-    placed, directory = _place(rows, max_bytes)
+    placed, directory = _place(rows, max_bytes, broadcast_bytes)
     overflows = (F.col("shard_bytes") > max_bytes) & (F.col("shard_rows") > 1)
     if not directory.where(overflows).isEmpty():
         free_bits = _BITS - F.col("shard_depth")
@@ -41,8 +45,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = 16 * 2**20, key: str = "doc_
         noise = F.pmod(F.xxhash64(F.monotonically_increasing_id()), choices)
         address = (_shift("shiftleft", F.col("shard_id"), free_bits) + noise).alias("address")
         # The new addresses are stored, as a second computation might draw others.
-        spread, _ = _place(save_stage(placed.where(overflows).select("row", "n_bytes", address)), max_bytes)
-        placed = placed.where(~overflows).unionByName(spread)
+        spread = save_stage(placed.where(overflows).select("row", "n_bytes", address))
+        placed = placed.where(~overflows).unionByName(_place(spread, max_bytes, broadcast_bytes)[0])
     return placed.withColumn("shard_prefix", F.substring(F.bin("shard_id"), 2, _BITS)).select("row.*", *SHARD_COLUMNS)
 
 
@@ -59,12 +63,22 @@ def _bucket(depth: Column) -> Column:
     return _shift("shiftright", F.col("address"), _BITS - depth)
 
 
-def _place(rows: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+def _place(rows: DataFrame, max_bytes: int, broadcast_bytes: int) -> tuple[DataFrame, DataFrame]:
     """The rows with their entries in the directory, and the directory."""
-    directory = lookup_side(_directory(save_stage(rows.select("address", "n_bytes")), max_bytes))
+    sizes = save_stage(rows.select("address", "n_bytes"))
+    directory = save_stage(_directory(sizes, max_bytes))
+    if measured_bytes(directory) <= broadcast_bytes:
+        return _look_up(rows, F.broadcast(directory)), directory
+    # Probing by shuffle sends a row once for each depth, so only the addresses do it.
+    entries = save_stage(_look_up(sizes.select("address").distinct(), directory))
+    return rows.join(entries, "address"), directory
+
+
+def _look_up(rows: DataFrame, directory: DataFrame) -> DataFrame:
+    """Try every address at all the depths that occur. Exactly one of its prefixes is in the directory."""
     depths = [row.shard_depth for row in directory.select("shard_depth").distinct().collect()] or [0]
     probes = rows.withColumn("shard_id", F.explode(F.array(*(_bucket(F.lit(depth)) for depth in depths))))
-    return probes.join(directory, "shard_id"), directory
+    return probes.join(directory, "shard_id")
 
 
 def _directory(sizes: DataFrame, max_bytes: int) -> DataFrame:
