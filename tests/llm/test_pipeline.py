@@ -15,7 +15,9 @@ from tests.llm.test_decontamination import every_window_search
 from tests.llm.test_repeats import without_repeated_bytes, without_repeated_words
 from tests.llm.test_tokens import plain_ids
 from tickloom.llm import queries
-from tickloom.llm.pipeline import DOCUMENT_COLUMNS
+from tickloom.llm.pipeline import DOCUMENT_COLUMNS, run_stages
+from tickloom.llm.tasks import save_stage
+from tickloom.workspace import shared_folder
 
 ITEM = prose(5000, 30)
 CLEAN = [(at, prose(100 + at, 60, 300)) for at in range(150)]
@@ -62,6 +64,21 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     assert sum(piece.length for piece in pieces) == sum(map(len, plain_ids(row[1] for row in rows)))
 
 
+def test_a_run_keeps_its_input_and_only_its_last_result(spark, folder):
+    def tables():
+        return {marker.parent for marker in Path(shared_folder(spark)).rglob("_SUCCESS")} - earlier
+
+    def halve(spark, docs, sf_dir):
+        held.append(len(tables()))
+        return save_stage(docs).where(f"doc_id < {64 >> len(held)} AND doc_id >= 0")
+
+    earlier, held, docs = set(), [], queries.read_documents(spark, folder)
+    earlier = tables()
+    result = run_stages(spark, [(name, halve) for name in ("first", "second", "third")], docs, folder)
+    assert (held, [table.name.partition("-")[0] for table in tables()]) == ([0, 1, 1], ["third"])
+    assert (result.count(), docs.count()) == (8, len(CLEAN + TOXIC + PLANTED + odd_rows()))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_without_documents(spark, folder, name, stage):
     assert stage(spark, documents(spark, []), folder).count() == 0

@@ -5,6 +5,8 @@ Each takes a session, the documents that the stage before it kept, and the datas
 column, and no documents give no rows.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,32 @@ from tickloom.llm.near_duplicates import near_duplicate_groups
 from tickloom.llm.packing import pack_documents
 from tickloom.llm.pii import sanitise
 from tickloom.llm.queries import TOXIC_SCORE, read_table, toxicity_model
+from tickloom.llm.tasks import save_stage
 from tickloom.llm.tokens import Vocabulary
 from tickloom.llm.toxicity import score_toxicity
+from tickloom.sources.files import Location, OwnFolder
+from tickloom.workspace import shared_folder, temporary_steps
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Apply the named `stages` in turn, each to the stored result of the one before, and return the last result.
+
+    Once a result is stored, the stage's own steps and the result before it are deleted. So the shared folder holds
+    two results at a time, however many stages there are.
+    """
+    shared, stored = Location(spark, shared_folder(spark)), None
+    for name, stage in stages:
+        superseded, stored = stored, OwnFolder(shared, f"{name}-")
+        with temporary_steps(spark):
+            docs = save_stage(stage(spark, docs, sf_dir), stored.path)
+        if superseded:
+            superseded.discard()
+    return docs
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that are probably toxic. Each is judged by its own text, and an empty one is not toxic."""

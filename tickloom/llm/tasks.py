@@ -17,7 +17,7 @@ import tickloom
 from tickloom.llm.arrays import release_memory
 from tickloom.llm.texts import in_chunks
 from tickloom.session import with_defaults
-from tickloom.sources.files import Location
+from tickloom.sources.files import Location, save
 from tickloom.workspace import new_folder, save_step
 
 Columns = Mapping[str, Any]
@@ -38,10 +38,10 @@ def id_and_text(docs: DataFrame, *more: Column | str, carry: Sequence[str] = ())
     return docs.select(F.col("doc_id").cast("long"), text, *more, *carried)
 
 
-def save_stage(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder, give up the shuffle files that led to them, and read them from there."""
+def save_stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write `rows` to `path` or the shared folder, give up the shuffle files that led to them, and read them back."""
     with with_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
-        return save_step(rows)
+        return save(rows, path) if path else save_step(rows)
 
 
 def map_rows(docs: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
