@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.llm import pipeline
 from tickloom.llm.packing import assemble_sequences
 from tickloom.llm.queries import read_documents
-from tickloom.llm.tasks import save_stage
 from tickloom.session import build_session
 from tickloom.sources.files import write_parquet
 
@@ -25,10 +24,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents` in `sf_dir`, and return the pieces of the packed sequences."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = save_stage(stage(spark, docs, sf_dir))
-    return docs
+    return pipeline.run_stages(spark, STAGES, read_documents(spark, sf_dir), sf_dir)
 
 
 def main() -> None:
