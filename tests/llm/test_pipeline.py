@@ -15,7 +15,7 @@ from tests.llm.test_decontamination import every_window_search
 from tests.llm.test_repeats import without_repeated_bytes, without_repeated_words
 from tests.llm.test_tokens import plain_ids
 from tickloom.llm import queries
-from tickloom.llm.pipeline import DOCUMENT_COLUMNS, run_stages
+from tickloom.llm.pipeline import DOCUMENT_COLUMNS, drop_near_duplicates, run_stages
 from tickloom.llm.tasks import save_stage
 from tickloom.workspace import shared_folder
 
@@ -64,6 +64,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     assert sum(piece.length for piece in pieces) == sum(map(len, plain_ids(row[1] for row in rows)))
 
 
+def test_repeated_rows_stay_once_unless_their_group_has_a_smaller_id(spark, folder):
+    kept = [(1, prose(1, 40)), (3, prose(3, 40)), (3, "other text"), (4, None), (None, "no id"), (None, "none either")]
+    rows = [*kept, *kept[1:], (2, prose(1, 40)), (2, prose(1, 40))]
+    result = drop_near_duplicates(spark, documents(spark, rows), folder)
+    assert in_order(result.select("doc_id", "text")) == in_order(kept)
+
+
 def test_a_run_keeps_its_input_and_only_its_last_result(spark, folder):
     def tables():
         return {marker.parent for marker in Path(shared_folder(spark)).rglob("_SUCCESS")} - earlier

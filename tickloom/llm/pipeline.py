@@ -19,7 +19,7 @@ from tickloom.llm.tasks import save_stage
 from tickloom.llm.tokens import Vocabulary
 from tickloom.llm.toxicity import score_toxicity
 from tickloom.sources.files import Location, OwnFolder
-from tickloom.workspace import shared_folder, temporary_steps
+from tickloom.workspace import lookup_side, shared_folder, temporary_steps
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -54,11 +54,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     An id stays with all its texts if one of them leads its group. Rows without words or id are in no group.
     Of rows with the same id and text, the one whose other columns sort first stays.
     """
-    groups = near_duplicate_groups(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    dropped = groups.where(~F.col("kept")).select("doc_id")
-    kept = docs.select(*DOCUMENT_COLUMNS).join(dropped, "doc_id", "anti")
+    verdict = F.max("kept").alias("kept"), F.count("*").alias("rows")
+    ids = near_duplicate_groups(docs).groupBy(F.col("doc_id").alias("id")).agg(*verdict)
+    # Only the texts of repeated ids are grouped. The others are just filtered.
+    touched = save_stage(ids.where(~F.col("kept") | (F.col("rows") > 1)))
+    docs, same_id = docs.select(*DOCUMENT_COLUMNS), F.col("doc_id").eqNullSafe(F.col("id"))
+    single = docs.join(lookup_side(touched.select("id")), same_id, "anti")
+    repeated = docs.join(lookup_side(touched.where("kept").select("id")), same_id, "semi")
     rest = F.min(F.struct("lang", "source", "n_chars")).alias("rest")
-    return kept.groupBy("doc_id", "text").agg(rest).select("doc_id", "text", "rest.*")
+    return single.unionByName(repeated.groupBy("doc_id", "text").agg(rest).select("doc_id", "text", "rest.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
