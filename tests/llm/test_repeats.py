@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Row
 
 from tests.llm.corpus import documents, edited, in_order, odd_rows, prose
+from tickloom.llm import questions
 from tickloom.llm.arrays import bounds_of
 from tickloom.llm.fm_index import FMIndex, remove_repeated_words
 from tickloom.llm.suffix_arrays import SuffixLevels, remove_repeated_bytes
@@ -119,3 +120,22 @@ def test_the_blocks_are_shuffled_once(spark):
     result.collect()
     final = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert sum("FileScan" in line and "doc_ids" in line for line in final.splitlines()) == 1
+
+
+def test_no_task_hears_from_every_block_about_a_passage_that_all_of_them_have(spark, monkeypatch):
+    map_groups = questions.map_groups
+
+    def with_few_senders(rows, key, work, schema):
+        def checked(group):
+            assert len(set(group["block"].to_pylist())) <= 25
+            return work(group)
+
+        return map_groups(rows, key, checked, schema)
+
+    monkeypatch.setattr(questions, "map_groups", with_few_senders)
+    # Each row is a block. Two rows share the least id, and some texts come twice.
+    passage = prose(20, 9)
+    rows = [(max(60 - at, 2), f"{prose(at % 50, 8)} {passage} {prose(100 + at, at % 3)}") for at in range(60)]
+    docs, options = documents(spark, rows), {"block_bytes": 1, "shard_segments": 12}
+    assert in_order(remove_repeated_words(docs, 6, **options)) == in_order(without_repeated_words(rows, 6))
+    assert in_order(remove_repeated_bytes(docs, 30, **options)) == in_order(without_repeated_bytes(rows, 30))

@@ -8,8 +8,8 @@
 4. The other segments go to the shard of their anchor. Of equal segments a block sends two at most.
 5. A shard's index marks the repeated windows, comparing content and not hashes, and the marks return to the blocks.
 
-A block and a shard exchange one packed row per step. Each step is a function of stored tables, so Spark can redo
-any task. On very large corpora raise `block_bytes`: a shard may get two segments from every block.
+Each step is a function of stored tables, so Spark can redo any task. With more blocks than a shard takes segments,
+relays combine equal anchors and segments on the way (see `questions`), so that no task hears from every block.
 """
 
 from abc import ABC, abstractmethod
@@ -20,7 +20,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -28,11 +27,8 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import (
     GOLDEN,
-    binary_column,
-    bounds_of,
     covered,
     mix,
-    owners_of,
     ranges,
     run_bounds,
     shard_of,
@@ -40,19 +36,23 @@ from tickloom.llm.arrays import (
     span_column,
     unpack_binary,
 )
-from tickloom.llm.tasks import Batches, Columns, id_and_text, map_batches, map_cogroups, map_groups, save_stage
+from tickloom.llm.questions import (
+    ANCHORS,
+    BY_ANCHOR,
+    BY_WINDOW,
+    HOT,
+    REPEATED,
+    SEGMENTS,
+    Bundle,
+    Counting,
+    Marking,
+    anchor_rows,
+    anchor_statuses,
+)
+from tickloom.llm.tasks import Batches, Columns, id_and_text, map_batches, map_cogroups, save_stage
 from tickloom.llm.texts import Texts, in_chunks
 
 _BLOCKS = "block long, doc_ids array<long>, bounds binary, data binary"
-_ANCHORS = "shard long, block long, anchors binary"
-_SEGMENTS = "shard long, block long, headers binary, data binary"
-_ANSWERS = "block long, step int, shard long, answer binary, repeated long, hot long"
-_HEADER = np.dtype([("size", "<i4"), ("windows", "<i4"), ("rank", "<i8")])
-
-_SINGLE, _REPEATED, _HOT = range(3)
-_BY_ANCHOR, _BY_WINDOW, _MARKS = range(3)
-_COUNT_BITS = np.uint64(16)
-_MAX_COUNT = 2**16 - 1
 _ANCHORS_PER_SHARD = 2**19
 _WINDOWS_AT_ONCE = 2**15
 
@@ -142,18 +142,21 @@ class RepeatSearch:
     def run(self, docs: DataFrame, schema: str) -> DataFrame:
         """One row for each of `docs`, with `doc_id`, the removed `spans`, and `schema` as `kind.remove` gives it."""
         blocks = save_stage(map_batches(id_and_text(docs), self._pack, _BLOCKS))
-        anchors = map_batches(blocks, partial(self._send_anchors, shards=blocks.count() // 2 + 1), _ANCHORS)
-        answers = save_stage(map_groups(anchors, "shard", partial(self._count, step=_BY_ANCHOR), _ANSWERS))
+        count = blocks.count()
+        relays = count // self.shard_segments + 1
+        anchors = map_batches(blocks, partial(self._send_anchors, shards=count // 2 + 1), ANCHORS)
+        answers = save_stage(Counting(BY_ANCHOR, hot_above=2 * self.shard_segments).ask(anchors, relays))
         repeated, hot = (total or 0 for total in answers.agg(F.sum("repeated"), F.sum("hot")).first())
         # The remaining steps make one plan, in which all their groupings share one shuffle of the blocks.
         hot_windows = hot * self.window // 2
         if hot:
             send = partial(self._send_hot_windows, shards=hot_windows // _ANCHORS_PER_SHARD + 1)
-            anchors = map_cogroups(blocks, answers, "block", send, _ANCHORS)
-            answers = answers.union(map_groups(anchors, "shard", partial(self._count, step=_BY_WINDOW), _ANSWERS))
+            anchors = map_cogroups(blocks, answers, "block", send, ANCHORS)
+            answers = answers.union(Counting(BY_WINDOW).ask(anchors, relays))
         shards = (repeated + hot_windows // 2) // self.shard_segments + 1
-        segments = map_cogroups(blocks, answers, "block", partial(self._send_segments, shards=shards), _SEGMENTS)
-        answers = answers.union(map_groups(segments, "shard", self._mark, _ANSWERS))
+        segments = map_cogroups(blocks, answers, "block", partial(self._send_segments, shards=shards), SEGMENTS)
+        marking = Marking(partial(self.kind.mark, window=self.window), self.kind.earlier_only)
+        answers = answers.union(marking.ask(segments, relays))
         schema = f"doc_id long, {schema}, spans array<struct<start: long, end: long>>"
         return map_cogroups(blocks, answers, "block", partial(self._finish, shards=shards), schema)
 
@@ -173,117 +176,36 @@ class RepeatSearch:
 
     def _send_anchors(self, batches: Batches, shards: int) -> Iterator[Columns]:
         for stored in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            yield _anchor_rows(stored, self._open(stored).segments(), shards)
+            yield anchor_rows(stored["block"][0].as_py(), self._open(stored).segments().anchors, shards)
 
     def _send_hot_windows(self, stored: pa.Table, answers: pa.Table, shards: int) -> Columns:
         block = self._open(stored)
         segments = block.segments()
-        hot = segments.take(_counted(segments, answers, _BY_ANCHOR) == _HOT)
-        return _anchor_rows(stored, block.single_windows(hot), shards)
-
-    def _count(self, rows: pa.Table, step: int) -> Columns:
-        packed, bounds = unpack_binary(rows["anchors"], "<u8")
-        counts = (packed & np.uint64(_MAX_COUNT)).view(np.int64)
-        places = np.unique(packed >> _COUNT_BITS, return_inverse=True)[1]
-        totals = np.bincount(places, counts)[places]
-        hot = (totals > 2 * self.shard_segments) & (step == _BY_ANCHOR)
-        status = np.select([hot, totals > 1], [_HOT, _REPEATED], _SINGLE).astype(np.uint8)
-        repeated = np.add.reduceat(np.minimum(counts, 2) * (status == _REPEATED), bounds[:-1])
-        hot = np.add.reduceat(counts * hot, bounds[:-1])
-        return _answer_rows(rows, step, binary_column(status, bounds), repeated, hot)
-
-    def _outbox(self, stored: pa.Table, answers: pa.Table, block: Block, shards: int) -> "_Outbox":
+        hot = segments.take(anchor_statuses(segments.anchors, answers, BY_ANCHOR) == HOT)
+        return anchor_rows(stored["block"][0].as_py(), block.single_windows(hot).anchors, shards)
+
+    def _candidates(self, stored: pa.Table, answers: pa.Table, block: Block, shards: int) -> tuple[Segments, Bundle]:
+        """A block's segments that may repeat: where they lie, and what the shards are told of them."""
         segments = block.segments()
-        status = _counted(segments, answers, _BY_ANCHOR)
-        singles = block.single_windows(segments.take(status == _HOT))
-        singles = singles.take(_counted(singles, answers, _BY_WINDOW) == _REPEATED)
-        segments = Segments.join([segments.take(status == _REPEATED), singles])
+        status = anchor_statuses(segments.anchors, answers, BY_ANCHOR)
+        singles = block.single_windows(segments.take(status == HOT))
+        singles = singles.take(anchor_statuses(singles.anchors, answers, BY_WINDOW) == REPEATED)
+        segments = Segments.join([segments.take(status == REPEATED), singles])
         starts, ends = block.byte_spans(segments.starts, segments.starts + segments.windows + self.window - 1)
         texts = [block.texts.data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
         texts = pa.array(texts, pa.large_binary())
         doc_ids = stored["doc_ids"][0].values.fill_null(2**63 - 1).to_numpy()
         ranks = doc_ids[np.searchsorted(block.bounds, segments.starts, "right") - 1]
         homes = shard_of(segments.anchors, shards)
-        return _Outbox(segments, texts, ranks, homes, *self._stand_ins(texts, ranks, homes))
-
-    def _stand_ins(self, texts: pa.Array, ranks: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of equal segments the first, and one for all later ones, sorted by `homes`; and which stands for each."""
-        ranks = ranks if self.kind.earlier_only else np.arange(len(texts))
-        codes = texts.dictionary_encode().indices.to_numpy().astype(np.int64)
-        least = np.full(len(codes), 2**63 - 1)
-        np.minimum.at(least, codes, ranks)
-        groups = homes * (2 * len(codes)) + 2 * codes + (ranks > least[codes])
-        return np.unique(groups, return_index=True, return_inverse=True)[1:]
+        return segments, Bundle(texts, ranks, segments.windows, homes, self.kind.earlier_only)
 
     def _send_segments(self, stored: pa.Table, answers: pa.Table, shards: int) -> Columns:
-        outbox = self._outbox(stored, answers, self._open(stored), shards)
-        data, bounds = unpack_binary(outbox.texts.take(outbox.sent))
-        headers = np.empty(len(outbox.sent), _HEADER)
-        headers["size"], headers["rank"] = np.diff(bounds), outbox.ranks[outbox.sent]
-        headers["windows"] = outbox.segments.windows[outbox.sent]
-        cuts, address = _address(stored, outbox.homes[outbox.sent])
-        return {**address, "headers": binary_column(headers, cuts), "data": binary_column(data, bounds[cuts])}
-
-    def _mark(self, rows: pa.Table) -> Columns:
-        headers, bounds = unpack_binary(rows["headers"], _HEADER)
-        texts = binary_column(unpack_binary(rows["data"])[0], bounds_of(headers["size"]))
-        windows, ranks, zeros = headers["windows"], headers["rank"], np.zeros(len(rows), np.int64)
-        indexed, stand_ins = self._stand_ins(texts, ranks, np.zeros(len(ranks), np.int64))
-        marks = self.kind.mark(Texts.of(texts.take(indexed)), ranks[indexed], self.window)
-        marks = marks[ranges(bounds_of(windows[indexed])[stand_ins], windows)]
-        return _answer_rows(rows, _MARKS, binary_column(marks, bounds_of(windows)[bounds]), zeros, zeros)
+        return self._candidates(stored, answers, self._open(stored), shards)[1].rows(stored["block"][0].as_py())
 
     def _finish(self, stored: pa.Table, answers: pa.Table, shards: int) -> Columns:
         block = self._open(stored)
-        outbox = self._outbox(stored, answers, block, shards)
-        starts, windows, _ = outbox.segments
-        marks = _answer(answers, _MARKS).view(bool)[ranges(bounds_of(windows[outbox.sent])[outbox.stand_ins], windows)]
-        repeats = ranges(starts, windows)[marks]
+        segments, bundle = self._candidates(stored, answers, block, shards)
+        repeats = ranges(segments.starts, segments.windows)[bundle.marks(answers)]
         removed = covered(block.bounds[-1], repeats, repeats + self.window)
         spans = span_column(removed, block.bounds)
         return {"doc_id": stored["doc_ids"][0].values, **block.remove(removed), "spans": spans}
-
-
-class _Outbox(NamedTuple):
-    """A block's segments that may repeat, which of them are `sent`, and which of those stands in for each."""
-
-    segments: Segments
-    texts: pa.Array
-    ranks: np.ndarray
-    homes: np.ndarray
-    sent: np.ndarray
-    stand_ins: np.ndarray
-
-
-def _address(stored: pa.Table | pa.RecordBatch, homes: np.ndarray) -> tuple[np.ndarray, Columns]:
-    """Where to cut values with these sorted `homes` into rows, and those rows' shard and block."""
-    cuts = run_bounds(homes)
-    return cuts, {"shard": homes[cuts[:-1]], "block": np.full(len(cuts) - 1, stored["block"][0].as_py())}
-
-
-def _anchor_rows(stored: pa.Table | pa.RecordBatch, segments: Segments, shards: int) -> Columns:
-    """A block's distinct anchors in order, each with its count in the low bits."""
-    anchors = np.sort(segments.anchors >> _COUNT_BITS)
-    runs = run_bounds(anchors)
-    packed = anchors[runs[:-1]] << _COUNT_BITS | np.minimum(np.diff(runs), _MAX_COUNT).view(np.uint64)
-    cuts, address = _address(stored, shard_of(packed, shards))
-    return {**address, "anchors": binary_column(packed, cuts)}
-
-
-def _answer_rows(rows: pa.Table, step: int, answer: pa.Array, repeated: np.ndarray, hot: np.ndarray) -> Columns:
-    address = {"block": rows["block"], "step": [step] * len(rows), "shard": rows["shard"]}
-    return {**address, "answer": answer, "repeated": repeated, "hot": hot}
-
-
-def _answer(answers: pa.Table, step: int) -> np.ndarray:
-    """What the shards answered a block in one step, in the order in which it asked."""
-    return unpack_binary(answers.filter(pc.equal(answers["step"], step)).sort_by("shard")["answer"])[0]
-
-
-def _counted(segments: Segments, answers: pa.Table, step: int) -> np.ndarray:
-    """Whether the anchor of each segment turned out single, repeated or hot."""
-    anchors = segments.anchors >> _COUNT_BITS
-    order = np.argsort(anchors)
-    status = np.empty(len(order), np.uint8)
-    status[order] = _answer(answers, step)[owners_of(run_bounds(anchors[order]))]
-    return status
