@@ -7,6 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.typing import DTypeLike
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -146,3 +147,25 @@ def unpack_binary(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike = "u1") -
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return values, (offsets - offsets[0]) // values.itemsize
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """Compress integers that are not negative. Each byte of them, in each row of a matrix, is coded by itself."""
+    width, packer = max(-(-int(values.max(initial=0)).bit_length() // 8), 1), zstandard.ZstdCompressor(1)
+    stream, parts = packer.compressobj(width * values.size), [bytes([width])]
+    for byte in range(width):
+        for row in np.atleast_2d(values):
+            parts.append(stream.compress((row >> 8 * byte).astype(np.uint8)))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*parts, stream.flush()])
+
+
+def expand(squeezed: pa.BinaryScalar, dtype: DTypeLike = "<i8") -> np.ndarray:
+    """The values that were given to `squeeze`, row after row."""
+    data = memoryview(squeezed.as_buffer())
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    values = planes[-1].astype(dtype)
+    for plane in planes[-2::-1]:
+        values <<= 8
+        values |= plane
+    return values

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.decontamination import find_contamination
 from tickloom.llm.fm_index import remove_repeated_words
+from tickloom.llm.language_model import train_model
+from tickloom.llm.merkle import build_manifest
 from tickloom.llm.near_duplicates import near_duplicate_groups
 from tickloom.llm.packing import pack_documents
+from tickloom.llm.periodic_runs import find_periodic_runs
 from tickloom.llm.pii import ENTITY_KINDS, sanitise
 from tickloom.llm.records import read_records, write_records
 from tickloom.llm.sharding import assign_shards
@@ -29,9 +32,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
-def is_held_out() -> Column:
-    """The third of the ids whose labels are kept back for judging the toxicity model."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+def is_held_out(folds: int = 3) -> Column:
+    """The one in so many ids that is kept back for judging a model. A null id is not."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 1, F.lit(False))
 
 
 def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
@@ -111,3 +114,38 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     kept = remove_repeated_bytes(read_documents(spark, sf_dir))
     n_spans = F.size("spans").cast("long").alias("n_spans")
     return kept.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log10 probability of each document, by word frequencies and by a trigram model of four fifths of them."""
+    held_out = is_held_out(5)
+    model, scores = train_model(read_documents(spark, sf_dir), new_folder(spark, "language-model"), ~held_out)
+    train_tokens = F.lit(model.unigrams.tokens).cast("long").alias("train_tokens")
+    counts = "n_tokens", "n_known", train_tokens
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the longest of them, and digests of all runs and the collapsed text."""
+    first_longest = F.array_position("runs.length", F.array_max("runs.length")).cast("int") - 1
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run["length"], run.period))
+    return (
+        find_periodic_runs(docs)
+        .withColumn("longest", F.get("runs", first_longest))
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("text", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def manifest_report(docs: DataFrame, received: DataFrame) -> DataFrame:
+    """Write the manifest of `docs` to the shared folder, and check every row of a `received` copy against it."""
+    checked = build_manifest(docs, new_folder(docs.sparkSession, "manifest")).verify(received)
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.before, step.after)), "")
+    digest = F.sha2(siblings, 256).alias("proof_sha256")
+    return checked.select("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")

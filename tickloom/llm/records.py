@@ -22,12 +22,12 @@ from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyarrow import NativeFile, fs
+from pyarrow import NativeFile
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.tasks import Batches, Columns, id_and_text, map_batches
+from tickloom.llm.tasks import Batches, Columns, id_and_text, map_batches, open_folder
 from tickloom.llm.texts import in_chunks
 from tickloom.llm.tokens import CHUNK_BYTES, Vocabulary
 from tickloom.session import shuffle_partitions
@@ -106,16 +106,12 @@ def _masked_checksum(data: bytes) -> bytes:
     return _CHECKSUM.pack(((checksum >> 15 | checksum << 17) + _MASK_OFFSET) & 0xFFFFFFFF)
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _write_shard(batches: Batches, folder: str, vocabulary: Vocabulary) -> Iterator[Columns]:
     chunks = in_chunks(batches, CHUNK_BYTES)
     if (first := next(chunks, None)) is None:
         return
     shard = TaskContext.get().partitionId()
-    system, root = _open_folder(folder)
+    system, root = open_folder(folder)
     name, tokens = f"shard-{shard:06d}-{uuid.uuid4().hex[:12]}.records", 0
     with system.open_output_stream(f"{root}/{name}", compression=None) as file:
         for chunk in chain([first], chunks):
@@ -140,7 +136,7 @@ def _write_shard(batches: Batches, folder: str, vocabulary: Vocabulary) -> Itera
 
 
 def _fetch(batches: Batches, folder: str) -> Iterator[Columns]:
-    system, root = _open_folder(folder)
+    system, root = open_folder(folder)
     for batch in batches:
         entries = map(_Entry, *(batch[name].to_pylist() for name in _Entry._fields))
         portions = np.cumsum(batch["size"].to_numpy()) // _READ_BYTES

@@ -4,11 +4,13 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,14 +19,17 @@ import tickloom
 from tickloom.llm.arrays import release_memory
 from tickloom.llm.texts import in_chunks
 from tickloom.session import with_defaults
-from tickloom.sources.files import Location, save
-from tickloom.workspace import new_folder, save_step
+from tickloom.sources.files import Location, OwnFolder, save
+from tickloom.workspace import lookup_side, new_folder, save_step, shared_folder
 
 Columns = Mapping[str, Any]
 Batches = Iterator[pa.RecordBatch]
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_MAX_TASKS = 2**16
+# Spark counts a task's rows in so many low bits of their increasing ids.
+_ROW_BITS = 33
 _SHIPPED: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -44,6 +49,35 @@ def save_stage(rows: DataFrame, path: str | None = None) -> DataFrame:
         return save(rows, path) if path else save_step(rows)
 
 
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows` as a table in the shared folder, which is deleted at the end of the block."""
+    folder = OwnFolder(Location(rows.sparkSession, shared_folder(rows.sparkSession)), "scratch-")
+    try:
+        yield save_stage(rows, folder.path)
+    finally:
+        folder.discard()
+
+
+def numbered(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """`rows` with their number `name` in this `order`, from 0, at the cost of one shuffle."""
+    stored = save_stage(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    stored = stored.withColumn("task", F.shiftright(name, _ROW_BITS))
+    shift = F.sum("count").over(Window.orderBy("task")) - F.col("count") - F.shiftleft("task", _ROW_BITS)
+    shifts = lookup_side(stored.groupBy("task").count().select("task", shift.alias("shift")))
+    return stored.join(shifts, "task").select(*rows.columns, (F.col(name) + F.col("shift")).alias(name))
+
+
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which a task reaches a folder."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def single_rows(batches: Batches) -> Batches:
+    """Large rows, one at a time."""
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
 def map_rows(docs: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """`doc_id` and `carried` of every row, with the columns of `schema` that `work` computes for a chunk of rows."""
     passed = {name: kind for name, kind in docs.dtypes if name in ("doc_id", "carried")}
@@ -71,6 +105,12 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], s
     return rows.groupBy(key).applyInArrow(lambda group: pa.table(_batch(work(group), arrow)), schema)
 
 
+def map_shards(rows: DataFrame, shards: int, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """`map_groups` by `shard`, a number below `shards`. Hashing would give some tasks several and others none."""
+    dealt = rows.withColumn("task", F.col("shard").cast("int")).repartitionById(min(max(shards, 1), _MAX_TASKS), "task")
+    return map_groups(dealt, "task", work, schema)
+
+
 def map_cogroups(
     left: DataFrame, right: DataFrame, key: str, work: Callable[[pa.Table, pa.Table], Columns], schema: str
 ) -> DataFrame:

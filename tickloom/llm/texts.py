@@ -9,7 +9,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tickloom.llm.arrays import GOLDEN, bounds_of, distinct, marked_runs, mix, owners_of, run_bounds, unpack_binary
+from tickloom.llm.arrays import (
+    GOLDEN,
+    binary_column,
+    bounds_of,
+    distinct,
+    marked_runs,
+    mix,
+    owners_of,
+    run_bounds,
+    unpack_binary,
+)
 
 # Which bytes words are made of: all but ASCII white space, or ASCII letters, digits and all beyond ASCII.
 NON_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
@@ -92,6 +102,12 @@ class Words:
         """The first `size` bytes of each word."""
         return Words(self.texts, self.starts, np.minimum(self.ends, self.starts + size), self.bounds)
 
+    def spelled(self) -> pa.Array:
+        """The bytes of each word."""
+        words_and_gaps = np.append(np.column_stack([self.starts, self.ends]), len(self.texts.data))
+        pieces = binary_column(np.frombuffer(self.texts.data, np.uint8), words_and_gaps)
+        return pieces.take(np.arange(0, len(pieces), 2))
+
     def of_text(self, text: int) -> list[bytes]:
         """The words of one text."""
         own = slice(self.bounds[text], self.bounds[text + 1])
