@@ -80,3 +80,15 @@ def forget_last_commit(checkpoint: Path) -> None:
 
 def parquet_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """What changes whenever anything in `folder` is written, added or deleted."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute `rows`, whose plan has no shuffle, and return how many rows its file scans passed on."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(at).metrics().apply("numOutputRows").value() for at in range(leaves.size()))

@@ -14,7 +14,8 @@ from tickloom.sources.files import Location, stream_parquet
 from tickloom.sources.topic import FolderTopic, Intake
 from tickloom.streaming.alerts import LateTicksJob, PriceJumpJob
 from tickloom.streaming.archive import ArchiveJob, DedupJob
-from tickloom.streaming.dashboard import VIEWS, DashboardJob
+from tickloom.streaming.changes import ChangeFeedJob
+from tickloom.streaming.dashboard import VIEWS, DashboardJob, DeliveryDashboardJob
 from tickloom.streaming.history import HistoryJob, RollingHistory
 from tickloom.streaming.live_views import KpiJob, SnapshotJob, SummaryJob
 from tickloom.streaming.runtime import DRAIN
@@ -43,6 +44,8 @@ def drain(spark, job, source: Path) -> None:
         (PriceJumpJob, 1),
         (RevisionLogJob, 8),
         (ClosedBarsJob, 1),
+        (ChangeFeedJob, 3),
+        (DeliveryDashboardJob, 4),
     ],
 )
 def test_a_replayed_batch_changes_nothing(spark, tmp_path, job_class, rows):
@@ -138,7 +141,7 @@ def test_sends_are_matched_across_restarts_and_old_rows_are_forgotten(spark, tmp
 
 
 def test_history_takes_limited_batches_and_ignores_those_without_ticks(spark, tmp_path):
-    job = HistoryJob(spark, FolderTopic(f"{tmp_path}/log"), f"{tmp_path}/job", 3, Intake("earliest", max_per_batch=1))
+    job = HistoryJob(spark, FolderTopic(f"{tmp_path}/log"), f"{tmp_path}/job", 3, Intake("earliest", max_files=1))
     for first_offset, seconds in ((0, [10, 40, 50]), (2, [50, 5, 45])):
         land_payloads(tmp_path / "log", [message("A", 1, second) for second in seconds], first_offset)
     query = job.start(DRAIN)
@@ -223,7 +226,7 @@ def test_selection_and_history_size_change_while_the_dashboard_runs(spark, tmp_p
     try:
         query.processAllAvailable()
         job.change(symbols=["A"], limit=3)
-        assert rows_of(job.view("tape"), "log_offset") == [(2,)]
+        assert (job.history.read().count(), rows_of(job.view("tape"), "log_offset")) == (4, [(2,), (0,)])
         job.change(limit=4)
         land_payloads(tmp_path / "log", [message("A", 1.0, 9)], first_offset=4)
         query.processAllAvailable()

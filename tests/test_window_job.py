@@ -66,7 +66,7 @@ def test_a_busy_job_refuses_late_ticks_from_one_batch_after_their_window_closed(
     for place, seconds in enumerate([(10, 40), (200,), (15,), (20, 45), (70,)]):
         file = land_payloads(log, [message("A", float(second), second) for second in seconds])
         os.utime(file, (time.time(), time.time() - 60 + place))
-    found = windows(run(intake=Intake("earliest", max_per_batch=1)))
+    found = windows(run(intake=Intake("earliest", max_files=1)))
     assert [found[start] for start in (-30, 0, 30)] == [(12.5, 15, 10), (65 / 3, 40, 10), (155 / 3, 70, 40)]
 
 
@@ -123,7 +123,7 @@ def test_a_batch_writes_no_more_rows_late_in_the_day_than_early(spark, run, log,
     for batch in range(50):
         file = land_payloads(log, [message("A", float(batch), 60 * batch + late) for late in (0, -100)], 2 * batch)
         os.utime(file, (time.time(), time.time() - 100 + batch))
-    job = run(intake=Intake("earliest", max_per_batch=1))
+    job = run(intake=Intake("earliest", max_files=1))
     versions = [json.loads(file.read_text()) for file in sorted(Path(job.table.path, "versions").glob("*.json"))]
     written = [
         sum(ds.dataset(f"{job.table.path}/data/{name}").count_rows() for name in new["folders"].keys() - old["folders"])

@@ -1,19 +1,24 @@
 """The command line: `python -m tickloom COMMAND --help` describes each job."""
 
 import argparse
+import json
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from tickloom import schemas
+from tickloom.errors import JobStopped
 from tickloom.functions.clock import DAY, HOUR, SECOND
+from tickloom.operators import compaction
 from tickloom.operators.archive import StoredWindowStats, TickArchive
 from tickloom.operators.cleaning import distinct_ticks, finite_ticks, valid_ticks
 from tickloom.operators.history import HISTORY_LIMIT
 from tickloom.operators.ingest import decode_records, encode_ticks
+from tickloom.operators.views import SUMMARY_SPAN
 from tickloom.operators.windows import Windows
 from tickloom.plans.catalog import all_queries
 from tickloom.session import build_session
@@ -25,15 +30,19 @@ from tickloom.sources.topic import (
     DEFAULT_SERVERS,
     DEFAULT_TOPIC,
     KAFKA_SCHEME,
+    RECORDS_PER_POLL,
     Intake,
     open_topic,
     publish_backfill,
 )
 from tickloom.streaming.archive import ArchiveJob
+from tickloom.streaming.changes import ChangeFeedJob
+from tickloom.streaming.consumer import Consumer, DrainJob
+from tickloom.streaming.controls import ControlPanel
 from tickloom.streaming.dashboard import DashboardJob
 from tickloom.streaming.history import HistoryJob
 from tickloom.streaming.producer import start_producer
-from tickloom.streaming.runtime import DRAIN, Trigger, every, start_console
+from tickloom.streaming.runtime import DRAIN, Batch, Trigger, every
 from tickloom.streaming.window_stats import WindowStatsJob, run_feed
 from tickloom.workspace import new_folder
 
@@ -53,8 +62,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def window_stats(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep mean, highest and lowest price per symbol in sliding windows."""
     windows = Windows(args.window_seconds, args.slide_seconds, args.delay_seconds)
-    topic = open_topic(args.source, args.topic)
-    job = WindowStatsJob(spark, topic, args.checkpoint, args.checkpoint_mode, _intake(args), windows, args.console)
+    topic, outputs = open_topic(args.source, args.topic), (args.console, args.log_progress)
+    job = WindowStatsJob(spark, topic, args.checkpoint, args.checkpoint_mode, _intake(args), windows, *outputs)
     log.info("Statistics are kept in %s", job.table.path)
     job.start(_trigger(args)).awaitTermination()
 
@@ -67,9 +76,20 @@ def feed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a topic's records as the window job decodes them."""
-    checkpoint = new_folder(spark, "watch")
-    records = open_topic(args.source, args.topic).follow(spark, _intake(args), checkpoint)
-    start_console(decode_records(records), checkpoint, _trigger(args), args.rows).awaitTermination()
+    folder = new_folder(spark, "watch")
+    consumer = Consumer(spark, open_topic(args.source, args.topic), _intake(args), folder)
+
+    def show_decoded(batch: Batch) -> None:
+        replace(batch, rows=decode_records(batch.rows)).print(args.rows)
+
+    consumer.start(show_decoded, f"{folder}/checkpoint", _trigger(args)).awaitTermination()
+
+
+def drain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a topic's backlog to a table in batches of a limited number of records, each record once."""
+    job = DrainJob(spark, open_topic(args.source, args.topic), args.output, _intake(args))
+    job.start(DRAIN, args.max_batches).awaitTermination()
+    log.info("%d batches are in %s", job.last_batch_no, job.table.path)
 
 
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,6 +105,18 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(_trigger(args)).awaitTermination()
 
 
+def controls(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print or change a dashboard's history size and selection. A running job obeys from its next batch on."""
+    print(json.dumps(asdict(ControlPanel(spark, args.dashboard).change(args.history_size, args.symbols))))
+
+
+def changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish, for every delivery of ticks, the symbols whose latest tick it changed."""
+    stored = read_parquet(spark, args.history, schemas.TICK) if args.history else None
+    arrivals = stream_parquet(spark, args.source, schemas.ARRIVAL)
+    ChangeFeedJob(spark, args.output, stored).start(arrivals, _trigger(args)).awaitTermination()
+
+
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land a topic in a tick archive split by day, and its other records in a quarantine."""
     job = ArchiveJob(spark, open_topic(args.source, args.topic), args.output, _intake(args))
@@ -103,8 +135,19 @@ def trim(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply retention to an archive, and list the folders that it no longer needs."""
     stored = TickArchive(spark, args.archive)
     print_rows(stored.trim(args.keep_hours * HOUR).orderBy("event_date"))
-    for folder in stored.table.unused_folders():
-        print(f"unused: {folder}")
+    _print_unused(stored)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite an archive's fragmented days as few sorted files, and list the folders that it no longer needs."""
+    stored = TickArchive(spark, args.archive)
+    print_rows(compaction.compact(stored, args.rows_per_file).orderBy("event_date"))
+    _print_unused(stored)
+
+
+def summary(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print price statistics over the last minutes of an archive, reading only its end."""
+    print_rows(TickArchive(spark, args.archive).trailing_summary(args.symbols, args.span_seconds))
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,14 +192,23 @@ def build_parser() -> argparse.ArgumentParser:
         "--checkpoint-mode", default=os.getenv("CHECKPOINT_MODE", "fresh"), help="reuse, or else fresh (the default)"
     )
     sub.add_argument("--console", action="store_true", help="print the rows that each batch changed")
+    sub.add_argument("--log-progress", action="store_true", help="keep a table of late rows and open windows per batch")
     sub.add_argument("--window-seconds", type=_seconds, default=Windows.length, help="length of a window")
     sub.add_argument("--slide-seconds", type=_seconds, default=Windows.slide, help="time between window starts")
     sub.add_argument("--delay-seconds", type=_seconds, default=Windows.delay, help="how long a past window stays open")
 
     command(watch, _reading, _running).add_argument("--rows", type=int, help="rows to print per batch; all by default")
-    command(history, _reading, _running, _output, _history_size)
-    sub = command(dashboard, _reading, _running, _output, _history_size)
-    sub.add_argument("--symbols", nargs="*", default=[], help="symbols to show; all if none are named")
+    sub = command(drain, _reading, _output)
+    sub.add_argument("--max-batches", type=int, help="stop after so many batches; the next run carries on")
+    sub.set_defaults(starting="earliest", max_per_batch=RECORDS_PER_POLL)
+    sub = command(history, _reading, _running, _output)
+    sub.add_argument("--history-size", type=int, default=HISTORY_LIMIT, help="ticks to keep (default: %(default)s)")
+    command(dashboard, _reading, _running, _output, _controls)
+    command(controls, _controls).add_argument("dashboard", help="the dashboard's folder")
+
+    sub = command(changes, _running, _output)
+    sub.add_argument("--source", required=True, help="folder in which Parquet files of arrivals land")
+    sub.add_argument("--history", help="Parquet ticks that give the snapshot of the first start")
     command(archive, _reading, _running, _output).set_defaults(starting="earliest")
 
     sub = command(merge)
@@ -164,10 +216,16 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("archive", help="the archive's folder; it is created if need be")
     sub.add_argument("--window-stats", help="folder of the window statistics")
 
-    sub = command(trim)
-    sub.add_argument("archive", help="the archive's folder")
+    sub = command(trim, _archive)
     sub.add_argument("--keep-hours", type=float, default=DAY / HOUR, help="hours to keep before the newest tick")
 
+    sub = command(compact, _archive)
+    sub.add_argument("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE, help="default: %(default)s")
+
+    sub = command(summary, _archive)
+    sub.add_argument("--symbols", nargs="*", default=[], help="symbols to show; all if none are named")
+    sub.add_argument("--span-seconds", type=_seconds, default=SUMMARY_SPAN, help="how far back from the newest tick")
+
     sub = command(backfill, _sending)
     sub.add_argument("ticks", help="Parquet file or folder of ticks")
     sub.add_argument("--name", help="makes a folder refuse a second backfill of this name")
@@ -185,7 +243,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(), args)
+    except JobStopped as reason:
+        raise SystemExit(str(reason)) from reason
 
 
 def _topic(parser: argparse.ArgumentParser, place: str) -> None:
@@ -206,7 +267,8 @@ def _reading(parser: argparse.ArgumentParser) -> None:
         default=os.getenv("KAFKA_STARTING_OFFSETS", Intake.starting),
         help="where a new checkpoint starts: earliest or latest (default: %(default)s)",
     )
-    parser.add_argument("--max-per-batch", type=int, help="most records of Kafka, or files of a folder, per batch")
+    parser.add_argument("--max-per-batch", type=int, help="most records per batch (default: %(default)s)")
+    parser.add_argument("--max-files", type=int, help="most whole files of a folder per batch, instead")
     parser.add_argument(
         "--fail-on-data-loss",
         action=argparse.BooleanOptionalAction,
@@ -225,8 +287,13 @@ def _output(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder for the job's checkpoint and tables")
 
 
-def _history_size(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--history-size", type=int, default=HISTORY_LIMIT, help="ticks to keep (default: %(default)s)")
+def _controls(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--history-size", type=int, help=f"ticks to keep; as before, or at first {HISTORY_LIMIT}")
+    parser.add_argument("--symbols", nargs="*", help="symbols to show, or all if none follow; by default as before")
+
+
+def _archive(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("archive", help="the archive's folder")
 
 
 def _rows(parser: argparse.ArgumentParser) -> None:
@@ -242,4 +309,9 @@ def _trigger(args: argparse.Namespace) -> Trigger:
 
 
 def _intake(args: argparse.Namespace) -> Intake:
-    return Intake(args.starting, args.max_per_batch, args.fail_on_data_loss)
+    return Intake(args.starting, args.max_per_batch, args.fail_on_data_loss, args.max_files)
+
+
+def _print_unused(stored: TickArchive) -> None:
+    for folder in stored.table.unused_folders():
+        print(f"unused: {folder}")

@@ -1,60 +1,42 @@
 """The uncapped tick history, stored by day, and the window statistics that are kept in step with it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
-from functools import reduce
-from operator import and_, or_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.clock import DAY, shift, utc_date
-from tickloom.operators.cleaning import distinct_ticks, finite_ticks
+from tickloom.operators import views
+from tickloom.operators.cleaning import distinct_ticks, finite_ticks, valid_ticks
+from tickloom.operators.redeliveries import highest_offsets, survey
 from tickloom.operators.windows import WINDOW_KEY, Windows, window_price_stats
 from tickloom.schemas import TICK_COLUMNS
 from tickloom.sources.table import NULL_PARTITION, Table
 from tickloom.workspace import cached, cut_lineage
 
-# Log partitions are pooled into this many ranges, which keeps the scan filter short.
-POSITION_RANGES = 32
 ROWS_PER_FILE = 100_000
 
 
 def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], day: str, **notes: Any) -> None:
     """Append those of the distinct `rows` whose `keys` the table, which is split by `day`, does not hold yet.
 
-    A repeat has the day and log position of its original. So only the days of `rows` are read, and in them
-    only the row groups within their offsets: a batch of fresh offsets reads next to nothing, however late it is.
-    Cached, `rows` have a known size, and if that is small the stored side is not shuffled either.
+    Only the stored rows near possible redeliveries are read; see `redeliveries`. Cached, `rows` have a known size,
+    and if that is small the stored side is not shuffled either. The table's note `highest` has its greatest offsets,
+    so whoever adds rows in another way sets that note to None.
     """
     by_position = (day, "log_partition", "log_offset")
     if not table.partitions():
-        table.append(rows.sortWithinPartitions(*by_position), **notes)
+        table.append(rows.sortWithinPartitions(*by_position), highest=None, **notes)
         return
     with cached(rows):
-        count, days, near = _extent(rows, day)
-        seen = table.read(days).where(near).join(rows, list(keys), "left_semi")
+        found = survey(table, rows, day, dict(table.note("highest") or highest_offsets(table.read())))
+        seen = found.stored_nearby.join(rows, list(keys), "left_semi")
         unseen = rows.join(seen, list(keys), "left_anti").select(*rows.columns)
-        table.append(unseen.coalesce(1 + count // ROWS_PER_FILE).sortWithinPartitions(*by_position), **notes)
-
-
-def _extent(rows: DataFrame, day: str) -> tuple[int, set[str], Column]:
-    """The number of `rows`, their days, and a filter that all their log positions pass."""
-    position = ("log_partition", "log_offset")
-    ranges = (
-        rows.groupBy(F.pmod("log_partition", F.lit(POSITION_RANGES)))
-        .agg(
-            F.count("*").alias("size"),
-            F.collect_set(F.col(day).cast("string")).alias("days"),
-            *(F.array(F.min(column), F.max(column)).alias(column) for column in position),
-        )
-        .collect()
-    )
-    inside = (reduce(and_, (F.col(column).between(*span[column]) for column in position)) for span in ranges)
-    days = {name for span in ranges for name in span.days}
-    return sum(span.size for span in ranges), days, reduce(or_, inside, F.lit(False))
+        unseen = unseen.coalesce(1 + found.size // ROWS_PER_FILE).sortWithinPartitions(*by_position)
+        table.append(unseen, highest=sorted(map(list, found.highest.items())), **notes)
 
 
 class TickArchive:
@@ -79,10 +61,31 @@ class TickArchive:
         """The ticks of `first_day` and later, without listing the files of earlier days."""
         return self.table.read({day for day in self._days() if first_day is None or day >= first_day.isoformat()})
 
+    def tail(self, span: timedelta, choose: Callable[[DataFrame], DataFrame] = valid_ticks) -> DataFrame:
+        """Of the rows that the filter `choose` keeps, those at most `span` older than the newest.
+
+        The newest is sought from the last day backwards, in twice as many days each time. Its time then bounds the
+        scan as a constant, so that earlier days are not listed and earlier row groups not read.
+        """
+        days, reach, bound = sorted(self._days()), 1, shift(F.max("event_time"), -span)
+        while days:
+            since, day = choose(self.table.read(days[-reach:])).select(F.unix_micros(bound), utc_date(bound)).first()
+            if since is not None:
+                recent = self.table.read([name for name in days if name >= day.isoformat()])
+                return choose(recent).where(F.col("event_time") >= F.timestamp_micros(F.lit(since)))
+            days, reach = days[:-reach], 2 * reach
+        return self.table.read([])
+
+    def trailing_summary(self, symbols: Iterable[str] = (), span: timedelta = views.SUMMARY_SPAN) -> DataFrame:
+        """The dashboard's summary of the chosen `symbols`, or of all. Its cost does not grow with the archive."""
+        chosen = list(symbols)
+        recent = self.tail(span, lambda rows: views.select_symbols(valid_ticks(rows), chosen))
+        return views.trailing_summary(distinct_ticks(recent), span)
+
     def store(self, rows: DataFrame) -> None:
         """Add `rows` as they are, repeats and faults included."""
         load = self.last_load + 1
-        self.table.append(self._stamped(rows, load), load=load)
+        self.table.append(self._stamped(rows, load), load=load, highest=None)
 
     def merge(self, ticks: DataFrame) -> None:
         """Add the valid `ticks` that are not there yet, each to its own day. Other days stay untouched."""
@@ -121,6 +124,19 @@ class TickArchive:
             )
         )
 
+    def day_totals(self) -> DataFrame:
+        """The number of rows and of symbols, and the range of times, per day."""
+        return (
+            self.read()
+            .groupBy("event_date")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct("symbol").alias("symbol_count"),
+                F.min("event_time").alias("first_event"),
+                F.max("event_time").alias("last_event"),
+            )
+        )
+
     def _days(self) -> set[str]:
         return self.table.partitions() - {NULL_PARTITION}
 

@@ -104,6 +104,20 @@ def price_board(ticks: DataFrame, span: timedelta = SUMMARY_SPAN, digits: int =
     )
 
 
+def symbol_overview(ticks: DataFrame, span: timedelta = SUMMARY_SPAN) -> DataFrame:
+    """Per symbol its ticks, the first one's time, the last one's price, and its `points` in the trailing summary."""
+    return (
+        ticks.withColumn("recent", is_recent(ticks, span))
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("tick_count"),
+            F.min("event_time").alias("first_event"),
+            F.max(F.struct(*SERIES_ORDER))["price"].alias("last_price"),
+            F.count_if("recent").alias("points"),
+        )
+    )
+
+
 def tape_columns(rank: str) -> list[Column | str]:
     """A ranked tick as a line of the tape, its time shown to the second."""
     shown_time = utc_text("event_time").alias("event_time")

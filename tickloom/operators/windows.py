@@ -40,6 +40,31 @@ class Windows:
         """The windows that hold `time`, for use as a grouping column."""
         return F.window(time, duration_text(self.length), duration_text(self.slide))
 
+    def bounds(self, streaming: bool) -> list[Column]:
+        """`window_start` and `window_end` of that column, without a stream's lead."""
+        edges = {f"window_{edge}": F.col(f"window.{edge}") for edge in ("start", "end")}
+        return [(shift(time, -self.lead) if streaming else time).alias(name) for name, time in edges.items()]
+
+    def count_of(self, time: str) -> Column:
+        """How many windows hold `time`."""
+        return self._last_from(F.unix_micros(time)) - self._last_from(F.unix_micros(time) - micros(self.length))
+
+    def closed_of(self, time: str, until_micros: int | None) -> Column:
+        """How many of those end at or before `until_micros`. That is zero or less, or null, if none does."""
+        instant, last_start = F.unix_micros(time), F.lit(until_micros).cast("long") - micros(self.length)
+        latest = F.when(instant < last_start, instant).otherwise(last_start)
+        return self._last_from(latest) - self._last_from(instant - micros(self.length))
+
+    def settings(self) -> dict[str, float]:
+        """What a stream's saved windows depend on, in seconds."""
+        spans = {"window": self.length, "slide": self.slide, "delay": self.delay, "lead": STREAM_LEAD}
+        return {f"{name}_seconds": span / SECOND if span % SECOND else span // SECOND for name, span in spans.items()}
+
+    def _last_from(self, instant: Column) -> Column:
+        """The number of the last window that starts at or before `instant`."""
+        slide = F.lit(micros(self.slide))
+        return F.call_function("div", instant - F.pmod(instant, slide), slide)
+
 
 def watermarked(rows: DataFrame, delay: timedelta, lead: timedelta = STREAM_LEAD) -> DataFrame:
     """A stream with its `event_time` moved ahead by `lead`, and a watermark that follows it by `delay`."""
@@ -57,24 +82,17 @@ def window_price_stats(ticks: DataFrame, windows: Windows = Windows(), *also: Co
     Nothing is cleaned: repeats count, null is a symbol, null prices are ignored and a NaN ranks highest.
     A row without a time is in no window.
     """
-    start, end = F.col("window.start"), F.col("window.end")
     if ticks.isStreaming:
         ticks = watermarked(ticks, windows.delay, windows.lead)
-        start, end = shift(start, -windows.lead), shift(end, -windows.lead)
     stats = ticks.groupBy(windows.holding("event_time"), "symbol").agg(*price_statistics(), *also)
-    return stats.select(start.alias("window_start"), end.alias("window_end"), *stats.columns[1:])
+    return stats.select(*windows.bounds(ticks.isStreaming), *stats.columns[1:])
 
 
 def late_ticks(ticks: DataFrame, newest_micros: int | None, windows: Windows = Windows()) -> DataFrame:
     """The rows with a window that had closed when the stream reached `newest_micros`, and their `windows_missed`."""
-    time = F.unix_micros("event_time")
-    length, slide = micros(windows.length), micros(windows.slide)
-    horizon = F.lit(newest_micros).cast("long") - micros(windows.delay)
-    # Window k spans [k * slide, k * slide + length).
-    first = _floor_divide(time - length, slide) + 1
-    last_closed = F.least(_floor_divide(time, slide), _floor_divide(horizon - length, slide))
-    missed = (last_closed - first + 1).cast("int")
-    return ticks.where(time < horizon).withColumn("windows_missed", missed).where(F.col("windows_missed") > 0)
+    horizon = None if newest_micros is None else newest_micros - micros(windows.delay)
+    missed = windows.closed_of("event_time", horizon)
+    return ticks.where(missed > 0).withColumn("windows_missed", missed.cast("int"))
 
 
 def late_corrections(arrivals: DataFrame, windows: Windows = Windows()) -> DataFrame:
@@ -100,7 +118,3 @@ def late_corrections(arrivals: DataFrame, windows: Windows = Windows()) -> DataF
         )
         .where(F.col("missed_rows") > 0)
     )
-
-
-def _floor_divide(number: Column, step: int) -> Column:
-    return F.call_function("div", number - F.pmod(number, F.lit(step)), F.lit(step))

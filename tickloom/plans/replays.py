@@ -33,6 +33,12 @@ def run_per_batch_no(arrivals: DataFrame, start: Callable[[DataFrame, Trigger],
     run_per_delivery(Replay(arrivals, F.col("batch_no")), start)
 
 
+def await_landed(query: StreamingQuery) -> None:
+    """Wait until a running job has taken all that has landed. The first wait may end with a listing from before."""
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 @contextmanager
 def as_backlog(records: DataFrame, topic: str) -> Iterator[tuple[FolderTopic, Intake]]:
     """A topic that holds all its `records`, and an intake limit under which they take several batches."""
@@ -43,4 +49,4 @@ def as_backlog(records: DataFrame, topic: str) -> Iterator[tuple[FolderTopic, In
 
 def limited_intake(files: int, batches: int) -> Intake:
     """Read a folder from its start, so many files at a time that `files` take `batches` batches."""
-    return Intake("earliest", max(1, math.ceil(files / batches)))
+    return Intake("earliest", max_files=max(1, math.ceil(files / batches)))

@@ -1,10 +1,12 @@
 """Paths on whichever file system Spark is set up for, and Parquet reading and writing on them."""
 
 import json
+import re
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,10 +44,6 @@ class Location:
         matches = self._system.globStatus((self / pattern)._path)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def count(self) -> int:
-        """The number of entries in this folder; quick also for very many."""
-        return len(self._system.listStatus(self._path)) if self.exists() else 0
-
     def size(self) -> int:
         """The bytes in all files below this path."""
         return self._system.getContentSummary(self._path).getLength()
@@ -53,13 +51,16 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def read_json(self) -> Any:
+    def read(self) -> bytes:
         stream = self._system.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        return json.loads(self.read())
+
     def create(self, content: bytes) -> None:
         """Write this file, which must not exist yet."""
         stream = self._system.create(self._path, False)
@@ -118,6 +119,18 @@ def read_parquet(spark: SparkSession, path: str, schema: Any) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def existing_files(spark: SparkSession, uris: Sequence[str]) -> list[str]:
+    """The paths of those files that are still there, of `uris` as Spark reports them for one file system."""
+    paths = [unquote(uri) for uri in uris]
+    system = Location(spark, paths[0])._system if paths else None
+    return [path for path in paths if Location(spark, path, system).exists()]
+
+
+def read_files(spark: SparkSession, paths: Sequence[str], schema: Any) -> DataFrame:
+    """Read just these Parquet files, also if their names look like patterns."""
+    return spark.read.schema(schema).parquet(*(re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths))
+
+
 def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write `rows` to a new folder and return them as read from there."""
     write_parquet(rows, path, partition_by)

@@ -58,6 +58,11 @@ class Replay:
             waiting.land(self._landed / f"delivery-{number}")
         return files
 
+    def expire(self, *numbers: int) -> None:
+        """Delete the copies of landed deliveries, as a log's retention would."""
+        for number in numbers:
+            self._folder.discard(f"landed/delivery-{number}")
+
     def stream(self) -> DataFrame:
         """The landed rows as a stream."""
         return stream_parquet(self._rows.sparkSession, self.path, self._rows.schema)

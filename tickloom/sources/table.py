@@ -87,11 +87,13 @@ class Table:
         """Add `rows`."""
         self.replace(rows, [], **notes)
 
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **notes: Any) -> None:
-        """Put `rows` in the place of the whole table, or of the given partitions; rows of others are added."""
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, options: dict | None = None, **notes: Any
+    ) -> None:
+        """Write `rows` with Parquet's `options` in place of the table or these partitions; others' rows are added."""
         version = self.version()
         kept = _without(version.folders, _within(version.folders, partitions))
-        self._publish(version, kept | self._write(rows), rows, notes)
+        self._publish(version, kept | self._write(rows, **(options or {})), rows, notes)
         self._gather_small_folders()
 
     def upsert(
@@ -144,9 +146,9 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         return reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders)).drop("write_id")
 
-    def _write(self, rows: DataFrame) -> Folders:
+    def _write(self, rows: DataFrame, **options: Any) -> Folders:
         target = OwnFolder(self._data, "write_id=w")
-        write_parquet(rows, target.path, self._partition_by)
+        write_parquet(rows, target.path, self._partition_by, **options)
         folders = self._leaves(target.name)
         for folder in folders:
             self._written[folder] = partial(target.discard, folder.partition("/")[2])

@@ -1,22 +1,29 @@
 """The log that carries tick messages: a Kafka topic, or a folder of records that stands in for one."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.errors import UnreadableSource
+from tickloom.functions.positions import Offsets, looked_up
 from tickloom.session import shuffle_partitions
-from tickloom.sources.files import Location, OwnFolder, stream_parquet, write_parquet
+from tickloom.sources.files import Location, OwnFolder, read_files, save, stream_parquet
+from tickloom.sources.journal import Journal
 
 # Where the feed's messages go unless a job is told otherwise, and how often a failed send is tried again.
 DEFAULT_SERVERS = "localhost:9092"
 DEFAULT_TOPIC = "raw_events"
 DEFAULT_RETRIES = 3
+# A dashboard's usual pace: so many records at most, every so many seconds.
+RECORDS_PER_POLL = 150
+POLL_SECONDS = 4
 
 KAFKA_SCHEME = "kafka://"
 
@@ -26,14 +33,25 @@ class Intake:
     """How a consumer reads a topic.
 
     `starting` is `latest` or `earliest` (for Kafka also offsets as JSON) and counts only on a new checkpoint.
-    `max_per_batch` limits a batch to so many records of Kafka, or files of a folder.
-    `fail_on_data_loss` stops the job when offsets that it has yet to read have expired. A folder has no such
-    offsets; there it stops the job only if a file vanishes while its batch is running.
+    `max_per_batch` limits a batch to so many records. Without it, `max_files` limits the whole files of a folder.
+    `fail_on_data_loss` stops the job when offsets that it has yet to read have expired.
     """
 
     starting: str = "latest"
     max_per_batch: int | None = None
     fail_on_data_loss: bool = False
+    max_files: int | None = None
+
+    def __post_init__(self) -> None:
+        if any(limit is not None and limit < 1 for limit in (self.max_per_batch, self.max_files)):
+            raise ValueError("A batch takes at least one record or file.")
+
+    @property
+    def from_latest(self) -> bool:
+        """Whether a new consumer of a folder passes over what is there."""
+        if self.starting not in ("earliest", "latest"):
+            raise ValueError(f"A folder is read from 'earliest' or 'latest', not from {self.starting!r}.")
+        return self.starting == "latest"
 
 
 @dataclass(frozen=True)
@@ -84,48 +102,71 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """The records of topic `name` among the Parquet files under `source`."""
+    """The records of topic `name` among the Parquet files under `source`. They expire as their files are deleted."""
 
     source: str
     name: str = DEFAULT_TOPIC
 
     def follow(self, spark: SparkSession, intake: Intake, checkpoint: str) -> DataFrame:
-        """The topic's records as a stream. The position it first started from is kept in the `checkpoint`."""
-        if intake.starting not in ("earliest", "latest"):
-            raise ValueError(f"A folder is read from 'earliest' or 'latest', not from {intake.starting!r}.")
+        """The topic's records as a stream of whole files. Where it first started from is kept in the `checkpoint`."""
         self._create_if_new(spark)
         start = Location(spark, f"{checkpoint}/start.json")
         if not start.exists():
-            start.create_json({"after_millis": self._newest_file_time(spark) if intake.starting == "latest" else None})
-        records = stream_parquet(spark, self.source, schemas.RECORD, intake.max_per_batch, not intake.fail_on_data_loss)
+            start.create_json({"after_millis": self._newest_file_time(spark) if intake.from_latest else None})
+        records = stream_parquet(spark, self.source, schemas.RECORD, intake.max_files, not intake.fail_on_data_loss)
         if (skipped := start.read_json()["after_millis"]) is not None:
             records = records.where(F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(skipped)))
         return records.where(F.col("topic") == self.name)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All records that the topic holds now."""
+    def read(self, spark: SparkSession, files: Sequence[str] = ()) -> DataFrame:
+        """All records that the topic holds now, or those in some of its `files`."""
+        if files:
+            return read_files(spark, files, schemas.RECORD).where(F.col("topic") == self.name)
         self._create_if_new(spark)
         records = spark.read.schema(schemas.RECORD).option("recursiveFileLookup", True).parquet(self.source)
         return records.where(F.col("topic") == self.name)
 
+    @contextmanager
+    def reading(self, spark: SparkSession) -> Iterator[None]:
+        """Name the topic and the cause if it is missing, or if Spark fails to read it within the block."""
+        problem = f"Cannot read topic {self.name} at {self.source}"
+        if not Location(spark, self.source).exists():
+            raise UnreadableSource(f"{problem}: there is no such file or folder.")
+        try:
+            yield
+        except (PySparkException, Py4JJavaError) as error:
+            lines = str(getattr(error, "java_exception", error)).splitlines()[:1]
+            lines += [line for line in str(error).splitlines() if line.startswith("Caused by")][-1:]
+            raise UnreadableSource(f"{problem}: {' '.join(lines)}") from error
+
     def publish(self, messages: DataFrame, segment: str) -> bool:
-        """Add every `payload` as a record, all at once. Return False instead if this segment is there already."""
-        folder = Location(messages.sparkSession, self.source)
+        """Add every `payload` as a record, all at once. Return False instead if this segment is there already.
+
+        Each task continues one partition of the log without a gap, so that consumers can tell when records are lost.
+        The next offsets are kept beside the records and outlive them. A topic has one publisher at a time.
+        """
+        spark = messages.sparkSession
+        folder, segments = Location(spark, self.source), Journal(spark, f"{self.source}/_segments/{self.name}")
         target = folder / f"{self.name}-{segment}"
         if target.exists():
             return False
-        # Each task writes a partition of the log, in which every segment has 2**33 offsets to itself.
-        row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+        if last := segments.last():
+            starts = dict(last["starts" if last["segment"] == segment else "ends"])
+        else:
+            starts = _next_offsets(self.read(spark)) if folder.names() else {}
+        task, row_in_task = F.spark_partition_id(), F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
         records = messages.select(
             F.lit(self.name).alias("topic"),
-            F.spark_partition_id().alias("log_partition"),
-            (row_in_task + folder.count() * 2**33).alias("log_offset"),
+            task.alias("log_partition"),
+            (F.coalesce(looked_up(starts, task), F.lit(0)) + row_in_task).alias("log_offset"),
             F.current_timestamp().alias("appended_at"),
             "payload",
         )
         draft = OwnFolder(folder, "_draft-")
-        write_parquet(records, draft.path)
-        draft.land(target)
+        ends = starts | _next_offsets(save(records, f"{draft.path}/records"))
+        segments.supersede({"segment": segment, "starts": sorted(starts.items()), "ends": sorted(ends.items())})
+        (draft / "records").land(target)
+        draft.discard()
         return True
 
     def _create_if_new(self, spark: SparkSession) -> None:
@@ -155,6 +196,16 @@ def publish_backfill(topic: Topic, messages: DataFrame, name: str | None = None)
         raise FileExistsError(f"The topic has a backfill named {name!r} already; nothing was published.")
 
 
+def offset_bounds(records: DataFrame) -> tuple[Offsets, Offsets]:
+    """The least and the greatest offset of each log partition."""
+    bounds = records.groupBy("log_partition").agg(F.min("log_offset"), F.max("log_offset")).collect()
+    return {row[0]: row[1] for row in bounds}, {row[0]: row[2] for row in bounds}
+
+
+def _next_offsets(records: DataFrame) -> dict[int, int]:
+    return {partition: last + 1 for partition, last in offset_bounds(records)[1].items()}
+
+
 @contextmanager
 def _connector(spark: SparkSession) -> Iterator[None]:
     """Say what to do if Spark has no Kafka connector."""

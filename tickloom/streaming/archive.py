@@ -12,6 +12,7 @@ from tickloom.operators.ingest import check_records, rejected_records, usable_re
 from tickloom.schemas import RECORD_POSITION, TICK_COLUMNS
 from tickloom.sources.table import Table
 from tickloom.sources.topic import Intake, Topic
+from tickloom.streaming.consumer import Consumer
 from tickloom.streaming.runtime import CONTINUOUS, Batch, Trigger, start_batches
 from tickloom.workspace import cached
 
@@ -24,14 +25,11 @@ class ArchiveJob:
         self.quarantine = Table(
             spark, f"{folder}/quarantine", f"{schemas.RECORD}, reason string, append_date date", "append_date"
         )
-        self._spark = spark
-        self._topic = topic
+        self.consumer = Consumer(spark, topic, intake, folder)
         self._folder = folder
-        self._intake = intake
 
     def start(self, trigger: Trigger = CONTINUOUS) -> StreamingQuery:
-        checkpoint = f"{self._folder}/checkpoint"
-        return start_batches(self._topic.follow(self._spark, self._intake, checkpoint), self._land, checkpoint, trigger)
+        return self.consumer.start(self._land, f"{self._folder}/checkpoint", trigger)
 
     def _land(self, batch: Batch) -> None:
         with cached(check_records(batch.rows)) as checked:

@@ -1,18 +1,23 @@
-"""The dashboard job: a rolling history, and a table for each view of it."""
+"""The dashboard: a rolling history, and a table for each view of it, under controls that can change at any time."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators import views
-from tickloom.operators.history import HISTORY_LIMIT
+from tickloom.operators.cleaning import valid_ticks
+from tickloom.operators.ingest import record_ticks
 from tickloom.sources.table import Table
 from tickloom.sources.topic import Intake, Topic
-from tickloom.streaming.history import HistoryJob
-from tickloom.streaming.runtime import CONTINUOUS, Trigger
+from tickloom.streaming.consumer import Consumer
+from tickloom.streaming.controls import ControlPanel, Controls
+from tickloom.streaming.history import RollingHistory
+from tickloom.streaming.runtime import CONTINUOUS, Batch, Trigger, start_deliveries
 
 VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "symbols": views.available_symbols,
@@ -22,61 +27,101 @@ VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "tape": views.event_tape,
     "kpis": views.feed_kpis,
 }
+OVERVIEW = "symbol string, tick_count bigint, first_event timestamp, last_price double, points bigint, batch_no int"
 
 
-class DashboardJob:
+class Dashboard:
     """After every batch, writes all `VIEWS` of one and the same history to tables in `folder`.
 
-    The history is cut to size first and to the chosen `symbols` second. Only the symbol list ignores the choice.
+    The history is cut to size first and to the chosen symbols second. Only the symbol list ignores the choice.
+    Each batch reads the stored `controls`, which a `limit` or `symbols` given here change.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, limit: int | None, symbols: Iterable[str] | None):
+        self.controls = ControlPanel(spark, folder)
+        self.history = RollingHistory(spark, f"{folder}/history", self.controls.change(limit, symbols).history_size)
+        self.tables = {name: Table(spark, f"{folder}/{name}") for name in VIEWS}
+        self._spark = spark
+        self._folder = folder
+        self._writing = Lock()
+
+    def change(self, symbols: Iterable[str] | None = None, limit: int | None = None) -> None:
+        """Change the controls and show a new selection at once. A new size takes effect with the next ticks."""
+        with self._writing:
+            self._refresh(self.controls.change(limit, symbols))
+
+    def view(self, name: str) -> DataFrame:
+        """A view as last written; before the first batch, that of the empty history."""
+        table = self.tables[name]
+        return table.read() if table.version().number else _compute(name, self.history.read(), self.controls.read())
+
+    def _take(self, batch: Batch, ticks: DataFrame) -> Controls:
+        with self._writing:
+            controls = self.controls.for_batch(batch)
+            self.history.resize(controls.history_size)
+            self.history.merge(ticks)
+            self._refresh(controls)
+        return controls
+
+    def _refresh(self, controls: Controls) -> None:
+        """Rewrite, side by side, the views that do not show the current history under these `controls`."""
+        shows = {"history": self.history.table.version().number, "controls": controls.version}
+        history = self.history.read()
+
+        @inheritable_thread_target(self._spark)
+        def write(name: str) -> None:
+            self.tables[name].replace(_compute(name, history, controls), shows=shows)
+
+        with ThreadPoolExecutor(len(VIEWS)) as pool:
+            list(pool.map(write, [name for name, table in self.tables.items() if table.note("shows") != shows]))
+
+
+class DashboardJob(Dashboard):
+    """The dashboard of a topic."""
+
     def __init__(
         self,
         spark: SparkSession,
         topic: Topic,
         folder: str,
-        limit: int = HISTORY_LIMIT,
-        symbols: Iterable[str] = (),
+        limit: int | None = None,
+        symbols: Iterable[str] | None = None,
         intake: Intake = Intake(),
     ):
-        self._spark = spark
-        self._intake_job = HistoryJob(spark, topic, folder, limit, intake)
-        self._symbols = sorted(set(symbols))
-        self.history = self._intake_job.history
-        self.tables = {name: Table(spark, f"{folder}/{name}") for name in VIEWS}
+        super().__init__(spark, folder, limit, symbols)
+        self.consumer = Consumer(spark, topic, intake, folder)
 
     def start(self, trigger: Trigger = CONTINUOUS) -> StreamingQuery:
         """Start following the topic. Views left by another topic or selection are replaced at once."""
-        self._intake_job.claim_history()
+        checkpoint = f"{self._folder}/{self.history.claim(self.consumer.topic)}"
         if any(table.version().number for table in self.tables.values()):
-            self.refresh()
-        return self._intake_job.start(trigger, after_batch=self.refresh)
+            self.change()
+        return self.consumer.start(lambda batch: self._take(batch, record_ticks(batch.rows)), checkpoint, trigger)
 
-    def change(self, symbols: Iterable[str] | None = None, limit: int | None = None) -> None:
-        """Choose other `symbols` or another history size, also while the job runs, and bring the views up to date."""
-        with self._intake_job.writing:
-            if symbols is not None:
-                self._symbols = sorted(set(symbols))
-            if limit is not None:
-                self.history.resize(limit)
-            self.refresh()
 
-    def view(self, name: str) -> DataFrame:
-        """A view as last written; before the first batch, that of the empty history."""
-        table = self.tables[name]
-        return table.read() if table.version().number else self._compute(name, self.history.read())
+class DeliveryDashboardJob(Dashboard):
+    """The dashboard of a stream of arrivals. It also keeps an overview of what it showed after each delivery."""
 
-    def refresh(self) -> None:
-        """Rewrite, side by side, the views that do not show the current history and selection."""
-        shows = {"history": self.history.table.version().number, "symbols": self._symbols}
-        history = self.history.read()
+    def __init__(
+        self, spark: SparkSession, folder: str, limit: int | None = None, symbols: Iterable[str] | None = None
+    ):
+        super().__init__(spark, folder, limit, symbols)
+        self.overviews = Table(spark, f"{folder}/overviews", OVERVIEW, "batch_no")
 
-        @inheritable_thread_target(self._spark)
-        def write(name: str) -> None:
-            self.tables[name].replace(self._compute(name, history), shows=shows)
+    def start(self, arrivals: DataFrame, trigger: Trigger = CONTINUOUS) -> StreamingQuery:
+        return start_deliveries(arrivals, self._show, f"{self._folder}/checkpoint", trigger)
+
+    def result(self) -> DataFrame:
+        return self.overviews.read().select("batch_no", "symbol", "tick_count", "first_event", "last_price", "points")
+
+    def _show(self, delivery: Batch) -> None:
+        if delivery.is_in(self.overviews):
+            return
+        controls = self._take(delivery, valid_ticks(delivery.rows))
+        shown = views.symbol_overview(views.select_symbols(self.history.read(), controls.symbols))
+        numbered = shown.withColumn("batch_no", F.lit(delivery.batch_no))
+        self.overviews.replace(numbered, [str(delivery.batch_no)], progress=delivery.progress)
 
-        with ThreadPoolExecutor(len(VIEWS)) as pool:
-            list(pool.map(write, [name for name, table in self.tables.items() if table.note("shows") != shows]))
 
-    def _compute(self, name: str, history: DataFrame) -> DataFrame:
-        return VIEWS[name](history if name == "symbols" else views.select_symbols(history, self._symbols))
+def _compute(name: str, history: DataFrame, controls: Controls) -> DataFrame:
+    return VIEWS[name](history if name == "symbols" else views.select_symbols(history, controls.symbols))

@@ -1,8 +1,6 @@
 """The rolling history: the newest ticks of a stream, over all symbols."""
 
 import uuid
-from collections.abc import Callable
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +11,8 @@ from tickloom.operators.ingest import record_ticks
 from tickloom.sources.files import no_rows
 from tickloom.sources.table import Table
 from tickloom.sources.topic import Intake, Topic
-from tickloom.streaming.runtime import CONTINUOUS, Batch, Trigger, start_batches
+from tickloom.streaming.consumer import Consumer
+from tickloom.streaming.runtime import CONTINUOUS, Trigger
 from tickloom.workspace import cached
 
 
@@ -27,53 +26,43 @@ class RollingHistory:
     def read(self) -> DataFrame:
         """The history. A short one comes as a single partition, so that its views need no shuffle."""
         history = self.table.read()
-        return history.coalesce(1) if self._limit <= ONE_TASK_LIMIT else history
+        return history.coalesce(1) if self.table.note("cut_to", self._limit) <= ONE_TASK_LIMIT else history
 
     def merge(self, ticks: DataFrame) -> None:
-        """Take in valid `ticks`. Without any, the table stays as it is."""
+        """Take in valid `ticks` and cut the history to size. Without any, the table stays as it is."""
         with cached(newest_ticks(ticks, self._limit)) as incoming:
             if not incoming.isEmpty():
-                self.table.replace(merge_history(self.read(), incoming, self._limit))
+                self.table.replace(merge_history(self.read(), incoming, self._limit), cut_to=self._limit)
 
     def resize(self, limit: int) -> None:
-        """Keep `limit` ticks from now on. A shorter history loses its oldest at once; a longer one fills up."""
-        if limit < self._limit:
-            self.table.replace(newest_ticks(self.read(), limit).drop("age_rank"))
+        """Cut to `limit` ticks when the next ones come. A size that is lowered and raised again before costs none."""
         self._limit = limit
 
+    def claim(self, topic: Topic) -> str:
+        """Empty the history unless it came from `topic`, and return the name of the checkpoint that goes with it.
+
+        Both change in one step, so that neither old ticks nor old positions carry over to another source or topic.
+        """
+        origin = {"source": topic.source, "topic": topic.name}
+        if self.table.note("origin") != origin:
+            checkpoint = f"checkpoint-{uuid.uuid4().hex[:12]}"
+            self.table.replace(no_rows(self.table.spark, schemas.TICK), origin=origin, checkpoint=checkpoint)
+        return self.table.note("checkpoint")
+
 
 class HistoryJob:
     """Follows a topic, keeps what decodes to a tick and merges every batch into a rolling history.
 
-    The history notes which source and topic it came from. Pointed at another, the job empties the history and
-    takes a new checkpoint in one step, so that neither old ticks nor old positions carry over.
+    Pointed at another source or topic, the job starts with an empty history.
     """
 
     def __init__(
         self, spark: SparkSession, topic: Topic, folder: str, limit: int = HISTORY_LIMIT, intake: Intake = Intake()
     ):
         self.history = RollingHistory(spark, f"{folder}/history", limit)
-        # Held during a batch. Whoever else writes to the job's tables takes it first.
-        self.writing = Lock()
-        self._spark = spark
-        self._topic = topic
+        self.consumer = Consumer(spark, topic, intake, folder)
         self._folder = folder
-        self._intake = intake
-
-    def start(self, trigger: Trigger = CONTINUOUS, after_batch: Callable[[], None] = lambda: None) -> StreamingQuery:
-        def merge(batch: Batch) -> None:
-            with self.writing:
-                self.history.merge(record_ticks(batch.rows))
-                after_batch()
-
-        checkpoint = self.claim_history()
-        return start_batches(self._topic.follow(self._spark, self._intake, checkpoint), merge, checkpoint, trigger)
-
-    def claim_history(self) -> str:
-        """Empty the history unless it belongs to this job's topic, and return the checkpoint that goes with it."""
-        table = self.history.table
-        origin = {"source": self._topic.source, "topic": self._topic.name}
-        if table.note("origin") != origin:
-            checkpoint = f"checkpoint-{uuid.uuid4().hex[:12]}"
-            table.replace(no_rows(self._spark, schemas.TICK), origin=origin, checkpoint=checkpoint)
-        return f"{self._folder}/{table.note('checkpoint')}"
+
+    def start(self, trigger: Trigger = CONTINUOUS) -> StreamingQuery:
+        checkpoint = f"{self._folder}/{self.history.claim(self.consumer.topic)}"
+        return self.consumer.start(lambda batch: self.history.merge(record_ticks(batch.rows)), checkpoint, trigger)

@@ -23,7 +23,7 @@ Trigger = Mapping[str, Any]
 # Process what is there and stop.
 DRAIN: Trigger = {"availableNow": True}
 # Start the next batch as soon as there is data, until stopped.
-CONTINUOUS: Trigger = {"processingTime": "0 seconds"}
+CONTINUOUS: Trigger = {"processingTime": duration_text(timedelta(0))}
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,6 +45,12 @@ def every(interval: timedelta) -> Trigger:
     return {"processingTime": duration_text(interval)}
 
 
+def interval_of(trigger: Trigger) -> timedelta:
+    """The least time between the starts of two batches under one of this module's triggers."""
+    count, unit = trigger.get("processingTime", "0 seconds").split()
+    return timedelta(**{unit: int(count)})
+
+
 @dataclass(frozen=True)
 class Batch:
     """One batch of a stream, or the one delivery `batch_no` of it. `stream_id` is that of the checkpoint."""
@@ -104,11 +110,6 @@ def start_files(
         return writer.start(path)
 
 
-def start_console(stream: DataFrame, checkpoint: str, trigger: Trigger, limit: int | None = None) -> StreamingQuery:
-    """Start printing every batch of `stream`, which has no state: all its rows, or the first `limit`."""
-    return start_batches(stream, lambda batch: batch.print(limit), checkpoint, trigger)
-
-
 @contextmanager
 def _stream_settings(stream: DataFrame, options: Mapping[str, str] | None = None) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they hold only for that moment and that stream."""

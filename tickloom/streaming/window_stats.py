@@ -1,5 +1,6 @@
 """The window job: from a topic to sliding price statistics per symbol."""
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,11 @@ from tickloom.operators.ingest import decode_records
 from tickloom.operators.windows import WINDOW_KEY, Windows, window_price_stats
 from tickloom.sources.table import Table
 from tickloom.sources.topic import Intake, Topic
+from tickloom.streaming.checkpoints import Checkpoint
+from tickloom.streaming.consumer import Consumer
 from tickloom.streaming.producer import start_producer
 from tickloom.streaming.runtime import CONTINUOUS, DRAIN, Batch, Trigger, start_batches
+from tickloom.streaming.window_progress import ProgressLog
 from tickloom.workspace import cached
 
 OPEN = "open"
@@ -29,43 +33,67 @@ def run_folder(root: str, mode: str) -> str:
 
 
 class WindowStatsJob:
-    """Decodes a topic strictly and keeps the last revision of every window and symbol in a table.
+    """Keeps the last revision of every window and symbol, from a strictly decoded topic or a stream of ticks.
 
     Each batch emits the windows that it changed. Closed windows leave the state and take no more ticks.
     The table has the windows that can still change in the partition `open`, which every batch rewrites, and the
     others in that of their day, to which they are appended once. So a batch costs the same all day long.
-    A `fresh` job has a folder of its own and so an empty state; one in mode `reuse` carries on in `root`.
+    A `fresh` job has a folder of its own and so an empty state. One in mode `reuse` carries on in `root`, unless that
+    was written for other windows or another topic. With `log_progress`, which reads every batch a second time, the
+    job also writes its `progress`.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        topic: Topic,
+        source: Topic | DataFrame,
         root: str,
         mode: str = "fresh",
         intake: Intake = Intake(),
         windows: Windows = Windows(),
         console: bool = False,
+        log_progress: bool = False,
     ):
         self.folder = run_folder(root, mode)
         self.table = Table(spark, f"{self.folder}/window_stats", f"{schemas.WINDOW_STATS}, period string", "period")
-        self._spark = spark
-        self._topic = topic
-        self._intake = intake
+        self.consumer = None if isinstance(source, DataFrame) else Consumer(spark, source, intake, self.folder)
+        self._checkpoint = Checkpoint(spark, f"{self.folder}/checkpoint")
+        self.progress = ProgressLog(f"{self.folder}/progress", self._checkpoint, windows)
+        # Whether the last start found its settings in the checkpoint.
+        self.resumed = False
+        self._source = source
         self._windows = windows
         self._console = console
+        self._log_progress = log_progress
 
     def start(self, trigger: Trigger = CONTINUOUS) -> StreamingQuery:
-        checkpoint = f"{self.folder}/checkpoint"
-        ticks = decode_records(self._topic.follow(self._spark, self._intake, checkpoint))
-        revisions = window_price_stats(ticks.select("symbol", "price", "event_time"), self._windows)
-        handle = self._show_and_store if self._console else self._store
-        return start_batches(revisions, handle, checkpoint, trigger, "update")
+        """Start the job, or raise `CheckpointMismatch` or `DataLoss` before it has read or written anything."""
+        topic = self.consumer and self.consumer.topic.name
+        self.resumed = self._checkpoint.claim({**self._windows.settings(), "topic": topic})
+        if self.consumer:
+            return self.consumer.start_aggregate(
+                lambda records: self._revisions(decode_records(records)), self._handle, self._checkpoint.path, trigger
+            )
+        return start_batches(self._revisions(self._source), self._handle, self._checkpoint.path, trigger, "update")
 
     def result(self) -> DataFrame:
         """The last revision of every window so far, open ones included."""
         return self.table.read().drop("period")
 
+    def _revisions(self, ticks: DataFrame) -> DataFrame:
+        if self._log_progress:
+            return self.progress.revisions_and_ticks(ticks)
+        return window_price_stats(ticks.select("symbol", "price", "event_time"), self._windows)
+
+    def _handle(self, batch: Batch) -> None:
+        store = self._show_and_store if self._console else self._store
+        if not self._log_progress:
+            store(batch)
+            return
+        with cached(batch.rows):
+            store(replace(batch, rows=batch.rows.where(F.col("taken").isNull()).drop("taken")))
+            self.progress.add(batch, self.table.read([OPEN]))
+
     def _store(self, batch: Batch) -> None:
         if batch.is_in(self.table):
             batch.compute_only()
