@@ -1,18 +1,23 @@
 """What pollers, producer and log lost, doubled, spoiled or delayed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators import audit
+from tickloom.operators import audit, lag
 from tickloom.operators.cleaning import distinct_ticks
 from tickloom.plans.dataset import Dataset
 from tickloom.plans.replays import BATCHES, in_time_order
 from tickloom.sources.replay import time_range
-from tickloom.sources.topic import DEFAULT_TOPIC
+from tickloom.sources.topic import DEFAULT_TOPIC, POLL_SECONDS, RECORDS_PER_POLL
 from tickloom.streaming.runtime import DRAIN
 from tickloom.streaming.windowed import PublishDelayJob
 from tickloom.workspace import new_folder
 
+# The usual and the slowest pace that a dashboard offers.
+PACES = (lag.Pace(RECORDS_PER_POLL, POLL_SECONDS), lag.Pace(max_records=20, refresh_seconds=20))
+
 
 def payload_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is wrong with payloads per topic and day, including the quoted prices that the window job cannot use."""
@@ -44,6 +49,11 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.lateness_profile(distinct_ticks(Dataset(spark, data_dir).ticks.where(F.col("event_time").isNotNull())))
 
 
+def consumer_lag(spark: SparkSession, data_dir: str, paces: Sequence[lag.Pace] = PACES) -> DataFrame:
+    """How long the topic's records wait, hour by hour, for a dashboard that polls at each of the `paces`."""
+    return lag.consumer_lag(Dataset(spark, data_dir).records.where(F.col("topic") == DEFAULT_TOPIC), paces)
+
+
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful and failed polls per requested symbol and hour."""
     return audit.poll_health(Dataset(spark, data_dir).responses)

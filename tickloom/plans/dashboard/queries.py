@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import series, viewers, views
+from tickloom.operators.archive import TickArchive
 from tickloom.operators.cleaning import valid_ticks
 from tickloom.operators.history import HISTORY_LIMIT, newest_ticks, tail_holding
 from tickloom.operators.ingest import record_ticks
 from tickloom.plans.dataset import Dataset
-from tickloom.plans.replays import as_backlog, run_per_batch_no
+from tickloom.plans.replays import as_backlog, await_landed, run_per_batch_no
 from tickloom.sources.files import save
+from tickloom.sources.replay import Replay
 from tickloom.sources.topic import DEFAULT_TOPIC
-from tickloom.streaming.dashboard import DashboardJob
+from tickloom.streaming.changes import ChangeFeedJob
+from tickloom.streaming.dashboard import DashboardJob, DeliveryDashboardJob
 from tickloom.streaming.live_views import KpiJob, SnapshotJob, SummaryJob
 from tickloom.streaming.runtime import DRAIN
 from tickloom.workspace import cut_lineage, new_folder
@@ -21,6 +24,9 @@ from tickloom.workspace import cut_lineage, new_folder
 # The selections that apply when a caller names none.
 WATCHLIST = ("ORVKDOLQ", "JOXADOLQ", "talzdolq", "GONEDOLQ", "ORVKDOLQ")
 BOARD_SYMBOLS = ("MIRQDOLQ", "TALZORVK", "JOXADOLQ", "ZUMQVAXQ")
+FOCUS_SYMBOLS = ("TALZDOLQ", "MIRQDOLQ", "GONEDOLQ")
+# The least and the greatest history size that a dashboard offers.
+SHORT_HISTORY, LONG_HISTORY = 200, 5000
 
 
 def available_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +60,13 @@ def trailing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.trailing_summary(Dataset(spark, data_dir).clean_ticks)
 
 
+def archive_trailing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store history and arrivals by day, and take the three-minute summary from the end of that archive alone."""
+    data, archive = Dataset(spark, data_dir), TickArchive(spark, new_folder(spark, "archive"))
+    archive.store(data.ticks.unionByName(data.arrivals.drop("batch_no")))
+    return archive.trailing_summary()
+
+
 def event_tape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 40 newest ticks, newest first."""
     return views.event_tape(tail_holding(valid_ticks(Dataset(spark, data_dir).ticks), views.TAPE_LENGTH))
@@ -123,6 +136,33 @@ def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
+def stream_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest ticks that each delivery changed, starting from the stored history, with the ones they replaced."""
+    data = Dataset(spark, data_dir)
+    job = ChangeFeedJob(spark, new_folder(spark, "changes"), data.ticks)
+    run_per_batch_no(data.arrivals, job.start)
+    return job.result()
+
+
+def stream_dashboard_controls(spark: SparkSession, data_dir: str, symbols: Sequence[str] = FOCUS_SYMBOLS) -> DataFrame:
+    """What a running dashboard shows after each delivery while its history size and selection are changed.
+
+    The history is shortened for delivery 2 and lengthened after it. `symbols` are selected for deliveries 2 and 3.
+    """
+    job = DeliveryDashboardJob(spark, new_folder(spark, "dashboard"))
+    with Replay(Dataset(spark, data_dir).arrivals, F.col("batch_no")) as replay:
+        query = job.start(replay.stream())
+        try:
+            for batch_no in replay.deliveries:
+                size = HISTORY_LIMIT if batch_no < 2 else SHORT_HISTORY if batch_no == 2 else LONG_HISTORY
+                job.controls.change(size, symbols if batch_no in (2, 3) else ())
+                replay.land(batch_no)
+                await_landed(query)
+        finally:
+            query.stop()
+    return job.result()
+
+
 def stream_feed_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of all arrivals so far, after every delivery."""
     job = KpiJob(spark, new_folder(spark, "kpis"))

@@ -1,12 +1,13 @@
 """Histories of ticks, bounded or whole, built in one go or from a stream."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY
-from tickloom.operators import history
+from tickloom.operators import compaction, history
 from tickloom.operators.archive import TickArchive
 from tickloom.operators.cleaning import valid_ticks
 from tickloom.plans.dataset import Dataset
@@ -14,6 +15,7 @@ from tickloom.plans.replays import as_backlog, in_time_order, limited_intake, ru
 from tickloom.schemas import TICK_COLUMNS
 from tickloom.sources.topic import DEFAULT_TOPIC, FolderTopic, Intake
 from tickloom.streaming.archive import ArchiveJob, DedupJob
+from tickloom.streaming.consumer import DrainJob
 from tickloom.streaming.history import HistoryJob
 from tickloom.streaming.runtime import DRAIN
 from tickloom.workspace import new_folder
@@ -56,6 +58,30 @@ def trim_tick_archive(spark: SparkSession, data_dir: str, keep: timedelta = DAY)
     return report
 
 
+def compact_tick_archive(
+    spark: SparkSession, data_dir: str, rows_per_file: int = compaction.ROWS_PER_FILE
+) -> DataFrame:
+    """Append the history and every delivery to an archive as they are, compact it, and report its rows and files."""
+    data, archive = Dataset(spark, data_dir), TickArchive(spark, new_folder(spark, "archive"))
+    archive.store(data.ticks)
+    for (batch_no,) in data.arrivals.select("batch_no").distinct().orderBy("batch_no").toLocalIterator():
+        archive.store(data.arrivals.where(F.col("batch_no") == batch_no))
+    files = compaction.compact(archive, rows_per_file).withColumnRenamed("event_date", "day")
+    archive.table.vacuum(grace=timedelta(0))
+    return archive.day_totals().join(files, F.col("event_date").eqNullSafe(F.col("day"))).drop("day")
+
+
+def stream_backlog_drain(spark: SparkSession, data_dir: str, batches: int = 6, stop_after: int = 2) -> DataFrame:
+    """Work off the topic where it lies in so many `batches` of equal size, with a stop on the way; list its records."""
+    topic, folder = FolderTopic(Dataset(spark, data_dir).path("topic_records")), new_folder(spark, "drain")
+    backlog = topic.read(spark).select("log_partition", "log_offset").distinct().count()
+    for max_batches in (stop_after, None):
+        job = DrainJob(spark, topic, folder, Intake("earliest", max(math.ceil(backlog / batches), 1)))
+        job.start(DRAIN, max_batches).awaitTermination()
+    payload_bytes = F.octet_length("payload").alias("payload_bytes")
+    return job.result().select("log_partition", "log_offset", "appended_at", payload_bytes, "batch_no")
+
+
 def stream_rolling_history(spark: SparkSession, data_dir: str, limit: int = history.HISTORY_LIMIT) -> DataFrame:
     """Follow the topic in limited batches, and return the rolling history that is left at the end."""
     with as_backlog(Dataset(spark, data_dir).records, DEFAULT_TOPIC) as (topic, intake):

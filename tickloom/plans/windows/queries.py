@@ -5,12 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.errors import CheckpointMismatch
+from tickloom.functions.clock import SECOND
 from tickloom.operators import windows as operators
 from tickloom.operators.archive import StoredWindowStats, TickArchive
 from tickloom.operators.cleaning import valid_ticks
 from tickloom.operators.windows import Windows
 from tickloom.plans.dataset import Dataset
-from tickloom.plans.replays import run_per_batch_no
+from tickloom.plans.replays import await_landed, run_per_batch_no
 from tickloom.sources.replay import Replay
 from tickloom.sources.topic import DEFAULT_TOPIC, FolderTopic, Intake
 from tickloom.streaming.alerts import LateTicksJob
@@ -20,8 +22,11 @@ from tickloom.streaming.windowed import RevisionLogJob
 from tickloom.workspace import new_folder
 
 RESTART_TIME = datetime(2025, 3, 9, tzinfo=UTC)
+# Window and slide in seconds: the usual ones, two that do not fit their checkpoint, and the usual ones again.
+RESTART_SETTINGS = ((60, 30), (60, 20), (120, 30), (60, 30))
 
 _BEFORE, _AFTER = 0, 1
+_START = "start_no int, window_seconds int, slide_seconds int, outcome string, rows_read bigint, result_rows bigint"
 
 
 def window_price_stats(spark: SparkSession, data_dir: str, windows: Windows = Windows()) -> DataFrame:
@@ -70,12 +75,46 @@ def stream_window_stats_fresh_start(spark: SparkSession, data_dir: str, restart:
         query = job.start()
         try:
             replay.land(_AFTER)
-            query.processAllAvailable()
+            await_landed(query)
         finally:
             query.stop()
     return job.result()
 
 
+def stream_checkpoint_guard(spark: SparkSession, data_dir: str, restart_batch: int = 3) -> DataFrame:
+    """Start the window job on one checkpoint with fitting and unfitting windows, and report what each start did.
+
+    The deliveries from `restart_batch` on arrive after the first start.
+    """
+    root, starts, read_before = new_folder(spark, "window-job"), [], 0
+    part = F.when(F.col("batch_no") < restart_batch, _BEFORE).otherwise(_AFTER)
+    with Replay(Dataset(spark, data_dir).arrivals, part) as replay:
+        replay.land(_BEFORE)
+        for start_no, (length, slide) in enumerate(RESTART_SETTINGS, 1):
+            windows = Windows(length * SECOND, slide * SECOND)
+            job = WindowStatsJob(spark, replay.stream(), root, "reuse", windows=windows, log_progress=True)
+            try:
+                job.start(DRAIN).awaitTermination()
+                outcome = "resumed" if job.resumed else "new"
+            except CheckpointMismatch:
+                outcome = "refused"
+            read = job.progress.table.read().select(F.sum("input_rows")).first()[0] or 0
+            starts.append((start_no, length, slide, outcome, read - read_before, job.result().count()))
+            read_before = read
+            if start_no == 1:
+                replay.land(_AFTER)
+    return spark.createDataFrame(starts, _START)
+
+
+def stream_window_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window job's log of every delivery: up to when windows are closed, late rows, and windows still open."""
+    with Replay(Dataset(spark, data_dir).arrivals, F.col("batch_no")) as replay:
+        job = WindowStatsJob(spark, replay.stream(), new_folder(spark, "window-job"), "reuse", log_progress=True)
+        for _ in replay:
+            job.start(DRAIN).awaitTermination()
+    return job.progress.table.read()
+
+
 def quotes_to_window_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run producer and window job in a chain, from landed responses through a topic to window statistics."""
     output = output or new_folder(spark, "feed")
