@@ -10,8 +10,8 @@ from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, odd_rows, prose
-from tickloom.llm import tokens
-from tickloom.llm.packing import Schedule, assemble_sequences, pack_documents
+from tickloom.llm import packing, tokens
+from tickloom.llm.packing import assemble_sequences, pack_documents
 from tickloom.llm.records import frame, read_records, unframe, write_records
 from tickloom.llm.tokens import Vocabulary
 
@@ -86,7 +86,7 @@ def test_no_documents_make_no_records_and_no_pieces(spark, tmp_path, vocabulary)
     assert read_records(spark, str(tmp_path)).count() == pack_documents(documents(spark, []), vocabulary).count() == 0
 
 
-@pytest.mark.parametrize("options", [{}, {"shares": {"books": 0.001}}, {"max_queues": 1, "shares": {"absent": 0.5}}])
+@pytest.mark.parametrize("options", [{}, {"shares": {"books": 0.001}}, {"shares": {"absent": 0.5}}])
 def test_pieces_hold_every_id_once_and_fill_the_sequences(spark, vocabulary, options):
     rows = [(at, prose(at, 3 * at)) for at in range(40)] + [row for row in odd_rows() if row[0] not in (9101, 9102)]
     pieces = pack_documents(documents(spark, rows), vocabulary, 128, **options).collect()
@@ -119,19 +119,40 @@ def test_every_sequence_has_the_target_mixture_until_a_queue_is_dry(spark, vocab
     assert ids[total:] == [7] * (100 * len(sequences) - total)
 
 
-def test_the_schedule_is_that_of_running_the_round_robin():
-    schedule = Schedule.of(np.array([300, 41, 17]), np.array([0.6, 0.37, 0.03]), 16)
-    left, deficits, served = schedule.totals.tolist(), [0, 0, 0], []
+def test_a_hundred_sources_all_keep_their_share(spark, vocabulary):
+    rows = [(at, prose(at, 200 + 3 * at)) for at in range(100)]
+    sizes = [len(ids) for ids in plain_ids(text for _, text in rows)]
+    mixture = Counter()
+    for piece in pack_documents(documents(spark, rows, [f"s{at}" for at in range(100)]), vocabulary).collect():
+        mixture[piece.sequence_id, piece.doc_id] += piece.length
+    for sequence in range(sum(sizes) // 4096):
+        assert all(abs(mixture[sequence, at] - 4096 * size / sum(sizes)) <= 2 for at, size in enumerate(sizes))
+
+
+def round_robin(totals, length):
+    """The queue of every token, from running the rounds with credit in parts of a token."""
+    unit, left = 2**20, list(totals)
+    quanta = [round(total / sum(totals) * length * unit) for total in totals]
+    credit = [0 if quantum >= unit else queue * 648_056 % unit for queue, quantum in enumerate(quanta)]
     while any(left):
-        for queue in range(3):
-            whole, deficits[queue] = divmod(deficits[queue] + schedule.quanta[queue], 2**20)
-            served += [queue] * min(whole, left[queue])
+        spare = 0
+        for queue, quantum in enumerate(quanta):
+            credit[queue] += quantum
+            whole = (credit[queue] + (spare if quantum >= unit else 0)) // unit
+            credit[queue] -= whole * unit
+            spare += credit[queue] if quantum >= unit else 0
+            yield from [queue] * min(whole, left[queue])
             left[queue] -= min(whole, left[queue])
-    for queue, total in enumerate(schedule.totals):
-        own, queues = np.arange(total), np.full(total, queue)
-        rounds = schedule.round_of(own, queues)
-        places = schedule.turn_start(rounds, queues) + own - schedule.sent(rounds, queues)
-        assert places.tolist() == [at for at, owner in enumerate(served) if owner == queue]
+
+
+@pytest.mark.parametrize("scheduled_queues", [packing.SCHEDULED_QUEUES, 0])
+def test_the_pieces_are_those_of_running_the_round_robin(spark, vocabulary, monkeypatch, scheduled_queues):
+    monkeypatch.setattr(packing, "SCHEDULED_QUEUES", scheduled_queues)
+    rows = [(at, prose(at, words)) for at, words in enumerate([300, 0, 41, 3, 55, 90, 17, 48])]
+    pieces = pack_documents(documents(spark, rows, [None, "", *"abcdef"]), vocabulary, 16).collect()
+    pieces.sort(key=lambda piece: (piece.sequence_id, piece.offset))
+    totals = [len(ids) for ids in plain_ids(text for _, text in rows)]
+    assert [piece.doc_id for piece in pieces for _ in range(piece.length)] == list(round_robin(totals, 16))
 
 
 @pytest.mark.parametrize("shares", [{"web": 0}, {"web": 0.7, "books": 0.7}, {"web": 1.0}])

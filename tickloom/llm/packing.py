@@ -4,13 +4,19 @@ Every source is a queue of tokens. In each round a queue earns its quantum, its
 the whole tokens that it can pay for, and carries the rest of its credit into the next round. After `r` rounds it
 has therefore handed over `floor(r * quantum)` tokens. That closed form gives every task the deficits with which
 its part of a queue starts, so that one schedule runs across all partitions.
+
+With many queues, rounds would differ in length as their fractions fall due together. So a queue hands over a token
+early if the fractions of the queues before it make up the difference, and every round fills exactly one sequence.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,58 +25,73 @@ from tickloom.llm.arrays import binary_column, bounds_of, owners_of, ranges, run
 from tickloom.llm.tasks import Batches, Columns, id_and_text, map_batches, save_stage
 from tickloom.llm.texts import in_chunks
 from tickloom.llm.tokens import CHUNK_BYTES, Vocabulary
+from tickloom.operators.ordered import accumulate, row_count, total
 from tickloom.workspace import lookup_side
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, source string, ids binary"
 )
-_ENCODED = "doc_id long, source string, queue int, part int, before long, doc_tokens long, ids binary"
+# Up to so many queues, every task works out the whole schedule. Beyond, the turns are sorted, with the same result.
+SCHEDULED_QUEUES = 1_024
+
+_ENCODED = "doc_id long, source string, part int, before long, doc_tokens long, ids binary"
 # Credit is counted in these parts of a token, so that all tasks round alike.
 _UNIT = 2**20
+_GOLDEN_SECTION = round(_UNIT * (5**0.5 - 1) / 2)
+_TURNS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """Deficit round-robin over queues of `totals` tokens, which earn `quanta` parts of a token per round."""
+    """Deficit round-robin over queues of `totals` tokens, which earn `quanta` parts of a token per round.
+
+    `leads` are the fractions that the queues before earn per round. A queue that earns less than a token takes no
+    part in that, and starts with the credit in `phases` instead, so that such queues fall due in different rounds.
+    """
 
     totals: np.ndarray
     quanta: np.ndarray
+    leads: np.ndarray
+    phases: np.ndarray
 
     @classmethod
-    def of(cls, totals: np.ndarray, shares: np.ndarray, length: int) -> "Schedule":
-        marks = np.round(np.cumsum(shares) / (shares.sum() or 1) * length * _UNIT).astype(np.int64)
-        return cls(totals, np.maximum(np.diff(marks, prepend=0), 1))
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> "Schedule":
+        return cls(*(rows[name].to_numpy() for name in ("total", "quantum", "lead", "phase")))
 
-    def sent(self, rounds: np.ndarray, queues: np.ndarray | int) -> np.ndarray:
+    def sent(self, rounds: np.ndarray, queues: np.ndarray) -> np.ndarray:
         """How many tokens `queues` have handed over after so many `rounds`."""
         whole, rest = np.divmod(rounds, _UNIT)
-        quanta = self.quanta[queues]
-        return np.minimum(whole * quanta + rest * quanta // _UNIT, self.totals[queues])
+        quanta, spare = self.quanta[queues], rest * self.leads[queues] % _UNIT + self.phases[queues]
+        return np.minimum(whole * quanta + (rest * quanta + spare) // _UNIT, self.totals[queues])
 
     def round_of(self, tokens: np.ndarray, queues: np.ndarray) -> np.ndarray:
         """The round in which `queues` hand over their tokens of these numbers."""
         whole, rest = np.divmod(tokens + 1, self.quanta[queues])
-        return whole * _UNIT + (rest * _UNIT - 1) // self.quanta[queues]
+        unaided = whole * _UNIT + (rest * _UNIT - self.phases[queues] - 1) // self.quanta[queues]
+        return unaided - (self.sent(unaided, queues) > tokens)
 
     def turn_start(self, rounds: np.ndarray, queues: np.ndarray) -> np.ndarray:
         """How many tokens all queues have handed over when `queues` get their turn in `rounds`."""
-        return sum(self.sent(rounds + (other < queues), other) for other in range(len(self.totals)))
+        (distinct, rows), starts = np.unique(rounds, return_inverse=True), np.empty_like(rounds)
+        everyone, step = np.arange(len(self.totals)), _TURNS_AT_ONCE // len(self.totals) + 1
+        for low in range(0, len(distinct), step):
+            before, after = (self.sent(distinct[low : low + step, None] + more, everyone) for more in (0, 1))
+            ends = before.sum(axis=1, keepdims=True) + np.cumsum(after - before, axis=1)
+            own = np.flatnonzero((rows >= low) & (rows < low + step))
+            starts[own] = (ends - after + before)[rows[own] - low, queues[own]]
+        return starts
 
 
 def pack_documents(
-    docs: DataFrame,
-    vocabulary: Vocabulary,
-    length: int = 4096,
-    shares: Mapping[str, float] | None = None,
-    max_queues: int = 64,
+    docs: DataFrame, vocabulary: Vocabulary, length: int = 4096, shares: Mapping[str, float] | None = None
 ) -> DataFrame:
     """Cut the ids of all documents into pieces that fill sequences of `length`; only the last one is not full.
 
     A piece has `length` 32-bit `ids`, which follow `start` ids of its document and `offset` ids of its sequence.
     `shares` sets the part of each sequence for the named values of `source`. Other sources divide the remainder by
     their size, so that by default every sequence mirrors the corpus. Nothing is left out or repeated: when a queue
-    runs dry, the others fill its place. The named and the `max_queues` most frequent sources have their own queues;
-    the rest and the null source share one.
+    runs dry, the others fill its place. Every source, null included, has its own queue, however many there are;
+    with thousands, pieces are very short, so it is better to group them first.
 
     A null or empty text is the end id alone, and a long one spans many sequences. Every row is a document, whatever
     its id. A queue keeps the order in which its documents are read. Other columns are ignored. No rows give no pieces.
@@ -79,18 +100,18 @@ def pack_documents(
     if any(share <= 0 for share in shares.values()) or sum(shares.values()) > 1 + 1e-9:
         raise ValueError("Shares must be positive and add up to 1 at most.")
     docs = id_and_text(docs, F.col("source").cast("string"))
-    frequent = docs.where(F.col("source").isNotNull()).groupBy("source").count().orderBy(F.desc("count"), "source")
-    sources = sorted({*shares, *(row.source for row in frequent.take(max_queues))})
-    encoded = save_stage(map_batches(docs, partial(_encode, vocabulary=vocabulary, sources=sources), _ENCODED))
+    encoded = save_stage(map_batches(docs, partial(_encode, vocabulary=vocabulary), _ENCODED))
+    encoded = encoded.withColumn("name", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
 
-    parts = encoded.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("tokens"))
-    base = F.sum("tokens").over(Window.partitionBy("queue").orderBy("part")) - F.col("tokens")
-    parts = lookup_side(parts.withColumn("base", base))
-    sums = dict(parts.groupBy("queue").sum("tokens").collect())
-    totals = np.array([sums.get(queue, 0) for queue in range(len(sources) + 1)])
-    schedule = Schedule.of(totals, _targets(totals, np.array([*(shares.get(name, 0) for name in sources), 0])), length)
-    queued = encoded.join(parts.drop("tokens"), ["queue", "part"]).withColumn("before", F.expr("base + before"))
-    return map_batches(queued, partial(_cut, schedule=schedule, length=length, dtype=vocabulary.dtype), PIECES)
+    parts = encoded.groupBy("name", "part").agg(F.sum("doc_tokens").alias("tokens"))
+    base = F.sum("tokens").over(Window.partitionBy("name").orderBy("part")) - F.col("tokens")
+    parts = save_stage(parts.withColumn("base", base))
+    queues = _queues(parts.groupBy("name").agg(F.sum("tokens").alias("total")), shares, length)
+    queued = encoded.join(lookup_side(parts.join(queues, "name")), ["name", "part"])
+    queued = queued.withColumn("before", F.expr("base + before"))
+    schedule = Schedule.of(queues.toArrow().sort_by("queue")) if queues.count() <= SCHEDULED_QUEUES else None
+    cut = partial(_cut, schedule=schedule, length=length, dtype=vocabulary.dtype)
+    return map_batches(queued if schedule else _with_places(queued), cut, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, length: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -102,39 +123,67 @@ def assemble_sequences(pieces: DataFrame, length: int = 4096, pad_id: int = 0) -
     return sequences.select("sequence_id", "n_tokens", padded.alias("ids"), F.col("pieces.offset").alias("offsets"))
 
 
-def _targets(totals: np.ndarray, named: np.ndarray) -> np.ndarray:
-    others = np.where(named > 0, 0, totals)
-    if others.any() and named.sum() > 1 - 1e-9:
+def _queues(sources: DataFrame, shares: Mapping[str, float], length: int) -> DataFrame:
+    """Each source's `total` with the number of its `queue`, and its entries in the schedule."""
+    entries = chain.from_iterable((f"={source}", float(share)) for source, share in shares.items())
+    named = F.try_element_at(F.create_map(*map(F.lit, entries)).cast("map<string, double>"), F.col("name"))
+    present, others = sources.select(F.sum(named), F.sum(F.when(named.isNull(), F.col("total")))).first()
+    remainder = 1 - sum(shares.values()) if others else 0
+    if others and remainder < 1e-9:
         raise ValueError("The shares leave no room for the sources that they do not name.")
-    return np.where(totals > 0, named, 0) + (1 - named.sum()) * others / max(others.sum(), 1)
+    share = F.coalesce(named, F.col("total") * (remainder / (others or 1))) / ((present or 0) + remainder or 1)
+    quantum = F.greatest(F.round(share * length * _UNIT).cast("long"), F.lit(1))
+    large = F.col("quantum") >= _UNIT
+    folds = {"queue": row_count(), "lead": total(F.when(large, F.col("quantum")))}
+    queues = accumulate(sources.withColumn("quantum", quantum), [], ["name"], before=folds)
+    lead = F.when(large, F.col("lead") % _UNIT).otherwise(0)
+    phase = F.when(large, 0).otherwise(F.col("queue") * _GOLDEN_SECTION % _UNIT)
+    return save_stage(queues.withColumns({"lead": lead, "phase": phase}))
+
 
+def _with_places(queued: DataFrame) -> DataFrame:
+    """Add the `places` of each document's turns among all ids, from a running sum over all turns in their order."""
 
-def _encode(batches: Batches, vocabulary: Vocabulary, sources: list[str]) -> Iterator[Columns]:
+    def list_turns(batches: Batches) -> Iterator[Columns]:
+        for chunk in in_chunks(batches, column="ids"):
+            docs, starts, rounds, _ = _turns(chunk)
+            bounds = bounds_of(chunk["doc_tokens"].to_numpy())
+            owners = {name: chunk[name].take(docs) for name in ("queue", "before")}
+            yield {"round": rounds, **owners, "size": np.diff(starts + bounds[docs], append=bounds[-1])}
+
+    turns = save_stage(map_batches(queued, list_turns, "round long, queue long, before long, size long"))
+    placed = accumulate(turns, [], ["round", "queue", "before"], before={"place": total(F.col("size"))})
+    places = placed.groupBy("queue", "before").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    return queued.join(places, ["queue", "before"])
+
+
+def _encode(batches: Batches, vocabulary: Vocabulary) -> Iterator[Columns]:
     """Documents with their ids, and with how many ids their partition has put into their queue `before`."""
-    numbers = {name: number for number, name in enumerate(sources)}
-    filled = [0] * (len(sources) + 1)
+    filled: Counter[str | None] = Counter()
     for chunk in in_chunks(batches, CHUNK_BYTES):
         ids, bounds = vocabulary.encode(chunk["text"])
-        queues = [numbers.get(name, len(sources)) for name in chunk["source"].to_pylist()]
         before = []
-        for queue, tokens in zip(queues, np.diff(bounds).tolist()):
-            before.append(filled[queue])
-            filled[queue] += tokens
+        for source, tokens in zip(chunk["source"].to_pylist(), np.diff(bounds).tolist()):
+            before.append(filled[source])
+            filled[source] += tokens
         yield {
             "doc_id": chunk["doc_id"],
             "source": chunk["source"],
-            "queue": queues,
-            "part": [TaskContext.get().partitionId()] * len(queues),
+            "part": [TaskContext.get().partitionId()] * len(chunk),
             "before": before,
             "doc_tokens": np.diff(bounds),
             "ids": binary_column(ids, bounds),
         }
 
 
-def _cut(batches: Batches, schedule: Schedule, length: int, dtype: str) -> Iterator[Columns]:
+def _cut(batches: Batches, schedule: Schedule | None, length: int, dtype: str) -> Iterator[Columns]:
     for chunk in in_chunks(batches, column="ids"):
         ids, bounds = unpack_binary(chunk["ids"], dtype)
-        docs, starts, places = _turns(schedule, chunk["queue"].to_numpy(), chunk["before"].to_numpy(), np.diff(bounds))
+        docs, starts, rounds, in_turn = _turns(chunk)
+        if schedule:
+            places = schedule.turn_start(rounds, chunk["queue"].to_numpy()[docs]) + in_turn
+        else:
+            places = chunk["places"].flatten().to_numpy()
         starts = starts + bounds[docs]
         sizes = np.diff(starts, append=len(ids))
 
@@ -158,14 +207,15 @@ def _cut(batches: Batches, schedule: Schedule, length: int, dtype: str) -> Itera
         }
 
 
-def _turns(schedule: Schedule, queues: np.ndarray, before: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For every turn that takes ids from a document: the document, its ids before them, and all ids before them."""
-    first, last = schedule.round_of(before, queues), schedule.round_of(before + sizes - 1, queues)
-    counts = np.minimum(last - first + 1, sizes)
-    docs, steps = owners_of(bounds_of(counts)), ranges(np.zeros_like(counts), counts)
-    queues, before = queues[docs], before[docs]
+def _turns(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """For every turn that takes ids from a document: the document, its ids before, the round, the turn's ids before."""
+    own, before, sizes = Schedule.of(chunk), chunk["before"].to_numpy(), chunk["doc_tokens"].to_numpy()
+    first, last = (own.round_of(tokens, np.arange(len(chunk))) for tokens in (before, before + sizes - 1))
     # A queue that earns less than a token per round skips rounds, and hands over single tokens in the others.
-    rounds = np.where(schedule.quanta[queues] < _UNIT, schedule.round_of(before + steps, queues), first[docs] + steps)
-    sent = schedule.sent(rounds, queues)
-    tokens = np.maximum(sent, before)
-    return docs, tokens - before, schedule.turn_start(rounds, queues) + tokens - sent
+    skips = own.quanta < _UNIT
+    counts = np.where(skips, sizes, last - first + 1)
+    docs, steps = owners_of(bounds_of(counts)), ranges(np.zeros_like(counts), counts)
+    rounds = np.where(skips[docs], own.round_of(before[docs] + steps, docs), first[docs] + steps)
+    sent = own.sent(rounds, docs)
+    tokens, taken = np.maximum(sent, before[docs]), own.sent(rounds + 1, docs) > sent
+    return docs[taken], (tokens - before[docs])[taken], rounds[taken], (tokens - sent)[taken]
