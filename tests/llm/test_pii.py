@@ -1,5 +1,7 @@
 """All addresses, card numbers and phone numbers here are made up."""
 
+import math
+import random
 import re
 
 from hypothesis import given, settings
@@ -63,5 +65,37 @@ def test_terms_go_by_how_much_they_disclose(spark):
     assert (result[10].text, result[300].text) == ("the view from Quillton", "Vexley [IP]")
 
 
+def plain_disclosures(texts):
+    """For each text the start, end and kind of its disclosing words, from sets of texts."""
+    words = [list(re.finditer("[a-z0-9]+", text.lower())) for text in texts]
+    terms = [{word[0] for word in own} for own in words]
+    entities = [{text[start:end] for start, _, end in plain_entities(text)} for text in texts]
+
+    def disclosure(entity, term):
+        both = [text for text, own, held in zip(texts, terms, entities) if term in own and entity in held]
+        information = math.log(len(texts) / sum(entity in held for held in entities))
+        mutual = information + math.log(len(both) / sum(term in own for own in terms))
+        return mutual / information if len(set(both)) >= 2 else 0
+
+    for text, own, held in zip(texts, words, entities):
+        taken = {at for start, _, end in plain_entities(text) for at in range(start, end)}
+        worst = {word.span(): max((disclosure(entity, word[0]) for entity in held), default=0) for word in own}
+        found = [(span, share) for span, share in worst.items() if share >= 0.9 and span[0] not in taken]
+        yield [(*span, "removed" if share >= 0.99 else "generalised") for span, share in found]
+
+
+def test_disclosing_words_are_those_of_counting_texts_however_far_from_the_entity(spark):
+    chance, texts = random.Random(0), []
+    for _ in range(300):
+        person, filler = chance.randrange(60), " ".join(f"w{chance.randrange(900)}" for _ in range(30))
+        contacts = [f"p{person}@mail.example", f"10.0.0.{person}", f"10.9.9.{person // 2}"]
+        texts.append(f"Name{person} {filler} {' '.join(contacts[: chance.choice([0, 2, 2, 2, 3])])}")
+    texts += texts[:20]
+    result = sorted(sanitise(documents(spark, list(enumerate(texts)))).collect())
+    added = [[(start, end, kind) for kind, start, end in row.spans if kind not in ENTITY_KINDS] for row in result]
+    assert added == list(plain_disclosures(texts))
+    assert {kind for spans in added for start, _, kind in spans if start == 0} == {"generalised", "removed"}
+
+
 def test_no_documents(spark):
     assert sanitise(documents(spark, [])).count() == 0

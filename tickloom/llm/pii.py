@@ -2,7 +2,8 @@
 
 Patterns find the protected entities: e-mail addresses, IP addresses, card numbers and phone numbers. A term `t`
 discloses `PMI(c; t) / IC(c)` of an entity `c` (Sanchez and Batet, 2016): the share of the information in `c` that a
-reader gains from `t`. It is 1 if the corpus has the term only beside that entity, and 0 if they are independent.
+reader gains from `t`. It is 1 if the corpus has the term only in texts with that entity, and 0 if they are
+independent. All counts are of whole texts.
 """
 
 import re
@@ -13,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import covered, distinct, tally
@@ -25,7 +26,6 @@ ENTITY_KINDS = ("email", "ip", "card", "phone")
 # Spans that start together are listed in this order. The last two kinds are disclosing terms.
 KINDS = (*ENTITY_KINDS, "generalised", "removed")
 SPANS = "array<struct<kind: string, start: long, end: long>>"
-_MENTIONS = "key long, entity long, term long"
 
 Span = tuple[int, int, int]
 
@@ -41,7 +41,6 @@ _SUSPECT = "@|[0-9][ ().0-9-]{6}"
 
 def sanitise(
     docs: DataFrame,
-    context: int = 16,
     min_support: int = 2,
     generalise_at: float = 0.9,
     remove_at: float = 0.99,
@@ -49,20 +48,17 @@ def sanitise(
 ) -> DataFrame:
     """For every row the `spans` of personal data (kind and code points, end exclusive) and the `text` without it.
 
-    Entities become tags such as `[EMAIL]`. A term within `context` words of an entity, here and in `min_support`
-    different texts in all, is replaced throughout this text: by its class (`[NUMBER]`, `[NAME]` or `[WORD]`) if it
+    Entities become tags such as `[EMAIL]`. A term that occurs with an entity, here and in `min_support` different
+    texts in all, is replaced throughout this text: by its class (`[NUMBER]`, `[NAME]` or `[WORD]`) if it
     discloses `generalise_at` of the entity, and by nothing from `remove_at` on. Texts without entities stay as they
     are, and a null text becomes empty. Texts of any length are searched whole. Every row counts in the statistics,
     whatever its id, and repeated rows get the same result. Other columns are ignored unless named in `carry`, and
     no rows give no rows.
     """
     docs = id_and_text(docs, carry=carry)
-    suspect = F.col("text").rlike(_SUSPECT)
-    suspects = docs.where(suspect).withColumn("key", F.xxhash64("text"))
-    mentions = map_batches(suspects.select("key", "text"), partial(_mentions, context=context), _MENTIONS)
-    mentions = save_stage(mentions.groupBy("key", "entity", "term").count())
-    risky = _disclosure(docs, mentions, min_support).where(F.col("disclosure") >= generalise_at)
-    worst = mentions.join(risky, ["entity", "term"]).groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
+    suspect, keyed = F.col("text").rlike(_SUSPECT), docs.withColumn("key", F.xxhash64("text"))
+    suspects = keyed.where(suspect)
+    worst = _disclosures(keyed.select("key", "text"), _recurring(suspects, min_support), min_support, generalise_at)
     verdict = F.struct("term", (F.col("disclosure") >= remove_at).alias("removed"))
     verdicts = save_stage(worst.groupBy("key").agg(F.collect_list(verdict).alias("verdicts")))
     rewritten = map_rows(suspects.join(verdicts, "key", "left"), _rewrite, f"spans {SPANS}, text string")
@@ -102,34 +98,43 @@ def _is_phone(value: bytes) -> bool:
     return 10 <= len(_digits(value)) <= 15
 
 
-def _entities_among(words: Words, text: int, entities: list[Span]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words of a text that no entity touches, and for each entity how many of them start before and within it."""
+def _free_words(words: Words, text: int, entities: list[Span]) -> np.ndarray:
+    """The words of a text that no entity touches."""
     own = np.arange(words.bounds[text], words.bounds[text + 1])
     starts, _, ends = (np.array(entities).reshape(-1, 3) + words.texts.bounds[text]).T
     touched = np.searchsorted(words.ends[own], starts, "right"), np.searchsorted(words.starts[own], ends)
-    free = own[~covered(len(own), *touched)]
-    return free, np.searchsorted(words.starts[free], starts), np.searchsorted(words.starts[free], ends)
+    return own[~covered(len(own), *touched)]
 
 
-def _mentions(batches: Batches, context: int) -> Iterator[Columns]:
-    """For each entity of a text, a row without a term and one for each term around it."""
+def _mentions(batches: Batches) -> Iterator[Columns]:
     for chunk in in_chunks(batches):
-        words = Texts.of(chunk["text"]).lower().words(ALPHANUMERIC)
-        keys, entities, terms = [], [], []
-        for text, key in enumerate(chunk["key"].to_pylist()):
-            content, around = words.texts[text], {}
-            found = find_entities(content)
-            free, before, after = _entities_among(words, text, found)
-            for (start, kind, end), low, high in zip(found, before, after):
+        texts, mentions = Texts.of(chunk["text"]).lower(), []
+        for text in range(len(texts)):
+            content, entities = texts[text], set()
+            for start, kind, end in find_entities(content):
                 value = _digits(content[start:end]) if KINDS[kind] in ("card", "phone") else content[start:end]
-                near = free[max(low - context, 0) : high + context]
-                around.setdefault(xxhash.xxh3_64_intdigest(value, kind) >> 1, []).append(words.terms[near])
-            for entity, parts in around.items():
-                near = [None, *distinct(np.concatenate(parts)).tolist()]
-                keys += [key] * len(near)
-                entities += [entity] * len(near)
-                terms += near
-        yield {"key": keys, "entity": entities, "term": terms}
+                entities.add(xxhash.xxh3_64_intdigest(value, kind) >> 1)
+            mentions.append(list(entities))
+        yield {"key": chunk["key"], "entities": mentions}
+
+
+def _recurring(suspects: DataFrame, min_support: int) -> DataFrame:
+    """The texts that hold each recurring `entity`, with their `count` of rows and that of all rows `with_entity`.
+
+    Entities that occur in just the same texts, as those of a copied list do, are disclosed alike: one stands for all.
+    """
+    found = map_batches(suspects.select("key", "text"), _mentions, "key long, entities array<long>")
+    mentions = save_stage(found.select("key", F.explode("entities").alias("entity")).groupBy("key", "entity").count())
+    figures = F.sum("count").alias("with_entity"), F.count("*").alias("texts"), F.bit_xor("key").alias("which_texts")
+    entities = mentions.groupBy("entity").agg(*figures).where(F.col("texts") >= min_support)
+    entities = entities.groupBy("which_texts", "with_entity").agg(F.min("entity").alias("entity")).drop("which_texts")
+    return save_stage(mentions.join(save_stage(entities), "entity"))
+
+
+def _list_terms(batches: Batches) -> Iterator[Columns]:
+    for chunk in in_chunks(batches):
+        words = Texts.of(chunk["text"]).lower().words(ALPHANUMERIC)
+        yield {"key": chunk["key"], "terms": [distinct(own) for own in np.split(words.terms, words.bounds[1:-1])]}
 
 
 def _count_terms(batches: Batches) -> Iterator[Columns]:
@@ -137,18 +142,25 @@ def _count_terms(batches: Batches) -> Iterator[Columns]:
     return ({"term": terms, "count": counts} for terms, counts in tally(present))
 
 
-def _disclosure(docs: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
-    """How much each term discloses of the entities that it stands beside, from document counts of the whole corpus."""
-    pairs = mentions.groupBy("entity", "term").agg(F.sum("count").alias("together"), F.count("*").alias("texts"))
-    pairs = save_stage(pairs.where(F.col("texts") >= min_support))
-    entities = pairs.where(F.col("term").isNull()).select("entity", F.col("together").alias("with_entity"))
-    terms = map_batches(docs.select("text"), _count_terms, "term long, count long")
-    terms = terms.join(lookup_side(pairs.select("term").distinct()), "term", "semi")
-    terms = terms.groupBy("term").agg(F.sum("count").alias("with_term"))
+def _disclosures(docs: DataFrame, held: DataFrame, min_support: int, at_least: float) -> DataFrame:
+    """For the terms of a text that disclose `at_least` so much of an entity `held` in it, the greatest `disclosure`."""
+    holders = docs.join(lookup_side(held.select("key").distinct()), "key", "semi").distinct()
+    listed = map_batches(holders, _list_terms, "key long, terms array<long>")
+    counts = map_batches(docs.select("text"), _count_terms, "term long, count long")
+    counts = counts.groupBy("term").agg(F.sum("count").alias("with_term")).where(F.col("with_term") >= min_support)
+    terms = listed.select("key", F.explode("terms").alias("term")).join(save_stage(counts), "term")
     information = F.log(float(docs.count()) / F.col("with_entity"))
-    mutual = information + F.log(F.col("together") / F.col("with_term"))
-    disclosure = F.try_divide(mutual, information).alias("disclosure")
-    return pairs.join(entities, "entity").join(terms, "term").select("entity", "term", disclosure)
+
+    def disclosure(together: str) -> Column:
+        return F.try_divide(information + F.log(F.col(together) / F.col("with_term")), information)
+
+    # Most terms are too common to disclose an entity even if all its texts had them.
+    pairs = save_stage(held.join(terms, "key").where(disclosure("with_entity") >= at_least))
+    figures = F.sum("count").alias("together"), F.count("*").alias("texts")
+    risky = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(*figures)
+    risky = risky.where(F.col("texts") >= min_support).withColumn("disclosure", disclosure("together"))
+    risky = save_stage(risky.where(F.col("disclosure") >= at_least).select("entity", "term", "disclosure"))
+    return pairs.join(risky, ["entity", "term"]).groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def _rewrite(chunk: pa.RecordBatch) -> Columns:
@@ -160,7 +172,7 @@ def _rewrite(chunk: pa.RecordBatch) -> Columns:
         spans = find_entities(content)
         if verdicts:
             kinds = {each["term"]: KINDS.index("removed" if each["removed"] else "generalised") for each in verdicts}
-            free = _entities_among(words, text, spans)[0]
+            free = _free_words(words, text, spans)
             risky = free[np.isin(words.terms[free], list(kinds))]
             starts, ends = ((edge[risky] - texts.bounds[text]).tolist() for edge in (words.starts, words.ends))
             spans = sorted([*spans, *zip(starts, map(kinds.get, words.terms[risky].tolist()), ends)])
