@@ -1,6 +1,8 @@
 """The insults here are nonsense words, made up for the tests."""
 
+import math
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -71,3 +73,43 @@ def test_the_linear_scan_finds_all_maximal_segments(scores):
     totals, places = [0, *accumulate(scores)], [at for at, score in enumerate(scores) if score > 0]
     found = maximal_segments(places, [totals[at] for at in places], [totals[at + 1] for at in places])
     assert found == best_first(scores, 0, len(scores))
+
+
+def forms_of(word):
+    return [word, *(word[:size] for size in (4, 6) if len(word) > size)]
+
+
+def plain_lexicon(examples):
+    """The log-odds of the significant words and stems among `(words, toxic)` examples, and those of other words."""
+    counts = {True: Counter(), False: Counter()}
+    for words, toxic in examples:
+        counts[toxic].update(form for word in set(words) for form in forms_of(word))
+    both, lexicon = counts[True] + counts[False], {}
+    shares = {toxic: own.total() / both.total() for toxic, own in counts.items()}
+    for term, total in both.items():
+        ratio = sum(n * math.log(n / total / shares[toxic]) for toxic in counts if (n := counts[toxic][term]))
+        toxic_rate, clean_rate = (counts[toxic][term] / shares[toxic] + 2 for toxic in (True, False))
+        if ratio > math.log(len(both)) and toxic_rate / clean_rate >= math.e:
+            lexicon[term] = math.log(toxic_rate / clean_rate)
+    toxic_rest, clean_rest = (1 - sum(own[term] for term in lexicon) / (own.total() + 1) for own in counts.values())
+    return lexicon, math.log(toxic_rest / clean_rest)
+
+
+def test_lexicon_calibration_and_scores_are_those_of_plain_counting(spark):
+    # All texts share a passage, which makes none a copy. The last rows repeat the first.
+    ends = [prose(200 + at, 3, 500).split() if at % 5 else random.Random(at).choices(INSULTS, k=3) for at in range(150)]
+    rows = [(at, " ".join([one, prose(999, 12), prose(at, 25, 500), *rest])) for at, (one, *rest) in enumerate(ends)]
+    labels = [(at, int(at % 5 == 0 and at != 5)) for at in range(150)]
+    docs = documents(spark, rows + [(1000 + at, rows[0][1]) for at in range(9)])
+    model = fit_toxicity(docs, spark.createDataFrame(labels + [(1000 + at, 1) for at in range(9)], LABELS))
+
+    examples = [(text.encode().lower().split(), bool(toxic)) for (_, text), (_, toxic) in zip(rows, labels)]
+    lexicon, background = plain_lexicon(examples)
+    assert sorted(model.lexicon.log_odds) == pytest.approx(sorted(lexicon.values())) and len(lexicon) > 5
+    odds = [[max(lexicon.get(form, background) for form in forms_of(word)) for word in words] for words, _ in examples]
+    segments = [[score for *_, score in best_first(own, 0, 40)] for own in odds]
+    clean = [40 * math.exp(-max(own, default=0)) for own, (_, toxic) in zip(segments, examples) if not toxic]
+    chance = math.log(40 * len(clean) / sum(clean))
+    evidence = [sum(score - chance for score in own if score - chance >= math.log(20)) for own in segments]
+    expected = [1 / (1 + math.exp(-model.intercept - model.slope * math.log1p(each))) for each in evidence]
+    assert [row.score for row in sorted(score_toxicity(docs, model).collect())[:150]] == pytest.approx(expected)

@@ -20,10 +20,12 @@ from tickloom.llm.arrays import GOLDEN, mix, tally
 from tickloom.llm.near_duplicates import shingle_sets
 from tickloom.llm.tasks import Batches, Columns, id_and_text, map_batches, map_rows, save_stage
 from tickloom.llm.texts import ALPHANUMERIC, Texts, Words, char_offsets, in_chunks
+from tickloom.workspace import lookup_side
 
 _STEM_BYTES = (4, 6)
 _MIN_LOG_ODDS = 1.0
-_SKETCHES = ("sketch_0", "sketch_1", "sketch_2")
+_SKETCHES = 3
+_SHINGLE_WORDS = 5
 _FILTER_SIZE = 2**22
 _SCANNED = "n_words long, passages array<struct<start: long, end: long, score: double>>"
 
@@ -71,26 +73,21 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 200_000,
-    max_terms: int = 100_000,
     prior_strength: float = 2.0,
     significance: float = 0.05,
 ) -> ToxicityModel:
     """Learn from the texts of at most `max_examples` ids in `labels` (`doc_id`, `toxic`), sampled by a hash of the id.
 
     Null labels and ids are ignored, and an id with both labels is toxic. Near copies count as one example. The
-    Dirichlet prior weighs as much as `prior_strength` documents per term, and the `max_terms` most significant
-    terms are kept. Without examples of both kinds the lexicon is empty and all texts get the same score.
+    Dirichlet prior weighs as much as `prior_strength` documents per term, and every significant term is kept.
+    Without examples of both kinds the lexicon is empty and all texts get the same score.
     """
     labels = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
     sample = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"))
-    sketches = ", ".join(f"{name} long" for name in _SKETCHES)
-    chosen = map_rows(_examples(docs, sample.limit(max_examples)), _sketch, f"toxic boolean, {sketches}")
-    for name in _SKETCHES:
-        first = F.min(F.struct("doc_id", *_SKETCHES)).alias("first")
-        chosen = chosen.groupBy("toxic", name).agg(first).select("toxic", "first.*")
-    examples = _examples(docs, save_stage(chosen.select("doc_id", "toxic").distinct()))
-
-    lexicon = _fit_lexicon(examples, max_terms, prior_strength)
+    labelled = id_and_text(docs).join(F.broadcast(sample.limit(max_examples)), "doc_id")
+    examples = _without_near_copies(save_stage(labelled.withColumn("row", F.monotonically_increasing_id())))
+
+    lexicon = _fit_lexicon(examples, prior_strength)
     scanned = map_rows(id_and_text(examples, carry=["toxic"]), partial(_scan, lexicon=lexicon), _SCANNED)
     scanned = save_stage(scanned.withColumn("toxic", F.col("carried.toxic")))
     best = F.coalesce(F.array_max("passages.score"), F.lit(0.0))
@@ -133,24 +130,40 @@ def maximal_segments(places: Sequence[int], before: Sequence[float], after: Sequ
     return [(first, last, high - low) for first, last, low, high, _ in found]
 
 
-def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled texts. `labels` has `max_examples` rows at most."""
-    return id_and_text(docs).join(F.broadcast(labels), "doc_id")
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Leave out the examples that share a sketch, their label and half of all their shingles with an earlier one."""
+    sketched = save_stage(map_batches(examples, _sketch, "doc_id long, row long, toxic boolean, sketch long"))
+    firsts = sketched.groupBy("toxic", "sketch").agg(F.min(F.struct("doc_id", "row"))["row"].alias("first"))
+    pairs = sketched.join(firsts, ["toxic", "sketch"]).where("row != first").select("row", "first").distinct()
+    pairs = lookup_side(pairs)
+    originals = examples.selectExpr("row AS first", "text AS original").join(pairs, "first", "semi")
+    copies = map_batches(examples.join(pairs, "row").join(originals, "first"), _confirm, "row long")
+    return examples.join(lookup_side(copies), "row", "anti")
 
 
 def _forms(words: Words) -> list[Words]:
     return [words, *(words.stems(size) for size in _STEM_BYTES)]
 
 
-def _sketch(chunk: pa.RecordBatch) -> Columns:
+def _sketch(batches: Batches) -> Iterator[Columns]:
     """Least shingle hashes, which near copies mostly share."""
-    shingles, bounds = shingle_sets(Texts.of(chunk["text"]), 5)
-    columns = {"toxic": chunk["toxic"]}
-    for name in _SKETCHES:
-        shingles = mix(shingles + GOLDEN)
-        least = np.minimum.reduceat(np.append(shingles.view(np.int64), 2**63 - 1), bounds[:-1])
-        columns[name] = np.where(np.diff(bounds) > 0, least, 0)
-    return columns
+    for chunk in in_chunks(batches):
+        shingles, bounds = shingle_sets(Texts.of(chunk["text"]), _SHINGLE_WORDS)
+        for _ in range(_SKETCHES):
+            shingles = mix(shingles + GOLDEN)
+            least = np.minimum.reduceat(np.append(shingles.view(np.int64), 2**63 - 1), bounds[:-1])
+            yield dict(zip(chunk.column_names, chunk.columns), sketch=np.where(np.diff(bounds) > 0, least, 0))
+
+
+def _confirm(batches: Batches) -> Iterator[Columns]:
+    def sets(texts: pa.Array) -> list[np.ndarray]:
+        shingles, bounds = shingle_sets(Texts.of(texts), _SHINGLE_WORDS)
+        return np.split(shingles, bounds[1:-1])
+
+    for chunk in in_chunks(batches):
+        pairs = zip(sets(chunk["text"]), sets(chunk["original"]))
+        alike = [3 * len(np.intersect1d(*pair, assume_unique=True)) >= sum(map(len, pair)) for pair in pairs]
+        yield {"row": chunk["row"].filter(alike)}
 
 
 def _count_terms(batches: Batches) -> Iterator[Columns]:
@@ -167,7 +180,7 @@ def _count_terms(batches: Batches) -> Iterator[Columns]:
         yield {"term": keys >> 1, "toxic": counts * (keys & 1), "total": counts}
 
 
-def _fit_lexicon(examples: DataFrame, max_terms: int, prior_strength: float) -> Lexicon:
+def _fit_lexicon(examples: DataFrame, prior_strength: float) -> Lexicon:
     counts = map_batches(examples, _count_terms, "term long, toxic long, total long")
     counts = save_stage(counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total")))
     terms, all_toxic, all_total = counts.agg(F.count("*"), F.sum("toxic"), F.sum("total")).first()
@@ -183,7 +196,7 @@ def _fit_lexicon(examples: DataFrame, max_terms: int, prior_strength: float) ->
     # A log-likelihood ratio above log(terms) is what chance gives less than one of all the terms.
     rated = counts.withColumns({"log_odds": F.log(odds), "ratio": surprise(toxic, share) + surprise(clean, 1 - share)})
     rated = rated.where((F.col("ratio") > math.log(terms)) & (F.col("log_odds") >= _MIN_LOG_ODDS))
-    entries = sorted(rated.orderBy(F.desc("ratio"), "term").take(max_terms))
+    entries = sorted(rated.collect())
     in_toxic = sum(entry.toxic for entry in entries) / (all_toxic + 1)
     in_clean = sum(entry.total - entry.toxic for entry in entries) / (all_total - all_toxic + 1)
     return Lexicon(
