@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -13,7 +15,9 @@ def all_pairs_groups(rows, size, percent):
 
     sets = [shingles(text) for _, text in rows]
     nodes = [at for at, (doc_id, _) in enumerate(rows) if doc_id is not None and sets[at]]
-    links = [(a, b) for a in nodes for b in nodes if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    shared = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(nodes, 2))
+    links = [(a, b) for a, b, both in shared if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)]
+    links += [(b, a) for a, b in links]
     labels = [doc_id for doc_id, _ in rows]
     while lower := [(a, b) for a, b in links if labels[b] < labels[a]]:
         for a, b in lower:
@@ -49,6 +53,20 @@ def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(spark,
     assert remaining[0].select("node").distinct().count() < 10
 
 
+def test_a_shared_id_links_nothing_and_fills_no_tile(spark, monkeypatch):
+    rows = [(1, prose(1, 99)), (2, prose(2, 99))]
+    rows += [(5, edited(prose(1 + at % 2, 99), at, 1)) for at in range(80)]
+    sizes, links = [], _Tiles._links
+
+    def measured(tiles, members):
+        sizes.extend(row["count"] for row in members.join(tiles.texts, "node").groupBy("tile").count().collect())
+        return links(tiles, members)
+
+    monkeypatch.setattr(_Tiles, "_links", measured)
+    groups = near_duplicate_groups(documents(spark, rows), 3, 85, tile_documents=8)
+    assert in_order(groups) == in_order(all_pairs_groups(rows, 3, 85)) and max(sizes) <= 32
+
+
 def test_a_link_just_at_the_threshold_counts(spark):
     words = [f"w{at}" for at in range(22)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:19])), (3, " ".join(words[4:]))]

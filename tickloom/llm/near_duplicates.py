@@ -1,6 +1,6 @@
 """Grouping near copies with SuperMinHash (Ertl, 2017), banding, verification on full sets, and union-find.
 
-No pairs are listed. The documents that share a bucket with its least id, the *pivot*, are the pivot's neighbours.
+No pairs are listed. The documents that share a bucket with its first set, the *pivot*, are the pivot's neighbours.
 They are verified in tiles of bounded size, which report only a spanning forest of their links. A large group of
 copies is connected through its pivot after that. Where neighbours needed several tiles, most of the rest only share
 a common passage; a count of the shingles that no other component has proves that these have no further link. Those
@@ -56,25 +56,30 @@ def near_duplicate_groups(
     at least `percent` of their union. Banding misses a link just at that threshold with probability `max_miss`.
 
     Texts of any length count whole. Rows without words or with a null id are linked with nothing, and kept. Repeated
-    rows get the same result. Rows that share an id but differ in text may join each other's groups. Other columns
-    are ignored, and no rows give no rows.
+    rows get the same result. Rows that share an id are judged each by its own text. Other columns are
+    ignored, and no rows give no rows.
     """
-    docs = id_and_text(docs)
+    docs = id_and_text(docs).withColumn("key", F.xxhash64("text"))
     sign = partial(_sign, shingle_words=shingle_words, band_size=band_size(percent / 100, max_miss))
-    signed = save_stage(map_rows(docs, sign, "n_shingles long, digest binary, buckets array<long>"))
+    signed = save_stage(map_rows(docs, sign, "key long, n_shingles long, digest binary, buckets array<long>"))
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    # A node is a distinct set. Its row of the least id lends it a text.
     alike = [F.first(name).alias(name) for name in ("n_shingles", "buckets")]
-    sets = save_stage(signed.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("node"), *alike))
+    sets = signed.where(linkable).groupBy("digest").agg(F.min(F.struct("doc_id", "key")).alias("row"), *alike)
+    sets = save_stage(sets.select("*", "row.*", F.monotonically_increasing_id().alias("node")).drop("row"))
 
     slots = sets.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     pivots = slots.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size")).where("size > 1")
     # Spark splits a hot key of a join only if neither side is aggregated in the same stage.
     neighbours = save_stage(slots.join(save_stage(pivots), "bucket").select("pivot", "node", "n_shingles").distinct())
-    candidates = lookup_side(neighbours.select("node").distinct())
-    texts = save_stage(docs.withColumnRenamed("doc_id", "node").join(candidates, "node", "semi").distinct())
-    labels = _Tiles(texts, shingle_words, percent, tile_documents).components(neighbours)
-
-    groups = sets.join(labels, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
+    candidates = save_stage(sets.select("node", "doc_id", "key").join(neighbours, "node", "semi"))
+    texts = docs.join(lookup_side(candidates.select("doc_id").distinct()), "doc_id", "semi")
+    texts = texts.dropDuplicates(["doc_id", "key"]).join(candidates, ["doc_id", "key"]).select("node", "text")
+    labels = _Tiles(save_stage(texts), shingle_words, percent, tile_documents).components(neighbours)
+
+    least = save_stage(candidates.join(labels, "node").groupBy("component").agg(F.min("doc_id").alias("least")))
+    groups = sets.join(labels.join(least, "component"), "node", "left")
+    groups = groups.select("digest", F.coalesce("least", "doc_id").alias("component"))
     component = F.when(linkable, F.col("component")).otherwise(F.col("doc_id"))
     grouped = signed.join(groups, "digest", "left").select("doc_id", "n_shingles", component.alias("component_id"))
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -145,6 +150,7 @@ def _sign(chunk: pa.RecordBatch, shingle_words: int, band_size: int) -> Columns:
     for row in range(band_size):
         buckets = mix(buckets + values[:, row])
     return {
+        "key": chunk["key"],
         "n_shingles": np.diff(bounds),
         "digest": [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in zip(bounds[:-1], bounds[1:])],
         "buckets": list_column(buckets.view(np.int64).ravel(), np.arange(len(chunk) + 1) * bands),
@@ -188,11 +194,12 @@ class _Tiles:
         """The neighbours that share enough of their shingles with other components to have a link to one."""
         nodes = save_stage(neighbours.groupBy("node", "component").agg(F.max("n_shingles").alias("size")))
         shards = nodes.agg(F.sum("size")).first()[0] // _SHINGLES_PER_SHARD + 1
-        holders = nodes.join(self.texts, "node").withColumn("holder", F.xxhash64("node", "text"))
+        holders = nodes.join(self.texts, "node").withColumnRenamed("node", "holder")
         send = partial(_send_shingles, shingle_words=self.shingle_words, shards=shards)
         entries = map_batches(holders, send, "shard long, entries binary")
         private = map_groups(entries, "shard", _count_private, "holder long, private long")
-        counted = holders.join(private.groupBy("holder").agg(F.sum("private").alias("private")), "holder", "left")
+        private = private.groupBy(F.col("holder").alias("node")).agg(F.sum("private").alias("private"))
+        counted = nodes.join(private, "node", "left")
         shared = F.col("size") - F.coalesce("private", F.lit(0))
         return save_stage(neighbours.join(counted.where(100 * shared >= self.percent * F.col("size")), "node", "semi"))
 
