@@ -4,6 +4,7 @@ import re
 import pytest
 
 from tests.llm.corpus import documents, in_order, odd_rows, prose
+from tickloom.llm import decontamination
 from tickloom.llm.decontamination import find_contamination
 
 
@@ -51,6 +52,21 @@ def test_periodic_texts(spark):
     assert in_order(search(spark, rows, items, 9).drop("spans")) == in_order(every_window_search(rows, items, 9))
 
 
+def test_a_stem_that_all_items_and_texts_share_makes_no_pairs(spark, monkeypatch):
+    stem, sizes, map_batches = prose(0, 12), [], decontamination.map_batches
+
+    def measured(*step):
+        result = map_batches(*step)
+        sizes.append(result.toArrow().nbytes)
+        return result
+
+    monkeypatch.setattr(decontamination, "map_batches", measured)
+    items = [(at, f"item{at} {stem} answer{at}") for at in range(600)]
+    rows = [(at, f"text{at} {stem} reply{at}") for at in range(600)] + [(600, f"{stem} answer7")]
+    assert in_order(search(spark, rows, items).drop("spans")) == in_order(every_window_search(rows, items, 13))
+    assert max(sizes) < 300 * len(rows)
+
+
 def test_spans_are_runs_of_word_numbers(spark):
     (row,) = search(spark, [(1, "a b c x c b a b c")], [(1, "A-B-C")]).collect()
     assert list(map(tuple, row.spans)) == [(0, 3), (6, 9)]

@@ -1,25 +1,38 @@
 """Finding benchmark passages in training documents by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Of every run of k-gram hashes that together span `t` words, only the least is kept as a fingerprint. Two texts that
-share `t` words therefore share a fingerprint. Fingerprints are joined, and each hit is extended on the words.
+share `t` words therefore share a fingerprint. Fingerprints are joined, and each hit is extended to the windows around
+it, which are matched with the benchmark's on their words. Items are attached only then, so a phrase that many items
+and many texts have costs each of them a few rows, and no pairs.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import gram_hashes, run_bounds, sliding_argmin
+from tickloom.llm.arrays import (
+    bounds_of,
+    covered,
+    gram_hashes,
+    list_column,
+    owners_of,
+    ranges,
+    run_bounds,
+    sliding_argmin,
+)
 from tickloom.llm.tasks import Batches, Columns, id_and_text, map_batches, map_rows, save_stage
 from tickloom.llm.texts import ALPHANUMERIC, Texts, Words, in_chunks
 from tickloom.workspace import lookup_side
 
 _PRINTS = "key long, guarantee int, fingerprint long, position long"
-_HITS = "n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>"
+_SPANS = "array<struct<start: long, end: long>>"
+_WINDOW = "start long, size int, words binary"
+_WINDOWS_AT_ONCE = 2**15
 
 
 def find_contamination(
@@ -38,18 +51,23 @@ def find_contamination(
     """
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
     items = save_stage(items.withColumn("key", F.xxhash64("item_id", "text")))
-    item_prints = lookup_side(map_batches(items, partial(_item_prints, window=window), _PRINTS))
-    guarantees = [row.guarantee for row in item_prints.select("guarantee").distinct().collect()]
-    item_prints = item_prints.select("fingerprint", F.col("key").alias("item"), F.col("position").alias("in_item"))
+    windows = lookup_side(map_batches(items, partial(_item_windows, window=window), f"item_id string, {_WINDOW}"))
+    # There are `window` sizes at most.
+    sizes = {row.size: _guarantee(row.size, window) for row in windows.select("size").distinct().collect()}
+    item_prints = map_batches(items, partial(_item_prints, window=window), _PRINTS).select("fingerprint").distinct()
 
     docs = id_and_text(docs, carry=carry).withColumn("key", F.xxhash64("doc_id", "text"))
-    prints = map_batches(docs.select("key", "text"), partial(_document_prints, guarantees=guarantees), _PRINTS)
-    shifts = F.collect_set(F.col("position") - F.col("in_item")).alias("shifts")
-    seeds = prints.join(item_prints, "fingerprint").groupBy("key", "item").agg(shifts)
-    seeds = seeds.join(items.withColumnRenamed("key", "item"), "item")
-    seeds = lookup_side(seeds.groupBy("key").agg(F.collect_list(F.struct("item_id", "text", "shifts")).alias("seeds")))
-
-    hits = map_rows(docs.join(seeds, "key", "left"), partial(_extend, window=window), _HITS)
+    prints = map_batches(docs.select("key", "text"), partial(_document_prints, guarantees={*sizes.values()}), _PRINTS)
+    seeds = prints.join(lookup_side(item_prints), "fingerprint", "semi").groupBy("key", "guarantee")
+    seeded = docs.select("key", "text").join(lookup_side(seeds.agg(F.collect_set("position").alias("seeds"))), "key")
+    extended = map_batches(seeded, partial(_extend, sizes=sizes), f"key long, {_WINDOW}")
+    found = F.collect_set(F.struct("start", "size")).alias("windows"), F.collect_set("item_id").alias("items")
+    matched = extended.join(windows.select("words", "item_id"), "words").groupBy("key").agg(*found)
+    merged = lookup_side(map_batches(matched, _merge, f"key long, n_hit long, items array<string>, spans {_SPANS}"))
+
+    hits = map_rows(docs, _count_words, "key long, n_words long").join(merged, "key", "left").drop("key")
+    lists = {"items": F.sort_array(F.coalesce("items", F.array())), "spans": F.coalesce("spans", F.array())}
+    hits = hits.fillna(0, ["n_hit"]).withColumns(lists)
     enough = 100 * F.col("n_hit") >= min_percent * F.col("n_words")
     return hits.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 
@@ -80,47 +98,71 @@ def _prints(chunk: pa.RecordBatch, words: Words, guarantee: int, wanted: np.ndar
     }
 
 
-def _item_prints(batches: Batches, window: int) -> Iterator[Columns]:
+def _guarantee(length: int, window: int) -> int:
     """A short item gets the power of two below its length as its guarantee, so that there are only a few."""
+    return window if length >= window else 2 ** length.bit_length() // 2
+
+
+def _item_prints(batches: Batches, window: int) -> Iterator[Columns]:
     for chunk in in_chunks(batches):
         words = _words(chunk["text"])
-        lengths = np.diff(words.bounds).tolist()
-        guarantees = np.array([window if length >= window else 2 ** length.bit_length() // 2 for length in lengths])
+        guarantees = np.array([_guarantee(length, window) for length in np.diff(words.bounds).tolist()])
         for guarantee in set(guarantees.tolist()) - {0}:
             yield _prints(chunk, words, guarantee, guarantees == guarantee)
 
 
-def _document_prints(batches: Batches, guarantees: list[int]) -> Iterator[Columns]:
+def _document_prints(batches: Batches, guarantees: set[int]) -> Iterator[Columns]:
     for chunk in in_chunks(batches):
         words = _words(chunk["text"])
         yield from (_prints(chunk, words, guarantee, np.ones(len(chunk), bool)) for guarantee in guarantees)
 
 
-def _extend(chunk: pa.RecordBatch, window: int) -> Columns:
-    words = _words(chunk["text"])
-    n_hit, items, spans = [0] * len(chunk), [[] for _ in range(len(chunk))], [[] for _ in range(len(chunk))]
-    for text, seeds in enumerate(chunk["seeds"].to_pylist()):
-        if not seeds:
-            continue
-        own, item_words = words.of_text(text), _words(pa.array([seed["text"] for seed in seeds]))
-        hit, found = np.zeros(len(own) + 2, bool), set()
-        for number, seed in enumerate(seeds):
-            item = item_words.of_text(number)
-            for shift in seed["shifts"]:
-                for start, end in _shared_runs(own, item, shift, min(window, len(item))):
-                    hit[start + 1 : end + 1] = True
-                    found.add(seed["item_id"])
-        edges = np.flatnonzero(np.diff(hit)).tolist()
-        n_hit[text], items[text] = int(hit.sum()), sorted(found - {None})
-        spans[text] = list(zip(edges[::2], edges[1::2]))
-    return {"n_words": np.diff(words.bounds), "n_hit": n_hit, "items": items, "spans": spans}
-
-
-def _shared_runs(words: list[bytes], item: list[bytes], shift: int, least: int) -> Iterator[tuple[int, int]]:
-    """The runs of `least` or more `words` that agree with `item` when it is laid over them from word `shift` on."""
-    start = max(shift, 0)
-    for equal, run in groupby(map(bytes.__eq__, words[start : max(shift + len(item), 0)], item[start - shift :])):
-        end = start + len(list(run))
-        if equal and end - start >= least:
-            yield start, end
-        start = end
+def _windows(chunk: pa.RecordBatch, owner: str, words: Words, firsts: np.ndarray, size: int) -> Iterator[Columns]:
+    """The windows of `size` words from `firsts` on that end within their text, with its column `owner`."""
+    firsts, spelled = firsts[firsts + size <= words.bounds[words.owners[firsts] + 1]], words.spelled()
+    for low in range(0, len(firsts), _WINDOWS_AT_ONCE):
+        starts = firsts[low : low + _WINDOWS_AT_ONCE]
+        texts, sizes = words.owners[starts], np.full(len(starts), size, np.int32)
+        listed = list_column(spelled.take(ranges(starts, sizes)).cast(pa.binary()), bounds_of(sizes))
+        joined = pc.binary_join(listed, b" ")
+        yield {owner: chunk[owner].take(texts), "start": starts - words.bounds[texts], "size": sizes, "words": joined}
+
+
+def _item_windows(batches: Batches, window: int) -> Iterator[Columns]:
+    for chunk in in_chunks(batches):
+        words = _words(chunk["text"])
+        sizes = np.minimum(np.diff(words.bounds), window)[words.owners]
+        for size in np.unique(sizes):
+            yield from _windows(chunk, "item_id", words, np.flatnonzero(sizes == size), size)
+
+
+def _extend(batches: Batches, sizes: dict[int, int]) -> Iterator[Columns]:
+    """The windows that hold a seed, of all `sizes` that have the seed's guarantee."""
+    for chunk in in_chunks(batches):
+        words, texts = _words(chunk["text"]), owners_of(chunk["seeds"].offsets.to_numpy())
+        seeds = words.bounds[texts] + chunk["seeds"].flatten().to_numpy()
+        for size, guarantee in sizes.items():
+            own = chunk["guarantee"].to_numpy()[texts] == guarantee
+            near = covered(len(words.starts), np.maximum(seeds - size + 1, words.bounds[texts])[own], seeds[own] + 1)
+            yield from _windows(chunk, "key", words, np.flatnonzero(near), size)
+
+
+def _merge(batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        spans = [_runs(windows) for windows in batch["windows"].to_pylist()]
+        n_hit = [sum(end - start for start, end in own) for own in spans]
+        yield {"key": batch["key"], "n_hit": n_hit, "items": batch["items"], "spans": spans}
+
+
+def _runs(windows: list[dict]) -> list[tuple[int, int]]:
+    runs: list[tuple[int, int]] = []
+    for start, end in sorted((window["start"], window["start"] + window["size"]) for window in windows):
+        if runs and start <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(end, runs[-1][1])
+        else:
+            runs.append((start, end))
+    return runs
+
+
+def _count_words(chunk: pa.RecordBatch) -> Columns:
+    return {"key": chunk["key"], "n_words": np.diff(Texts.of(chunk["text"]).words(ALPHANUMERIC).bounds)}
