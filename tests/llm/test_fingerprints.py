@@ -1,3 +1,4 @@
+import tracemalloc
 from os.path import commonprefix
 
 import numpy as np
@@ -73,3 +74,18 @@ def test_spans_far_into_a_very_long_text():
     noise = np.random.default_rng(0).bytes(900_000)
     hashes = PrefixHashes(pa.array([noise + noise[:800_000] + bytes([noise[800_000] ^ 1])]))
     assert hashes.common_extension(hashes, np.array([7]), np.array([900_007]), back=False).tolist() == [799_993]
+
+
+def test_a_very_long_text_takes_little_more_memory_than_its_size():
+    texts = pa.array([bytes(range(250)) * 100_000])
+    tracemalloc.start()
+    hashes = PrefixHashes(texts)
+    assert hashes.common_extension(hashes, np.array([0]), np.array([250]), back=False).tolist() == [24_999_750]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2.5 * texts.nbytes
+
+
+def test_a_kept_column_gives_way_to_the_result_of_its_name(spark):
+    rows = spark.createDataFrame([(1, "text", "old")], "id int, text string, fingerprint string")
+    assert in_order(compare_texts(rows, "text", [], ["id", "fingerprint"])) == [(1, polynomial("text"))]

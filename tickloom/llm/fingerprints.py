@@ -6,7 +6,7 @@ and one multiplication, and the longest common extension of two places takes a b
 """
 
 from collections.abc import Iterator, Sequence
-from functools import cache, partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,31 +22,32 @@ PRIMES = (2_147_483_647, 2_147_483_629, 2_147_483_587)
 BASES = (1_103_515_249, 1_664_525_017, 742_938_285)
 
 _MODULI = np.array(PRIMES, np.uint64)[:, None]
-_CHUNK_BYTES = 2**17
-# Powers are tabulated for one slab of this many bytes, whose terms add up in 64 bits without being reduced.
-_SLAB = 2**19
+# Prefix sums are stored once per block of so many bytes, whose terms add up exactly in a double.
+_BLOCK = 64
+_BLOCKS_AT_ONCE = 2**11
 
 
 class PrefixHashes:
-    """The prefix arrays of a column of texts. Methods take one byte offset per text."""
+    """The prefix arrays of a column of texts, in under two bytes per byte. Methods take one byte offset per text."""
 
     def __init__(self, texts: pa.Array):
         data, bounds = unpack_binary(texts)
         self.starts, self.lengths = bounds[:-1], np.diff(bounds)
-        self.sums = np.zeros((len(PRIMES), len(data) + 1), np.uint64)
-        self.slab_inverses = np.hstack([_powers(-start) for start in range(0, len(data) + 1, _SLAB)])
-        for start in range(0, len(data), _SLAB):
-            slab, sums = data[start : start + _SLAB], self.sums[:, start + 1 : start + 1 + _SLAB]
-            np.cumsum(np.multiply(_power_table(1)[:, : len(slab)], slab, out=sums, dtype=np.uint64), axis=1, out=sums)
-            if start:
-                sums[:] = sums % _MODULI * _powers(start) % _MODULI + self.sums[:, [start]]
+        self._blocks = np.pad(data, (0, _BLOCK - len(data) % _BLOCK)).reshape(-1, _BLOCK)
+        size = 2 ** len(self._blocks).bit_length()
+        self._powers, self._inverses = _power_table(_BLOCK, size), _power_table(-_BLOCK, size)
+        self._sums = np.zeros((len(PRIMES), len(self._blocks) + 1), np.uint64)
+        for low in range(0, len(self._blocks), _BLOCKS_AT_ONCE):
+            some = slice(low, min(low + _BLOCKS_AT_ONCE, len(self._blocks)))
+            self._sums[:, 1:][:, some] = self._terms(self._blocks[some], some)
+        np.cumsum(self._sums, axis=1, out=self._sums)
 
     def span_hashes(self, starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
         """One hash per modulus and text. Equal spans have equal hashes, wherever they lie."""
         first = self.starts + starts
-        inverses = self.slab_inverses[:, first // _SLAB] * _power_table(-1)[:, first % _SLAB] % _MODULI
-        before = self.sums[:, first] % _MODULI
-        return (self.sums[:, first + lengths] + _MODULI - before) % _MODULI * inverses % _MODULI
+        inverses = self._inverses[:, first // _BLOCK].astype(np.uint64) * _power_table(-1, _BLOCK)[:, first % _BLOCK]
+        shifted = (self._prefix(first + lengths) + _MODULI - self._prefix(first)) % _MODULI
+        return shifted * (inverses % _MODULI) % _MODULI
 
     def fingerprints(self) -> list[str]:
         """The length and the hashes of each whole text, as 32 hexadecimal digits."""
@@ -64,6 +65,16 @@ class PrefixHashes:
             low, high = np.where(equal, trial, low), np.where(equal, high, trial - 1)
         return low
 
+    def _prefix(self, ends: np.ndarray) -> np.ndarray:
+        blocks, rest = np.divmod(ends, _BLOCK)
+        begun = self._blocks[blocks] * (np.arange(_BLOCK) < rest[:, None])
+        return (self._sums[:, blocks] + self._terms(begun, blocks)) % _MODULI
+
+    def _terms(self, contents: np.ndarray, blocks: np.ndarray | slice) -> np.ndarray:
+        """What these `contents` add to the prefix sums in the places of these `blocks`."""
+        within = (contents @ _power_table(1, _BLOCK).T.astype(float)).T.astype(np.uint64)
+        return within % _MODULI * self._powers[:, blocks] % _MODULI
+
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """`doc_id` and `fingerprint` of every row, from its whole text. Other columns are ignored.
@@ -79,8 +90,10 @@ def compare_texts(rows: DataFrame, column: str, others: Sequence[str], keep: Seq
 
     Each of these becomes a struct of its `fingerprint`, the bytes of the common `prefix` and of the common `suffix`
     after that, and their share of the longer text as `likeness`: 1 for equal texts only. Null is the empty text.
-    Rows are independent, so ties and repeats stay as they are.
+    Rows are independent, so ties and repeats stay as they are. Texts of any length are compared whole, in about three
+    times their size. Columns in `keep` that are named like a result are replaced by it.
     """
+    keep = [name for name in keep if name not in ("fingerprint", *others)]
     texts = [F.col(name).cast("string").alias(f"text_{at}") for at, name in enumerate([column, *others])]
     kept = [F.col(name).alias(f"kept_{at}") for at, name in enumerate(keep)]
     fields = [f"{name} {kind}" for name, kind in rows.select(*kept).dtypes] + ["fingerprint string"]
@@ -105,17 +118,17 @@ def _powers(exponent: int) -> np.ndarray:
     return np.array([[pow(base, exponent, prime)] for base, prime in zip(BASES, PRIMES)], np.uint64)
 
 
-@cache
-def _power_table(sign: int) -> np.ndarray:
-    """The powers of the bases, or of their inverses, for the positions in a slab."""
+@lru_cache(8)
+def _power_table(step: int, size: int) -> np.ndarray:
+    """The first `size` powers of the bases that are multiples of `step`."""
     table = np.ones((len(PRIMES), 1), np.uint32)
-    while (known := table.shape[1]) < _SLAB:
-        table = np.hstack([table, (table * _powers(sign * known) % _MODULI).astype(np.uint32)])
+    while (known := table.shape[1]) < size:
+        table = np.hstack([table, (table * _powers(step * known) % _MODULI).astype(np.uint32)])
     return table
 
 
 def _compare(batches: Batches, others: int) -> Iterator[Columns]:
-    for chunk in in_chunks(batches, _CHUNK_BYTES, "text_0"):
+    for chunk in in_chunks(batches, column="text_0"):
         own = PrefixHashes(chunk["text_0"])
         columns = dict(zip(chunk.column_names, chunk.columns), fingerprint=own.fingerprints())
         for at in range(1, others + 1):
@@ -131,7 +144,7 @@ def _compare(batches: Batches, others: int) -> Iterator[Columns]:
 
 
 def _extend(batches: Batches) -> Iterator[Columns]:
-    for chunk in in_chunks(batches, _CHUNK_BYTES):
+    for chunk in in_chunks(batches):
         own, other = PrefixHashes(chunk["text"]), PrefixHashes(chunk["other"])
         at = np.clip(chunk["start"].to_numpy(), 0, own.lengths)
         other_at = np.clip(chunk["other_start"].to_numpy(), 0, other.lengths)
