@@ -3,15 +3,17 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
 
 from tests.llm.corpus import documents, edited, in_order, odd_rows, prose
-from tickloom.llm import questions
-from tickloom.llm.arrays import bounds_of
+from tickloom.llm import routes, tasks
+from tickloom.llm.arrays import bounds_of, mix
 from tickloom.llm.fm_index import FMIndex, remove_repeated_words
+from tickloom.llm.questions import BY_ANCHOR, Counting
 from tickloom.llm.suffix_arrays import SuffixLevels, remove_repeated_bytes
 
 # The second setting makes many blocks and shards, and the anchors of the common passage hot.
@@ -123,7 +125,7 @@ def test_the_blocks_are_shuffled_once(spark):
 
 
 def test_no_task_hears_from_every_block_about_a_passage_that_all_of_them_have(spark, monkeypatch):
-    map_groups = questions.map_groups
+    map_groups = tasks.map_groups
 
     def with_few_senders(rows, key, work, schema):
         def checked(group):
@@ -132,10 +134,23 @@ def test_no_task_hears_from_every_block_about_a_passage_that_all_of_them_have(sp
 
         return map_groups(rows, key, checked, schema)
 
-    monkeypatch.setattr(questions, "map_groups", with_few_senders)
+    for module in (routes, tasks):
+        monkeypatch.setattr(module, "map_groups", with_few_senders)
     # Each row is a block. Two rows share the least id, and some texts come twice.
     passage = prose(20, 9)
     rows = [(max(60 - at, 2), f"{prose(at % 50, 8)} {passage} {prose(100 + at, at % 3)}") for at in range(60)]
-    docs, options = documents(spark, rows), {"block_bytes": 1, "shard_segments": 12}
+    docs, options = documents(spark, rows), {"block_bytes": 1, "shard_segments": 12, "fan_out": 16}
     assert in_order(remove_repeated_words(docs, 6, **options)) == in_order(without_repeated_words(rows, 6))
     assert in_order(remove_repeated_bytes(docs, 30, **options)) == in_order(without_repeated_bytes(rows, 30))
+
+
+@pytest.mark.parametrize("blocks, hops", [(8, 1), (64, 2), (128, 3)])
+def test_every_hop_takes_rows_in_proportion_to_the_blocks(spark, blocks, hops):
+    counting = Counting(blocks, routes.plan_route(blocks, blocks, fan_out=8), BY_ANCHOR)
+    anchors = mix(np.arange(1, 500 * blocks + 1, dtype=np.uint64)).reshape(blocks, -1)
+    rows = spark.createDataFrame(pa.concat_tables(pa.table(counting.rows(*own)) for own in enumerate(anchors)))
+    assert len(counting.route) == hops
+    for hop in range(1, hops + 1):
+        sent = routes.deliver(rows, counting.route[:hop], counting.combine).collect()
+        assert len(sent) <= 12 * blocks and sum(len(row.anchors) for row in sent) == anchors.nbytes
+    assert {row.shard for row in sent} == set(range(blocks))

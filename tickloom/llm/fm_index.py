@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame
 
 from tickloom.llm.arrays import binary_column, bounds_of, covered, gram_hashes, owners_of, ranges, run_bounds
 from tickloom.llm.repeats import Block, RepeatSearch
+from tickloom.llm.routes import FAN_OUT
 from tickloom.llm.tasks import Columns
 from tickloom.llm.texts import NON_SPACE, Texts, Words
 
 
 def remove_repeated_words(
-    docs: DataFrame, window: int = 35, block_bytes: int = 4 * 2**20, shard_segments: int = 12_000
+    docs: DataFrame,
+    window: int = 35,
+    block_bytes: int = 4 * 2**20,
+    shard_segments: int = 12_000,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove every word in a run of `window` words that also starts anywhere else, in the same text or another.
 
@@ -26,7 +31,7 @@ def remove_repeated_words(
     Texts of any length are searched whole, and a null text has no words. Ids play no part, so repeated rows are
     repeats of each other. Other columns are ignored, and no rows give no rows.
     """
-    search = RepeatSearch(WordBlock, window, block_bytes, shard_segments)
+    search = RepeatSearch(WordBlock, window, block_bytes, shard_segments, fan_out)
     return search.run(docs, "n_words long, n_removed long, text string")
 
 

@@ -1,23 +1,23 @@
 """What the blocks of a corpus ask its content shards, and how the answers get back.
 
-A block sends one packed row to each shard that it has a question for, and gets one row in return. It combines equal
-entries first, but a passage that is in every block would still bring a row from each of them to one task. So where
-there are more blocks than a task should hear from, they ask through *relays*. A relay combines the entries of a
-share of the blocks, asks the shards as if it were a block itself, and hands the answers back.
+A block sends one packed row to each shard that it has a question for, and gets one row in return. Where blocks or
+shards are many, the rows take a route through relays (see `routes`). A relay combines the entries of its senders, asks
+as if it were a block itself, and hands the answers back.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import binary_column, bounds_of, owners_of, ranges, run_bounds, shard_of, unpack_binary
-from tickloom.llm.tasks import Columns, map_cogroups, map_groups
+from tickloom.llm.routes import Hop, round_trip
+from tickloom.llm.tasks import Columns, map_shards
 from tickloom.llm.texts import Texts
 
 ANCHORS = "shard long, block long, anchors binary"
@@ -26,31 +26,30 @@ SINGLE, REPEATED, HOT = range(3)
 BY_ANCHOR, BY_WINDOW, MARKS = range(3)
 
 _ANSWERS = "block long, step int, shard long, answer binary, repeated long, hot long"
-_HEADER = np.dtype([("size", "<i4"), ("windows", "<i4"), ("rank", "<i8")])
+_HEADER = np.dtype([("size", "<i4"), ("windows", "<i4"), ("rank", "<i8"), ("home", "<i4")])
 _COUNT_BITS = np.uint64(16)
 _MAX_COUNT = 2**16 - 1
 
 
+@dataclass(frozen=True)
 class Question(ABC):
-    """One step of the exchange, as a shard and a relay see it."""
-
-    def ask(self, rows: DataFrame, relays: int) -> DataFrame:
-        """The answer to each of the blocks' `rows`. With several `relays`, a shard hears from that many senders."""
-        if relays == 1:
-            return map_groups(rows, "shard", self.answer, _ANSWERS)
-        # As many shards as there are relays share these, so that a relay has the load of a shard.
-        relay = F.col("shard") - F.col("shard") % relays + F.pmod(F.xxhash64("block"), F.lit(relays))
-        relayed = rows.withColumn("relay", relay)
-        answers = self.ask(map_groups(relayed, "relay", self.combine, rows.schema.toDDL()), 1)
-        return map_cogroups(relayed, answers.withColumnRenamed("block", "relay"), "relay", self.hand_back, _ANSWERS)
+    """One step of the exchange with so many `shards`, as a shard and a relay on its `route` see it."""
+
+    shards: int
+    route: list[Hop]
+
+    def ask(self, rows: DataFrame) -> DataFrame:
+        """The answer to each of the blocks' `rows`."""
+        answer = partial(map_shards, shards=self.shards, work=self.answer, schema=_ANSWERS)
+        return round_trip(rows, self.route, self.combine, answer, self.hand_back)
 
     @abstractmethod
     def answer(self, rows: pa.Table) -> Columns:
         """A shard's answer to each of its `rows`."""
 
     @abstractmethod
-    def combine(self, rows: pa.Table) -> Columns:
-        """The rows with which a relay asks on behalf of all its `rows`."""
+    def combine(self, rows: pa.Table, span: int) -> Columns:
+        """The rows with which a relay asks on behalf of all its `rows`, each for `span` shards."""
 
     @abstractmethod
     def hand_back(self, rows: pa.Table, answers: pa.Table) -> Columns:
@@ -64,6 +63,12 @@ class Counting(Question):
     step: int
     hot_above: float = float("inf")
 
+    def rows(self, block: int, hashes: np.ndarray) -> Columns:
+        """The distinct anchors among a block's `hashes` in order, each with its count in the low bits."""
+        anchors = np.sort(hashes >> _COUNT_BITS)
+        runs = run_bounds(anchors)
+        return self._cut(block, _with_counts(anchors[runs[:-1]], np.diff(runs)), self.route[0].span)
+
     def answer(self, rows: pa.Table) -> Columns:
         anchors, counts, bounds = _counted_anchors(rows)
         places = np.unique(anchors, return_inverse=True)[1]
@@ -71,17 +76,20 @@ class Counting(Question):
         status = np.select([totals > self.hot_above, totals > 1], [HOT, REPEATED], SINGLE).astype(np.uint8)
         return self._reply(rows, status, counts, bounds)
 
-    def combine(self, rows: pa.Table) -> Columns:
-        anchors, counts, bounds = _counted_anchors(rows)
-        distinct, first, places = np.unique(anchors, return_index=True, return_inverse=True)
+    def combine(self, rows: pa.Table, span: int) -> Columns:
+        anchors, counts, _ = _counted_anchors(rows)
+        distinct, places = np.unique(anchors, return_inverse=True)
         packed = _with_counts(distinct, np.bincount(places, counts).astype(np.int64))
-        cuts, address = _address(rows["relay"][0].as_py(), _homes(rows, bounds)[first])
-        return {**address, "anchors": binary_column(packed, cuts)}
+        return self._cut(rows["relay"][0].as_py(), packed, span)
 
     def hand_back(self, rows: pa.Table, answers: pa.Table) -> Columns:
         anchors, counts, bounds = _counted_anchors(rows)
         return self._reply(rows, _statuses(anchors, answers, self.step), counts, bounds)
 
+    def _cut(self, sender: int, packed: np.ndarray, span: int) -> Columns:
+        cuts, address = _address(sender, shard_of(packed, self.shards), span)
+        return {**address, "anchors": binary_column(packed, cuts)}
+
     def _reply(self, rows: pa.Table, status: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> Columns:
         repeated = np.add.reduceat(np.minimum(counts, 2) * (status == REPEATED), bounds[:-1])
         hot = np.add.reduceat(counts * (status == HOT), bounds[:-1])
@@ -103,13 +111,13 @@ class Bundle:
         groups = homes * (2 * len(codes)) + 2 * codes + (order > least[codes])
         self.sent, self.stand_ins = np.unique(groups, return_index=True, return_inverse=True)[1:]
 
-    def rows(self, sender: int) -> Columns:
-        """The segments that are sent, in one row for each shard."""
+    def rows(self, sender: int, span: int) -> Columns:
+        """The segments that are sent, in one row for each range of `span` shards."""
         data, bounds = unpack_binary(self.texts.take(self.sent))
         headers = np.empty(len(self.sent), _HEADER)
         headers["size"], headers["rank"] = np.diff(bounds), self.ranks[self.sent]
-        headers["windows"] = self.windows[self.sent]
-        cuts, address = _address(sender, self.homes[self.sent])
+        headers["windows"], headers["home"] = self.windows[self.sent], self.homes[self.sent]
+        cuts, address = _address(sender, self.homes[self.sent], span)
         return {**address, "headers": binary_column(headers, cuts), "data": binary_column(data, bounds[cuts])}
 
     def spread(self, marks: np.ndarray) -> np.ndarray:
@@ -133,8 +141,8 @@ class Marking(Question):
         marks = self.mark(Texts.of(bundle.texts.take(bundle.sent)), bundle.ranks[bundle.sent])
         return self._reply(rows, bundle.spread(marks), bounds)
 
-    def combine(self, rows: pa.Table) -> Columns:
-        return self._open(_in_order(rows))[0].rows(rows["relay"][0].as_py())
+    def combine(self, rows: pa.Table, span: int) -> Columns:
+        return self._open(_in_order(rows))[0].rows(rows["relay"][0].as_py(), span)
 
     def hand_back(self, rows: pa.Table, answers: pa.Table) -> Columns:
         rows = _in_order(rows)
@@ -145,7 +153,7 @@ class Marking(Question):
         """The segments of `rows`, and the rows' bounds among their windows."""
         headers, bounds = unpack_binary(rows["headers"], _HEADER)
         texts = binary_column(unpack_binary(rows["data"])[0], bounds_of(headers["size"]))
-        bundle = Bundle(texts, headers["rank"], headers["windows"], _homes(rows, bounds), self.earlier_only)
+        bundle = Bundle(texts, headers["rank"], headers["windows"], headers["home"].astype(np.int64), self.earlier_only)
         return bundle, bounds_of(bundle.windows)[bounds]
 
     def _reply(self, rows: pa.Table, marks: np.ndarray, bounds: np.ndarray) -> Columns:
@@ -153,17 +161,8 @@ class Marking(Question):
         return _answer_rows(rows, MARKS, binary_column(marks, bounds), zeros, zeros)
 
 
-def anchor_rows(block: int, hashes: np.ndarray, shards: int) -> Columns:
-    """The distinct anchors among a block's `hashes` in order, each with its count in the low bits."""
-    anchors = np.sort(hashes >> _COUNT_BITS)
-    runs = run_bounds(anchors)
-    packed = _with_counts(anchors[runs[:-1]], np.diff(runs))
-    cuts, address = _address(block, shard_of(packed, shards))
-    return {**address, "anchors": binary_column(packed, cuts)}
-
-
 def anchor_statuses(hashes: np.ndarray, answers: pa.Table, step: int) -> np.ndarray:
-    """Whether each of the `hashes` that a block gave to `anchor_rows` turned out single, repeated or hot."""
+    """Whether each of the `hashes` that a block gave to `Counting.rows` turned out single, repeated or hot."""
     return _statuses(hashes >> _COUNT_BITS, answers, step)
 
 
@@ -184,19 +183,15 @@ def _counted_anchors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return packed >> _COUNT_BITS, (packed & np.uint64(_MAX_COUNT)).view(np.int64), bounds
 
 
-def _homes(rows: pa.Table, bounds: np.ndarray) -> np.ndarray:
-    return np.repeat(rows["shard"].to_numpy(), np.diff(bounds))
-
-
 def _in_order(rows: pa.Table) -> pa.Table:
     """A relay opens its rows twice, and a shuffle may deliver them in another order each time."""
     return rows.sort_by([("shard", "ascending"), ("block", "ascending")])
 
 
-def _address(sender: int, homes: np.ndarray) -> tuple[np.ndarray, Columns]:
-    """Where to cut values with these sorted `homes` into rows, and those rows' shard and block."""
-    cuts = run_bounds(homes)
-    return cuts, {"shard": homes[cuts[:-1]], "block": np.full(len(cuts) - 1, sender)}
+def _address(sender: int, homes: np.ndarray, span: int) -> tuple[np.ndarray, Columns]:
+    """Where to cut values with these sorted `homes` into rows for `span` shards, and those rows' shard and block."""
+    cuts = run_bounds(homes // span)
+    return cuts, {"shard": homes[cuts[:-1]] // span * span, "block": np.full(len(cuts) - 1, sender)}
 
 
 def _answer_rows(rows: pa.Table, step: int, answer: pa.Array, repeated: np.ndarray, hot: np.ndarray) -> Columns:

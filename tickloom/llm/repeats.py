@@ -8,8 +8,8 @@
 4. The other segments go to the shard of their anchor. Of equal segments a block sends two at most.
 5. A shard's index marks the repeated windows, comparing content and not hashes, and the marks return to the blocks.
 
-Each step is a function of stored tables, so Spark can redo any task. With more blocks than a shard takes segments,
-relays combine equal anchors and segments on the way (see `questions`), so that no task hears from every block.
+Each step is a function of stored tables, so Spark can redo any task. Between many blocks and shards, relays combine
+equal anchors and segments on the way (see `routes`), so that no task hears from every block or writes to every shard.
 """
 
 from abc import ABC, abstractmethod
@@ -46,10 +46,10 @@ from tickloom.llm.questions import (
     Bundle,
     Counting,
     Marking,
-    anchor_rows,
     anchor_statuses,
 )
-from tickloom.llm.tasks import Batches, Columns, id_and_text, map_batches, map_cogroups, save_stage
+from tickloom.llm.routes import plan_route
+from tickloom.llm.tasks import Batches, Columns, id_and_text, map_batches, map_cogroups, save_stage, single_rows
 from tickloom.llm.texts import Texts, in_chunks
 
 _BLOCKS = "block long, doc_ids array<long>, bounds binary, data binary"
@@ -138,25 +138,27 @@ class RepeatSearch:
     window: int
     block_bytes: int
     shard_segments: int
+    fan_out: int
 
     def run(self, docs: DataFrame, schema: str) -> DataFrame:
         """One row for each of `docs`, with `doc_id`, the removed `spans`, and `schema` as `kind.remove` gives it."""
         blocks = save_stage(map_batches(id_and_text(docs), self._pack, _BLOCKS))
         count = blocks.count()
-        relays = count // self.shard_segments + 1
-        anchors = map_batches(blocks, partial(self._send_anchors, shards=count // 2 + 1), ANCHORS)
-        answers = save_stage(Counting(BY_ANCHOR, hot_above=2 * self.shard_segments).ask(anchors, relays))
+        route, shards = partial(plan_route, count, fan_out=self.fan_out), count // 2 + 1
+        counting = Counting(shards, route(shards), BY_ANCHOR, hot_above=2 * self.shard_segments)
+        answers = save_stage(counting.ask(map_batches(blocks, partial(self._send_anchors, counting), ANCHORS)))
         repeated, hot = (total or 0 for total in answers.agg(F.sum("repeated"), F.sum("hot")).first())
         # The remaining steps make one plan, in which all their groupings share one shuffle of the blocks.
         hot_windows = hot * self.window // 2
         if hot:
-            send = partial(self._send_hot_windows, shards=hot_windows // _ANCHORS_PER_SHARD + 1)
-            anchors = map_cogroups(blocks, answers, "block", send, ANCHORS)
-            answers = answers.union(Counting(BY_WINDOW).ask(anchors, relays))
+            shards = hot_windows // _ANCHORS_PER_SHARD + 1
+            counting = Counting(shards, route(shards), BY_WINDOW)
+            anchors = map_cogroups(blocks, answers, "block", partial(self._send_hot_windows, counting), ANCHORS)
+            answers = answers.union(counting.ask(anchors))
         shards = (repeated + hot_windows // 2) // self.shard_segments + 1
-        segments = map_cogroups(blocks, answers, "block", partial(self._send_segments, shards=shards), SEGMENTS)
-        marking = Marking(partial(self.kind.mark, window=self.window), self.kind.earlier_only)
-        answers = answers.union(marking.ask(segments, relays))
+        marking = Marking(shards, route(shards), partial(self.kind.mark, window=self.window), self.kind.earlier_only)
+        segments = map_cogroups(blocks, answers, "block", partial(self._send_segments, marking), SEGMENTS)
+        answers = answers.union(marking.ask(segments))
         schema = f"doc_id long, {schema}, spans array<struct<start: long, end: long>>"
         return map_cogroups(blocks, answers, "block", partial(self._finish, shards=shards), schema)
 
@@ -174,15 +176,15 @@ class RepeatSearch:
         data = zstandard.decompress(stored["data"][0].as_py())
         return self.kind(Texts(data, unpack_binary(stored["bounds"], "<i8")[0]), self.window)
 
-    def _send_anchors(self, batches: Batches, shards: int) -> Iterator[Columns]:
-        for stored in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            yield anchor_rows(stored["block"][0].as_py(), self._open(stored).segments().anchors, shards)
+    def _send_anchors(self, counting: Counting, batches: Batches) -> Iterator[Columns]:
+        for stored in single_rows(batches):
+            yield counting.rows(stored["block"][0].as_py(), self._open(stored).segments().anchors)
 
-    def _send_hot_windows(self, stored: pa.Table, answers: pa.Table, shards: int) -> Columns:
+    def _send_hot_windows(self, counting: Counting, stored: pa.Table, answers: pa.Table) -> Columns:
         block = self._open(stored)
         segments = block.segments()
         hot = segments.take(anchor_statuses(segments.anchors, answers, BY_ANCHOR) == HOT)
-        return anchor_rows(stored["block"][0].as_py(), block.single_windows(hot).anchors, shards)
+        return counting.rows(stored["block"][0].as_py(), block.single_windows(hot).anchors)
 
     def _candidates(self, stored: pa.Table, answers: pa.Table, block: Block, shards: int) -> tuple[Segments, Bundle]:
         """A block's segments that may repeat: where they lie, and what the shards are told of them."""
@@ -199,8 +201,9 @@ class RepeatSearch:
         homes = shard_of(segments.anchors, shards)
         return segments, Bundle(texts, ranks, segments.windows, homes, self.kind.earlier_only)
 
-    def _send_segments(self, stored: pa.Table, answers: pa.Table, shards: int) -> Columns:
-        return self._candidates(stored, answers, self._open(stored), shards)[1].rows(stored["block"][0].as_py())
+    def _send_segments(self, marking: Marking, stored: pa.Table, answers: pa.Table) -> Columns:
+        bundle = self._candidates(stored, answers, self._open(stored), marking.shards)[1]
+        return bundle.rows(stored["block"][0].as_py(), marking.route[0].span)
 
     def _finish(self, stored: pa.Table, answers: pa.Table, shards: int) -> Columns:
         block = self._open(stored)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.llm.arrays import GOLDEN, binary_column, bounds_of, owners_of, ranges, run_bounds
 from tickloom.llm.repeats import Block, RepeatSearch
+from tickloom.llm.routes import FAN_OUT
 from tickloom.llm.tasks import Columns
 from tickloom.llm.texts import Texts
 
@@ -19,7 +20,11 @@ _BATCH_SUFFIXES = 2**16
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 50, block_bytes: int = 4 * 2**20, shard_segments: int = 32_000
+    docs: DataFrame,
+    length: int = 50,
+    block_bytes: int = 4 * 2**20,
+    shard_segments: int = 32_000,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove every byte in a string of `length` bytes, 8 or more, that also starts in a text with a smaller id.
 
@@ -31,7 +36,7 @@ def remove_repeated_bytes(
     """
     if length < 8:
         raise ValueError("Repeats must be at least 8 bytes long.")
-    search = RepeatSearch(ByteBlock, length, block_bytes, shard_segments)
+    search = RepeatSearch(ByteBlock, length, block_bytes, shard_segments, fan_out)
     return search.run(docs, "n_bytes long, n_removed long, kept binary")
 
 
