@@ -3,6 +3,7 @@
 import hashlib
 import re
 import zlib
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,9 +13,12 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, in_order, odd_rows, prose
 from tests.llm.test_decontamination import every_window_search
+from tests.llm.test_near_duplicates import all_pairs_groups
+from tests.llm.test_pii import plain_entities
 from tests.llm.test_repeats import without_repeated_bytes, without_repeated_words
 from tests.llm.test_tokens import plain_ids
 from tickloom.llm import queries
+from tickloom.llm.pii import ENTITY_KINDS
 from tickloom.llm.pipeline import DOCUMENT_COLUMNS, drop_near_duplicates, run_stages
 from tickloom.llm.tasks import save_stage
 from tickloom.workspace import shared_folder
@@ -71,6 +75,12 @@ def test_repeated_rows_stay_once_unless_their_group_has_a_smaller_id(spark, fold
     assert in_order(result.select("doc_id", "text")) == in_order(kept)
 
 
+def test_an_id_with_copies_of_two_texts_costs_neither(spark, folder):
+    kept = [(1, prose(1, 99)), (2, prose(2, 99))]
+    docs = documents(spark, kept + [(5, edited(text, 0, 1)) for _, text in kept])
+    assert in_order(drop_near_duplicates(spark, docs, folder).select("doc_id", "text")) == kept
+
+
 def test_a_run_keeps_its_input_and_only_its_last_result(spark, folder):
     def tables():
         return {marker.parent for marker in Path(shared_folder(spark)).rglob("_SUCCESS")} - earlier
@@ -119,11 +129,38 @@ def test_records_of_the_sample(spark, sample_dir, sample):
     assert in_order(queries.token_records(spark, sample_dir)) == in_order(expected)
 
 
+def test_pieces_of_the_sample(spark, sample_dir, sample):
+    left = dict(zip((doc_id for doc_id, _ in sample), plain_ids(text for _, text in sample)))
+    pieces = queries.packed_pieces(spark, sample_dir).orderBy("sequence_id", "offset").collect()
+    for piece, place in zip(pieces, accumulate((piece.length for piece in pieces), initial=0)):
+        ids, left[piece.doc_id] = left[piece.doc_id][: piece.length], left[piece.doc_id][piece.length :]
+        assert piece.ids_crc32 == zlib.crc32(b"".join(each.to_bytes(4, "little") for each in ids))
+        assert (piece.sequence_id, piece.offset) == divmod(place, 4096) and piece.offset + piece.length <= 4096
+    assert not any(left.values())
+
+
+def test_personal_data_in_the_sample(spark, sample_dir, sample):
+    expected = []
+    for doc_id, text in sample:
+        spans = plain_entities(text or "")
+        listed = ",".join(f"{ENTITY_KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
+        counts = (sum(kind == wanted for _, kind, _ in spans) for wanted in range(len(ENTITY_KINDS)))
+        expected.append((doc_id, *counts, sha256(listed.encode())))
+    assert in_order(queries.personal_data(spark, sample_dir).drop("spans")) == in_order(expected)
+
+
+def test_groups_and_shards_of_the_sample(spark, sample_dir, sample):
+    assert in_order(queries.near_duplicates(spark, sample_dir)) == in_order(all_pairs_groups(sample, 3, 85))
+    sharded = queries.document_shards(spark, sample_dir).where(f"shard_bytes <= {16 * 2**20}")
+    assert in_order(sharded.select("doc_id", "text")) == in_order(sample)
+
+
 def test_toxicity_of_the_held_out_sample(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
     judged = queries.toxicity_scores(spark, sample_dir).where("held_out").join(labels, "doc_id").collect()
     flagged = [row.toxic for row in judged if row.predicted]
     assert sum(flagged) >= 0.9 * len(flagged) > 0
+    assert sum(flagged) >= 0.8 * sum(row.toxic for row in judged)
     assert sum(row.predicted == row.toxic for row in judged) >= 0.9 * len(judged)
 
 

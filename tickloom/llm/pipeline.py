@@ -2,7 +2,7 @@
 
 Each takes a session, the documents that the stage before it kept, and the dataset folder with `labels` and
 `benchmark`. All but the last return `DOCUMENT_COLUMNS` and leave other columns behind. Nulls pass through every
-column, and no documents give no rows.
+column, texts of any length are taken whole, and no documents give no rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -81,5 +81,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all rows in sequences of 4,096 tokens, with their ids and a checksum of these."""
+    """The pieces of all rows in sequences of 4,096 tokens, with their ids and a checksum of these.
+
+    A null or empty text is the end id alone, a long one spans many sequences, and the null source is a source.
+    Repeated rows and tied or null ids are packed like any others.
+    """
     return pack_documents(docs, Vocabulary.load()).withColumn("ids_crc32", F.crc32("ids"))
