@@ -121,6 +121,7 @@ def test_scores_of_the_sample(spark, sample_dir):
     assert {row.doc_id for row in result if row.held_out} == held_out
     assert {row.train_tokens for row in result} == {plain.contexts[()]}
     assert_scores([(row.doc_id, row.n_tokens, row.n_known, row.base_score, row.score) for row in result], rows, plain)
+    assert sum(row.score > row.base_score for row in result if row.held_out) > 0.75 * len(held_out)
 
 
 @settings(deadline=None, max_examples=200)
