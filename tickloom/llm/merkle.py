@@ -26,6 +26,8 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 ONE_TASK_NODES = 20_000
 
 _DIGEST_BYTES = 32
+# Spark plans a query anew after each of its shuffles, so a long chain of joins is stored every so many levels.
+_LEVELS_PER_PLAN = 5
 _LEAVES = "doc_id long, tree string, digest binary, position long"
 _SUBROOTS = "subtree string, tree string, digest binary, position long"
 _RUNS = "tree string, position long, children binary"
@@ -181,12 +183,14 @@ def _runs(nodes: DataFrame, arity: int) -> DataFrame:
     return runs.withColumn("position", F.expr(f"position div {arity}"))
 
 
-def _with_proofs(nodes: DataFrame, levels: list[DataFrame], arity: int) -> DataFrame:
+def _with_proofs(nodes: DataFrame, levels: list[DataFrame], arity: int, level: int = 0) -> DataFrame:
     """Add each node's `proof` up to its tree's root. Going down from the top, siblings share all but one step."""
     nothing = F.array().cast(_PROOF)
-    if not levels:
+    if level == len(levels):
         return nodes.withColumn("proof", nothing)
-    runs = _with_proofs(levels[0], levels[1:], arity).toDF("tree", "run", "peers", "proof")
+    runs = _with_proofs(levels[level], levels, arity, level + 1).toDF("tree", "run", "peers", "proof")
+    if (level + 1) % _LEVELS_PER_PLAN == 0:
+        runs = save_stage(runs)
     start = (F.col("position") % arity * _DIGEST_BYTES).cast("int")
     step = named(before=F.substr("peers", F.lit(1), start), after=F.substr("peers", start + _DIGEST_BYTES + 1))
     joined = nodes.withColumn("run", F.expr(f"position div {arity}")).join(runs, ["tree", "run"], "left")
