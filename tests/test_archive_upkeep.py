@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows, connect
 from tests.rows import START, at, file_times, frame, rows_of, rows_scanned, tick_frame
 from tickloom import schemas
 from tickloom.cli import main
@@ -18,6 +19,8 @@ from tickloom.operators import compaction
 from tickloom.operators.archive import TickArchive
 from tickloom.operators.compaction import compact
 from tickloom.operators.redeliveries import highest_offsets, survey
+from tickloom.plans.catalog import with_shared_sql
+from tickloom.plans.history.queries import compact_tick_archive
 from tickloom.sources.table import Table
 
 DAY = 86_400
@@ -121,3 +124,13 @@ def test_a_summary_reads_only_the_days_of_its_last_minutes(spark, tmp_path, caps
     assert archive.trailing_summary(["GONE"]).isEmpty()
     main(["summary", str(tmp_path), "--symbols", "OLD"])
     assert capsys.readouterr().out.splitlines()[1:] == ["OLD | 7.0 | 7.0 | 7.0 | 1"]
+
+
+@pytest.mark.parametrize("dataset", ["sample_dir", "odd_dir"])
+def test_a_compacted_archive_has_the_days_of_history_and_arrivals(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    report = compact_tick_archive(spark, folder, rows_per_file=1000)
+    expected = connect(folder).sql(with_shared_sql("SELECT * FROM archive_days")).to_arrow_table()
+    assert_same_rows(report.drop("files_before", "files_after").toArrow(), expected)
+    for rows, files in rows_of(report, "row_count", "files_after"):
+        assert math.ceil(rows / 1000) <= files < 2 * math.ceil(rows / 1000)

@@ -162,6 +162,18 @@ def test_the_window_job_notices_a_loss_on_a_folder(spark, tmp_path, log):
     assert rows_of(tolerant.result(), "avg_price") == [(2.0,), (2.0,)]
 
 
+def test_a_loss_while_a_strict_job_runs_stops_it_before_the_batch(spark, tmp_path, log):
+    read = land_payloads(log, [message("A", 1.0, 10)])
+    job = HistoryJob(spark, FolderTopic(str(log)), f"{tmp_path}/job", intake=Intake("earliest", None, True))
+    query = job.start()
+    query.processAllAvailable()
+    read.unlink()
+    land_payloads(log, [message("A", 3.0, 20)], first_offset=4)
+    with pytest.raises(StreamingQueryException, match="offsets 1 to 3 of partition 0"):
+        query.awaitTermination(120)
+    assert rows_of(job.history.read(), "log_offset") == [(0,)]
+
+
 def test_published_offsets_carry_on_without_a_gap_after_a_crash_and_after_all_expired(spark, log, monkeypatch):
     topic, messages = FolderTopic(str(log)), frame(spark, "payload binary", [(b"a",), (b"b",)]).coalesce(1)
     land(log, schemas.RECORD, records(0, [40]))

@@ -2,12 +2,15 @@
 
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
+from tickloom.functions.positions import Offsets
 from tickloom.sources.cursor import LOSS, Cursor
 from tickloom.sources.files import existing_files, stream_parquet
 from tickloom.sources.table import Table
@@ -68,16 +71,32 @@ class Consumer:
 
         def follow(batch: Batch) -> None:
             files = existing_files(self._spark, Checkpoint(self._spark, checkpoint).files(batch.batch_id))
-            firsts, lasts = offset_bounds(self.topic.read(self._spark, files)) if files else ({}, {})
-            cursor.check(firsts)
-            handle(batch)
-            cursor.advance(lasts)
+            if files:
+                self._handle_and_advance(cursor, self.topic.read(self._spark, files), lambda: handle(batch))
+            else:
+                handle(batch)
 
         if cursor and self._intake.fail_on_data_loss:
             cursor.check()
         stream = shape(self.topic.follow(self._spark, self._intake, checkpoint))
         return start_batches(stream, follow if cursor else handle, checkpoint, trigger, mode)
 
+    def _handle_and_advance(self, cursor: Cursor, records: DataFrame, handle: Callable[[], None]) -> None:
+        """The positions of a batch's `records` are read beside it. Only a job that must fail on a loss waits first."""
+
+        @inheritable_thread_target(self._spark)
+        def checked_ends() -> Offsets:
+            firsts, lasts = offset_bounds(records)
+            cursor.check(firsts)
+            return lasts
+
+        with ThreadPoolExecutor(1) as pool:
+            ends = pool.submit(checked_ends)
+            if self._intake.fail_on_data_loss:
+                ends.result()
+            handle()
+        cursor.advance(ends.result())
+
     def _start_polling(self, cursor: Cursor, handle: Handler, trigger: Trigger, most: int | None) -> StreamingQuery:
         """The cursor cuts the batches. The stream only wakes it: once at the start, and whenever files land."""
         cursor.open()
