@@ -9,7 +9,6 @@ independent. All counts are of whole texts.
 import re
 import string
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
