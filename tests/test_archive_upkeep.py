@@ -18,7 +18,7 @@ from tickloom.functions.clock import utc_date
 from tickloom.operators import compaction
 from tickloom.operators.archive import TickArchive
 from tickloom.operators.compaction import compact
-from tickloom.operators.redeliveries import highest_offsets, survey
+from tickloom.operators.redeliveries import highest_offsets, overlap
 from tickloom.plans.catalog import with_shared_sql
 from tickloom.plans.history.queries import compact_tick_archive
 from tickloom.sources.table import Table
@@ -92,7 +92,7 @@ def test_old_redeliveries_do_not_make_a_merge_read_what_lies_between(spark, tmp_
 
     def scanned(ticks):
         dated = ticks.withColumn("event_date", utc_date("event_time"))
-        return rows_scanned(survey(archive.table, dated, "event_date", highest).stored_nearby)
+        return rows_scanned(overlap(archive.table, dated, "event_date", highest).stored_nearby)
 
     # A Parquet page has 20,000 rows.
     assert scanned(fresh) == 0 < scanned(with_repeats) <= 40_000

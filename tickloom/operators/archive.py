@@ -11,7 +11,7 @@ from tickloom import schemas
 from tickloom.functions.clock import DAY, shift, utc_date
 from tickloom.operators import views
 from tickloom.operators.cleaning import distinct_ticks, finite_ticks, valid_ticks
-from tickloom.operators.redeliveries import highest_offsets, survey
+from tickloom.operators.redeliveries import highest_offsets, overlap
 from tickloom.operators.windows import WINDOW_KEY, Windows, window_price_stats
 from tickloom.schemas import TICK_COLUMNS
 from tickloom.sources.table import NULL_PARTITION, Table
@@ -32,7 +32,7 @@ def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], day: str,
         table.append(rows.sortWithinPartitions(*by_position), highest=None, **notes)
         return
     with cached(rows):
-        found = survey(table, rows, day, dict(table.note("highest") or highest_offsets(table.read())))
+        found = overlap(table, rows, day, dict(table.note("highest") or highest_offsets(table.read())))
         seen = found.stored_nearby.join(rows, list(keys), "left_semi")
         unseen = rows.join(seen, list(keys), "left_anti").select(*rows.columns)
         unseen = unseen.coalesce(1 + found.size // ROWS_PER_FILE).sortWithinPartitions(*by_position)

@@ -21,7 +21,7 @@ MAX_LOOKUPS = 256
 _NEAR_BITS = 10
 
 
-class Survey(NamedTuple):
+class Overlap(NamedTuple):
     """A batch's number of rows, the greatest offsets once it is stored, and stored rows that hold all it repeats."""
 
     size: int
@@ -34,7 +34,7 @@ def highest_offsets(rows: DataFrame) -> Offsets:
     return dict(rows.groupBy(_pool()).agg(F.max("log_offset")).collect())
 
 
-def survey(table: Table, rows: DataFrame, day: str, highest: Offsets) -> Survey:
+def overlap(table: Table, rows: DataFrame, day: str, highest: Offsets) -> Overlap:
     """Compare the positions of `rows` with those of a table that is split by `day` and has the `highest` offsets."""
     old = F.coalesce(F.col("log_offset") <= looked_up(highest, _pool()), F.lit(False)).alias("old")
     near = F.col(day).cast("string").alias("day"), "log_partition", F.shiftright("log_offset", _NEAR_BITS)
@@ -59,7 +59,7 @@ def survey(table: Table, rows: DataFrame, day: str, highest: Offsets) -> Survey:
         days, offsets = zip(*cells.where("lone").select("day", "first").collect())
         nearby = nearby.union(table.read(days).where(any_of(f"log_offset = {offset}L" for offset in offsets)))
     grown = {group.pool: group.bounds[-1] for group in groups if not group.old}
-    return Survey(sum(group.size for group in groups), {**highest, **grown}, nearby)
+    return Overlap(sum(group.size for group in groups), {**highest, **grown}, nearby)
 
 
 def _pool() -> Column:
