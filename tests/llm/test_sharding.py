@@ -1,5 +1,6 @@
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,5 +54,25 @@ def test_every_shard_is_one_file(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "shards")).count() == 50
 
 
-def test_no_documents(spark):
-    assert assign_shards(documents(spark, [])).count() == 0
+def test_shards_of_a_hot_key_do_not_depend_on_order_or_partitioning(spark):
+    rows = [(7, "the same row")] * 200 + [(7, f"row {at}") for at in range(200)] + [(None, prose(1, 30))] * 9
+    docs = documents(spark, rows).withColumn("tags", F.create_map(F.lit("lang"), "lang"))
+    one, other = (
+        in_order(assign_shards(dealt, 1000).select("doc_id", "text", "lang", "source", "shard_id"))
+        for dealt in (docs, docs.repartition(5, "source").sortWithinPartitions(F.desc("text")))
+    )
+    assert one == other and len({row[-1] for row in one}) > 4
+
+
+def test_odd_rows_come_back_from_sorted_files_unchanged(spark, tmp_path):
+    assigned = assign_shards(documents(spark, odd_rows()), 4000)
+    stored = write_shards(assigned, str(tmp_path / "shards"))
+    assert stored.dtypes == assigned.dtypes and in_order(stored) == in_order(assigned)
+    for file in tmp_path.glob("shards/*/*.parquet"):
+        ids = pq.ParquetFile(file).read()["doc_id"].drop_null().to_pylist()
+        assert ids == sorted(ids)
+
+
+def test_no_documents(spark, tmp_path):
+    assigned = assign_shards(documents(spark, []))
+    assert assigned.count() == write_shards(assigned, str(tmp_path / "shards")).count() == 0

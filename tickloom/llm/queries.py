@@ -15,7 +15,7 @@ from tickloom.llm.packing import pack_documents
 from tickloom.llm.periodic_runs import find_periodic_runs
 from tickloom.llm.pii import ENTITY_KINDS, sanitise
 from tickloom.llm.records import read_records, write_records
-from tickloom.llm.sharding import assign_shards
+from tickloom.llm.sharding import assign_shards, write_shards
 from tickloom.llm.suffix_arrays import remove_repeated_bytes
 from tickloom.llm.tokens import Vocabulary
 from tickloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -94,8 +94,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents, each with its shard of at most 16 MiB of text."""
-    return assign_shards(read_documents(spark, sf_dir))
+    """Write all documents to the shared folder in shards of at most 16 MiB of text, and read them back."""
+    return write_shards(assign_shards(read_documents(spark, sf_dir)), new_folder(spark, "shards"))
 
 
 def repeated_words(spark: SparkSession, sf_dir: str) -> DataFrame:

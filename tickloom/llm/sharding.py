@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.tasks import save_stage
-from tickloom.sources.files import write_parquet
+from tickloom.operators.ordered import accumulate, row_count
 from tickloom.workspace import BROADCAST_BYTES, lookup_side, measured_bytes
 
 SHARD_COLUMNS = ("n_bytes", "shard_id", "shard_prefix", "shard_depth", "shard_bytes")
 
 _BITS = 62
 _BITS_PER_PASS = 8
+# Rows are hashed as JSON, since maps cannot be hashed. Times keep their microseconds, whatever the session's zone.
+_EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_AS_JSON = {"timeZone": "UTC", "timestampFormat": _EXACT_TIME, "timestampNTZFormat": _EXACT_TIME}
 
 
 def assign_shards(
@@ -26,9 +29,10 @@ def assign_shards(
     """Every row with its `n_bytes` of text and its shard: id, hash prefix, depth and the bytes in it.
 
     Rows of one `key`, null included, stay together unless they alone are too large; then they spread over further
-    bits at random. A text larger than `max_bytes` gets a shard to itself, the only kind that exceeds the limit.
-    A null text has no bytes. Empty buckets are no shards, so no rows give no rows. All other columns stay, but for
-    those named like the added ones, which are replaced.
+    bits by their content, so that no shard depends on the order or partitioning of `docs`. A text larger than
+    `max_bytes` gets a shard to itself, the only kind that exceeds the limit. A null text has no bytes. Empty buckets
+    are no shards, so no rows give no rows. All other columns stay, but for those named like the added ones, which are
+    replaced.
 
     A directory of `broadcast_bytes` or less is sent to the texts. With a larger one they are shuffled once.
     """
@@ -40,19 +44,29 @@ def assign_shards(
     placed, directory = _place(rows, max_bytes, broadcast_bytes)
     overflows = (F.col("shard_bytes") > max_bytes) & (F.col("shard_rows") > 1)
     if not directory.where(overflows).isEmpty():
-        free_bits = _BITS - F.col("shard_depth")
-        choices = _shift("shiftleft", F.lit(1).cast("long"), free_bits)
-        noise = F.pmod(F.xxhash64(F.monotonically_increasing_id()), choices)
-        address = (_shift("shiftleft", F.col("shard_id"), free_bits) + noise).alias("address")
-        # The new addresses are stored, as a second computation might draw others.
-        spread = save_stage(placed.where(overflows).select("row", "n_bytes", address))
+        spread = _spread(placed.where(overflows))
         placed = placed.where(~overflows).unionByName(_place(spread, max_bytes, broadcast_bytes)[0])
     return placed.withColumn("shard_prefix", F.substring(F.bin("shard_id"), 2, _BITS)).select("row.*", *SHARD_COLUMNS)
 
 
-def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` to a new folder, with one Parquet file per shard."""
-    write_parquet(assigned.repartition("shard_id"), path, partition_by="shard_id")
+def write_shards(assigned: DataFrame, path: str, key: str = "doc_id") -> DataFrame:
+    """Write the result of `assign_shards` to a new folder, and return it as read from there.
+
+    Every shard is one Parquet file, sorted by `key`. A filter on `shard_id` opens only the files that it names.
+    """
+    return save_stage(assigned.repartition("shard_id").sortWithinPartitions("shard_id", key), path, "shard_id")
+
+
+def _spread(overflowing: DataFrame) -> DataFrame:
+    """New addresses below each row's shard, from its content and its number among the copies of that content."""
+    marks = {"content": F.xxhash64(F.to_json("row", _AS_JSON)), "row_no": F.monotonically_increasing_id()}
+    # The rows' numbers are stored, as a second computation might give others.
+    stored = save_stage(overflowing.withColumns(marks))
+    copies = accumulate(stored.select(*marks), ["content"], ["row_no"], before={"copy": row_count()})
+    free_bits = _BITS - F.col("shard_depth")
+    further = F.pmod(F.xxhash64("content", "copy"), _shift("shiftleft", F.lit(1).cast("long"), free_bits))
+    address = (_shift("shiftleft", F.col("shard_id"), free_bits) + further).alias("address")
+    return save_stage(stored.join(copies, list(marks)).select("row", "n_bytes", address))
 
 
 def _shift(function: str, value: Column, bits: Column) -> Column:

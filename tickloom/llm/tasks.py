@@ -43,10 +43,10 @@ def id_and_text(docs: DataFrame, *more: Column | str, carry: Sequence[str] = ())
     return docs.select(F.col("doc_id").cast("long"), text, *more, *carried)
 
 
-def save_stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+def save_stage(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write `rows` to `path` or the shared folder, give up the shuffle files that led to them, and read them back."""
     with with_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
-        return save(rows, path) if path else save_step(rows)
+        return save(rows, path, partition_by) if path else save_step(rows)
 
 
 @contextmanager
