@@ -155,6 +155,20 @@ def test_the_pieces_are_those_of_running_the_round_robin(spark, vocabulary, monk
     assert [piece.doc_id for piece in pieces for _ in range(piece.length)] == list(round_robin(totals, 16))
 
 
+def test_pieces_do_not_depend_on_order_or_partitioning(spark, vocabulary):
+    rows = [(at % 20, prose(at, at)) for at in range(60)] + [(7, "a b")] * 30 + odd_rows()
+    docs = documents(spark, rows)
+    one, other = (
+        pack_documents(dealt, vocabulary, 128).collect()
+        for dealt in (docs, docs.repartition(5, "n_chars").sortWithinPartitions("text"))
+    )
+    assert in_order(one) == in_order(other)
+    one.sort(key=lambda piece: (piece.sequence_id, piece.offset))
+    for source in ("web", "books", None):
+        queue = [(piece.doc_id is not None, piece.doc_id) for piece in one if piece.source == source]
+        assert queue == sorted(queue)
+
+
 @pytest.mark.parametrize("shares", [{"web": 0}, {"web": 0.7, "books": 0.7}, {"web": 1.0}])
 def test_shares_that_would_leave_tokens_out_are_refused(spark, vocabulary, shares):
     with pytest.raises(ValueError):

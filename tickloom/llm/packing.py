@@ -9,7 +9,6 @@ With many queues, rounds would differ in length as their fractions fall due toge
 early if the fractions of the queues before it make up the difference, and every round fills exactly one sequence.
 """
 
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -17,8 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import binary_column, bounds_of, owners_of, ranges, run_bounds, unpack_binary
@@ -34,7 +32,7 @@ PIECES = (
 # Up to so many queues, every task works out the whole schedule. Beyond, the turns are sorted, with the same result.
 SCHEDULED_QUEUES = 1_024
 
-_ENCODED = "doc_id long, source string, part int, before long, doc_tokens long, ids binary"
+_ENCODED = "doc_id long, source string, doc_tokens long, ids binary"
 # Credit is counted in these parts of a token, so that all tasks round alike.
 _UNIT = 2**20
 _GOLDEN_SECTION = round(_UNIT * (5**0.5 - 1) / 2)
@@ -94,21 +92,23 @@ def pack_documents(
     with thousands, pieces are very short, so it is better to group them first.
 
     A null or empty text is the end id alone, and a long one spans many sequences. Every row is a document, whatever
-    its id. A queue keeps the order in which its documents are read. Other columns are ignored. No rows give no pieces.
+    its id. A queue goes by `doc_id`, null first, and ties by a hash of their ids, so the pieces do not depend on the
+    order or partitioning of `docs`. Other columns are ignored. No rows give no pieces.
     """
     shares = dict(shares or {})
     if any(share <= 0 for share in shares.values()) or sum(shares.values()) > 1 + 1e-9:
         raise ValueError("Shares must be positive and add up to 1 at most.")
     docs = id_and_text(docs, F.col("source").cast("string"))
-    encoded = save_stage(map_batches(docs, partial(_encode, vocabulary=vocabulary), _ENCODED))
-    encoded = encoded.withColumn("name", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-
-    parts = encoded.groupBy("name", "part").agg(F.sum("doc_tokens").alias("tokens"))
-    base = F.sum("tokens").over(Window.partitionBy("name").orderBy("part")) - F.col("tokens")
-    parts = save_stage(parts.withColumn("base", base))
-    queues = _queues(parts.groupBy("name").agg(F.sum("tokens").alias("total")), shares, length)
-    queued = encoded.join(lookup_side(parts.join(queues, "name")), ["name", "part"])
-    queued = queued.withColumn("before", F.expr("base + before"))
+    encoded = map_batches(docs, partial(_encode, vocabulary=vocabulary), _ENCODED)
+    encoded = save_stage(encoded.withColumns({"content": F.xxhash64("ids"), "row_no": F.monotonically_increasing_id()}))
+
+    # Documents are put in order without their ids, which are shuffled once and never sorted.
+    name, order = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")), ["doc_id", "content", "row_no"]
+    sizes = encoded.select(name.alias("name"), *order, "doc_tokens")
+    queues = _queues(sizes.groupBy("name").agg(F.sum("doc_tokens").alias("total")), shares, length)
+    lined_up = accumulate(sizes, ["name"], order, before={"before": total(F.col("doc_tokens"))})
+    lined_up = save_stage(lined_up.select("name", "row_no", "before").join(lookup_side(queues), "name").drop("name"))
+    queued = encoded.join(lined_up.hint("shuffle_hash"), "row_no").drop("content", "row_no")
     schedule = Schedule.of(queues.toArrow().sort_by("queue")) if queues.count() <= SCHEDULED_QUEUES else None
     cut = partial(_cut, schedule=schedule, length=length, dtype=vocabulary.dtype)
     return map_batches(queued if schedule else _with_places(queued), cut, PIECES)
@@ -158,19 +158,11 @@ def _with_places(queued: DataFrame) -> DataFrame:
 
 
 def _encode(batches: Batches, vocabulary: Vocabulary) -> Iterator[Columns]:
-    """Documents with their ids, and with how many ids their partition has put into their queue `before`."""
-    filled: Counter[str | None] = Counter()
     for chunk in in_chunks(batches, CHUNK_BYTES):
         ids, bounds = vocabulary.encode(chunk["text"])
-        before = []
-        for source, tokens in zip(chunk["source"].to_pylist(), np.diff(bounds).tolist()):
-            before.append(filled[source])
-            filled[source] += tokens
         yield {
             "doc_id": chunk["doc_id"],
             "source": chunk["source"],
-            "part": [TaskContext.get().partitionId()] * len(chunk),
-            "before": before,
             "doc_tokens": np.diff(bounds),
             "ids": binary_column(ids, bounds),
         }
