@@ -4,10 +4,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.mllib.common import callMLlibFunc
-from pyspark.mllib.linalg.distributed import CoordinateMatrix
+from pyspark.mllib.linalg import VectorUDT
+from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import DAY, MINUTE, periods_since_epoch
 from tickloom.functions.kernels import paired_moments
@@ -110,8 +111,14 @@ def market_factor(returns: DataFrame) -> DataFrame:
 def _leading_direction(entries: DataFrame, width: int) -> np.ndarray:
     if width <= 1 or entries.isEmpty():
         return np.ones(width) / math.sqrt(max(width, 1))
-    cells = entries.select(periods_since_epoch("minute_start", MINUTE), F.col("column").cast("long"), "log_return")
-    # The Python constructor takes only an RDD, and would send every cell through Python. The height is not used.
-    matrix = CoordinateMatrix(callMLlibFunc("createCoordinateMatrix", cells, 1, width)).toRowMatrix()
+    cell = named(indices=F.col("column").cast("int"), values=F.col("log_return"))
+    minutes = entries.groupBy("minute_start").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+    matrix = RowMatrix(cut_lineage(minutes.select(_sparse_vector(F.col("cells"), width))), numCols=width)
     direction = matrix.computeSVD(1).V.toArray()[:, 0]
     return direction if direction.sum() >= 0 else -direction
+
+
+def _sparse_vector(cells: Column, size: int) -> Column:
+    """No SQL function builds MLlib's sparse vectors, but the JSON reader does, so no cell passes through Python."""
+    fields = named(type=F.lit(0), size=F.lit(size), indices=cells["indices"], values=cells["values"])
+    return F.from_json(F.to_json(named(vector=fields)), StructType().add("vector", VectorUDT()))["vector"]
