@@ -193,8 +193,6 @@ def test_the_command_drains_150_records_at_a_time(spark, tmp_path, log):
     assert list(map(len, batches(DrainJob(spark, FolderTopic(str(log)), f"{tmp_path}/job")))) == [150, 1]
 
 
-def test_limits_that_cannot_be_kept_are_refused(spark, tmp_path, log):
+def test_limits_that_cannot_be_kept_are_refused():
     with pytest.raises(ValueError, match="at least one"):
         Intake(max_per_batch=0)
-    with pytest.raises(ValueError, match="files whole"):
-        WindowStatsJob(spark, FolderTopic(str(log)), str(tmp_path), intake=Intake(max_per_batch=5)).start(DRAIN)

@@ -1,5 +1,6 @@
 """Mean, highest and lowest price per symbol in sliding windows: backfilled, kept up to date, and streamed."""
 
+import math
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,16 @@ def stream_window_price_stats(spark: SparkSession, data_dir: str, output: str |
     return job.result()
 
 
+def stream_paced_window_stats(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Let the window job work off the topic in so many `batches` of equal size; windows close between them."""
+    topic = FolderTopic(Dataset(spark, data_dir).path("topic_records"))
+    backlog = topic.read(spark).select("log_partition", "log_offset").distinct().count()
+    intake = Intake("earliest", max(math.ceil(backlog / batches), 1))
+    job = WindowStatsJob(spark, topic, new_folder(spark, "window-job"), intake=intake)
+    job.start(DRAIN).awaitTermination()
+    return job.result()
+
+
 def stream_window_stats_resume(spark: SparkSession, data_dir: str, restart: datetime = RESTART_TIME) -> DataFrame:
     """Stop the window job at `restart` and resume it: open windows carry on, and closed ones refuse late ticks."""
     root = new_folder(spark, "window-job")

@@ -20,7 +20,7 @@ class Checkpoint(Location):
         """
         manifest, advice = self / "settings.json", "Start with the settings that it was made with, or start afresh."
         if not manifest.exists():
-            if (self / "offsets").last_name("[0-9]*"):
+            if self.has_progress():
                 raise CheckpointMismatch(f"The checkpoint {self.path} holds progress but no settings. Start afresh.")
             manifest.create_json(settings)
             return False
@@ -31,6 +31,10 @@ class Checkpoint(Location):
             raise CheckpointMismatch(f"The checkpoint {self.path} does not fit: {changes}. {advice}")
         return True
 
+    def has_progress(self) -> bool:
+        """Whether a batch was ever begun."""
+        return bool((self / "offsets").last_name("[0-9]*"))
+
     def watermark_micros(self, batch_id: int) -> int | None:
         """The watermark with which a batch began; None if there was none yet."""
         millis = self._entries(f"offsets/{batch_id}")[0]["batchWatermarkMs"] if batch_id >= 0 else 0

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
+from tickloom.errors import CheckpointMismatch
 from tickloom.functions.positions import Offsets
 from tickloom.sources.cursor import LOSS, Cursor
 from tickloom.sources.files import existing_files, stream_parquet
 from tickloom.sources.table import Table
 from tickloom.sources.topic import RECORDS_PER_POLL, FolderTopic, Intake, Topic, offset_bounds
 from tickloom.streaming.checkpoints import Checkpoint
+from tickloom.streaming.paced import PacedAggregate, PacedQuery
 from tickloom.streaming.runtime import DRAIN, Batch, Trigger, interval_of, start_batches
 from tickloom.workspace import new_folder
 
@@ -39,7 +41,8 @@ class Consumer:
         Once a folder has been read with a limit on records, its checkpoint goes by offsets also without one.
         """
         cursor = self._cursor(checkpoint)
-        if cursor and (cursor.cuts_batches or self._intake.max_per_batch):
+        if self._goes_by_offsets(cursor):
+            cursor.open()
             return self._start_polling(cursor, handle, trigger, max_batches)
         if max_batches is not None:
             raise ValueError("Only a folder that is read with a limit on records can stop after a number of batches.")
@@ -47,11 +50,26 @@ class Consumer:
 
     def start_aggregate(
         self, aggregate: Callable[[DataFrame], DataFrame], handle: Handler, checkpoint: str, trigger: Trigger
-    ) -> StreamingQuery:
-        """Start calling `handle` with the rows of an `aggregate` of the records that each batch changed."""
-        if isinstance(self.topic, FolderTopic) and self._intake.max_per_batch:
-            raise ValueError("A job whose state Spark keeps takes a folder's files whole; limit their number instead.")
-        return self._start_stream(self._cursor(checkpoint), aggregate, handle, checkpoint, trigger, "update")
+    ) -> StreamingQuery | PacedQuery:
+        """Start calling `handle` with the rows of an `aggregate` of the records that each batch changed.
+
+        On a folder, a limit on records has to be set from the first start. It may then change, or be left out.
+        """
+        cursor, saved = self._cursor(checkpoint), Checkpoint(self._spark, checkpoint)
+        if not self._goes_by_offsets(cursor):
+            return self._start_stream(cursor, aggregate, handle, checkpoint, trigger, "update")
+        if saved.has_progress() and not cursor.cuts_batches:
+            raise CheckpointMismatch(f"The checkpoint {checkpoint} goes by whole files. Limit those, or start afresh.")
+        cursor.open()
+        paced = PacedAggregate(saved, aggregate, handle)
+        try:
+            return PacedQuery(self._start_polling(cursor, paced.feed, trigger, None), paced.query)
+        except BaseException:
+            paced.query.stop()
+            raise
+
+    def _goes_by_offsets(self, cursor: Cursor | None) -> bool:
+        return bool(cursor and (cursor.cuts_batches or self._intake.max_per_batch))
 
     def _cursor(self, checkpoint: str) -> Cursor | None:
         if not isinstance(self.topic, FolderTopic):
@@ -98,8 +116,7 @@ class Consumer:
         cursor.advance(ends.result())
 
     def _start_polling(self, cursor: Cursor, handle: Handler, trigger: Trigger, most: int | None) -> StreamingQuery:
-        """The cursor cuts the batches. The stream only wakes it: once at the start, and whenever files land."""
-        cursor.open()
+        """The open cursor cuts the batches. The stream only wakes it: once at the start, and whenever files land."""
         stop_at, due = None if most is None else cursor.batches + most, time.monotonic()
 
         def wake(signal: Batch) -> None:

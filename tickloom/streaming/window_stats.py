@@ -15,6 +15,7 @@ from tickloom.sources.table import Table
 from tickloom.sources.topic import Intake, Topic
 from tickloom.streaming.checkpoints import Checkpoint
 from tickloom.streaming.consumer import Consumer
+from tickloom.streaming.paced import PacedQuery
 from tickloom.streaming.producer import start_producer
 from tickloom.streaming.runtime import CONTINUOUS, DRAIN, Batch, Trigger, start_batches
 from tickloom.streaming.window_progress import ProgressLog
@@ -66,7 +67,7 @@ class WindowStatsJob:
         self._console = console
         self._log_progress = log_progress
 
-    def start(self, trigger: Trigger = CONTINUOUS) -> StreamingQuery:
+    def start(self, trigger: Trigger = CONTINUOUS) -> StreamingQuery | PacedQuery:
         """Start the job, or raise `CheckpointMismatch` or `DataLoss` before it has read or written anything."""
         topic = self.consumer and self.consumer.topic.name
         self.resumed = self._checkpoint.claim({**self._windows.settings(), "topic": topic})
