@@ -23,6 +23,7 @@ from tickloom.operators.windows import Windows
 from tickloom.plans.catalog import all_queries
 from tickloom.session import build_session
 from tickloom.sources.console import print_rows
+from tickloom.sources.cursor import position_report, saved_offsets
 from tickloom.sources.files import read_parquet, stream_parquet, write_parquet
 from tickloom.sources.table import Table
 from tickloom.sources.topic import (
@@ -31,6 +32,7 @@ from tickloom.sources.topic import (
     DEFAULT_TOPIC,
     KAFKA_SCHEME,
     RECORDS_PER_POLL,
+    FolderTopic,
     Intake,
     open_topic,
     publish_backfill,
@@ -92,6 +94,13 @@ def drain(spark: SparkSession, args: argparse.Namespace) -> None:
     log.info("%d batches are in %s", job.last_batch_no, job.table.path)
 
 
+def positions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print how far a job has read each partition of a folder topic, what waits, and what it can no longer get."""
+    topic, saved = FolderTopic(args.source, args.topic), saved_offsets(spark, args.checkpoint)
+    with topic.reading(spark):
+        print_rows(position_report(topic.read(spark), saved).orderBy("log_partition"))
+
+
 def history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a topic's newest ticks in a rolling history."""
     job = HistoryJob(spark, open_topic(args.source, args.topic), args.output, args.history_size, _intake(args))
@@ -201,6 +210,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(drain, _reading, _output)
     sub.add_argument("--max-batches", type=int, help="stop after so many batches; the next run carries on")
     sub.set_defaults(starting="earliest", max_per_batch=RECORDS_PER_POLL)
+    sub = command(positions)
+    sub.add_argument("checkpoint", help="the folder named checkpoint within the job's folder")
+    sub.add_argument("--source", required=True, help="the folder of records")
+    _topic_name(sub)
     sub = command(history, _reading, _running, _output)
     sub.add_argument("--history-size", type=int, default=HISTORY_LIMIT, help="ticks to keep (default: %(default)s)")
     command(dashboard, _reading, _running, _output, _controls)
@@ -252,6 +265,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _topic(parser: argparse.ArgumentParser, place: str) -> None:
     brokers = KAFKA_SCHEME + os.getenv("KAFKA_BOOTSTRAP_SERVERS", DEFAULT_SERVERS)
     parser.add_argument(place, default=brokers, help="kafka://host:port or a folder of records (default: %(default)s)")
+    _topic_name(parser)
+
+
+def _topic_name(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--topic", default=os.getenv("KAFKA_TOPIC", DEFAULT_TOPIC), help="default: %(default)s")
 
 
@@ -265,9 +282,10 @@ def _reading(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--starting",
         default=os.getenv("KAFKA_STARTING_OFFSETS", Intake.starting),
-        help="where a new checkpoint starts: earliest or latest (default: %(default)s)",
+        help="where a new checkpoint starts: earliest, latest, an ISO time or JSON offsets (default: %(default)s)",
     )
     parser.add_argument("--max-per-batch", type=int, help="most records per batch (default: %(default)s)")
+    parser.add_argument("--oldest-first", action="store_true", help="fill such batches by age, not by turns")
     parser.add_argument("--max-files", type=int, help="most whole files of a folder per batch, instead")
     parser.add_argument(
         "--fail-on-data-loss",
@@ -309,7 +327,7 @@ def _trigger(args: argparse.Namespace) -> Trigger:
 
 
 def _intake(args: argparse.Namespace) -> Intake:
-    return Intake(args.starting, args.max_per_batch, args.fail_on_data_loss, args.max_files)
+    return Intake(args.starting, args.max_per_batch, args.fail_on_data_loss, args.max_files, args.oldest_first)
 
 
 def _print_unused(stored: TickArchive) -> None:

@@ -9,6 +9,10 @@ class UnreadableSource(JobStopped):
     """The topic is missing or damaged."""
 
 
+class UnknownStart(JobStopped):
+    """The place at which a new job is to begin is malformed, or lies in another topic."""
+
+
 class DataLoss(JobStopped):
     """Records expired before the job had read them, and it was told not to carry on."""
 

@@ -1,7 +1,6 @@
 """Histories of ticks, bounded or whole, built in one go or from a stream."""
 
-import math
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +10,9 @@ from tickloom.operators import compaction, history
 from tickloom.operators.archive import TickArchive
 from tickloom.operators.cleaning import valid_ticks
 from tickloom.plans.dataset import Dataset
-from tickloom.plans.replays import as_backlog, in_time_order, limited_intake, run_per_batch_no
+from tickloom.plans.replays import as_backlog, equal_batches, in_time_order, limited_intake, run_per_batch_no
 from tickloom.schemas import TICK_COLUMNS
+from tickloom.sources.cursor import position_report, saved_offsets
 from tickloom.sources.topic import DEFAULT_TOPIC, FolderTopic, Intake
 from tickloom.streaming.archive import ArchiveJob, DedupJob
 from tickloom.streaming.consumer import DrainJob
@@ -21,6 +21,7 @@ from tickloom.streaming.runtime import DRAIN
 from tickloom.workspace import new_folder
 
 BACKUP_TOPIC = "backup_events"
+REPLAY_TIME = datetime(2025, 3, 9, tzinfo=UTC)
 
 
 def bounded_history(spark: SparkSession, data_dir: str, limit: int = history.HISTORY_LIMIT) -> DataFrame:
@@ -74,14 +75,31 @@ def compact_tick_archive(
 def stream_backlog_drain(spark: SparkSession, data_dir: str, batches: int = 6, stop_after: int = 2) -> DataFrame:
     """Work off the topic where it lies in so many `batches` of equal size, with a stop on the way; list its records."""
     topic, folder = FolderTopic(Dataset(spark, data_dir).path("topic_records")), new_folder(spark, "drain")
-    backlog = topic.read(spark).select("log_partition", "log_offset").distinct().count()
+    intake = Intake("earliest", equal_batches(topic.read(spark), batches))
     for max_batches in (stop_after, None):
-        job = DrainJob(spark, topic, folder, Intake("earliest", max(math.ceil(backlog / batches), 1)))
+        job = DrainJob(spark, topic, folder, intake)
         job.start(DRAIN, max_batches).awaitTermination()
     payload_bytes = F.octet_length("payload").alias("payload_bytes")
     return job.result().select("log_partition", "log_offset", "appended_at", payload_bytes, "batch_no")
 
 
+def consumer_positions(spark: SparkSession, data_dir: str, batches: int = 6, stop_after: int = 2) -> DataFrame:
+    """Stop a job on its way through the backlog, oldest records first, and report where it stands in each partition."""
+    topic = FolderTopic(Dataset(spark, data_dir).path("topic_records"))
+    intake = Intake("earliest", equal_batches(topic.read(spark), batches), oldest_first=True)
+    job = DrainJob(spark, topic, new_folder(spark, "drain"), intake)
+    job.start(DRAIN, stop_after).awaitTermination()
+    return position_report(topic.read(spark), saved_offsets(spark, job.checkpoint))
+
+
+def stream_archive_from_time(spark: SparkSession, data_dir: str, since: datetime = REPLAY_TIME) -> DataFrame:
+    """Rebuild an archive from the place that each partition had reached at `since`; summarise it per day and symbol."""
+    topic = FolderTopic(Dataset(spark, data_dir).path("topic_records"))
+    job = ArchiveJob(spark, topic, new_folder(spark, "archive"), Intake(since.isoformat()))
+    job.start(DRAIN).awaitTermination()
+    return job.archive.daily_summary()
+
+
 def stream_rolling_history(spark: SparkSession, data_dir: str, limit: int = history.HISTORY_LIMIT) -> DataFrame:
     """Follow the topic in limited batches, and return the rolling history that is left at the end."""
     with as_backlog(Dataset(spark, data_dir).records, DEFAULT_TOPIC) as (topic, intake):

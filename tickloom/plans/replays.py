@@ -47,6 +47,11 @@ def as_backlog(records: DataFrame, topic: str) -> Iterator[tuple[FolderTopic, In
         yield FolderTopic(replay.path, topic), limited_intake(files, BATCHES)
 
 
+def equal_batches(records: DataFrame, batches: int) -> int:
+    """The least limit under which one topic's `records` take no more than so many `batches`."""
+    return max(1, math.ceil(records.select("log_partition", "log_offset").distinct().count() / batches))
+
+
 def limited_intake(files: int, batches: int) -> Intake:
     """Read a folder from its start, so many files at a time that `files` take `batches` batches."""
     return Intake("earliest", max_files=max(1, math.ceil(files / batches)))

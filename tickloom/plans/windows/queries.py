@@ -1,6 +1,5 @@
 """Mean, highest and lowest price per symbol in sliding windows: backfilled, kept up to date, and streamed."""
 
-import math
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from tickloom.operators.archive import StoredWindowStats, TickArchive
 from tickloom.operators.cleaning import valid_ticks
 from tickloom.operators.windows import Windows
 from tickloom.plans.dataset import Dataset
-from tickloom.plans.replays import await_landed, run_per_batch_no
+from tickloom.plans.replays import await_landed, equal_batches, run_per_batch_no
 from tickloom.sources.replay import Replay
 from tickloom.sources.topic import DEFAULT_TOPIC, FolderTopic, Intake
 from tickloom.streaming.alerts import LateTicksJob
@@ -57,8 +56,7 @@ def stream_window_price_stats(spark: SparkSession, data_dir: str, output: str |
 def stream_paced_window_stats(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Let the window job work off the topic in so many `batches` of equal size; windows close between them."""
     topic = FolderTopic(Dataset(spark, data_dir).path("topic_records"))
-    backlog = topic.read(spark).select("log_partition", "log_offset").distinct().count()
-    intake = Intake("earliest", max(math.ceil(backlog / batches), 1))
+    intake = Intake("earliest", equal_batches(topic.read(spark), batches))
     job = WindowStatsJob(spark, topic, new_folder(spark, "window-job"), intake=intake)
     job.start(DRAIN).awaitTermination()
     return job.result()

@@ -1,11 +1,6 @@
--- Partitions take turns. A window refuses ticks once an earlier batch had one from two minutes past its end.
-WITH placed AS (
-    SELECT log_partition, log_offset, row_number() OVER (PARTITION BY log_partition ORDER BY log_offset) AS place,
-           (count(*) OVER () + 2) // 3 AS batch_size
-    FROM topic_log
-), batches AS (
-    SELECT log_partition, log_offset, (row_number() OVER (ORDER BY place, log_partition) - 1) // batch_size AS batch_no
-    FROM placed
+-- The oldest records go first. A window refuses ticks once an earlier batch had one from two minutes past its end.
+WITH batches AS (
+    SELECT log_partition, log_offset, place // ((count(*) OVER () + 2) // 3) AS batch_no FROM log_by_age
 ), taken AS (
     SELECT batch_no, symbol, bare_price AS price, event_time,
            time_bucket(INTERVAL 30 SECOND, event_time) - unnest([0, 1]) * INTERVAL 30 SECOND AS window_start

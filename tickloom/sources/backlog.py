@@ -3,10 +3,15 @@
 Offsets have gaps and rows are repeated, so neither offsets nor rows count records. One scan of the positions therefore
 sets a bit for each record, in words of 64 offsets. These words are combined before the shuffle, and a running count
 over them tells at which offset any number of records ends and which files hold them.
+
+Partitions share a batch by turns, or oldest first. By turns a busy partition falls behind the others in time, which
+costs a job with a watermark its ticks. Oldest first keeps them abreast, at the price of sorting the positions.
 """
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +19,12 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.positions import Offsets, any_of, looked_up
 from tickloom.functions.structs import named
-from tickloom.operators.ordered import accumulate, total
+from tickloom.operators.ordered import accumulate, highest, row_count, total
 from tickloom.workspace import save_step
 
 _WORD_BITS = 6
+# The driver fetches the shares of so many batches at a time.
+PAGE_BATCHES = 256
 
 
 class Poll(NamedTuple):
@@ -30,7 +37,10 @@ class Poll(NamedTuple):
 class Backlog:
     """An index of the positions of `records`, which come with the `file` that holds them."""
 
-    def __init__(self, records: DataFrame):
+    def __init__(self, records: DataFrame, oldest_first: bool = False):
+        if oldest_first:
+            records = save_step(records.select("log_partition", "log_offset", "appended_at", "file"))
+        self._timed = records if oldest_first else None
         bit = F.expr(f"shiftleft(1L, int(pmod(log_offset, {2**_WORD_BITS})))")
         word = F.shiftright("log_offset", _WORD_BITS).alias("word")
         in_files = records.groupBy("log_partition", word, "file").agg(F.bit_or(bit).alias("bits"))
@@ -43,13 +53,16 @@ class Backlog:
         self.firsts: Offsets = {row.log_partition: row.first for row in partitions}
 
     def polls(self, limit: int) -> Iterator[Poll]:
-        """Batches of `limit` records, and a last one of the rest. Partitions take turns, so none has to wait."""
+        """Batches of `limit` records, and a last one of the rest."""
         size, in_word = sum(self.waiting.values()), F.bit_count("bits")
         words = self._words.withColumn("before", F.lit(0))
         if size > limit:
             words = save_step(accumulate(self._words, ["log_partition"], ["word"], before={"before": total(in_word)}))
-        for start in range(0, size, limit):
-            done, due = dealt(self.waiting, start), dealt(self.waiting, start + limit)
+        if self._timed is not None and size > limit and len(self.waiting) > 1:
+            shares = _by_age(self._timed, self.waiting, limit)
+        else:
+            shares = (dealt(self.waiting, start + limit) for start in range(0, size, limit))
+        for done, due in pairwise(chain([dict.fromkeys(self.waiting, 0)], shares)):
             near = any_of(
                 f"log_partition = {partition} AND before > {done[partition] - 2**_WORD_BITS} AND before < {count}"
                 for partition, count in due.items()
@@ -74,6 +87,26 @@ def dealt(waiting: Offsets, turns: int) -> Offsets:
     return given | {partition: given[partition] + 1 for partition in unfinished[: turns - sum(given.values())]}
 
 
+def _by_age(records: DataFrame, waiting: Offsets, limit: int) -> Iterator[Offsets]:
+    """How many records each partition has given after every batch, if the one with the oldest next record goes first.
+
+    A record cannot pass those before it, so it is due at the latest time up to it, and sorting by that time merges the
+    partitions. Ties go to the lower partition, and a record without a time follows its predecessor at once.
+    """
+    position = ["log_partition", "log_offset"]
+    times = records.groupBy(*position).agg(F.max("appended_at").alias("own"))
+    times = accumulate(times, ["log_partition"], ["log_offset"], before={"ahead": highest(F.col("own"))})
+    times = times.select(*position, F.greatest("own", "ahead").alias("due"))
+    placed = accumulate(times, [], ["due", *position], before={"place": row_count()})
+    counts = placed.groupBy(F.expr(f"place div {limit}").alias("batch"), "log_partition").count()
+    counts, given = save_step(counts.orderBy("batch")), Counter(dict.fromkeys(waiting, 0))
+    for first in range(0, (sum(waiting.values()) - 1) // limit + 1, PAGE_BATCHES):
+        page = counts.where(F.col("batch").between(first, first + PAGE_BATCHES - 1)).collect()
+        for _, shares in groupby(sorted(page), lambda share: share.batch):
+            given.update({partition: count for _, partition, count in shares})
+            yield dict(given)
+
+
 def _set_bit(number: Column) -> Column:
     """The place in its word of the record of this `number`, from 0."""
     present = F.filter(F.sequence(F.lit(0), F.lit(2**_WORD_BITS - 1)), lambda bit: F.getbit("bits", bit) == 1)

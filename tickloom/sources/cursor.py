@@ -13,11 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.errors import DataLoss
-from tickloom.functions.positions import Offsets, beyond, through
+from tickloom.errors import CheckpointMismatch, DataLoss
+from tickloom.functions.positions import Offsets, beyond, looked_up, through
 from tickloom.sources.backlog import Backlog
 from tickloom.sources.files import existing_files
 from tickloom.sources.journal import Journal
+from tickloom.sources.starts import AtEnd
 from tickloom.sources.table import Table
 from tickloom.sources.topic import FolderTopic, Intake, offset_bounds
 from tickloom.workspace import temporary_steps
@@ -26,6 +27,8 @@ log = logging.getLogger(__name__)
 
 LOSS = "topic string, log_partition int, first_offset bigint, last_offset bigint, noticed_at timestamp"
 
+_JOURNAL = "positions"
+
 
 class LostRange(NamedTuple):
     """Offsets, both ends included, that a partition dropped before they were read."""
@@ -44,6 +47,31 @@ def lost_ranges(saved: Offsets, earliest: Offsets) -> list[LostRange]:
     return sorted(each for each in between if each.first_offset <= each.last_offset)
 
 
+def saved_offsets(spark: SparkSession, checkpoint: str) -> Offsets:
+    """The offsets through which a folder's consumer has read; also while it runs."""
+    state = Journal(spark, f"{checkpoint}/{_JOURNAL}").last()
+    if state is None:
+        raise CheckpointMismatch(f"{checkpoint} holds no positions in a folder topic.")
+    return dict(state["saved"])
+
+
+def position_report(records: DataFrame, saved: Offsets) -> DataFrame:
+    """For each partition of a topic's `records`, where a consumer that has read through `saved` stands.
+
+    Repeated rows are one of the `waiting_records`. `lost_offsets` are those of `lost_ranges`.
+    """
+    waits, offset = beyond(saved), F.col("log_offset")
+    read = looked_up(saved, F.col("log_partition"))
+    return records.groupBy("log_partition").agg(
+        read.alias("saved_offset"),
+        F.min(offset).alias("earliest_offset"),
+        F.max(offset).alias("latest_offset"),
+        F.count_distinct(F.when(waits, offset)).alias("waiting_records"),
+        F.min(F.when(waits, F.col("appended_at"))).alias("waiting_since"),
+        F.when(F.min(offset) > read, F.min(offset) - read - 1).otherwise(0).alias("lost_offsets"),
+    )
+
+
 class Cursor:
     """The offsets through which a consumer has read `topic`, and how many `batches` it has cut from it.
 
@@ -56,7 +84,7 @@ class Cursor:
         self._topic = topic
         self._intake = intake
         self._losses = losses
-        self._journal = Journal(spark, f"{checkpoint}/positions")
+        self._journal = Journal(spark, f"{checkpoint}/{_JOURNAL}")
         state = self._journal.last() or {}
         self._is_new = not state
         self.id: str = state.get("id", str(uuid.uuid4()))
@@ -65,13 +93,20 @@ class Cursor:
         self.saved: dict[int, int] = dict(state.get("saved", []))
         self._planned: Offsets = dict(state.get("planned", []))
 
+    @property
+    def must_cut(self) -> bool:
+        """Whether whole files will not do: batches are or were limited, or the start may lie inside a file."""
+        starts_inside = self._is_new and not isinstance(self._intake.start, AtEnd)
+        return self.cuts_batches or bool(self._intake.max_per_batch) or starts_inside
+
     def open(self) -> None:
         """Take over the cutting of batches, for good. Raise now if the topic cannot be read or has lost too much."""
         with self._topic.reading(self._spark):
-            earliest, latest = offset_bounds(self._topic.read(self._spark))
+            records = self._topic.read(self._spark)
+            earliest, latest = offset_bounds(records)
+            if self._is_new:
+                self.saved = dict(self._intake.start.passed(records, self._topic.name, latest))
         self._account_for(lost_ranges(self.saved, earliest))
-        if self._intake.from_latest and self._is_new:
-            self.saved = dict(latest)
         if not self.cuts_batches:
             self.cuts_batches = True
             self._save()
@@ -102,7 +137,7 @@ class Cursor:
         with temporary_steps(self._spark):
             with self._topic.reading(self._spark):
                 records = self._topic.read(self._spark).where(beyond(self.saved))
-                backlog = Backlog(records.withColumn("file", F.col("_metadata.file_path")))
+                backlog = Backlog(records.withColumn("file", F.col("_metadata.file_path")), self._intake.oldest_first)
             self.check(backlog.firsts)
             for poll in backlog.polls(self._intake.max_per_batch or sys.maxsize):
                 if not proceed():

@@ -16,6 +16,7 @@ from tickloom.functions.positions import Offsets, looked_up
 from tickloom.session import shuffle_partitions
 from tickloom.sources.files import Location, OwnFolder, read_files, save, stream_parquet
 from tickloom.sources.journal import Journal
+from tickloom.sources.starts import LATEST, AtEnd, Start, parse_start
 
 # Where the feed's messages go unless a job is told otherwise, and how often a failed send is tried again.
 DEFAULT_SERVERS = "localhost:9092"
@@ -32,26 +33,32 @@ KAFKA_SCHEME = "kafka://"
 class Intake:
     """How a consumer reads a topic.
 
-    `starting` is `latest` or `earliest` (for Kafka also offsets as JSON) and counts only on a new checkpoint.
+    `starting` is `latest`, `earliest`, an ISO time or offsets in Kafka's JSON, and counts only on a new checkpoint.
     `max_per_batch` limits a batch to so many records. Without it, `max_files` limits the whole files of a folder.
     `fail_on_data_loss` stops the job when offsets that it has yet to read have expired.
+    `oldest_first` fills a folder's limited batches in the order of appending; otherwise its partitions take turns.
     """
 
     starting: str = "latest"
     max_per_batch: int | None = None
     fail_on_data_loss: bool = False
     max_files: int | None = None
+    oldest_first: bool = False
 
     def __post_init__(self) -> None:
         if any(limit is not None and limit < 1 for limit in (self.max_per_batch, self.max_files)):
             raise ValueError("A batch takes at least one record or file.")
 
+    @property
+    def start(self) -> Start:
+        return parse_start(self.starting)
+
     @property
     def from_latest(self) -> bool:
-        """Whether a new consumer of a folder passes over what is there."""
-        if self.starting not in ("earliest", "latest"):
-            raise ValueError(f"A folder is read from 'earliest' or 'latest', not from {self.starting!r}.")
-        return self.starting == "latest"
+        """Whether a new consumer of a folder's whole files passes over what is there."""
+        if not isinstance(self.start, AtEnd):
+            raise ValueError(f"Whole files are read from 'earliest' or 'latest', not from {self.starting!r}.")
+        return self.start.end == LATEST
 
 
 @dataclass(frozen=True)
@@ -72,7 +79,7 @@ class KafkaTopic:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": intake.starting,
+            **intake.start.kafka_options(),
             "failOnDataLoss": str(intake.fail_on_data_loss).lower(),
             "minPartitions": str(tasks),
             **limit,

@@ -3,6 +3,7 @@
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +39,10 @@ class Consumer:
     ) -> StreamingQuery:
         """Start calling `handle` with the records of every batch, or of the next `max_batches`.
 
-        Once a folder has been read with a limit on records, its checkpoint goes by offsets also without one.
+        Once a folder has been read with a limit on records, or from a time or offsets, its checkpoint goes by offsets.
         """
-        cursor = self._cursor(checkpoint)
-        if self._goes_by_offsets(cursor):
+        cursor = self._cursor(checkpoint, self._intake)
+        if cursor and cursor.must_cut:
             cursor.open()
             return self._start_polling(cursor, handle, trigger, max_batches)
         if max_batches is not None:
@@ -54,9 +55,11 @@ class Consumer:
         """Start calling `handle` with the rows of an `aggregate` of the records that each batch changed.
 
         On a folder, a limit on records has to be set from the first start. It may then change, or be left out.
+        Such batches take the oldest records first, so that no partition falls behind the watermark.
         """
-        cursor, saved = self._cursor(checkpoint), Checkpoint(self._spark, checkpoint)
-        if not self._goes_by_offsets(cursor):
+        cursor = self._cursor(checkpoint, replace(self._intake, oldest_first=True))
+        saved = Checkpoint(self._spark, checkpoint)
+        if not (cursor and cursor.must_cut):
             return self._start_stream(cursor, aggregate, handle, checkpoint, trigger, "update")
         if saved.has_progress() and not cursor.cuts_batches:
             raise CheckpointMismatch(f"The checkpoint {checkpoint} goes by whole files. Limit those, or start afresh.")
@@ -68,13 +71,10 @@ class Consumer:
             paced.query.stop()
             raise
 
-    def _goes_by_offsets(self, cursor: Cursor | None) -> bool:
-        return bool(cursor and (cursor.cuts_batches or self._intake.max_per_batch))
-
-    def _cursor(self, checkpoint: str) -> Cursor | None:
+    def _cursor(self, checkpoint: str, intake: Intake) -> Cursor | None:
         if not isinstance(self.topic, FolderTopic):
             return None
-        return Cursor(self._spark, self.topic, self._intake, checkpoint, self.losses)
+        return Cursor(self._spark, self.topic, intake, checkpoint, self.losses)
 
     def _start_stream(
         self,
@@ -145,7 +145,7 @@ class DrainJob:
             raise ValueError("Draining needs a limit on the records per batch.")
         self.table = Table(spark, f"{folder}/records", f"{schemas.RECORD}, batch_no int")
         self.consumer = Consumer(spark, topic, intake, folder)
-        self._folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     @property
     def last_batch_no(self) -> int:
@@ -153,7 +153,7 @@ class DrainJob:
         return self.table.note("batch_no", 0)
 
     def start(self, trigger: Trigger = DRAIN, max_batches: int | None = None) -> StreamingQuery:
-        return self.consumer.start(self._append, f"{self._folder}/checkpoint", trigger, max_batches)
+        return self.consumer.start(self._append, self.checkpoint, trigger, max_batches)
 
     def result(self) -> DataFrame:
         return self.table.read()
