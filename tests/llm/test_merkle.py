@@ -1,4 +1,7 @@
 import hashlib
+import shutil
+from collections import Counter
+from dataclasses import replace
 from itertools import groupby
 
 import pytest
@@ -99,6 +102,28 @@ def test_altered_added_and_lost_rows_show(docs, manifest):
     assert sorted(row.doc_id for row in manifest.missing(received).collect()) == [7, 8, 20, 9000, 9102]
 
 
+def test_two_releases_differ_by_their_altered_added_and_lost_rows_and_copies(docs, manifest, tmp_path):
+    altered = docs.distinct().withColumn("text", F.expr("if(doc_id = 7, 'altered', text)"))
+    later = altered.where("doc_id IS DISTINCT FROM 2").union(docs.where("doc_id IS NULL"))
+    balance = Counter((row.doc_id, plain_leaf(row)) for row in later.select(*FIELDS).collect())
+    balance.subtract((row.doc_id, plain_leaf(row)) for row in docs.select(*FIELDS).collect())
+    expected = [(*entry, copies) for entry, copies in balance.items() if copies]
+    assert {row[0] for row in expected} >= {None, 2, 5, 7}
+    assert in_order(build_manifest(later, str(tmp_path)).changes_since(manifest)) == in_order(expected)
+    assert manifest.changes_since(manifest).isEmpty()
+    with pytest.raises(ValueError, match="same fields"):
+        manifest.changes_since(replace(manifest, fields=["doc_id", "lang"]))
+
+
+def test_an_entry_that_was_struck_out_with_its_row_shows(spark, docs, manifest, tmp_path):
+    shutil.copytree(manifest.path, tmp_path / "forged", ignore=shutil.ignore_patterns("leaves"))
+    others = F.expr("doc_id IS DISTINCT FROM 20")
+    spark.read.parquet(f"{manifest.path}/leaves").where(others).write.parquet(f"{tmp_path}/forged/leaves")
+    forged = Manifest.load(spark, f"{tmp_path}/forged")
+    assert forged.missing(docs.where(others)).isEmpty()
+    assert manifest.is_intact() and not forged.is_intact()
+
+
 def test_a_lone_row_is_the_root(spark, tmp_path):
     lone = documents(spark, [(1, "alone")])
     (row,) = build_manifest(lone, str(tmp_path)).verify(lone).collect()
@@ -107,5 +132,5 @@ def test_a_lone_row_is_the_root(spark, tmp_path):
 
 def test_no_rows_have_no_root(spark, tmp_path):
     empty = build_manifest(documents(spark, []), str(tmp_path))
-    assert empty.root is None and empty.proofs().isEmpty()
+    assert empty.root is None and empty.proofs().isEmpty() and empty.is_intact()
     assert [row.verified for row in empty.verify(documents(spark, [(1, "new")])).collect()] == [False]

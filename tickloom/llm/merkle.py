@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.structs import named
 from tickloom.llm.tasks import save_stage
 from tickloom.operators.ordered import accumulate, row_count
-from tickloom.sources.files import Location, read_parquet
-from tickloom.workspace import lookup_side
+from tickloom.sources.files import Location, OwnFolder, read_parquet
+from tickloom.workspace import lookup_side, shared_folder, temporary_steps
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # A level with so few nodes is joined in one task, without a shuffle.
@@ -85,6 +85,41 @@ class Manifest:
         absent = self._read("leaves", _LEAVES).join(found, "digest", "anti")
         return absent.select("doc_id", _text("digest").alias("leaf"))
 
+    def is_intact(self) -> bool:
+        """Whether the stored leaves and subroots still give the `root`.
+
+        A proof shows that a row belongs to the dataset. Only this shows that no entry was struck out with its row.
+        """
+        scratch = OwnFolder(Location(self.spark, shared_folder(self.spark)), "manifest-")
+        try:
+            with temporary_steps(self.spark):
+                leaves = self._read("leaves", _LEAVES).drop("position")
+                rebuilt = _write_trees(leaves, scratch.path, self.fields, self.arity)
+                return rebuilt.root == self.root and self._changed_trees(rebuilt).isEmpty()
+        finally:
+            scratch.discard()
+
+    def changes_since(self, older: "Manifest") -> DataFrame:
+        """`doc_id` and `leaf` of every content of which this dataset has more or fewer `copies` than the `older` one.
+
+        An altered row shows twice: with -1 for its old leaf and with 1 for its new one. Neither dataset is read, and
+        the leaves of groups with equal subroots are not shuffled.
+        """
+        if self.fields != older.fields:
+            raise ValueError("Manifests can be compared only if their leaves are made of the same fields.")
+        leaves = self._signed(older, "leaves", _LEAVES).join(lookup_side(self._changed_trees(older)), "tree", "semi")
+        balance = leaves.groupBy("doc_id", "digest").agg(F.sum("sign").alias("copies")).where("copies != 0")
+        return balance.select("doc_id", _text("digest").alias("leaf"), "copies")
+
+    def _changed_trees(self, older: "Manifest") -> DataFrame:
+        balance = self._signed(older, "subroots", _SUBROOTS).groupBy("subtree", "digest").agg(F.sum("sign").alias("n"))
+        return balance.where("n != 0").select(F.col("subtree").alias("tree")).distinct()
+
+    def _signed(self, older: "Manifest", name: str, schema: str) -> DataFrame:
+        """A table of both manifests, with the `sign` 1 for this one's rows and -1 for the `older` one's."""
+        own, other = self._read(name, schema), older._read(name, schema)
+        return own.withColumn("sign", F.lit(1)).union(other.withColumn("sign", F.lit(-1)))
+
     def _prove(self, leaves: DataFrame, *kept: str) -> DataFrame:
         groups = _with_proofs(self._read("subroots", _SUBROOTS), self._levels("groups", self.group_levels), self.arity)
         groups = groups.selectExpr("subtree AS tree", "digest AS subroot", "proof AS upper_proof")
@@ -123,14 +158,18 @@ def build_manifest(
         raise ValueError("A manifest needs an arity of 2 or more, and the id and the group among its fields.")
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree")
     hashed = save_stage(docs.select(F.col("doc_id").cast("long"), tree, F.unhex(row_digest(fields)).alias("digest")))
+    return _write_trees(hashed, path, fields, arity)
+
+
+def _write_trees(hashed: DataFrame, path: str, fields: Sequence[str], arity: int) -> Manifest:
     leaves = save_stage(_numbered(hashed, "doc_id", "digest"), f"{path}/leaves")
     subroots, row_levels = _grow(leaves, arity, f"{path}/rows")
     subroots = save_stage(subroots.selectExpr("tree AS subtree", "'' AS tree", "digest").hint("rebalance"))
     roots, group_levels = _grow(save_stage(_numbered(subroots, "subtree"), f"{path}/subroots"), arity, f"{path}/groups")
     root = roots.select(F.max(_text("digest"))).first()[0]
     shape = {"fields": list(fields), "arity": arity, "row_levels": row_levels, "group_levels": group_levels}
-    Location(docs.sparkSession, f"{path}/manifest.json").create_json({"root": root, **shape})
-    return Manifest.load(docs.sparkSession, path)
+    Location(hashed.sparkSession, f"{path}/manifest.json").create_json({"root": root, **shape})
+    return Manifest.load(hashed.sparkSession, path)
 
 
 def row_digest(fields: Sequence[str] = FIELDS) -> Column:
