@@ -64,8 +64,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def window_stats(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep mean, highest and lowest price per symbol in sliding windows."""
     windows = Windows(args.window_seconds, args.slide_seconds, args.delay_seconds)
-    topic, outputs = open_topic(args.source, args.topic), (args.console, args.log_progress)
-    job = WindowStatsJob(spark, topic, args.checkpoint, args.checkpoint_mode, _intake(args), windows, *outputs)
+    topic, options = open_topic(args.source, args.topic), (args.console, args.log_progress, args.max_ahead_seconds)
+    job = WindowStatsJob(spark, topic, args.checkpoint, args.checkpoint_mode, _intake(args), windows, *options)
     log.info("Statistics are kept in %s", job.table.path)
     job.start(_trigger(args)).awaitTermination()
 
@@ -205,6 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--window-seconds", type=_seconds, default=Windows.length, help="length of a window")
     sub.add_argument("--slide-seconds", type=_seconds, default=Windows.slide, help="time between window starts")
     sub.add_argument("--delay-seconds", type=_seconds, default=Windows.delay, help="how long a past window stays open")
+    sub.add_argument("--max-ahead-seconds", type=_seconds, help="leave out ticks dated further after their appending")
 
     command(watch, _reading, _running).add_argument("--rows", type=int, help="rows to print per batch; all by default")
     sub = command(drain, _reading, _output)

@@ -1,14 +1,16 @@
 """From quote responses to messages, and from messages to ticks. No input makes these operators fail.
 
-All of them work row by row, on tables and on streams.
+All but the list of `dated_ahead` records work row by row, on tables and on streams.
 """
 
+from datetime import timedelta
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import wire
+from tickloom.functions.clock import micros, micros_between
 from tickloom.functions.numbers import is_finite
 from tickloom.schemas import RECORD_POSITION, TICK_COLUMNS
 
@@ -56,14 +58,20 @@ def message_fields(records: DataFrame) -> DataFrame:
     return records.select(message.alias("message")).select("message.*")
 
 
-def decode_records(records: DataFrame) -> DataFrame:
+def decode_records(records: DataFrame, max_ahead: timedelta | None = None) -> DataFrame:
     """Decode strictly and keep every record: a field that is missing or not of its type becomes null.
 
     A quoted price is not a number here, whereas a bare NaN or Infinity is.
+    Only with `max_ahead` are any left out: those that `dated_ahead` lists for it.
     """
-    return _with_message(records, "payload").select(
-        *RECORD_POSITION, "symbol", F.col("bare_price").alias("price"), "event_time"
-    )
+    messages = _with_message(records, "payload")
+    return _strict(messages if max_ahead is None else messages.where(~_is_ahead(max_ahead)))
+
+
+def dated_ahead(records: DataFrame, max_ahead: timedelta) -> DataFrame:
+    """Each record, once and strictly decoded, whose event time lies more than `max_ahead` after its appending."""
+    ahead = micros_between("appended_at", "event_time").alias("ahead_micros")
+    return _strict(_with_message(records, "payload").where(_is_ahead(max_ahead)), ahead).distinct()
 
 
 def check_records(records: DataFrame) -> DataFrame:
@@ -111,6 +119,15 @@ def record_ticks(records: DataFrame) -> DataFrame:
     return usable_records(check_records(records)).select(*TICK_COLUMNS)
 
 
+def _strict(messages: DataFrame, *more: Column) -> DataFrame:
+    return messages.select(*RECORD_POSITION, "symbol", F.col("bare_price").alias("price"), "event_time", *more)
+
+
+def _is_ahead(max_ahead: timedelta) -> Column:
+    """A record that lacks either time is not."""
+    return F.coalesce(micros_between("appended_at", "event_time") > micros(max_ahead), F.lit(False))
+
+
 def _usable_price() -> Column:
     price = F.coalesce("bare_price", "quoted_price")
     return F.when(is_finite(price), price)

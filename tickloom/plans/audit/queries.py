@@ -1,11 +1,12 @@
 """What pollers, producer and log lost, doubled, spoiled or delayed."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators import audit, lag
+from tickloom.operators import audit, ingest, lag
 from tickloom.operators.cleaning import distinct_ticks
 from tickloom.plans.dataset import Dataset
 from tickloom.plans.replays import BATCHES, in_time_order
@@ -54,6 +55,11 @@ def consumer_lag(spark: SparkSession, data_dir: str, paces: Sequence[lag.Pace] =
     return lag.consumer_lag(Dataset(spark, data_dir).records.where(F.col("topic") == DEFAULT_TOPIC), paces)
 
 
+def ticks_dated_ahead(spark: SparkSession, data_dir: str, max_ahead: timedelta = timedelta(0)) -> DataFrame:
+    """The records whose event time lies after their appending: fast clocks, which close windows too early."""
+    return ingest.dated_ahead(Dataset(spark, data_dir).records, max_ahead)
+
+
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful and failed polls per requested symbol and hour."""
     return audit.poll_health(Dataset(spark, data_dir).responses)

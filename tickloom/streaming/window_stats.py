@@ -42,6 +42,9 @@ class WindowStatsJob:
     A `fresh` job has a folder of its own and so an empty state. One in mode `reuse` carries on in `root`, unless that
     was written for other windows or another topic. With `log_progress`, which reads every batch a second time, the
     job also writes its `progress`.
+
+    One tick from the far future closes every window until its time has come. With `max_ahead`, a topic's ticks that are
+    dated more than that after their appending are left out; `ingest.dated_ahead` lists them.
     """
 
     def __init__(
@@ -54,7 +57,10 @@ class WindowStatsJob:
         windows: Windows = Windows(),
         console: bool = False,
         log_progress: bool = False,
+        max_ahead: timedelta | None = None,
     ):
+        if max_ahead is not None and isinstance(source, DataFrame):
+            raise ValueError("Only a topic's records say when they were appended.")
         self.folder = run_folder(root, mode)
         self.table = Table(spark, f"{self.folder}/window_stats", f"{schemas.WINDOW_STATS}, period string", "period")
         self.consumer = None if isinstance(source, DataFrame) else Consumer(spark, source, intake, self.folder)
@@ -66,21 +72,23 @@ class WindowStatsJob:
         self._windows = windows
         self._console = console
         self._log_progress = log_progress
+        self._max_ahead = max_ahead
 
     def start(self, trigger: Trigger = CONTINUOUS) -> StreamingQuery | PacedQuery:
         """Start the job, or raise `CheckpointMismatch` or `DataLoss` before it has read or written anything."""
         topic = self.consumer and self.consumer.topic.name
         self.resumed = self._checkpoint.claim({**self._windows.settings(), "topic": topic})
         if self.consumer:
-            return self.consumer.start_aggregate(
-                lambda records: self._revisions(decode_records(records)), self._handle, self._checkpoint.path, trigger
-            )
+            return self.consumer.start_aggregate(self._record_revisions, self._handle, self._checkpoint.path, trigger)
         return start_batches(self._revisions(self._source), self._handle, self._checkpoint.path, trigger, "update")
 
     def result(self) -> DataFrame:
         """The last revision of every window so far, open ones included."""
         return self.table.read().drop("period")
 
+    def _record_revisions(self, records: DataFrame) -> DataFrame:
+        return self._revisions(decode_records(records, self._max_ahead))
+
     def _revisions(self, ticks: DataFrame) -> DataFrame:
         if self._log_progress:
             return self.progress.revisions_and_ticks(ticks)
