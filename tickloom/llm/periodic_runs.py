@@ -35,9 +35,10 @@ def find_periodic_runs(
     `min_words` words and `min_repeats` periods, two at least. The collapsed text lacks every word that any run holds
     after its first period, and has single spaces between the others.
 
-    Texts of any length are searched whole, with about a hundred bytes of memory per word. A null or empty text has
-    no runs and collapses to the empty text. Rows are independent and never shuffled, so ties, repeats and null ids
-    stay as they are. Other columns are ignored unless named in `carry`, and no rows give no rows.
+    Texts of any length are searched whole, with about a hundred bytes of memory per word, and four hundred more in a
+    long stretch that mixes very few words. A null or empty text has no runs and collapses to the empty text. Rows are
+    independent and never shuffled, so ties, repeats and null ids stay as they are. Other columns are ignored unless
+    named in `carry`, and no rows give no rows.
     """
     if min_repeats < 2:
         raise ValueError("A run repeats its period at least twice.")
